@@ -7,22 +7,27 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baitwise.conventions import CONTROL_BAIT, STUDY
+from baitwise.conventions import CONTROL_BAIT, PAIR, RUN, STUDY
 from baitwise.distributed.checkpoints import Measured, materialize, measure
 from baitwise.distributed.joins import attach
 from baitwise.distributed.statistics import group_medians
 from baitwise.operators.cells import cells_and_lengths, detected
 
-RUN = [STUDY, "run"]
-PAIR = [STUDY, "bait", "prey"]
-
 
 class ScoreWeights(NamedTuple):
-    """How much each feature counts. Defaults from Jäger et al., Nature 481, 365 (2012)."""
+    """How much each feature counts in a score."""
+
+    abundance: float = 0.0
+    reproducibility: float = 0.0
+    specificity: float = 0.0
+    enrichment: float = 0.0
+
 
-    abundance: float = 0.006
-    reproducibility: float = 0.309
-    specificity: float = 0.685
+# Suits studies whose baits belong to the same complexes and so share their true partners.
+RELATED_BAITS = ScoreWeights(reproducibility=0.3, enrichment=0.7)
+
+# Suits many unrelated baits. The weights are those of Jäger et al., Nature 481, 365 (2012).
+UNRELATED_BAITS = ScoreWeights(abundance=0.006, reproducibility=0.309, specificity=0.685)
 
 
 def _per_residue(totals: DataFrame) -> DataFrame:
@@ -90,12 +95,36 @@ def interaction_features(totals: DataFrame, replicates: Measured) -> DataFrame:
     )
 
 
-def score_interactions(features: DataFrame, weights: ScoreWeights = ScoreWeights()) -> DataFrame:
-    """Add a ``score`` from 0 to 1 to the pairs of real baits: the features' weighted mean.
+def with_enrichment(features: DataFrame) -> DataFrame:
+    """The pairs of real baits with ``enrichment``: their abundance over that plus the background.
+
+    The background is the prey's abundance in the study's controls or, if it has none, its mean
+    with the other baits. A half means no enrichment, or that there is nothing to compare with.
+    """
+    features = materialize(features)
+    is_control = F.col("bait") == CONTROL_BAIT
+    controls = features.where(is_control).selectExpr(STUDY, "prey", "abundance AS in_controls")
+    designs = features.groupBy(STUDY).agg(
+        F.bool_or(is_control).alias("has_controls"), F.count_distinct("bait").alias("n_baits")
+    )
+    background = """CASE WHEN has_controls THEN coalesce(in_controls, 0)
+                         WHEN n_baits = 1 THEN abundance
+                         ELSE (try_divide(abundance, specificity) - abundance) / (n_baits - 1) END"""
+    return (
+        attach(features.where(~is_control), designs, [STUDY])
+        .join(controls, [STUDY, "prey"], "left")
+        .selectExpr(
+            *features.columns, f"try_divide(abundance, abundance + {background}) AS enrichment"
+        )
+    )
+
+
+def score_interactions(features: DataFrame, weights: ScoreWeights = RELATED_BAITS) -> DataFrame:
+    """Give the pairs of real baits a ``score`` from 0 to 1: their features' weighted mean.
 
     The result can go wherever outside scores go. A bait with a single run has shown no
-    reproducibility, which under the default weights keeps its preys below the usual cut-off.
+    reproducibility, which under both presets keeps its preys below the usual cut-off.
     """
     weighted = sum(weight * F.zeroifnull(name) for name, weight in weights._asdict().items())
     score = F.least(weighted / sum(weights), F.lit(1.0))
-    return features.where(F.col("bait") != CONTROL_BAIT).withColumn("score", score)
+    return with_enrichment(features).withColumn("score", score)

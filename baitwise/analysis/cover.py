@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baitwise.conventions import STUDY
+from baitwise.conventions import PREY, PULL_DOWN, STUDY
 from baitwise.distributed.checkpoints import measure
 from baitwise.distributed.iteration import Accumulated, Steps
 from baitwise.distributed.joins import attach
 from baitwise.distributed.ordering import SortedGroups
 
-PULL_DOWN = [STUDY, "bait"]
-PREY = [STUDY, "prey"]
-
 
 def bait_cover(members: DataFrame) -> DataFrame:
     """Greedy set cover per study: always the bait that adds most preys, ties to the smaller name.

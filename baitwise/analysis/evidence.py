@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from baitwise.analysis.background import flag_contaminants
 from baitwise.analysis.replicates import replicate_summary
 from baitwise.analysis.scores import with_gene
-from baitwise.conventions import CONTROL_BAIT, SCORE_THRESHOLD, STUDY
+from baitwise.conventions import CONTROL_BAIT, PAIR, PULL_DOWN, SCORE_THRESHOLD, STUDY
 from baitwise.distributed.checkpoints import Measured, materialize
 from baitwise.distributed.joins import attach
 from baitwise.operators.cells import cells_and_lengths
 from baitwise.operators.hits import reaches
 
-PULL_DOWN = [STUDY, "bait"]
-PAIR = [STUDY, "bait", "prey"]
-
 
 def hit_evidence(
     members: DataFrame,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from baitwise.conventions import STUDY
+from baitwise.conventions import CELL, STUDY
 from baitwise.distributed.checkpoints import materialize, measure
 from baitwise.distributed.joins import attach
 from baitwise.functions.numbers import to_number
@@ -13,8 +13,6 @@ from baitwise.functions.text import is_present, split_tokens, strip
 from baitwise.network.components import connected_components
 from baitwise.operators.cleaning import is_aligned
 
-CELL = [STUDY, "run", "accession"]
-
 
 def _distinct_members() -> Column:
     return F.array_distinct(F.transform(split_tokens("accession"), strip))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baitwise.analysis.background import flag_contaminants
-from baitwise.conventions import CONTROL_BAIT, STUDY
+from baitwise.conventions import CONTROL_BAIT, RUN, STUDY
 from baitwise.distributed.checkpoints import materialize, measure
 from baitwise.distributed.joins import attach
 from baitwise.distributed.ordering import number_rows
@@ -16,8 +16,6 @@ from baitwise.functions.text import is_present, token_count
 from baitwise.operators.cleaning import is_aligned
 from baitwise.operators.runs import with_lab
 
-RUN = [STUDY, "run"]
-
 
 def report_quality(report: DataFrame, studies: DataFrame) -> DataFrame:
     """How many rows the conversion drops, zero-fills, splits or counts twice.

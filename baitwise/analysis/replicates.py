@@ -9,17 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baitwise.conventions import CONTROL_BAIT, STUDY
+from baitwise.conventions import CONTROL_BAIT, PAIR, PULL_DOWN, RUN, STUDY
 from baitwise.distributed.checkpoints import Measured, materialize, measure
 from baitwise.distributed.joins import attach, salted_join
 from baitwise.distributed.statistics import with_q_values
 from baitwise.functions.statistics import student_two_sided, variance_with_zeros
 from baitwise.operators.cells import detected
 
-RUN = [STUDY, "run"]
-PULL_DOWN = [STUDY, "bait"]
-PAIR = [STUDY, "bait", "prey"]
-
 # Fewer shared proteins than this give no meaningful correlation.
 MIN_SHARED = 3
 

@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baitwise.conventions import SCORE_THRESHOLD, STUDY
+from baitwise.conventions import PAIR, SCORE_THRESHOLD, STUDY
 from baitwise.distributed.checkpoints import measure
 from baitwise.distributed.ordering import top_per_group
 from baitwise.operators.hits import is_complete
 
-PAIR = [STUDY, "bait", "prey"]
-
 
 def with_gene(frame: DataFrame, proteins: DataFrame) -> DataFrame:
     """Add the ``gene`` of each row's prey, null where the catalogue lacks it."""

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baitwise.conventions import STUDY
+from baitwise.conventions import PULL_DOWN, STUDY
 from baitwise.distributed.checkpoints import materialize
 from baitwise.distributed.joins import attach
 from baitwise.distributed.statistics import with_q_values
 from baitwise.functions.statistics import flush_tiny, hypergeometric_tail
 
-PULL_DOWN = [STUDY, "bait"]
-
 
 def _term_counts(
     preys: DataFrame, proteins: DataFrame, by: list[str], carriers: str, size: str

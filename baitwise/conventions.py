@@ -4,6 +4,14 @@
 STUDY = "study_id"
 FILE = "file_id"
 
+# What identifies each kind of thing. Run and protein names recur across studies.
+RUN = [STUDY, "run"]
+PROTEIN = [STUDY, "accession"]
+CELL = [STUDY, "run", "accession"]
+PULL_DOWN = [STUDY, "bait"]
+PREY = [STUDY, "prey"]
+PAIR = [STUDY, "bait", "prey"]
+
 # Separates the proteins of a group, and their weights, inside one report cell.
 GROUP_DELIMITER = ";"
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from baitwise.distributed.folders import scratch_path, shared_folder
+from baitwise.session import broadcast_limit
 
 OBSERVED = "measured"
 VARIABLE_WIDTH_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -67,10 +67,3 @@ def measure(frame: DataFrame, **figures: Column) -> Measured:
     seen = observed._jdf.queryExecution().observedMetrics().apply(OBSERVED)
     n_rows, n_bytes, *values = (seen.get(index) for index in range(2 + len(figures)))
     return Measured(rows, n_rows, n_bytes, dict(zip(figures, values)))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

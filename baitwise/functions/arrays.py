@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a generated column, for costly expressions that later steps filter on.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once for
+    every mention. It cannot push a filter below the generator of the column.
+    """
+    return F.explode(F.array(value))
+
+
 def densify(entries: Column, width: Column, fill: Column) -> Column:
     """Spread sparse entries over an array of ``width`` elements, with ``fill`` in the gaps.
 

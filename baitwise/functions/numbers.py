@@ -7,10 +7,13 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from baitwise.functions.text import as_column, strip
+from baitwise.functions.text import WHITE_SPACE, as_column
 
 # A sign, ASCII digits with at most one decimal point and an exponent, with any padding.
-NUMBER_PATTERN = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+ANY_NUMBER = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+
+# The usual case, which needs no trimming and cannot overflow.
+PLAIN_NUMBER = r"\A[0-9]{1,300}+(?:\.[0-9]*+)?\z"
 
 # From this size on, every double is a whole number.
 WHOLE_FROM = 2.0**52
@@ -22,8 +25,10 @@ def to_number(text: Column | str) -> Column:
     A plain cast would also accept ``1d``, ``0x1p3``, ``NaN`` and ``inf``.
     """
     text = as_column(text)
-    value = F.when(text.rlike(NUMBER_PATTERN), strip(text).try_cast("double"))
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    value = F.btrim(text, F.lit(WHITE_SPACE)).try_cast("double")
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double")).when(
+        text.rlike(ANY_NUMBER) & (F.abs(value) < math.inf), value
+    )
 
 
 def floor_double(value: Column) -> Column:

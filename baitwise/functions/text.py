@@ -47,7 +47,10 @@ def as_column(value: Column | str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Remove surrounding Unicode white space; Spark's ``trim`` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Nearly all values begin and end in visible ASCII, which is far cheaper to test than to trim.
+    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_present(text: Column | str) -> Column:
@@ -64,7 +67,9 @@ def missing_to_null(text: Column | str) -> Column:
 
 def split_tokens(text: Column | str, delimiter: str = GROUP_DELIMITER) -> Column:
     """Split on a literal delimiter. Empty tokens stay, and a null cell is one null token."""
-    return F.coalesce(F.split(text, re.escape(delimiter), -1), F.array(F.lit(None).cast("string")))
+    text = as_column(text)
+    tokens = F.split(text, re.escape(delimiter), -1)
+    return F.when(text.contains(delimiter), tokens).otherwise(F.array(text))
 
 
 def token_count(text: Column | str, delimiter: str = GROUP_DELIMITER) -> Column:

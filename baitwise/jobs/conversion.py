@@ -16,6 +16,7 @@ from baitwise.operators.matrix import Matrices, build_matrices, report_to_matrix
 from baitwise.operators.runs import BaitRule, assign_baits, label_bait, remove_study_prefixes
 from baitwise.sources.matrix_writer import write_matrices
 from baitwise.sources.report_files import parse_reports
+from baitwise.sources.sheet_files import read_sheet
 from baitwise.sources.tables import require_columns, write_table
 from baitwise.sources.text_files import read_lines
 
@@ -57,12 +58,20 @@ def _settle(matrices: Matrices, verdicts: DataFrame) -> Conversion:
 
 
 def convert_lines(
-    lines: DataFrame, remove: str | None = None, rule: BaitRule | str | None = None
+    lines: DataFrame,
+    remove: str | None = None,
+    rule: BaitRule | str | None = None,
+    sheet: DataFrame | None = None,
 ) -> Conversion:
     """Check and convert report files given as lines. One bad file does not stop the others."""
+    if rule is not None and sheet is not None:
+        raise ValueError("baits come from a rule or from a sheet, not from both")
     files = parse_reports(lines)
     matrices = report_to_matrix(files.convertible_rows, FILE, remove, strict=False)
-    matrices = replace(matrices, runs=label_bait(matrices.runs, rule))
+    if sheet is None:
+        matrices = replace(matrices, runs=label_bait(matrices.runs, rule))
+    else:
+        matrices = replace(matrices, runs=assign_baits(matrices.runs, sheet, by=None, strict=True))
     return _settle(matrices, files.checks) if remove else Conversion(matrices, files.checks)
 
 
@@ -85,14 +94,16 @@ def convert_files(
     output: str,
     remove: str | None = None,
     rule: BaitRule | str | None = None,
+    sheet: str | None = None,
     single_file: bool = True,
 ) -> None:
     """Turn each report file at ``source`` into a matrix file, replacing earlier output.
 
-    ``remove`` is cut out of run names, and ``rule`` derives the baits from what is left. Writes
-    ``matrices`` and, with the reasons, ``refused``.
+    ``remove`` is cut out of run names. The baits follow from what is left, by a ``rule`` or from a
+    ``sheet`` file. Writes ``matrices`` and, with the reasons, ``refused``.
     """
-    conversion = convert_lines(read_lines(spark, source), remove, rule)
+    entries = read_sheet(spark, sheet) if sheet else None
+    conversion = convert_lines(read_lines(spark, source), remove, rule, entries)
     conversion.write(output, single_file)
     write_table(conversion.verdicts.where("status != 'ok'"), f"{output}/{REFUSED}")
 

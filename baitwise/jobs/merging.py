@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baitwise.conventions import PLACEHOLDER_BAIT, SCORE_THRESHOLD, STUDY
+from baitwise.conventions import CELL, PAIR, PLACEHOLDER_BAIT, RUN, SCORE_THRESHOLD
+from baitwise.distributed.checkpoints import materialize
 from baitwise.functions.text import is_present, typed_bait
 from baitwise.operators.cells import mean_quantity, report_cells
 from baitwise.operators.cleaning import clean_observations, is_aligned
@@ -17,10 +18,6 @@ from baitwise.operators.runs import measured_runs
 from baitwise.sources.load_tables import AppendTable, KeyedTable, Probe
 from baitwise.sources.tables import SCHEMAS
 
-PAIR = (STUDY, "bait", "prey")
-RUN = (STUDY, "run")
-CELL = (STUDY, "run", "accession")
-
 
 class CurrentScores:
     """One score per study, bait and prey: the latest, and of equally late ones the highest."""
@@ -129,7 +126,7 @@ class RevisedMeans:
         offered = Probe.of(measured_runs(revisions, F.max("revision").alias("revision")), RUN)
         on_record = self.table.matching(offered).where("accession IS NULL")
         newer = Probe.of(
-            offered.rows.join(on_record.selectExpr(*RUN, "revision AS stored"), list(RUN), "left")
+            offered.rows.join(on_record.selectExpr(*RUN, "revision AS stored"), RUN, "left")
             .where("stored IS NULL OR revision > stored")
             .drop("stored"),
             RUN,
@@ -140,7 +137,25 @@ class RevisedMeans:
 
     def read(self) -> DataFrame:
         """The current cells, each ``kept``, ``updated`` or ``inserted`` since the table began."""
-        first = self.table.read(as_of=self.FIRST_LOAD).selectExpr(*CELL, "true AS existed")
-        outcome = F.expr("if(revision IS NULL, 'kept', if(existed, 'updated', 'inserted'))")
-        cells = self.table.read().where("accession IS NOT NULL")
-        return cells.join(first, list(CELL), "left").withColumn("outcome", outcome).drop("existed")
+        cells = materialize(self.table.read().where("accession IS NOT NULL"))
+        first = self.table.read(as_of=self.FIRST_LOAD).selectExpr(*CELL, "'updated' AS outcome")
+        revised = cells.where("revision IS NOT NULL").join(first, CELL, "left")
+        kept = cells.where("revision IS NULL").withColumn("outcome", F.lit("kept"))
+        return kept.unionByName(revised.fillna({"outcome": "inserted"}))
+
+
+def merge_scores(spark: SparkSession, scores: str, output: str, load_id: str) -> None:
+    """Merge one load of scores into the current scores kept in the output folder."""
+    CurrentScores(spark, output).load(load_id, spark.read.parquet(scores))
+
+
+def merge_sheet(spark: SparkSession, sheet: str, output: str, load_id: str) -> None:
+    """Merge one load of bait entries into the current sheet kept in the output folder."""
+    CurrentSheet(spark, output).load(load_id, spark.read.parquet(sheet))
+
+
+def merge_runs(spark: SparkSession, report: str, revisions: str, output: str, load_id: str) -> None:
+    """Merge one load of revised runs into the stored means, which start from the report."""
+    means = RevisedMeans(spark, output)
+    means.start(spark.read.parquet(report))
+    means.load(load_id, spark.read.parquet(revisions))

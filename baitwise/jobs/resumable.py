@@ -19,6 +19,8 @@ from baitwise.jobs.conversion import convert_report
 from baitwise.operators.matrix import matrix_shapes
 from baitwise.sources.load_tables import AppendTable
 
+N_WAVES = 8
+
 LEDGER_SCHEMA = (
     "study_id bigint, status string, n_rows bigint, n_preys bigint, n_runs bigint, attempt int"
 )
@@ -34,7 +36,7 @@ def convert_resumably(
     report: str,
     studies: str,
     output: str,
-    n_waves: int = 8,
+    n_waves: int = N_WAVES,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Settle the studies that are still open, in ``n_waves``, and return the ledger.

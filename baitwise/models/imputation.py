@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baitwise.conventions import STUDY
+from baitwise.conventions import PROTEIN, RUN
 from baitwise.distributed.checkpoints import Measured, materialize, measure
 from baitwise.distributed.ordering import SortedGroups
 
-PROTEIN = [STUDY, "accession"]
-RUN = [STUDY, "run"]
-
 # Of each protein's quantified cells, every fifth is hidden from the model to measure its error.
 HOLD_OUT_EVERY = 5
 
@@ -23,6 +20,8 @@ def impute_quantities(cells: DataFrame, n_iterations: int = 2, shrinkage: float
     loaded. The two are fitted in turn. Offsets are drawn towards 0 as if each run had ``shrinkage``
     more cells without any. ``baseline_log2`` is the protein's plain mean, for comparison.
     """
+    if n_iterations < 1:
+        raise ValueError("n_iterations must be at least 1")
     quantified = F.col("mean_quantity") > 0
     kind = (
         F.when(~quantified, "gap")
@@ -44,7 +43,8 @@ def impute_quantities(cells: DataFrame, n_iterations: int = 2, shrinkage: float
     proteins = fit_proteins(training, F.lit(0.0))
     for _ in range(n_iterations):
         offset = F.sum(level - F.col("usual")) / (F.count("*") + shrinkage)
-        runs = measure(training.join(proteins.side(), PROTEIN).groupBy(*RUN).agg(offset.alias("offset")))
+        per_run = training.join(proteins.side(), PROTEIN).groupBy(*RUN)
+        runs = measure(per_run.agg(offset.alias("offset")))
         proteins = fit_proteins(training.join(runs.side(), RUN), F.col("offset"))
     return (
         cells.where("kind != 'train'")

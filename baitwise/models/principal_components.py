@@ -6,7 +6,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from baitwise.conventions import STUDY
+from baitwise.conventions import PROTEIN, RUN, STUDY
 from baitwise.distributed.checkpoints import materialize, measure
 from baitwise.distributed.iteration import Accumulated, Steps
 from baitwise.functions.statistics import variance_with_zeros
@@ -15,8 +15,6 @@ from baitwise.models import eigen
 # Tasks get the helpers' code itself, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(eigen)
 
-RUN = [STUDY, "run"]
-PROTEIN = [STUDY, "accession"]
 RESULT = "study_id bigint, run string, pc1 double, pc2 double, share1 double, share12 double"
 STEP = "mix array<array<double>>, variances array<double>, error double"
 

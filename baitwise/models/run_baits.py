@@ -1,43 +1,74 @@
-"""Recognising a run's bait by its proteins."""
+"""Recognising a run's bait by its proteins.
+
+Three kinds of evidence vote for the baits of a study. Every count leaves out the run that is being
+judged, so a mislabelled run does not vouch for itself.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from baitwise.conventions import CONTROL_BAIT, STUDY
-from baitwise.distributed.checkpoints import materialize, measure
+from baitwise.conventions import CONTROL_BAIT, PROTEIN, PULL_DOWN, RUN, STUDY
+from baitwise.distributed.checkpoints import Measured, materialize, measure
 from baitwise.distributed.joins import attach
 from baitwise.distributed.ordering import top_per_group
 from baitwise.operators.cells import detected
 
-RUN = [STUDY, "run"]
-PROTEIN = [STUDY, "accession"]
+# A run looks like a control unless some bait stands out this many times over its typical protein.
+CONTROL_VOTES = 8.0
 
 # A protein is a marker of a bait if that bait has at least this share of the runs that show it.
 MARKER_SHARE = 0.25
+MARKER_VOTES = 0.5
 
-# Votes are whole numbers, so that their sums do not depend on the order of addition.
-MARKER_VOTES = 1000
-OWN_PROTEIN_VOTES = 2000
-CONTROL_VOTES = 1500
+# 1 where the run being judged is itself among the runs counted for the bait.
+ITSELF = "int(sheet_bait <=> bait)"
 
 
 def suggest_run_baits(cells: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each run's ``suggested_bait`` and its ``confidence``, beside the ``sheet_bait``.
-
-    A run's proteins vote. A marker votes for its bait, the more so the more exclusively and
-    reliably it comes with it. A protein that is itself a bait votes for that bait. Controls, which
-    have no markers, start with some votes. The run's own entry is taken out of every count, so a
-    mislabelled run does not vouch for itself.
-    """
+    """Each run's ``suggested_bait`` and its ``confidence``, beside the ``sheet_bait``."""
     runs = measure(labels.selectExpr(*RUN, "bait AS sheet_bait"))
     baits = measure(
         runs.rows.dropna(subset=["sheet_bait"])
         .groupBy(STUDY, F.col("sheet_bait").alias("bait"))
         .agg(F.count("*").alias("n_runs"))
     )
-    seen = materialize(detected(cells).join(runs.side(), RUN).select(*RUN, "sheet_bait", "accession"))
+    seen = materialize(
+        detected(cells)
+        .join(runs.side(), RUN)
+        .selectExpr(*RUN, "sheet_bait", "accession", "log2(mean_quantity) AS level")
+    )
+    winners = (
+        _bait_protein_votes(seen, baits)
+        .union(_marker_votes(seen, baits))
+        .union(_default_votes(runs.rows, baits))
+        .groupBy(*RUN, "bait")
+        # Ties must not turn on the order in which the votes were added.
+        .agg(F.expr("bround(sum(votes), 6) AS votes"))
+        .groupBy(*RUN)
+        .agg(
+            F.expr("min(struct(-votes, bait)).bait AS suggested_bait"),
+            F.expr("max(votes) / (sum(votes) + 1) AS confidence"),
+        )
+    )
+    return runs.rows.join(winners, RUN, "left")
+
+
+def _votes(evidence: DataFrame, formula: str) -> DataFrame:
+    of_other_runs = evidence.where(f"n_runs > {ITSELF}")
+    return of_other_runs.selectExpr(*RUN, "bait", f"double({formula}) AS votes")
+
+
+def _bait_protein_votes(seen: DataFrame, baits: Measured) -> DataFrame:
+    """A bait is usually the strongest protein of its runs, so it votes by how far it stands out."""
+    typical = seen.groupBy(*RUN).agg(F.avg("level").alias("typical"))
+    found = seen.withColumnRenamed("accession", "bait").join(baits.side(), PULL_DOWN)
+    return _votes(attach(found, typical, RUN), "pow(2, least(level - typical, 30))")
+
+
+def _marker_votes(seen: DataFrame, baits: Measured) -> DataFrame:
+    """A marker votes by how exclusively and how reliably it comes with its bait."""
     shown = materialize(
         seen.dropna(subset=["sheet_bait"])
         .groupBy(*PROTEIN, F.col("sheet_bait").alias("bait"))
@@ -46,40 +77,17 @@ def suggest_run_baits(cells: DataFrame, labels: DataFrame) -> DataFrame:
     with_any_bait = shown.groupBy(*PROTEIN).agg(F.sum("n_showing").alias("n_any"))
     markers = measure(
         attach(shown, with_any_bait, PROTEIN)
-        .where(F.col("n_showing") >= MARKER_SHARE * (F.col("n_any") - 1))
-        .join(baits.side(), [STUDY, "bait"])
+        .where(f"n_showing >= {MARKER_SHARE} * (n_any - 1)")
+        .join(baits.side(), PULL_DOWN)
     )
+    exclusive = f"try_divide(n_showing - {ITSELF}, n_any - int(sheet_bait IS NOT NULL))"
+    reliable = f"(n_showing - {ITSELF}) / (n_runs - {ITSELF} + 1)"
+    found = seen.join(markers.side(), PROTEIN).where(f"{exclusive} >= {MARKER_SHARE}")
+    return _votes(found, f"{MARKER_VOTES} * {exclusive} * {reliable}")
 
-    own = F.expr("int(sheet_bait <=> bait)")
-    showing, other_runs = F.col("n_showing") - own, F.col("n_runs") - own
-    exclusive = F.try_divide(showing, F.expr("n_any - int(sheet_bait IS NOT NULL)"))
-    reliable = F.try_divide(showing, other_runs + 1)
-    is_control = F.col("bait") == CONTROL_BAIT
-    # Of any two baits at least one belongs to another run, so no run is left without a candidate.
-    defaults = top_per_group(baits.rows, [STUDY], [is_control.desc(), "bait"], 2, "place")
-    ballots = (
-        (
-            seen.join(markers.side(), PROTEIN).where(exclusive >= MARKER_SHARE),
-            F.floor(MARKER_VOTES * exclusive * reliable),
-        ),
-        (
-            seen.withColumnRenamed("accession", "bait").join(baits.side(), [STUDY, "bait"]),
-            F.lit(OWN_PROTEIN_VOTES),
-        ),
-        (attach(runs.rows, defaults, [STUDY]), F.when(is_control, CONTROL_VOTES).otherwise(0)),
-    )
-    first, *others = (
-        rows.where(other_runs > 0).select(*RUN, "bait", votes.alias("votes"))
-        for rows, votes in ballots
-    )
-    winners = (
-        first.union(others[0]).union(others[1])
-        .groupBy(*RUN, "bait")
-        .agg(F.sum("votes").alias("votes"))
-        .groupBy(*RUN)
-        .agg(
-            F.expr("min(struct(-votes, bait)).bait AS suggested_bait"),
-            (F.max("votes") / (F.sum("votes") + MARKER_VOTES)).alias("confidence"),
-        )
-    )
-    return runs.rows.join(winners, RUN, "left")
+
+def _default_votes(runs: DataFrame, baits: Measured) -> DataFrame:
+    """The controls' head start. Of two baits one is another run's, so every run has a candidate."""
+    is_control = f"bait = '{CONTROL_BAIT}'"
+    defaults = top_per_group(baits.rows, [STUDY], [F.expr(is_control).desc(), "bait"], 2, "place")
+    return _votes(attach(runs, defaults, [STUDY]), f"if({is_control}, {CONTROL_VOTES}, 0)")

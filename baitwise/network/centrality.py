@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,26 +24,29 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
     arcs = materialize(both_ways(edges))
     # Values are kept at a mean of 1 rather than a sum of 1 until the end.
-    state = measure(degrees(arcs).selectExpr("*", "1D AS value", "1D AS before", "1D AS stepped"))
-    boost = 1.0
-    for step in count():
-        guess = (boost * F.col("stepped") + (1 - boost) * F.col("before")).alias("guess")
-        sent = arcs.join(state.side("protein", (guess / F.col("degree")).alias("share")), "protein")
+    state = measure(degrees(arcs).selectExpr("*", "1D AS guess", "1D AS before", "0 AS step"))
+    # The weights of Chebyshev's recurrence in closed form, so that every step runs the same code.
+    decay = (damping / (1 + math.sqrt(1 - damping**2))) ** 2
+    boost = F.expr(
+        f"""if(step = 0, 1, (1 + {decay!r}D) * (1 + pow({decay!r}D, step))
+                                              / (1 + pow({decay!r}D, step + 1)))"""
+    )
+    kept = [F.max(name).alias(name) for name in state.rows.columns[1:]]
+    stepped = (1 - damping + damping * F.sum("share")).alias("stepped")
+    guess = (boost * F.col("stepped") + (1 - boost) * F.col("before")).alias("guess")
+    change = math.inf
+    while change > tolerance * (1 - damping):
+        sent = arcs.join(state.side("protein", "guess", "degree"), "protein").selectExpr(
+            "partner AS protein", "guess / degree AS share"
+        )
         state = measure(
-            state.rows.select("protein", "degree", "value", guess)
-            .unionByName(sent.selectExpr("partner AS protein", "share"), allowMissingColumns=True)
+            state.rows.unionByName(sent, allowMissingColumns=True)
             .groupBy("protein")
-            .agg(
-                F.expr("max(degree) AS degree"),
-                F.expr("max(guess) AS value"),
-                F.expr("max(value) AS before"),
-                (1 - damping + damping * F.sum("share")).alias("stepped"),
-            ),
-            change=F.expr("max(abs(stepped - value))"),
+            .agg(*kept, stepped)
+            .withColumns({"guess": guess, "before": F.col("guess"), "step": F.expr("step + 1")}),
+            change=F.expr("coalesce(max(abs(stepped - before)), 0)"),
         )
-        if (state.figures["change"] or 0) <= tolerance * (1 - damping):
-            break
-        boost = 1.0 if step == 0 else 1 / (1 - damping**2 * boost / (2 if step == 1 else 4))
+        change = state.figures["change"]
     centrality = F.try_divide("stepped", F.lit(state.n_rows))
     return state.rows.select("protein", "degree", centrality.alias("centrality"))
 
@@ -90,16 +93,17 @@ def distances(edges: DataFrame, sources: Sequence[str]) -> DataFrame:
         )
     )
     reached = Accumulated(level.rows)
-    for hops in count(1):
-        if not level.n_rows:
-            break
-        onward = arcs.join(level.side(), "protein").selectExpr("partner", "hops + 1", "nearest")
-        seen = level.rows.union(before.rows).union(onward)
+    while level.n_rows:
+        onward = arcs.join(level.side(), "protein").selectExpr(
+            "partner AS protein", "hops + 1 AS hops", "nearest"
+        )
+        seen = level.rows.union(before.rows).selectExpr("protein", "0", "nearest")
         before = level
         level = measure(
-            seen.groupBy("protein")
+            onward.union(seen)
+            .groupBy("protein")
             .agg(F.expr("min(hops) AS hops"), F.expr("min(nearest) AS nearest"))
-            .where(f"hops = {hops}")
+            .where("hops > 0")
         )
         reached.add(level.rows)
     return proteins.join(reached.rows, "protein", "left")

@@ -22,13 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[Measured] = []
     while remaining.n_rows or not merges:
         own, other = (
-            F.struct(F.xxhash64(F.lit(steps.count), end).alias("draw"), F.col(end).alias("name"))
+            f"struct(xxhash64('{steps.count}', {end}) AS draw, {end} AS name)"
             for end in ("protein", "partner")
         )
         merge = measure(
             both_ways(remaining.rows)
             .groupBy("protein")
-            .agg(F.min(F.least(own, other))["name"].alias("group"))
+            .agg(F.expr(f"min(least({own}, {other})).name AS group"))
         )
         merges.append(merge)
         between = regroup(remaining.rows, merge).where("protein_a != protein_b")

@@ -50,9 +50,14 @@ def preview_short_names(report: DataFrame, studies: DataFrame) -> DataFrame:
     )
 
 
+def pattern_rule(pattern: str) -> BaitRule:
+    """The bait rule that takes the first group of a regular expression out of the run name."""
+    return lambda run: F.regexp_extract(run, pattern, 1)
+
+
 def replicate_rule(run: Column) -> Column:
     """A bait rule for names like ``x_Q1_rep2.raw``: the part just before the replicate number."""
-    return F.regexp_extract(run, REPLICATE_NAME, 1)
+    return pattern_rule(REPLICATE_NAME)(run)
 
 
 def label_bait(frame: DataFrame, rule: BaitRule | str | None = None) -> DataFrame:
@@ -67,17 +72,19 @@ def label_bait(frame: DataFrame, rule: BaitRule | str | None = None) -> DataFram
 
 
 def assign_baits(
-    runs: DataFrame, sheet: DataFrame, by: str = STUDY, strict: bool = False
+    runs: DataFrame, sheet: DataFrame, by: str | None = STUDY, strict: bool = False
 ) -> DataFrame:
     """Look each run up in the hand-typed sheet, adding ``bait``, ``status`` and ``n_baits``.
 
     A run with exactly one distinct bait is ``assigned``. One with none is ``unmapped`` and one
     with several is a ``conflict``; both keep the placeholder. If ``strict``, a conflict fails.
+    With ``by`` set to None the sheet goes by run name alone.
     """
+    key = [by, "run"] if by else ["run"]
     typed = (
-        sheet.select(by, "run", typed_bait("bait").alias("bait"))
+        sheet.select(*key, typed_bait("bait").alias("bait"))
         .dropna()
-        .groupBy(by, "run")
+        .groupBy(*key)
         .agg(F.count_distinct("bait").alias("n_baits"), F.min("bait").alias("_typed"))
     )
     n_baits = F.coalesce("n_baits", F.lit(0))
@@ -85,7 +92,7 @@ def assign_baits(
     if strict:
         bait = bait.when(n_baits > 1, F.raise_error(F.concat(F.lit("several baits for "), "run")))
     status = F.when(n_baits == 0, "unmapped").when(n_baits == 1, "assigned").otherwise("conflict")
-    return runs.join(typed, [by, "run"], "left").select(
+    return runs.join(typed, key, "left").select(
         *runs.columns,
         bait.otherwise(PLACEHOLDER_BAIT).alias("bait"),
         status.alias("status"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from baitwise.conventions import FILE
 from baitwise.distributed.checkpoints import measure
 from baitwise.distributed.ordering import top_per_group
+from baitwise.functions.arrays import evaluated_once
 from baitwise.functions.tsv import raw_fields, split_fields, unquote
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -62,7 +63,7 @@ def body_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         lines.where(~_is_blank())
         .join(files, FILE)
         .where("line_no > header_end")
-        .withColumn("fields", raw_fields(_without_carriage_return(F.col("line"))))
+        .withColumn("fields", evaluated_once(raw_fields(_without_carriage_return(F.col("line")))))
         .drop("line", "header_end")
     )
 
@@ -106,5 +107,8 @@ def bind_columns(
         "size(fields) > width AS is_long",
         *(f"get(fields, {ours}_at) AS {ours}" for ours in columns),
     )
-    rows = picked.withColumns({ours: content(unquote(F.col(ours))) for ours in columns})
+    values = F.struct(*(content(unquote(F.col(ours))).alias(ours) for ours in columns))
+    rows = picked.withColumn("values", evaluated_once(values)).select(
+        *picked.drop(*columns).columns, "values.*"
+    )
     return BoundFiles(files.rows.select(FILE, "missing_columns"), rows)

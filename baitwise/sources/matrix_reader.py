@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from baitwise.conventions import BAIT_HEADER, FILE, FIXED_COLUMNS, PLACEHOLDER_BAIT, RUN_HEADER
 from baitwise.distributed.checkpoints import Measured, measure
+from baitwise.functions.arrays import evaluated_once
 from baitwise.functions.numbers import to_number
 from baitwise.functions.text import strip
 from baitwise.functions.tsv import unquote
@@ -126,12 +127,8 @@ def melt_matrices(files: MatrixFiles) -> DataFrame:
         )
         .select("*", F.posexplode("run_fields").alias("index", "field"))
         .where(~F.col("field").isin("0", "0.0"))
-        .withColumns(
-            {
-                "field_no": F.col("index") + N_FIXED + 1,
-                "quantity": to_number(unquote(F.col("field"))),
-            }
-        )
+        .withColumn("field_no", F.col("index") + N_FIXED + 1)
+        .withColumn("quantity", evaluated_once(to_number(unquote(F.col("field")))))
         .where("quantity IS DISTINCT FROM 0")
     )
     runs = measure(run_columns(files).select(FILE, "field_no", "run", "bait"))

@@ -19,6 +19,7 @@ from baitwise.distributed.checkpoints import materialize, measure
 from baitwise.distributed.ordering import SortedGroups
 from baitwise.functions.text import token_count
 from baitwise.functions.tsv import QUOTE
+from baitwise.session import shuffle_partitions
 
 # Derives a file's id from its path below the folder that is read.
 FileNamer = Callable[[Column], Column]
@@ -123,7 +124,11 @@ def write_lines(
     concatenate in name order. Files appear whole or not at all. Earlier output is replaced, all
     of it or, with ``keep_others``, only the folders that are written now.
     """
-    placed = lines.repartition(by) if single_file else lines.repartitionByRange(by, *order)
+    if single_file:
+        # Many small files are slow to write although they are few bytes, so the tasks are fixed.
+        placed = lines.repartition(shuffle_partitions(lines.sparkSession), by)
+    else:
+        placed = lines.repartitionByRange(by, *order)
     (
         placed.sortWithinPartitions(by, *order)
         .select(by, "line")

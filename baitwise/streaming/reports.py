@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from baitwise.conventions import FILE, STUDY
+from baitwise.conventions import CELL, FILE, STUDY
 from baitwise.functions.text import missing_to_null
 from baitwise.jobs.conversion import convert_lines
 from baitwise.operators.cleaning import clean_observations, is_aligned
@@ -16,8 +16,6 @@ from baitwise.sources.tables import SCHEMAS
 from baitwise.sources.text_files import folder_key, number_lines, scan_text, write_lines
 from baitwise.streaming.job import StreamJob
 
-CELL = (STUDY, "run", "accession")
-
 
 class ConvertFiles(StreamJob):
     """Converts each report file that appears in a folder, and keeps a ``ledger`` of the outcomes.

@@ -12,7 +12,7 @@ from baitwise.operators.overlap import exclusive_intersections, label_baits
 from baitwise.sources.load_tables import AppendTable, KeyedTable, Probe
 from baitwise.streaming.job import StreamJob
 
-PAIR = ("bait", "prey")
+POOLED_PAIR = ("bait", "prey")
 
 
 class LiveOverlap(StreamJob):
@@ -55,14 +55,14 @@ class FirstHits(StreamJob):
         self.threshold = threshold
         schema = "bait string, prey string, study_id bigint, score double, scored_at timestamp_ntz"
         self.notices = AppendTable(spark, f"{output}/notices", schema)
-        self.record = KeyedTable(spark, f"{output}/record", schema, PAIR)
+        self.record = KeyedTable(spark, f"{output}/record", schema, POOLED_PAIR)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         (scores,) = streams
         return significant(scores, threshold=self.threshold).dropna(subset=["prey"])
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
-        arrived = Probe.of(self._earliest(batch), PAIR)
+        arrived = Probe.of(self._earliest(batch), POOLED_PAIR)
         known = self.record.matching(arrived)
         # Notices go first: after a stop between the two, the record still tells what was new.
         self.notices.append(load_id, arrived.rows.join(known, arrived.on, "left_anti"))
@@ -75,7 +75,7 @@ class FirstHits(StreamJob):
     def _earliest(hits: DataFrame) -> DataFrame:
         first = F.expr(f"min(struct(scored_at, -score, {STUDY}, score)) AS first")
         return (
-            hits.groupBy(*PAIR)
+            hits.groupBy(*POOLED_PAIR)
             .agg(first)
-            .select(*PAIR, f"first.{STUDY}", "first.score", "first.scored_at")
+            .select(*POOLED_PAIR, f"first.{STUDY}", "first.score", "first.scored_at")
         )
