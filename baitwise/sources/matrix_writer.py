@@ -22,7 +22,13 @@ from baitwise.conventions import (
 from baitwise.functions.numbers import format_number
 from baitwise.functions.tsv import TAB, quote, raw_fields, unquote
 from baitwise.operators.matrix import Matrices
-from baitwise.sources.text_files import folder_key, join_broken_lines, read_lines, write_lines
+from baitwise.sources.text_files import (
+    folder_key,
+    join_broken_lines,
+    number_lines,
+    scan_text,
+    write_lines,
+)
 
 N_HEADER_LINES = 3
 LENGTH_FIELD = FIXED_COLUMNS.index("Length") + 1
@@ -88,7 +94,8 @@ def read_written_fields(
 
     Lengths and quantities go in ``amount``, all other fields in ``label``.
     """
-    lines = join_broken_lines(read_lines(spark, path, folder_key(key_type)))
+    scanned = scan_text(spark, spark.read, path, folder_key(key_type))
+    lines = join_broken_lines(number_lines(scanned))
     fields = lines.select(FILE, "line_no", F.posexplode(raw_fields("line")).alias("index", "field"))
     field, field_no = F.col("field"), F.col("index") + 1
     is_amount = (F.col("line_no") > N_HEADER_LINES) & (

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -41,6 +42,13 @@ def _root_folder(spark: SparkSession, path: str) -> str:
     return folders.qualified(spark, literal.rpartition("/")[0] or ".")
 
 
+def _file_id(spark: SparkSession, path: str, namer: FileNamer | None, uri: str) -> Column:
+    # Spark spells the scheme of one and the same path in more than one way.
+    root = re.sub(r"\A[^/]*/+", "", _root_folder(spark, path))
+    name = F.regexp_replace(_unescape(F.col(uri)), rf"\A[^/]*/+{re.escape(root)}/", "")
+    return (namer(name) if namer else name).alias(FILE)
+
+
 def scan_text(
     spark: SparkSession,
     reader: DataFrameReader | DataStreamReader,
@@ -48,12 +56,8 @@ def scan_text(
     namer: FileNamer | None = None,
 ) -> DataFrame:
     """Unnumbered lines of the files under ``path``, as a batch or a stream."""
-    # Spark spells the scheme of one and the same path in more than one way.
-    root = re.sub(r"\A[^/]*/+", "", _root_folder(spark, path))
-    location = _unescape(F.col("_metadata.file_path"))
-    name = F.regexp_replace(location, rf"\A[^/]*/+{re.escape(root)}/", "")
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        (namer(name) if namer else name).alias(FILE),
+        _file_id(spark, path, namer, "_metadata.file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
@@ -82,11 +86,17 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str, namer: FileNamer | None = None) -> DataFrame:
     """The lines of a file, a folder or a glob; or of a lines table, if the path ends in .parquet.
 
-    Without a ``namer``, a file's id is its path below the folder.
+    Without a ``namer``, a file's id is its path below the folder. An empty file gets one blank
+    line, so that checks refuse it rather than overlook it.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select(FILE, "line_no", "line")
-    return number_lines(scan_text(spark, spark.read, path, namer))
+    scanned = scan_text(spark, spark.read, path, namer)
+    lines = number_lines(scanned)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
+    files = listed.select(_file_id(spark, path, namer, "uri"))
+    empty = measure(files.join(lines.select(FILE).distinct(), FILE, "left_anti"))
+    return lines.union(empty.rows.selectExpr(FILE, "1", "''")) if empty.n_rows else lines
 
 
 def join_broken_lines(lines: DataFrame) -> DataFrame:
