@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baitwise.conventions import PREY, PULL_DOWN, STUDY
-from baitwise.distributed.checkpoints import measure
+from baitwise.distributed.checkpoints import materialize, measure
 from baitwise.distributed.iteration import Accumulated, Steps
 from baitwise.distributed.joins import attach
 from baitwise.distributed.ordering import SortedGroups
@@ -23,7 +23,7 @@ def bait_cover(members: DataFrame) -> DataFrame:
     uncovered = measure(members.dropna(subset=["prey"]).select(*PULL_DOWN, "prey"))
     picks = Accumulated(_gains(uncovered.rows).limit(0))
     while uncovered.n_rows:
-        offers = measure(attach(uncovered.rows, _gains(uncovered.rows), PULL_DOWN)).rows
+        offers = materialize(attach(uncovered.rows, _gains(uncovered.rows), PULL_DOWN))
         winners = measure(
             offers.groupBy(*PREY)
             .agg(F.expr("min(struct(-n_new, bait, n_new)) AS best"))

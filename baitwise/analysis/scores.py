@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from baitwise.conventions import PAIR, SCORE_THRESHOLD, STUDY
 from baitwise.distributed.checkpoints import measure
 from baitwise.distributed.ordering import top_per_group
-from baitwise.operators.hits import is_complete
+from baitwise.operators.hits import is_complete, reaches
 
 
 def with_gene(frame: DataFrame, proteins: DataFrame) -> DataFrame:
@@ -96,3 +96,24 @@ def rescoring_changes(scores: DataFrame, threshold: float = SCORE_THRESHOLD) ->
         .where(was_hit != is_hit)
         .withColumn("outcome", F.when(is_hit, "gained").otherwise("lost"))
     )
+
+
+def scorer_agreement(
+    ours: DataFrame, theirs: DataFrame, threshold: float = SCORE_THRESHOLD
+) -> DataFrame:
+    """Per study, how far two sets of scores agree on the pairs that both have scored."""
+    ours, theirs = (
+        scores.where(is_complete()).groupBy(*PAIR).agg(F.bool_or(reaches(threshold)).alias(name))
+        for scores, name in ((ours, "our_hit"), (theirs, "their_hit"))
+    )
+    return (
+        ours.join(theirs, PAIR)
+        .groupBy(STUDY)
+        .agg(
+            F.expr("count(*) AS n_pairs"),
+            F.expr("count_if(our_hit AND their_hit) AS n_both"),
+            F.expr("count_if(our_hit AND NOT their_hit) AS n_only_ours"),
+            F.expr("count_if(their_hit AND NOT our_hit) AS n_only_theirs"),
+        )
+        .withColumn("jaccard", F.expr("try_divide(n_both, n_both + n_only_ours + n_only_theirs)"))
+    )

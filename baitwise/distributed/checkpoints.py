@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from baitwise.distributed.folders import scratch_path, shared_folder
+from baitwise.distributed.folders import shared_folder, temporary_folder
 from baitwise.session import broadcast_limit
 
 OBSERVED = "measured"
@@ -22,13 +22,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``frame`` and evaluate aggregates, to numbers or text, in the same pass."""
+    observed = frame.observe(OBSERVED, *figures.values())
+    rows = materialize(observed)
+    # An Observation would wait for a listener event, which a busy application can drop, and in
+    # Spark 4.1 fitted MLlib models no longer serialize once their session has used one.
+    seen = observed._jdf.queryExecution().observedMetrics().apply(OBSERVED)
+    return rows, {name: seen.get(index) for index, name in enumerate(figures)}
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but through a Parquet table.
 
-    Later steps can then read single columns, and Spark's size estimate starts afresh. Loops that
-    join a result with itself need that: a checkpoint keeps the estimate, which squares each time.
+    Spark's size estimate then starts afresh. Loops that join a result with itself need that: a
+    checkpoint keeps the estimate, which squares with every step until planning grinds to a halt.
     """
-    path = scratch_path(frame.sparkSession, "stage")
+    path = f"{temporary_folder(frame.sparkSession)}/table"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -42,28 +52,28 @@ class Measured:
     n_bytes: int
     figures: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the measured size is within the session's limit for broadcasts."""
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
+
     def side(self, *columns: Column | str) -> DataFrame:
         """The rows, or some of their columns, as the lookup side of a join.
 
-        They are broadcast only if their measured size is within the session's limit. Otherwise
-        the join shuffles, and adaptive execution splits its hot keys.
+        They are broadcast only if ``is_small``. Otherwise the join shuffles, and adaptive
+        execution splits its hot keys.
         """
         rows = self.rows.select(*columns) if columns else self.rows
-        return F.broadcast(rows) if self.n_bytes <= broadcast_limit(rows.sparkSession) else rows
+        return F.broadcast(rows) if self.is_small else rows
 
 
 def measure(frame: DataFrame, **figures: Column) -> Measured:
-    """Materialize ``frame`` and evaluate the aggregates in ``figures`` in the same pass."""
+    """Like ``materialize_with``, and also count the rows and their bytes."""
     widths = [str(8 * (len(frame.columns) + 1))] + [
         f"coalesce(octet_length(cast(`{field.name}` AS string)), 0)"
         for field in frame.schema
         if isinstance(field.dataType, VARIABLE_WIDTH_TYPES)
     ]
     size = F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
-    observed = frame.observe(OBSERVED, F.count("*"), size, *figures.values())
-    rows = materialize(observed)
-    # An Observation would wait for a listener event, which a busy application can drop, and in
-    # Spark 4.1 it leaves the session unserializable, which breaks fitted MLlib models.
-    seen = observed._jdf.queryExecution().observedMetrics().apply(OBSERVED)
-    n_rows, n_bytes, *values = (seen.get(index) for index in range(2 + len(figures)))
-    return Measured(rows, n_rows, n_bytes, dict(zip(figures, values)))
+    rows, seen = materialize_with(frame, _n_rows=F.count("*"), _n_bytes=size, **figures)
+    return Measured(rows, seen.pop("_n_rows"), seen.pop("_n_bytes"), seen)

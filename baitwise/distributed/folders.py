@@ -66,11 +66,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def temporary_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared folder; it is removed when the application ends."""
+    path = f"{shared_folder(spark)}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The given output folder, or else a new one in the shared folder."""
-    return output or scratch_path(spark, "output")
+    return output or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from baitwise.distributed.checkpoints import measure
+from baitwise.distributed.checkpoints import materialize_with
 
 SLICE = "_slice"
 CARRIED = "_carried"
@@ -77,11 +77,11 @@ class SortedGroups:
 
         Range bounds come from a sample, so the slices are materialized to keep them fixed.
         """
-        sliced = measure(
+        sliced, seen = materialize_with(
             rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()),
             last=F.max(SLICE),
         )
-        return cls(sliced.rows, tuple(by), tuple(order), (sliced.figures["last"] or 0) + 1)
+        return cls(sliced, tuple(by), tuple(order), (seen["last"] or 0) + 1)
 
     @property
     def rows(self) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitwise.conventions import CELL, PAIR, PLACEHOLDER_BAIT, RUN, SCORE_THRESHOLD
-from baitwise.distributed.checkpoints import materialize
 from baitwise.functions.text import is_present, typed_bait
 from baitwise.operators.cells import mean_quantity, report_cells
 from baitwise.operators.cleaning import clean_observations, is_aligned
@@ -137,9 +136,10 @@ class RevisedMeans:
 
     def read(self) -> DataFrame:
         """The current cells, each ``kept``, ``updated`` or ``inserted`` since the table began."""
-        cells = materialize(self.table.read().where("accession IS NOT NULL"))
-        first = self.table.read(as_of=self.FIRST_LOAD).selectExpr(*CELL, "'updated' AS outcome")
-        revised = cells.where("revision IS NOT NULL").join(first, CELL, "left")
+        cells = self.table.read().where("accession IS NOT NULL")
+        probe = Probe.of(cells.where("revision IS NOT NULL"), CELL)
+        first = self.table.matching(probe, as_of=self.FIRST_LOAD)
+        revised = probe.rows.join(first.selectExpr(*CELL, "'updated' AS outcome"), CELL, "left")
         kept = cells.where("revision IS NULL").withColumn("outcome", F.lit("kept"))
         return kept.unionByName(revised.fillna({"outcome": "inserted"}))
 

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from baitwise.distributed.checkpoints import materialize, measure
+from baitwise.distributed.checkpoints import measure
 from baitwise.distributed.iteration import Accumulated
-from baitwise.network.edges import both_ways, degrees
+from baitwise.network.messages import Messenger
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
@@ -22,31 +22,28 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
-    arcs = materialize(both_ways(edges))
-    # Values are kept at a mean of 1 rather than a sum of 1 until the end.
-    state = measure(degrees(arcs).selectExpr("*", "1D AS guess", "1D AS before", "0 AS step"))
     # The weights of Chebyshev's recurrence in closed form, so that every step runs the same code.
-    decay = (damping / (1 + math.sqrt(1 - damping**2))) ** 2
-    boost = F.expr(
-        f"""if(step = 0, 1, (1 + {decay!r}D) * (1 + pow({decay!r}D, step))
-                                              / (1 + pow({decay!r}D, step + 1)))"""
-    )
-    kept = [F.max(name).alias(name) for name in state.rows.columns[1:]]
+    decay, step = (damping / (1 + math.sqrt(1 - damping**2))) ** 2, F.col("step")
+    weight = (1 + decay) * (1 + F.pow(decay, step)) / (1 + F.pow(decay, step + 1))
+    boost = F.when(step == 0, 1.0).otherwise(weight)
+    guess = boost * F.col("stepped") + (1 - boost) * F.col("before")
+    # Values are kept at a mean of 1 rather than a sum of 1 until the end.
     stepped = (1 - damping + damping * F.sum("share")).alias("stepped")
-    guess = (boost * F.col("stepped") + (1 - boost) * F.col("before")).alias("guess")
-    change = math.inf
-    while change > tolerance * (1 - damping):
-        sent = arcs.join(state.side("protein", "guess", "degree"), "protein").selectExpr(
-            "partner AS protein", "guess / degree AS share"
-        )
-        state = measure(
-            state.rows.unionByName(sent, allowMissingColumns=True)
-            .groupBy("protein")
-            .agg(*kept, stepped)
-            .withColumns({"guess": guess, "before": F.col("guess"), "step": F.expr("step + 1")}),
-            change=F.expr("coalesce(max(abs(stepped - before)), 0)"),
-        )
-        change = state.figures["change"]
+    kept = [F.max(name).alias(name) for name in ("degree", "guess", "before", "step")]
+
+    with Messenger(edges) as network:
+        start = network.degrees.rows.selectExpr("*", "1D AS guess", "1D AS before", "0 AS step")
+        state, change = measure(start), math.inf
+        while change > tolerance * (1 - damping):
+            shares = network.send(state).selectExpr("partner AS protein", "guess / degree AS share")
+            state = measure(
+                state.rows.unionByName(shares, allowMissingColumns=True)
+                .groupBy("protein")
+                .agg(*kept, stepped)
+                .withColumns({"guess": guess, "before": F.col("guess"), "step": step + 1}),
+                change=F.expr("coalesce(max(abs(stepped - before)), 0)"),
+            )
+            change = state.figures["change"]
     centrality = F.try_divide("stepped", F.lit(state.n_rows))
     return state.rows.select("protein", "degree", centrality.alias("centrality"))
 
@@ -57,26 +54,25 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     Starting from its degree, a protein's bound drops to the largest k such that k of its partners
     have a bound of at least k, until none drops (Lü et al., Nature Communications 7, 2016).
     """
-    arcs = materialize(both_ways(edges))
-    degree = measure(degrees(arcs).withColumn("bound", F.col("degree")), total=F.sum("bound"))
     # Partners are counted per bound first. Distinct bounds sum to at most twice the number of
     # edges, so even a hub has few of them.
     from_top = Window.partitionBy("partner").orderBy(F.desc("bound"))
     supported = F.least("bound", F.sum("count").over(from_top))
-    bounds, total_before = degree, None
-    while bounds.figures["total"] != total_before:
-        total_before = bounds.figures["total"]
-        bounds = measure(
-            arcs.join(bounds.side("protein", "bound"), "protein")
-            .groupBy("partner", "bound")
-            .count()
-            .select(F.col("partner").alias("protein"), supported.alias("bound"))
-            .groupBy("protein")
-            .agg(F.expr("max(bound) AS bound")),
-            total=F.sum("bound"),
-        )
-    cores = bounds.side("protein", F.expr("int(bound) AS core_number"))
-    return degree.rows.drop("bound").join(cores, "protein")
+    with Messenger(edges) as network:
+        start = network.degrees.rows.withColumn("bound", F.col("degree"))
+        bounds, total_before = measure(start, total=F.sum("bound")), None
+        while bounds.figures["total"] != total_before:
+            total_before = bounds.figures["total"]
+            bounds = measure(
+                network.send(bounds)
+                .groupBy("partner", "bound")
+                .count()
+                .select(F.col("partner").alias("protein"), "count", supported.alias("bound"))
+                .groupBy("protein")
+                .agg(F.expr("sum(count) AS degree"), F.expr("max(bound) AS bound")),
+                total=F.sum("bound"),
+            )
+    return bounds.rows.selectExpr("protein", "degree", "int(bound) AS core_number")
 
 
 def distances(edges: DataFrame, sources: Sequence[str]) -> DataFrame:
@@ -85,25 +81,20 @@ def distances(edges: DataFrame, sources: Sequence[str]) -> DataFrame:
     A breadth-first search. Partners of one level lie in that level, the one before or the next,
     so no step needs to look at everything found so far.
     """
-    arcs = materialize(both_ways(edges))
-    proteins = arcs.select("protein").distinct()
-    level = before = measure(
-        proteins.where(F.col("protein").isin(list(sources))).selectExpr(
-            "protein", "0 AS hops", "protein AS nearest"
-        )
-    )
-    reached = Accumulated(level.rows)
-    while level.n_rows:
-        onward = arcs.join(level.side(), "protein").selectExpr(
-            "partner AS protein", "hops + 1 AS hops", "nearest"
-        )
-        seen = level.rows.union(before.rows).selectExpr("protein", "0", "nearest")
-        before = level
-        level = measure(
-            onward.union(seen)
-            .groupBy("protein")
-            .agg(F.expr("min(hops) AS hops"), F.expr("min(nearest) AS nearest"))
-            .where("hops > 0")
-        )
-        reached.add(level.rows)
+    with Messenger(edges) as network:
+        proteins = network.degrees.rows.select("protein")
+        start = proteins.where(F.col("protein").isin(list(sources)))
+        level = before = measure(start.selectExpr("protein", "0 AS hops", "protein AS nearest"))
+        reached = Accumulated(level.rows)
+        while level.n_rows:
+            onward = network.send(level).selectExpr("partner", "hops + 1", "nearest")
+            seen = level.rows.union(before.rows).withColumn("hops", F.lit(0))
+            before = level
+            level = measure(
+                seen.union(onward)
+                .groupBy("protein")
+                .agg(F.expr("min(hops) AS hops"), F.expr("min(nearest) AS nearest"))
+                .where("hops > 0")
+            )
+            reached.add(level.rows)
     return proteins.join(reached.rows, "protein", "left")

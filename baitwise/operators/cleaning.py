@@ -44,6 +44,12 @@ def explode_aligned(
     Other columns are copied. A row whose lists differ in length fails the query with its token
     counts if ``strict``, and is left out otherwise.
     """
+    return normalize_keys(_explode_untrimmed(frame, columns, delimiter, strict), columns)
+
+
+def _explode_untrimmed(
+    frame: DataFrame, columns: Sequence[str], delimiter: str, strict: bool
+) -> DataFrame:
     lists = [split_tokens(name, delimiter) for name in columns]
     aligned = is_aligned(columns, delimiter)
     if strict:
@@ -62,7 +68,6 @@ def explode_aligned(
         .select("*", F.posexplode(lists[0]).alias("_position", "_token"))
         .withColumns(dict(zip(columns, tokens)))
         .drop("_position", "_token", *others)
-        .transform(normalize_keys, columns)
     )
 
 
@@ -102,7 +107,8 @@ def clean_observations(report: DataFrame, strict: bool = False) -> DataFrame:
         .transform(coerce_numeric, ["quantity"])
         .transform(fill_quantity)
         .withColumn("group_size", token_count("accession"))
-        .transform(explode_aligned, strict=strict)
+        .transform(_explode_untrimmed, GROUP_COLUMNS, GROUP_DELIMITER, strict)
+        .transform(normalize_keys, ["accession"])
         .transform(coerce_numeric, ["weight"])
         .transform(estimate_length)
     )

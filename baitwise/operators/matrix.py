@@ -19,6 +19,7 @@ from baitwise.functions.arrays import densify
 from baitwise.operators.cells import cell_totals, total_length, total_mean
 from baitwise.operators.cleaning import clean_observations
 from baitwise.operators.runs import simplify_run_names
+from baitwise.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -59,8 +60,10 @@ def gather_array(
     Rows without a position count only in ``figures``; keys with no other rows are left out.
     """
     entry = F.when(F.col("position").isNotNull(), F.struct("position", value.alias("value")))
+    # Few entries can become long arrays, so the number of tasks must not follow the input's size.
     return (
-        placed.groupBy(*keys)
+        placed.repartition(shuffle_partitions(placed.sparkSession), *keys)
+        .groupBy(*keys)
         .agg(
             *figures,
             F.sort_array(F.collect_list(entry)).alias("_entries"),

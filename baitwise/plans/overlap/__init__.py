@@ -13,6 +13,7 @@ from baitwise.jobs.overlap import overlap_studies, store_membership
 from baitwise.operators import hits, overlap
 from baitwise.operators.cells import report_cells
 from baitwise.operators.runs import run_labels
+from baitwise.plans.measurements import interaction_scoring
 from baitwise.sources.tables import read_table, read_tables, table_path
 
 INPUTS = ("bait_scores", "studies")
@@ -86,6 +87,13 @@ def overlap_without_background(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.bait_overlap(members).intersections
 
 
+def reports_to_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's chart straight from its report, by our own scores instead of outside ones."""
+    studies = read_table(spark, data_dir, "studies")
+    own_hits = hits.listed_hits(interaction_scoring(spark, data_dir), studies)
+    return overlap.bait_overlap(own_hits).intersections
+
+
 def standard_bait_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the standard baits hit each prey in any study, and in how many studies."""
     pooled = hits.significant(read_table(spark, data_dir, "bait_scores"))

@@ -11,7 +11,7 @@ from baitwise.operators.cells import cell_totals
 from baitwise.operators.cleaning import clean_observations
 from baitwise.operators.hits import significant
 from baitwise.operators.runs import run_labels
-from baitwise.plans.measurements import replicate_summary
+from baitwise.plans.measurements import interaction_scoring, replicate_summary
 from baitwise.plans.overlap import prey_sets
 from baitwise.sources.study_tables import write_by_study
 from baitwise.sources.tables import read_table, read_tables
@@ -34,6 +34,12 @@ def reconcile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.reconcile_scores(scored, replicate_summary(spark, data_dir))
 
 
+def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study, how far our own hits are the outside scorer's, before relying on ours alone."""
+    theirs = read_table(spark, data_dir, "bait_scores")
+    return scores.scorer_agreement(interaction_scoring(spark, data_dir), theirs)
+
+
 def top_preys_per_bait(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-scoring partners of each bait over all studies."""
     return scores.top_preys(*read_tables(spark, data_dir, "bait_scores", "proteins"))

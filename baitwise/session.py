@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,24 @@ def build_session(
     return builder.getOrCreate()
 
 
+def local_session(
+    cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine alone, tuned for many short jobs on small files."""
+    java = f"-Xms{memory} -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    if sys.platform == "linux":
+        java += " -XX:+UseTransparentHugePages"
+    local = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": java,
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(master=f"local[{cores}]", settings={**local, **(settings or {})})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's ``spark.sql.shuffle.partitions``."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -94,13 +94,21 @@ class KeyedTable(AppendTable):
         self.key = list(key)
 
     def read(self, as_of: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were right after the load ``as_of``."""
-        loads = self._live_loads(as_of)
-        return self._latest(self._scan(loads), loads)
+        """The current rows, or the rows as they were right after the load ``as_of``.
 
-    def matching(self, probe: Probe) -> DataFrame:
-        """The current rows that agree with some row of ``probe`` on its columns."""
-        loads = self._live_loads()
+        The oldest load is usually by far the largest, so it is filtered rather than sorted in.
+        """
+        loads = self._live_loads(as_of)
+        later, oldest = loads[:-1], loads[-1:]
+        rows = self._latest(self._scan(oldest), oldest)
+        if not later:
+            return rows
+        changes = self._scan(later)
+        return _sift(rows, changes, self.key, "left_anti").union(self._latest(changes, later))
+
+    def matching(self, probe: Probe, as_of: str | None = None) -> DataFrame:
+        """Those rows of ``read`` that agree with some row of ``probe`` on its columns."""
+        loads = self._live_loads(as_of)
         return self._latest(probe.filter(self._scan(loads)), loads)
 
     def upsert(self, load_id: str, rows: DataFrame, deletes: DataFrame | None = None) -> None:
@@ -129,9 +137,8 @@ class KeyedTable(AppendTable):
         """Put ``rows`` in the place of all rows that match ``probe``."""
         if self.has(load_id):
             return
-        old, new = self.matching(probe).alias("old"), materialize(rows).alias("new")
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        self.upsert(load_id, new, deletes=old.join(new, same_key, "left_anti"))
+        rows = materialize(rows)
+        self.upsert(load_id, rows, _sift(self.matching(probe), rows, self.key, "left_anti"))
 
     def compact(self) -> None:
         """Write the current rows out whole, so that readers can skip all earlier loads."""
@@ -151,8 +158,9 @@ class Probe(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str]) -> Probe:
-        """Materialize ``rows`` and note the range of their first column in ``on``."""
-        return cls(measure(rows, low=F.min(on[0]), high=F.max(on[0])), list(on))
+        """Materialize ``rows`` and note the range of the first column in ``on``."""
+        low, high = (end(on[0]).cast("string") for end in (F.min, F.max))
+        return cls(measure(rows, low=low, high=high), list(on))
 
     @property
     def rows(self) -> DataFrame:
@@ -161,10 +169,16 @@ class Probe(NamedTuple):
 
     def in_range(self, stored: DataFrame) -> DataFrame:
         """A first cut of ``stored`` that reaches the scan, which then skips unrelated files."""
-        figures = self.measured.figures
-        return stored.where(F.col(self.on[0]).between(figures["low"], figures["high"]))
+        first, data_type = F.col(self.on[0]), stored.schema[self.on[0]].dataType
+        low, high = (F.lit(self.measured.figures[end]).cast(data_type) for end in ("low", "high"))
+        return stored.where(first.between(low, high) | first.isNull())
 
     def filter(self, stored: DataFrame) -> DataFrame:
         """The ``stored`` rows that match."""
-        matches = self.in_range(stored).join(self.measured.side(*self.on), self.on, "left_semi")
-        return matches.select(*stored.columns)
+        return _sift(self.in_range(stored), self.measured.side(), self.on, "left_semi")
+
+
+def _sift(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null."""
+    keys = others.selectExpr(*(f"{name} AS _other_{name}" for name in on))
+    return rows.join(keys, F.expr(" AND ".join(f"{name} <=> _other_{name}" for name in on)), how)

@@ -5,24 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from baitwise.conventions import CONTROL_BAIT, STUDY
+from baitwise.conventions import CONTROL_BAIT, RUN, STUDY
 from baitwise.distributed.checkpoints import materialize, measure
 from baitwise.distributed.joins import attach
 from baitwise.distributed.ordering import SortedGroups
 from baitwise.functions.numbers import to_number
-from baitwise.functions.text import is_present, split_tokens, strip, typed_bait
+from baitwise.functions.text import is_present, missing_to_null, split_tokens, strip, typed_bait
 from baitwise.operators.runs import with_lab
 from baitwise.sources.load_tables import AppendTable, KeyedTable, Probe
 from baitwise.streaming.job import StreamJob
 
-LAB_DAY = ("lab", "acquired_on")
+INTAKE = ("n_rows", "n_runs", "n_late", "n_unquantified")
+LAB_DAY = ("acquired_on", "lab")
 RUN_BAIT = (STUDY, "run", "bait")
 
 
 class DailyIntake(StreamJob):
     """Keeps ``days``: per lab and measuring day, the rows and runs, late and unquantified rows.
 
-    Spark's state holds one entry per lab and day, and one per run and day to count runs once.
+    Spark's state holds the counts of each run and day. Those that change go to the table ``runs``,
+    from which their days are summed afresh.
     """
 
     inputs = ("peptide_report",)
@@ -32,37 +34,28 @@ class DailyIntake(StreamJob):
         super().__init__(spark, output)
         self.studies = studies
         self.late_hours = late_hours
-        schema = (
-            "lab string, acquired_on date, n_rows bigint, n_runs bigint, n_late bigint, "
-            "n_unquantified bigint"
-        )
-        self.days = KeyedTable(spark, f"{output}/days", schema, LAB_DAY)
+        days = "lab string, acquired_on date, " + ", ".join(f"{name} bigint" for name in INTAKE)
+        runs = f"study_id bigint, run string, {days}"
+        self.runs = KeyedTable(spark, f"{output}/runs", runs, [*RUN, "acquired_on"])
+        self.days = KeyedTable(spark, f"{output}/days", days, LAB_DAY)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         (report,) = streams
-        dated = report.withColumn("acquired_on", F.col("acquired_at").cast("date"))
         late = F.expr(f"received_at > acquired_at + INTERVAL {self.late_hours:d} HOURS")
-        rows = dated.select(
-            STUDY,
-            "acquired_on",
-            late.alias("is_late"),
-            to_number("quantity").isNull().alias("is_unquantified"),
-        )
-        new_runs = dated.where(is_present("run")).select(STUDY, "acquired_on", "run").distinct()
-        return (
-            with_lab(rows.unionByName(new_runs, allowMissingColumns=True), self.studies)
-            .groupBy(*LAB_DAY)
-            .agg(
-                F.count("is_unquantified").alias("n_rows"),
-                F.count("run").alias("n_runs"),
-                F.count_if("is_late").alias("n_late"),
-                F.count_if("is_unquantified").alias("n_unquantified"),
-            )
+        day = F.col("acquired_at").cast("date").alias("acquired_on")
+        return report.groupBy(STUDY, missing_to_null("run").alias("run"), day).agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(late).alias("n_late"),
+            F.count_if(to_number("quantity").isNull()).alias("n_unquantified"),
         )
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
-        # Spark commits its state only if the batch is computed, even when the load is a repeat.
-        self.days.upsert(load_id, materialize(batch))
+        runs = with_lab(batch, self.studies).withColumn("n_runs", F.expr("int(run IS NOT NULL)"))
+        # Spark commits its state only if the batch is computed, so even a repeat gets this far.
+        changed = Probe.of(runs, LAB_DAY)
+        self.runs.upsert(load_id, changed.rows)
+        days = self.runs.matching(changed).groupBy(*LAB_DAY)
+        self.days.upsert(load_id, days.agg(*(F.sum(name).alias(name) for name in INTAKE)))
 
     def result(self) -> DataFrame:
         return self.days.read()

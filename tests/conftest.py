@@ -4,19 +4,14 @@ import os
 
 import pytest
 
-from baitwise.session import build_session
+from baitwise.session import local_session
 from tests.awkward import write_awkward_tables
 from tests.building import LARGE_CLUSTER, settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("baitwise-tests", "local[4]", local)
+    session = local_session(cores=4)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,12 +1,14 @@
 """The graph algorithms against plain single-machine versions."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from baitwise.network import messages
 from baitwise.network.centrality import core_numbers, distances, page_rank
 from baitwise.network.communities import describe_modules
 from baitwise.network.components import describe_components
@@ -95,7 +97,8 @@ def test_complexes_are_what_remains_after_removing_weak_edges(spark, edges):
     assert_same_rows(dense_complexes(edge_frame(spark, edges)), described_components(kept))
 
 
-def test_core_numbers_equal_peeling(spark, edges):
+def test_core_numbers_equal_peeling(spark, edges, as_at_scale, monkeypatch):
+    monkeypatch.setattr(messages, "ARCS_PER_SALT", 8)
     partners = partners_in(edges)
     left, core, expected = set(partners), 0, []
     while left:
@@ -106,6 +109,15 @@ def test_core_numbers_equal_peeling(spark, edges):
     assert_same_rows(core_numbers(edge_frame(spark, edges)), expected)
 
 
+def test_a_hubs_messages_leave_from_many_tasks(spark, edges, as_at_scale, monkeypatch):
+    monkeypatch.setattr(messages, "ARCS_PER_SALT", 8)
+    with messages.Messenger(edge_frame(spark, edges)) as network:
+        sent = network.send(network.degrees).withColumn("task", F.spark_partition_id())
+        rows = rows_of(sent, "protein", "partner", "task")
+    assert_same_rows([row[:2] for row in rows], edges + [edge[::-1] for edge in edges])
+    assert len({task for protein, _, task in rows if protein == "hub"}) > 2
+
+
 def test_distances_have_no_upper_limit(spark, edges):
     edges = edges + as_edges(pairwise(["t004", *names("u", 32)]))
     partners = partners_in(edges)
