@@ -78,7 +78,12 @@ def frequent_proteins(observations: DataFrame, share: float = 0.002) -> DataFram
             F.count("*").alias("n"),
             F.expr(f"approx_top_k_accumulate(accession, {tracked}) AS sketch"),
         )
-        .selectExpr("sum(n) AS n_total", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        # Without a grouping key Spark fails on the blank sketch of an empty partition.
+        .groupBy(F.lit(True))
+        .agg(
+            F.sum("n").alias("n_total"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "n_total")
         .toDF("accession", "n_estimated", "n_total")
         .where(F.col("n_estimated") >= 0.75 * share * F.col("n_total"))

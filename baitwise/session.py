@@ -41,7 +41,7 @@ def local_session(
     cores: int, memory: str = "4g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session on this machine alone, tuned for many short jobs on small files."""
-    java = f"-Xms{memory} -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    java = "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     if sys.platform == "linux":
         java += " -XX:+UseTransparentHugePages"
     local = {
