@@ -1,3 +1,3 @@
-"""Protein pull-down data on Spark: from peptide reports to matrices, hits, overlaps and networks."""
+"""Protein pull-down data on Spark: from peptide reports to matrices, overlaps and networks."""
 
 __version__ = "0.1.0"

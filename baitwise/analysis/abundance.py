@@ -107,9 +107,11 @@ def with_enrichment(features: DataFrame) -> DataFrame:
     designs = features.groupBy(STUDY).agg(
         F.bool_or(is_control).alias("has_controls"), F.count_distinct("bait").alias("n_baits")
     )
-    background = """CASE WHEN has_controls THEN coalesce(in_controls, 0)
-                         WHEN n_baits = 1 THEN abundance
-                         ELSE (try_divide(abundance, specificity) - abundance) / (n_baits - 1) END"""
+    background = """CASE
+        WHEN has_controls THEN coalesce(in_controls, 0)
+        WHEN n_baits = 1 THEN abundance
+        ELSE (try_divide(abundance, specificity) - abundance) / (n_baits - 1)
+    END"""
     return (
         attach(features.where(~is_control), designs, [STUDY])
         .join(controls, [STUDY, "prey"], "left")

@@ -55,7 +55,7 @@ def report_quality(report: DataFrame, studies: DataFrame) -> DataFrame:
 def run_quality(cells: DataFrame, contaminants: DataFrame, thin_below: float = 0.5) -> DataFrame:
     """Depth, intensity and contamination of every run.
 
-    A run ``is_thin`` if it detects under ``thin_below`` times as many proteins as its study's median.
+    A run ``is_thin`` if it detects fewer proteins than ``thin_below`` times its study's median.
     """
     signal = F.expr("if(mean_quantity > 0, mean_quantity, NULL)")
     flagged = flag_contaminants(cells, contaminants, "accession", "is_listed")

@@ -21,14 +21,14 @@ MIN_SHARED = 3
 
 
 def replicate_runs(labels: DataFrame) -> Measured:
-    """The runs that have a ``bait``, each with ``n_runs``: how many of its study's runs share it."""
+    """The runs that have a ``bait``, each with ``n_runs``: how many in its study share it."""
     runs = materialize(labels.dropna(subset=["bait"]).select(*RUN, "bait"))
     counts = runs.groupBy(*PULL_DOWN).agg(F.count("*").alias("n_runs"))
     return measure(attach(runs, counts, PULL_DOWN))
 
 
 def _moments(cells: DataFrame, replicates: Measured, value: Column) -> DataFrame:
-    """Per bait and prey, the ``mean`` and sample ``variance`` of a value over all the bait's runs."""
+    """Per bait and prey, the ``mean`` and sample ``variance`` of a value over the bait's runs."""
     n_runs = F.col("n_runs")
     # Merging partial results can leave a trace of variance among equal values.
     spread = F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))

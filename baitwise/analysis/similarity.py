@@ -54,7 +54,7 @@ def prey_cooccurrence(hits: DataFrame, at_least: int = 3) -> DataFrame:
 
 
 def similar_baits(hits: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """All pairs of baits whose preys, pooled over studies, reach a Jaccard index of ``threshold``."""
+    """All pairs of baits whose preys over all studies reach a Jaccard index of ``threshold``."""
     sets = hits.dropna(subset=["prey"]).selectExpr("bait AS owner", "prey AS element")
     return similar_pairs(sets.distinct(), threshold).withColumnsRenamed(
         {"owner_a": "bait_a", "owner_b": "bait_b"}

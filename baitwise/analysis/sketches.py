@@ -35,7 +35,7 @@ def study_sketches(observations: DataFrame) -> DataFrame:
 
 
 def distinct_counts(sketches: DataFrame, studies: DataFrame) -> DataFrame:
-    """Distinct proteins and peptides per lab and, with a null lab, overall, from ``study_sketches``."""
+    """Distinct proteins and peptides per lab, and overall (null lab), from ``study_sketches``."""
     return (
         with_lab(sketches, studies)
         .rollup("lab")

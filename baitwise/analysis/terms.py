@@ -15,7 +15,7 @@ from baitwise.functions.statistics import flush_tiny, hypergeometric_tail
 def _term_counts(
     preys: DataFrame, proteins: DataFrame, by: list[str], carriers: str, size: str
 ) -> DataFrame:
-    """Per group of ``preys`` and term, the term's ``carriers`` and the group's catalogued ``size``."""
+    """Per group of catalogued ``preys`` and term: its ``carriers``, and the group's ``size``."""
     catalogue = proteins.selectExpr(
         "accession AS prey", "array_distinct(array_compact(terms)) AS terms"
     )

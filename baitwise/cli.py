@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from baitwise.analysis.abundance import RELATED_BAITS, UNRELATED_BAITS
 from baitwise.conventions import CHART_INTERSECTIONS, CHART_SETS, SCORE_THRESHOLD
-from baitwise.jobs import conversion, loading, merging, overlap, resumable
+from baitwise.jobs import conversion, loading, merging, overlap, resumable, scoring
 from baitwise.operators.runs import pattern_rule
 from baitwise.plans.catalogue import all_queries
-from baitwise.session import build_session
+from baitwise.session import build_session, local_session
 from baitwise.sources.score_files import SCORE_COLUMN
 from baitwise.sources.tables import write_table
 from baitwise.streaming import monitoring, reports, scores
@@ -100,11 +101,23 @@ def _add_conversions(commands) -> None:
             action="store_false",
             help="let many tasks write a large matrix, as parts that concatenate in name order",
         )
-    resume = _command(commands, "resume", resumable.convert_resumably, "report", "studies", "output")
+    paths = ("report", "studies", "output")
+    resume = _command(commands, "resume", resumable.convert_resumably, *paths)
     resume.add_argument("--waves", dest="n_waves", type=int, default=resumable.N_WAVES)
     resume.add_argument("--stop-after", type=int, metavar="WAVES")
 
 
+def _add_scoring(commands) -> None:
+    _command(commands, "score-matrices", scoring.score_matrices, "source", "output").add_argument(
+        "--unrelated-baits",
+        dest="weights",
+        action="store_const",
+        const=UNRELATED_BAITS,
+        default=RELATED_BAITS,
+        help="favour preys specific to one bait, rather than preys enriched over the controls",
+    )
+
+
 def _add_overlaps(commands) -> None:
     files = _command(commands, "overlap-files", overlap.overlap_files, "source", "output")
     files.add_argument("--baits", nargs="+", metavar="BAIT", help="default: all")
@@ -165,8 +178,15 @@ def _add_queries(commands) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     parser = argparse.ArgumentParser(prog="baitwise", description="Protein pull-downs on Spark.")
+    parser.add_argument("--cores", type=int, help="run on this machine alone, tuned for that")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for add in (_add_conversions, _add_overlaps, _add_loads, _add_streams, _add_queries):
-        add(commands)
+    _add_conversions(commands)
+    _add_scoring(commands)
+    _add_overlaps(commands)
+    _add_loads(commands)
+    _add_streams(commands)
+    _add_queries(commands)
     options = vars(parser.parse_args(arguments))
-    options.pop("run")(SparkSession.getActiveSession() or build_session(), **options)
+    job, cores = options.pop("run"), options.pop("cores")
+    spark = SparkSession.getActiveSession() or (local_session(cores) if cores else build_session())
+    job(spark, **options)

@@ -48,6 +48,20 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Return ``path`` if it is safe to overwrite: new, empty, or earlier output of ours.
+
+    A hidden marker beside the folder records that it holds this library's output.
+    """
+    parent, _, name = qualified(spark, path).rpartition("/")
+    marker = f"{parent}/.{name}.baitwise"
+    if not exists(spark, marker):
+        if child_names(spark, path):
+            raise FileExistsError(f"{path} holds files that baitwise did not write")
+        create_marker(spark, marker)
+    return path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 

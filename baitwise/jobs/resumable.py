@@ -2,7 +2,8 @@
 
 Studies are settled in waves. A wave publishes its matrix files, each one whole, and then enters
 its studies in the ledger. A restart takes up the studies that the ledger lacks, so it repeats at
-most the one wave that was under way.
+most the one wave that was under way. A wave is a range of study ids, so it reads only its own
+files of a report table that is stored in study order.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ def unordered(one: str, other: str) -> tuple[Column, Column]:
 
 
 def interaction_network(hits: DataFrame) -> DataFrame:
-    """One edge per pair of different proteins with a hit; ``reciprocal`` if each pulls the other."""
+    """One edge per pair of different proteins with a hit; ``reciprocal`` if found both ways."""
     forward = F.col("bait") < F.col("prey")
     return (
         hits.where("bait != prey")

@@ -53,4 +53,5 @@ class Messenger:
 
     def _salted(self, rows: DataFrame, formula: str) -> DataFrame:
         salt = F.expr(formula.format(salts="coalesce(salts, 1)"))
-        return rows.join(self._hubs.side(), "protein", "left").withColumn("salt", salt).drop("salts")
+        marked = rows.join(self._hubs.side(), "protein", "left")
+        return marked.withColumn("salt", salt).drop("salts")

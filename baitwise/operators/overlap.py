@@ -89,7 +89,7 @@ def exclusive_intersections(members: DataFrame, *figures: Column, by: str = STUD
 def top_intersections(
     intersections: DataFrame, n: int | None = CHART_INTERSECTIONS, by: str = STUDY
 ) -> DataFrame:
-    """The ``n`` largest intersections, labelled and ranked; ties go to fewer, then smaller baits."""
+    """The ``n`` largest intersections, labelled and ranked; ties to fewer, then smaller baits."""
     ranked = _ranked(intersections, by, [F.desc("size"), "degree", "baits"], n)
     return label_baits(ranked).select(by, "size_rank", *intersections.drop(by).columns)
 

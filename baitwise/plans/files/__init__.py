@@ -9,6 +9,7 @@ from baitwise.distributed.folders import output_folder
 from baitwise.jobs import loading
 from baitwise.jobs.conversion import MATRICES, convert_files
 from baitwise.jobs.overlap import overlap_files
+from baitwise.jobs.scoring import score_matrices
 from baitwise.sources.matrix_writer import read_written_fields
 from baitwise.sources.report_files import read_report
 from baitwise.sources.score_files import read_scores
@@ -74,3 +75,8 @@ def load_matrix_files(spark: SparkSession, data_dir: str, output: str | None = N
     """Load the matrix files of older studies into one long table."""
     source = table_path(data_dir, "matrix_lines")
     return loading.load_matrices(spark, source, output_folder(spark, output))
+
+
+def score_matrix_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score the matrices of older studies, so that they reach the overlap analysis too."""
+    return score_matrices(spark, table_path(data_dir, "matrix_lines"), output_folder(spark, output))

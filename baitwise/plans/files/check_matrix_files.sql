@@ -1,9 +1,11 @@
 WITH headers AS {{matrix_file_headers}},
 counted AS (
     SELECT file_id, width - 4 AS n_runs,
-           len([i FOR i IN range(5, width + 1) IF upper_baits[i] IN ('', '[INSERT BAIT]')
-                                              OR lower_baits[i] IN ('', '[INSERT BAIT]')]) AS n_unlabelled,
-           len([i FOR i IN range(5, width + 1) IF upper_baits[i] <> lower_baits[i]]) AS n_disagreeing,
+           len([i FOR i IN range(5, width + 1)
+                IF upper_baits[i] IN ('', '[INSERT BAIT]')
+                OR lower_baits[i] IN ('', '[INSERT BAIT]')]) AS n_unlabelled,
+           len([i FOR i IN range(5, width + 1)
+                IF upper_baits[i] <> lower_baits[i]]) AS n_disagreeing,
            count(fields) AS n_lines, count(*) FILTER (len(fields) <> width) AS n_ragged,
            count(fields) - count(DISTINCT fields[1]) AS n_repeated,
            coalesce(sum(n_bad) FILTER (len(fields) = width), 0)::BIGINT AS n_bad_values

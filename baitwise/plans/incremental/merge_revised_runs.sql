@@ -3,7 +3,9 @@ latest AS (
     SELECT study_id, run, max(revision) AS revision FROM report_revisions GROUP BY study_id, run
 ),
 new_cells AS (
-    WITH peptide_report AS (SELECT * FROM report_revisions JOIN latest USING (study_id, run, revision))
+    WITH peptide_report AS (
+        SELECT * FROM report_revisions JOIN latest USING (study_id, run, revision)
+    )
     SELECT * FROM {{protein_run_means}}
 )
 SELECT *, NULL::INT AS revision, 'kept' AS outcome

@@ -6,7 +6,8 @@ WITH spaced AS (
     WHERE acquired_at IS NOT NULL AND PRESENT(run) IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY study_id ORDER BY acquired_at) AS batch
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY study_id ORDER BY acquired_at) AS batch
     FROM spaced
 )
 SELECT study_id, min(acquired_at) AS started_at, max(acquired_at) AS ended_at,

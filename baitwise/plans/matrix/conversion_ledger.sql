@@ -8,7 +8,8 @@ shapes AS (
 ),
 settled AS (
     SELECT *, CASE WHEN n IS NULL THEN 'no_report'
-                   WHEN study_id IN (SELECT study_id FROM {{arity_mismatches}}) THEN 'arity_mismatch'
+                   WHEN study_id IN (SELECT study_id FROM {{arity_mismatches}})
+                   THEN 'arity_mismatch'
                    WHEN reserved THEN 'reserved_run' ELSE 'converted' END AS status
     FROM (SELECT study_id FROM studies UNION SELECT study_id FROM counted)
     LEFT JOIN counted USING (study_id) LEFT JOIN shapes USING (study_id)

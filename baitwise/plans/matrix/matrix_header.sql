@@ -1,6 +1,7 @@
 WITH headers AS (
     SELECT study_id, list('[INSERT BAIT]') AS baits,
-           list(CASE WHEN regexp_matches(run, '[\t"\r\n]') THEN '"' || replace(run, '"', '""') || '"'
+           list(CASE WHEN regexp_matches(run, '[\t"\r\n]')
+                     THEN '"' || replace(run, '"', '""') || '"'
                      ELSE run END ORDER BY run) AS runs
     FROM (SELECT DISTINCT study_id, run FROM {{protein_run_means}})
     GROUP BY ALL

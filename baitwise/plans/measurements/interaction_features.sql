@@ -1,13 +1,3 @@
-WITH shares AS (
-    SELECT *, abundance / sum(abundance) OVER (PARTITION BY study_id, bait, accession) AS p
-    FROM {{normalized_abundance}} JOIN {{assigned_runs}} USING (study_id, run)
-    WHERE abundance IS NOT NULL
-),
-pairs AS (
-    SELECT study_id, bait, accession AS prey, sum(abundance) / n_runs AS abundance,
-           -sum(p * ln(p)) / nullif(ln(n_runs), 0) AS reproducibility
-    FROM shares
-    GROUP BY study_id, bait, accession, n_runs
-)
-SELECT *, abundance / sum(abundance) OVER (PARTITION BY study_id, prey) AS specificity
-FROM pairs
+WITH abundances AS {{normalized_abundance}},
+runs AS {{assigned_runs}}
+SELECT * FROM {{pair_features}}

@@ -1,15 +1,2 @@
-WITH features AS (
-    SELECT *, bool_or(bait = 'CONTROL') OVER study AS has_controls,
-           count(DISTINCT bait) OVER study AS n_baits,
-           sum(abundance * (bait = 'CONTROL')::INT) OVER protein AS in_controls,
-           sum(abundance) OVER protein - abundance AS with_others
-    FROM {{interaction_features}}
-    WINDOW study AS (PARTITION BY study_id), protein AS (PARTITION BY study_id, prey)
-)
-SELECT study_id, bait, prey, abundance, reproducibility, specificity,
-       CASE WHEN has_controls THEN abundance / (abundance + in_controls)
-            WHEN n_baits > 1 THEN abundance / (abundance + with_others / (n_baits - 1))
-            ELSE 0.5 END AS enrichment,
-       0.3 * coalesce(reproducibility, 0) + 0.7 * enrichment AS score, IS_HIT(score) AS is_hit
-FROM features
-WHERE bait <> 'CONTROL'
+WITH described AS {{interaction_features}}
+SELECT *, IS_HIT(score) AS is_hit FROM {{pair_scores}}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from baitwise.distributed.folders import output_folder
+from baitwise.distributed.folders import claim, output_folder
 from baitwise.models import (
     calibration,
     imputation,
@@ -28,7 +28,7 @@ def classify_interactions(
     output = output_folder(spark, output)
     known_pairs = read_table(spark, data_dir, "known_pairs")
     fitted = interactions.classify_interactions(replicate_summary(spark, data_dir), known_pairs)
-    fitted.model.write().overwrite().save(f"{output}/model")
+    fitted.model.write().overwrite().save(claim(spark, f"{output}/model"))
     write_table(fitted.quality, f"{output}/quality")
     return fitted.pairs
 

@@ -1,6 +1,8 @@
 WITH kept AS (SELECT *, 1 << (size_rank - 1) AS flag FROM {{top_sets}}),
 sets AS (SELECT DISTINCT study_id, bait, flag FROM kept),
-masks AS (SELECT study_id, unnest(range(1, 1 << count(*)))::INT AS mask FROM sets GROUP BY study_id),
+masks AS (
+    SELECT study_id, unnest(range(1, 1 << count(*)))::INT AS mask FROM sets GROUP BY study_id
+),
 combinations AS (
     SELECT study_id, mask, string_agg(bait, '&' ORDER BY bait) AS baits
     FROM masks JOIN sets USING (study_id)

@@ -1,5 +1,6 @@
 WITH renamed AS (
-    SELECT study_id, run, replace(run, coalesce(run_prefix, ''), '') AS short_run, count(*) AS n_rows
+    SELECT study_id, run, replace(run, coalesce(run_prefix, ''), '') AS short_run,
+           count(*) AS n_rows
     FROM peptide_report LEFT JOIN studies USING (study_id)
     WHERE PRESENT(run) IS NOT NULL
     GROUP BY ALL

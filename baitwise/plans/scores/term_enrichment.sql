@@ -11,7 +11,8 @@ members AS (
 tests AS (
     SELECT study_id, bait, term, n, m, total, count(*) AS k
     FROM members JOIN carried USING (prey)
-    JOIN (SELECT study_id, term, count(*) AS m FROM background JOIN carried USING (prey) GROUP BY ALL)
+    JOIN (SELECT study_id, term, count(*) AS m
+          FROM background JOIN carried USING (prey) GROUP BY ALL)
          USING (study_id, term)
     GROUP BY ALL
 ),

@@ -167,15 +167,23 @@ class Probe(NamedTuple):
         """The rows that the probe was made of."""
         return self.measured.rows
 
-    def in_range(self, stored: DataFrame) -> DataFrame:
-        """A first cut of ``stored`` that reaches the scan, which then skips unrelated files."""
+    def filter(self, stored: DataFrame) -> DataFrame:
+        """The ``stored`` rows that match.
+
+        The range reaches the scan, which skips unrelated files. If the probe is too large to
+        broadcast, the values of its first column may not be, and cut down what is shuffled.
+        """
         first, data_type = F.col(self.on[0]), stored.schema[self.on[0]].dataType
         low, high = (F.lit(self.measured.figures[end]).cast(data_type) for end in ("low", "high"))
-        return stored.where(first.between(low, high) | first.isNull())
-
-    def filter(self, stored: DataFrame) -> DataFrame:
-        """The ``stored`` rows that match."""
-        return _sift(self.in_range(stored), self.measured.side(), self.on, "left_semi")
+        stored = stored.where(first.between(low, high) | first.isNull())
+        if not self.measured.is_small:
+            firsts = measure(self.rows.select(first).distinct())
+            stored = _sift(stored, firsts.side(), self.on[:1], "left_semi")
+        return _sift(stored, self.measured.side(), self.on, "left_semi")
+
+    def not_in(self, stored: DataFrame) -> DataFrame:
+        """The probe's own rows that match none of ``stored``."""
+        return _sift(self.rows, self.filter(stored), self.on, "left_anti")
 
 
 def _sift(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitwise.conventions import FILE
-from baitwise.functions.numbers import to_number
+from baitwise.functions.numbers import format_number, to_number
+from baitwise.functions.tsv import TAB, quote
 from baitwise.sources.headers import bind_columns
-from baitwise.sources.text_files import FileNamer, read_lines
+from baitwise.sources.text_files import FileNamer, read_lines, write_lines
 
 SCORE_COLUMN = "Score"
 
@@ -55,3 +56,13 @@ def read_scores(
     if not skip_bad_files and (bad := files.skipped.first()):
         raise ValueError(f"score file {bad[FILE]} lacks {bad.missing_columns}")
     return files.scores
+
+
+def write_scores(scores: DataFrame, path: str, by: str = FILE) -> None:
+    """Write one score file per value of ``by``, ordered by bait and prey."""
+    fields = (quote("bait"), quote("prey"), format_number("score"))
+    line = F.array_join(F.array(*fields), TAB, null_replacement="")
+    body = scores.select(by, F.lit(2).alias("part"), line.alias("line"))
+    header = F.lit(TAB.join(["Bait", "Prey", SCORE_COLUMN]))
+    headers = scores.select(by).distinct().select(by, F.lit(1), header)
+    write_lines(body.union(headers), path, by, ["part", "line"])

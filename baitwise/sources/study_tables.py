@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitwise.conventions import STUDY
+from baitwise.distributed.folders import claim
 
 BLOCK = "study_block"
 
@@ -27,7 +28,7 @@ def write_by_study(frame: DataFrame, path: str) -> DataFrame:
         .write.partitionBy(BLOCK)
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .parquet(path)
+        .parquet(claim(frame.sparkSession, path))
     )
     return frame.sparkSession.read.schema(blocked.schema).parquet(path).drop(BLOCK)
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from baitwise.distributed.folders import claim
 from baitwise.distributed.ordering import even_ranges
 
 _MEASUREMENT = (
@@ -79,5 +80,5 @@ def require_columns(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as a Parquet table in place of an earlier one, and return that table."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").parquet(claim(frame.sparkSession, path))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

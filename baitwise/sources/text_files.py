@@ -63,10 +63,11 @@ def scan_text(
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
+def number_lines(scanned: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Number the lines of ``scan_text`` from 1 per file, without shuffling their text.
 
-    Row ids are consecutive within a split, so each split only needs the line count before it.
+    Row ids are consecutive within a split, so each split only needs the line count before it. Those
+    of ``files`` that are empty get one blank line, so that checks refuse rather than miss them.
     """
     lines = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
     offsets = measure(
@@ -78,25 +79,24 @@ def number_lines(scanned: DataFrame) -> DataFrame:
             f"sum(n) OVER (PARTITION BY {FILE} ORDER BY split_start) - n - first_id + 1 AS shift",
         )
     )
-    return lines.join(offsets.side(), [FILE, "split_start"]).selectExpr(
+    numbered = lines.join(offsets.side(), [FILE, "split_start"]).selectExpr(
         FILE, "row_id + shift AS line_no", "line"
     )
+    if files is not None and (empty := measure(files.join(offsets.side(), FILE, "anti"))).n_rows:
+        return numbered.union(empty.rows.selectExpr(FILE, "1", "''"))
+    return numbered
 
 
 def read_lines(spark: SparkSession, path: str, namer: FileNamer | None = None) -> DataFrame:
     """The lines of a file, a folder or a glob; or of a lines table, if the path ends in .parquet.
 
-    Without a ``namer``, a file's id is its path below the folder. An empty file gets one blank
-    line, so that checks refuse it rather than overlook it.
+    Without a ``namer``, a file's id is its path below the folder.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select(FILE, "line_no", "line")
     scanned = scan_text(spark, spark.read, path, namer)
-    lines = number_lines(scanned)
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
-    files = listed.select(_file_id(spark, path, namer, "uri"))
-    empty = measure(files.join(lines.select(FILE).distinct(), FILE, "left_anti"))
-    return lines.union(empty.rows.selectExpr(FILE, "1", "''")) if empty.n_rows else lines
+    return number_lines(scanned, listed.select(_file_id(spark, path, namer, "uri")))
 
 
 def join_broken_lines(lines: DataFrame) -> DataFrame:
@@ -146,5 +146,5 @@ def write_lines(
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .option("maxRecordsPerFile", 0)
-        .text(path, lineSep="\n")
+        .text(folders.claim(lines.sparkSession, path), lineSep="\n")
     )

@@ -6,6 +6,7 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
+from baitwise.distributed.folders import exists
 from baitwise.sources.tables import read_in_loads
 from baitwise.streaming.job import StreamJob
 
@@ -16,6 +17,8 @@ def backfill(job: StreamJob, data_dir: str, n_batches: int = 3) -> DataFrame:
     Each portion goes to ``<output>/inbox/<table>`` and the job runs until it has caught up, so it
     resumes from its checkpoint for every portion. It can go on watching those folders afterwards.
     """
+    if exists(job.spark, f"{job.output}/inbox"):
+        raise FileExistsError(f"{job.output} has been backfilled; its rows would count twice")
     inboxes = [f"{job.output}/inbox/{table}" for table in job.inputs]
     portions = (read_in_loads(job.spark, data_dir, table, n_batches) for table in job.inputs)
     for arrivals in zip_longest(*portions):

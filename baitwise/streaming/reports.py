@@ -82,8 +82,7 @@ class LandReport(StreamJob):
             [STUDY, "digest"],
         )
         for table, belongs in ((self.landed, is_aligned()), (self.quarantine, ~is_aligned())):
-            stored = arrived.in_range(table.read())
-            table.append(load_id, arrived.rows.where(belongs).join(stored, arrived.on, "left_anti"))
+            table.append(load_id, arrived.not_in(table.read()).where(belongs))
 
     def result(self) -> DataFrame:
         """The numbers of stored measurements per run."""

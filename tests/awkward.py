@@ -1,4 +1,4 @@
-"""Tables with added rows that are as odd as the formats allow. All of them are made up for the tests.
+"""Tables with added rows, made up for the tests, that are as odd as the formats allow.
 
 Values come from small pools, so repeats, ties and near misses are frequent.
 """
@@ -46,7 +46,8 @@ class Oddities:
         accession = ";".join(self.random.choices(TOKENS, k=size))
         weight = ";".join(self.random.choices(WEIGHTS, k=size if aligned else self.pick([1, 2])))
         if size == 1:
-            accession, weight = self.pick([accession] * 9 + [None]), self.pick([weight, weight, None])
+            accession = self.pick([accession] * 9 + [None])
+            weight = self.pick([weight, weight, None])
         return accession, weight, self.pick([*QUANTITIES * 3, *NOT_NUMBERS, None])
 
     def _measurement(self) -> tuple:

@@ -47,7 +47,7 @@ def test_control_enrichment_is_welchs_test(spark, awkward_dir):
             assert p_value is None and q_value is None
             continue
         assert p_value == pytest.approx(student_tail(t_value, degrees[row[:3]]), rel=1e-5)
-        ranked = sorted(other[5] for other in found if other[:2] == row[:2] and other[5] is not None)
+        ranked = sorted(test[5] for test in found if test[:2] == row[:2] and test[5] is not None)
         scaled = (p * len(ranked) / rank for rank, p in enumerate(ranked, 1) if p >= p_value)
         assert q_value == pytest.approx(min(1, *scaled))
 

@@ -39,7 +39,7 @@ def values(spark, groups):
 def sets():
     draws = random.Random(4)
     owned = {f"s{i:02d}": set(draws.sample(range(25), draws.randint(1, 6))) for i in range(90)}
-    with_hub = {owner: held | {99} if draws.random() < 0.9 else held for owner, held in owned.items()}
+    with_hub = {key: held | {99} if draws.random() < 0.9 else held for key, held in owned.items()}
     return with_hub | {"only hub": {99}, "twin": with_hub["s00"], "all": set(range(25))}
 
 

@@ -69,7 +69,8 @@ def table(spark, folder, *columns):
 
 def test_sound_reports_are_converted_and_the_others_refused(spark, inbox, output):
     (inbox / "a.tsv").write_text(REPORT)
-    (inbox / "b.tsv.gz").write_bytes(gzip.compress(REPORT.replace("\n", "\r\n").encode("utf-8-sig")))
+    from_windows = REPORT.replace("\n", "\r\n").encode("utf-8-sig")
+    (inbox / "b.tsv.gz").write_bytes(gzip.compress(from_windows))
     (inbox / "bare.tsv").write_text(tabbed(HEADER))
     (inbox / "lacking.tsv").write_text(tabbed("R.FileName|PEP.MS1Quantity", "r|1"))
     (inbox / "long.tsv").write_text(tabbed(HEADER, "r|A|1|1|1"))
@@ -141,8 +142,8 @@ def test_readers_name_the_missing_columns(spark, inbox):
 def test_an_overlap_worked_out_by_hand(spark, inbox, output):
     (inbox / "a.tsv").write_text(SCORES)
     (inbox / "b.tsv").write_text(tabbed("Bait|Prey"))
-    options = ["--score-column", "Confidence", "--sets", "all", "--baits", "Bait1", "Bait2", "Bait3"]
-    run("overlap-files", inbox, output, *options)
+    options = ["--score-column", "Confidence", "--sets", "all"]
+    run("overlap-files", inbox, output, *options, "--baits", "Bait1", "Bait2", "Bait3")
     assert table(spark, output / "intersections", "size_rank", "baits", "degree", "size") == [
         (1, "Bait1&Bait2", 2, 2),
         (2, "Bait1", 1, 1),
@@ -154,6 +155,27 @@ def test_an_overlap_worked_out_by_hand(spark, inbox, output):
     assert table(spark, output / "refused") == [("b.tsv", "Confidence")]
 
 
+def test_scored_matrices_go_on_to_the_overlap(spark, inbox, output):
+    baits = "Q1|Q1|Q2|Q2|CONTROL"
+    header = ["#|#|#|Exps|r|r|r3|r4|r5", f"#|#|#|Baits|{baits}", f"Prey|#|Length|BaitSims|{baits}"]
+    body = ["both|#|1|#|5|5|5|5|0", "own|#|1|#|5|5|0|0|0", "sticky|#|1|#|5|5|5|5|5"]
+    (inbox / "a.tsv").write_text(tabbed(*header, *body, "once|#|1|#|0|0|5|0|0"))
+    (inbox / "unlabelled.tsv").write_text(MATRIX)
+    run("score-matrices", inbox, output)
+    assert table(spark, output / "refused", "file_id", "n_unlabelled") == [("unlabelled.tsv", 3)]
+    run("overlap-files", output / "score_files", output)
+    assert table(spark, output / "intersections", "baits", "size") == [("Q1", 1), ("Q1&Q2", 1)]
+
+
+def test_other_peoples_files_are_never_overwritten(inbox, output):
+    (inbox / "a.tsv").write_text(REPORT)
+    (output / "report_checks").mkdir(parents=True)
+    (output / "report_checks" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        run("check-reports", inbox, output)
+    assert (output / "report_checks" / "notes.txt").read_text() == "mine"
+
+
 def test_studies_are_labelled_and_their_problems_listed(spark, tmp_path, output):
     rows = [(1, "p_r1", "A"), (1, "p_r2", "A"), (1, "r3", "A"), (2, "r", "A;B"), (3, "#", "A")]
     report = store(tmp_path, "peptide_report", [measurement(*row) for row in rows])

@@ -18,7 +18,7 @@ from baitwise.sources.tables import read_table
 from baitwise.streaming.monitoring import AcquisitionBatches, BaitCheck, DailyIntake
 from baitwise.streaming.reports import CellMeans, ConvertFiles, LandReport
 from baitwise.streaming.scores import FirstHits, LiveOverlap
-from tests.building import at, frame, measurement, store, tabbed, written_texts
+from tests.building import frame, measurement, store, tabbed, written_texts
 from tests.comparing import assert_matches_definition, assert_same_rows, rows_of, run_sql
 
 PAIRS = "key string, value bigint"

@@ -30,7 +30,7 @@ def test_the_area_under_the_curve_counts_ties_half(spark, as_at_scale):
     assert_same_rows(quality, [(len(true), len(false), auc, brier)])
 
 
-def test_the_classifier_generalises_is_saved_and_never_sees_test_labels(spark, medium_dir, tmp_path):
+def test_the_saved_classifier_generalises_without_test_labels(spark, medium_dir, tmp_path):
     pairs = models.classify_interactions(spark, medium_dir, str(tmp_path))
     probabilities = rows_of(pairs, *ENDS, "probability")
     assert spark.read.parquet(f"{tmp_path}/quality").first().auc > 0.85
@@ -123,7 +123,7 @@ def test_a_suggestion_ignores_the_runs_own_entry(spark):
     cells, labels = [], [(9, "only", "A"), (9, "blank", None)]
     for study, entry in entries.items():
         for run, bait in pulled.items():
-            cells += [(study, run, "x", 10.0), (study, run, "y", 12.0), (study, run, bait[0], 900.0)]
+            cells += [(study, run, *cell) for cell in (("x", 10.0), ("y", 12.0), (bait[0], 900.0))]
             labels.append((study, run, entry if run == "judged" else bait))
     rows = rows_of(suggest_run_baits(frame(spark, cells, CELLS), frame(spark, labels, LABELS)))
     judged = [row[3:] for row in rows if row[1] == "judged"]
