@@ -13,12 +13,12 @@ from baitwise.distributed.iteration import Accumulated
 from baitwise.network.messages import Messenger
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each protein's PageRank as ``centrality``, with a relative error below ``tolerance``.
 
-    If one more step would change no value by over ``tolerance`` times the teleport share, then no
-    value is off by more than that part of itself. Chebyshev acceleration, valid because edges lead
-    both ways, gets there in about a third of the steps of plain iteration.
+    What one more step would change bounds the error in two ways: against the teleport share, and
+    against the degree, which is tighter around large hubs. The loop ends when either suffices.
+    Chebyshev acceleration, valid because edges lead both ways, saves about two steps in three.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
@@ -30,20 +30,23 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     # Values are kept at a mean of 1 rather than a sum of 1 until the end.
     stepped = (1 - damping + damping * F.sum("share")).alias("stepped")
     kept = [F.max(name).alias(name) for name in ("degree", "guess", "before", "step")]
+    change, degree = F.expr("abs(stepped - before)"), F.col("degree")
+    by_degree = F.max(change / degree) * F.max(F.try_divide(degree, F.abs("stepped")))
+    error_bound = F.least(F.max(change), by_degree) / (1 - damping)
 
     with Messenger(edges) as network:
         start = network.degrees.rows.selectExpr("*", "1D AS guess", "1D AS before", "0 AS step")
-        state, change = measure(start), math.inf
-        while change > tolerance * (1 - damping):
+        state, error = measure(start), math.inf
+        while error > tolerance / (1 + tolerance):
             shares = network.send(state).selectExpr("partner AS protein", "guess / degree AS share")
             state = measure(
                 state.rows.unionByName(shares, allowMissingColumns=True)
                 .groupBy("protein")
                 .agg(*kept, stepped)
                 .withColumns({"guess": guess, "before": F.col("guess"), "step": step + 1}),
-                change=F.expr("coalesce(max(abs(stepped - before)), 0)"),
+                error=error_bound,
             )
-            change = state.figures["change"]
+            error = state.figures["error"] or 0.0
     centrality = F.try_divide("stepped", F.lit(state.n_rows))
     return state.rows.select("protein", "degree", centrality.alias("centrality"))
 

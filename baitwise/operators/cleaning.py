@@ -26,11 +26,20 @@ def is_aligned(columns: Sequence[str] = GROUP_COLUMNS, delimiter: str = GROUP_DE
 
 
 def arity_mismatches(
-    frame: DataFrame, columns: Sequence[str] = GROUP_COLUMNS, delimiter: str = GROUP_DELIMITER
+    frame: DataFrame,
+    columns: Sequence[str] = GROUP_COLUMNS,
+    delimiter: str = GROUP_DELIMITER,
+    strict: bool = False,
 ) -> DataFrame:
-    """The rows whose lists differ in length, with each list's length as ``n_<column>s``."""
+    """The rows whose lists differ in length, with each list's length as ``n_<column>s``.
+
+    If ``strict``, any such row is an error at once.
+    """
     counts = {f"n_{name}s": token_count(name, delimiter) for name in columns}
-    return frame.where(~is_aligned(columns, delimiter)).withColumns(counts)
+    mismatches = frame.where(~is_aligned(columns, delimiter)).withColumns(counts)
+    if strict and (row := mismatches.first()):
+        raise ValueError(f"lists differ in length: {[row[name] for name in counts]} in {row}")
+    return mismatches
 
 
 def explode_aligned(

@@ -21,9 +21,9 @@ def clean_observations(spark: SparkSession, data_dir: str, output: str | None =
     return store_observations(spark, report, output_folder(spark, output))
 
 
-def arity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report rows with more or fewer weights than proteins, which stop a conversion."""
-    return cleaning.arity_mismatches(_report(spark, data_dir).drop("quantity"))
+def arity_mismatches(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The report rows with more or fewer weights than proteins; if ``strict``, one is an error."""
+    return cleaning.arity_mismatches(_report(spark, data_dir).drop("quantity"), strict=strict)
 
 
 def explode_aligned(spark: SparkSession, data_dir: str) -> DataFrame:

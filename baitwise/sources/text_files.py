@@ -25,6 +25,13 @@ from baitwise.session import shuffle_partitions
 # Derives a file's id from its path below the folder that is read.
 FileNamer = Callable[[Column], Column]
 
+# On a local disk Hadoop keeps a hidden checksum beside each file and then refuses to read the file
+# once it has been edited. People do edit these files, to type in baits.
+WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def folder_key(data_type: str = "bigint") -> FileNamer:
     """Identify files by their ``<column>=<value>`` folder, as ``write_lines`` lays them out."""
@@ -134,9 +141,11 @@ def write_lines(
     concatenate in name order. Files appear whole or not at all. Earlier output is replaced, all
     of it or, with ``keep_others``, only the folders that are written now.
     """
+    spark = lines.sparkSession
+    is_local = folders.qualified(spark, path).startswith("file:")
     if single_file:
         # Many small files are slow to write although they are few bytes, so the tasks are fixed.
-        placed = lines.repartition(shuffle_partitions(lines.sparkSession), by)
+        placed = lines.repartition(shuffle_partitions(spark), by)
     else:
         placed = lines.repartitionByRange(by, *order)
     (
@@ -146,5 +155,6 @@ def write_lines(
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .option("maxRecordsPerFile", 0)
-        .text(folders.claim(lines.sparkSession, path), lineSep="\n")
+        .options(**(WITHOUT_CHECKSUMS if is_local else {}))
+        .text(folders.claim(spark, path), lineSep="\n")
     )

@@ -21,7 +21,8 @@ class ConvertFiles(StreamJob):
     """Converts each report file that appears in a folder, and keeps a ``ledger`` of the outcomes.
 
     A file is known by its path in the folder. If ``numbered``, it is known by the number of its
-    subfolder ``file_id=<n>`` instead, which is how a backfill delivers archived files.
+    subfolder ``file_id=<n>`` instead, which is how a backfill delivers archived files. A file of
+    zero bytes gives the stream nothing, and so no entry.
     """
 
     inputs = ("report_lines",)

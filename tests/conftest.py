@@ -38,3 +38,8 @@ def awkward_dir(small_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("awkward"))
     write_awkward_tables(small_dir, folder)
     return folder
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)

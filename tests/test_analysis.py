@@ -31,9 +31,9 @@ def student_tail(t, degrees):
     return 2 * scale * np.mean(np.cos(angles) ** (degrees - 1)) * (math.pi / 2 - start)
 
 
-@pytest.fixture(scope="module")
-def observations(medium_dir):
-    return defined_rows(medium_dir, "clean_observations")
+@pytest.fixture
+def observations(any_dir):
+    return defined_rows(any_dir, "clean_observations")
 
 
 def test_control_enrichment_is_welchs_test(spark, awkward_dir):
@@ -83,24 +83,24 @@ def test_apportioning_equals_dividing_row_by_row(spark, awkward_dir):
     assert_same_rows(measurements.apportion_group_quantity(spark, awkward_dir), expected)
 
 
-def test_distinct_counts_are_within_five_percent(spark, medium_dir, observations):
-    labs = dict(run_sql(medium_dir, "SELECT study_id, lab FROM studies")[1])
+def test_distinct_counts_are_within_five_percent(spark, any_dir, observations):
+    labs = dict(run_sql(any_dir, "SELECT study_id, lab FROM studies WHERE lab IS NOT NULL")[1])
     per_lab = defaultdict(list, {None: observations})
     for row in observations:
-        per_lab[labs.get(row[0]) or "(none)"].append(row)
-    found = rows_of(sketches.approx_distinct_counts(spark, medium_dir))
+        per_lab[labs.get(row[0], "(none)")].append(row)
+    found = rows_of(sketches.approx_distinct_counts(spark, any_dir))
     assert {row[0]: row[1] for row in found} == {lab: len(rows) for lab, rows in per_lab.items()}
     for lab, _, *estimates in found:
         exact = [len({row[column] for row in per_lab[lab]} - {None}) for column in (2, 3)]
         assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_quantiles_are_within_one_percent_in_rank(spark, medium_dir, observations):
+def test_quantiles_are_within_one_percent_in_rank(spark, any_dir, observations):
     values = defaultdict(list)
     for _, _, accession, *_, quantity in observations:
         if accession is not None and quantity > 0:
             values[accession].append(quantity)
-    found = rows_of(sketches.approx_quantity_quantiles(spark, medium_dir))
+    found = rows_of(sketches.approx_quantity_quantiles(spark, any_dir))
     assert {row[0]: row[1] for row in found} == {key: len(own) for key, own in values.items()}
     for accession, n, *quantiles in found:
         own = np.array(values[accession])

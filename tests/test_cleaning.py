@@ -38,6 +38,8 @@ def test_unequal_lists_fail_or_are_listed(spark, row, counts):
     rows = frame(spark, [row, ("C", "110")], GROUPS)
     with pytest.raises(PySparkException, match=rf"differ in length: \[{counts[0]}, {counts[1]}\]"):
         explode_aligned(rows).count()
+    with pytest.raises(ValueError, match=rf"differ in length: \[{counts[0]}, {counts[1]}\]"):
+        arity_mismatches(rows, strict=True)
     assert rows_of(explode_aligned(rows, strict=False)) == [("C", "110")]
     assert rows_of(arity_mismatches(rows)) == [(*row, *counts)]
 

@@ -115,6 +115,15 @@ def test_short_names_and_a_sheet_make_a_matrix_that_reads_back(spark, inbox, out
     assert cells == [('A"1', "r\t1", "Q1", 4.0), ("B", "r2", "CONTROL", 0.00005)]
 
 
+def test_baits_typed_into_a_written_matrix_are_read(spark, inbox, output):
+    (inbox / "a.tsv").write_text(REPORT)
+    run("convert-files", inbox, output)
+    (written,) = output.glob("matrices/*/part-*")
+    written.write_text(MATRIX.replace("[INSERT BAIT]", "Q1"))
+    run("check-matrices", output / "matrices", output)
+    assert table(spark, output / "matrix_checks", "ready") == [(True,)]
+
+
 def test_a_matrix_in_parts_concatenates_to_the_same_text(inbox, output, as_at_scale):
     (inbox / "a.tsv").write_text(REPORT)
     run("convert-files", inbox / "*.tsv", output, "--in-parts")

@@ -55,9 +55,9 @@ def test_own_scores_separate_the_curated_pairs(spark, medium_dir):
     assert prediction_quality(best, "score").first().auc > 0.85
 
 
-def test_calibration_pools_adjacent_violators(spark, medium_dir, as_at_scale):
+def test_calibration_pools_adjacent_violators(spark, any_dir, as_at_scale):
     labels = defaultdict(list)
-    for *_, label, score in defined_rows(medium_dir, "labelled_scores"):
+    for *_, label, score in defined_rows(any_dir, "labelled_scores"):
         labels[score].append(label)
     pools = []
     for score in sorted(labels):
@@ -68,9 +68,9 @@ def test_calibration_pools_adjacent_violators(spark, medium_dir, as_at_scale):
     def fit(score):
         return np.mean(next((own for start, own in pools[::-1] if start <= score), pools[0][1]))
 
-    scores = run_sql(medium_dir, "SELECT DISTINCT score FROM bait_scores WHERE NOT isnan(score)")[1]
+    scores = run_sql(any_dir, "SELECT DISTINCT score FROM bait_scores WHERE NOT isnan(score)")[1]
     expected = [(score, len(labels.get(score, ())), fit(score)) for (score,) in scores]
-    assert_same_rows(models.calibrate_scores(spark, medium_dir), expected)
+    assert_same_rows(models.calibrate_scores(spark, any_dir), expected)
 
 
 def test_calibration_without_curated_pairs_gives_no_probability(spark):

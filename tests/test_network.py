@@ -1,5 +1,6 @@
 """The graph algorithms against plain single-machine versions."""
 
+import math
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise
@@ -8,12 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from baitwise.conventions import STANDARD_BAITS
 from baitwise.network import messages
-from baitwise.network.centrality import core_numbers, distances, page_rank
-from baitwise.network.communities import describe_modules
-from baitwise.network.components import describe_components
-from baitwise.network.triangles import clustering, dense_complexes
-from tests.building import frame
+from baitwise.network.centrality import page_rank
+from baitwise.plans import network
+from tests.building import at, frame, store
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -29,6 +29,20 @@ def edge_frame(spark, edges):
     return frame(spark, edges, "protein_a string, protein_b string")
 
 
+@pytest.fixture
+def scored(tmp_path):
+    """Makes a data folder whose hits give these edges, amid repeats and rows that give none."""
+
+    def write(edges):
+        hits = edges[::2] + [edge[::-1] for edge in edges[1::2]] + edges[::5]
+        no_edges = [("x", "x", 1.0), ("x", None, 1.0), (None, "x", 1.0), ("x", "y", math.nan)]
+        rows = [(*pair, 0.75) for pair in hits] + no_edges + [("x", edges[0][0], 0.74)]
+        store(tmp_path, "bait_scores", [(index % 3, *row, at()) for index, row in enumerate(rows)])
+        return str(tmp_path)
+
+    return write
+
+
 def partners_in(edges):
     partners = defaultdict(set)
     for a, b in edges:
@@ -73,31 +87,32 @@ def edges():
     )
 
 
-def test_components_with_a_long_chain(spark, edges):
+def test_components_with_a_long_chain(spark, edges, scored):
     edges = edges + as_edges(pairwise(names("chain", 300)))
-    assert_same_rows(describe_components(edge_frame(spark, edges)), described_components(edges))
+    expected = [row[:4] for row in described_components(edges)]
+    assert_same_rows(network.network_components(spark, scored(edges)), expected)
 
 
-def test_triangles(spark, edges, as_at_scale):
+def test_triangles(spark, edges, scored, as_at_scale):
     partners = partners_in(edges)
     expected = []
     for protein, own in partners.items():
         closed = [b in partners[a] for a, b in combinations(own, 2)]
         share = sum(closed) / len(closed) if closed else None
         expected.append((protein, len(own), sum(closed), share))
-    assert_same_rows(clustering(edge_frame(spark, edges)), expected)
+    assert_same_rows(network.network_triangles(spark, scored(edges)), expected)
 
 
-def test_complexes_are_what_remains_after_removing_weak_edges(spark, edges):
+def test_complexes_are_what_remains_after_removing_weak_edges(spark, edges, scored):
     kept, before = edges, None
     while kept != before:
         before, partners = kept, partners_in(kept)
         kept = [(a, b) for a, b in kept if len(partners[a] & partners[b]) >= 2]
     assert 0 < len(kept) < len(edges)
-    assert_same_rows(dense_complexes(edge_frame(spark, edges)), described_components(kept))
+    assert_same_rows(network.dense_complexes(spark, scored(edges)), described_components(kept))
 
 
-def test_core_numbers_equal_peeling(spark, edges, as_at_scale, monkeypatch):
+def test_core_numbers_equal_peeling(spark, edges, scored, as_at_scale, monkeypatch):
     monkeypatch.setattr(messages, "ARCS_PER_SALT", 8)
     partners = partners_in(edges)
     left, core, expected = set(partners), 0, []
@@ -106,43 +121,50 @@ def test_core_numbers_equal_peeling(spark, edges, as_at_scale, monkeypatch):
         core = max(core, degree)
         left.remove(protein)
         expected.append((protein, len(partners[protein]), core))
-    assert_same_rows(core_numbers(edge_frame(spark, edges)), expected)
+    assert_same_rows(network.network_cores(spark, scored(edges)), expected)
 
 
 def test_a_hubs_messages_leave_from_many_tasks(spark, edges, as_at_scale, monkeypatch):
     monkeypatch.setattr(messages, "ARCS_PER_SALT", 8)
-    with messages.Messenger(edge_frame(spark, edges)) as network:
-        sent = network.send(network.degrees).withColumn("task", F.spark_partition_id())
+    with messages.Messenger(edge_frame(spark, edges)) as messenger:
+        sent = messenger.send(messenger.degrees).withColumn("task", F.spark_partition_id())
         rows = rows_of(sent, "protein", "partner", "task")
     assert_same_rows([row[:2] for row in rows], edges + [edge[::-1] for edge in edges])
     assert len({task for protein, _, task in rows if protein == "hub"}) > 2
 
 
-def test_distances_have_no_upper_limit(spark, edges):
-    edges = edges + as_edges(pairwise(["t004", *names("u", 32)]))
+def test_distances_have_no_upper_limit(spark, edges, scored):
+    from_baits = zip(STANDARD_BAITS, ("r003", "r007", "leaf000"))
+    edges = edges + as_edges([*from_baits, *pairwise(["t004", *names("u", 32)])])
     partners = partners_in(edges)
-    reach = {source: hops_from(partners, source) for source in ("r003", "r007", "leaf000")}
+    reach = {source: hops_from(partners, source) for source in STANDARD_BAITS}
     expected = [
         (p, *min(((hops[p], s) for s, hops in reach.items() if p in hops), default=(None, None)))
         for p in partners
     ]
-    assert_same_rows(distances(edge_frame(spark, edges), [*reach, "absent"]), expected)
+    assert_same_rows(network.standard_bait_distance(spark, scored(edges)), expected)
+
+
+def test_a_standard_bait_outside_the_network_is_no_source(spark, scored):
+    reached = network.standard_bait_distance(spark, scored([("A", "Bait2")]))
+    assert_same_rows(reached, [("A", 1, "Bait2"), ("Bait2", 0, "Bait2")])
 
 
 def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark, edges):
     partners = partners_in(edges)
     flow = np.array([[(p in own) / len(own) for own in partners.values()] for p in partners])
     exact = np.linalg.solve(np.eye(len(flow)) - 0.85 * flow, np.full(len(flow), 0.15 / len(flow)))
-    found = dict(rows_of(page_rank(edge_frame(spark, edges)), "protein", "centrality"))
+    ranked = page_rank(edge_frame(spark, edges), tolerance=0.005)
+    found = dict(rows_of(ranked, "protein", "centrality"))
     assert [found[protein] for protein in partners] == pytest.approx(exact, rel=0.005)
     assert sum(found.values()) == pytest.approx(1, abs=1e-9)
 
 
-def test_modules_recover_cliques_planted_in_one_component(spark):
+def test_modules_recover_cliques_planted_in_one_component(spark, scored):
     cliques = [names(f"c{index}_", 6) for index in range(8)]
     ring = pairwise(clique[0] for clique in [*cliques, cliques[0]])
     edges = as_edges([*ring, *(pair for clique in cliques for pair in combinations(clique, 2))])
-    modules = describe_modules(edge_frame(spark, edges)).drop("degree", "n_inside")
+    modules = network.network_communities(spark, scored(edges)).drop("degree", "n_inside")
     share = 15 / len(edges) - (1 / 8) ** 2
     expected = [(protein, clique[0], 6, 15, share) for clique in cliques for protein in clique]
     assert_same_rows(modules, expected)
