@@ -32,7 +32,7 @@ UNRELATED_BAITS = ScoreWeights(abundance=0.006, reproducibility=0.309, specifici
 
 def _per_residue(totals: DataFrame) -> DataFrame:
     """The detected cells with their log2 ``level`` and, where known, quantity ``per_residue``."""
-    cells, lengths = cells_and_lengths(materialize(totals))
+    cells, lengths = cells_and_lengths(totals)
     known = measure(lengths.where("length > 0"))
     return materialize(
         detected(cells)

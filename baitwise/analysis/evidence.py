@@ -27,7 +27,7 @@ def hit_evidence(
     ``control_quantity`` is 0 if the control runs lack the prey, and null if there are none.
     """
     is_control = F.col("bait") == CONTROL_BAIT
-    cells, lengths = cells_and_lengths(materialize(totals))
+    cells, lengths = cells_and_lengths(totals)
     summary = materialize(replicate_summary(cells, replicates).drop("n_runs", "sd_quantity"))
     in_controls = summary.where(is_control).selectExpr(STUDY, "prey", "mean_quantity AS control")
     pull_downs = replicates.rows.select(*PULL_DOWN, "n_runs").distinct()

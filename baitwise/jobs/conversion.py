@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from baitwise.conventions import FILE, FIXED_COLUMNS, STUDY
 from baitwise.distributed.checkpoints import materialize, measure
+from baitwise.functions.arrays import evaluated_once
 from baitwise.operators.cells import cell_totals, merge_totals
-from baitwise.operators.cleaning import REPORT_COLUMNS, clean_observations, is_aligned
+from baitwise.operators.cleaning import (
+    GROUP_COLUMNS,
+    REPORT_COLUMNS,
+    clean_observations,
+    is_aligned,
+)
 from baitwise.operators.matrix import Matrices, build_matrices, report_to_matrix
 from baitwise.operators.runs import BaitRule, assign_baits, label_bait, remove_study_prefixes
 from baitwise.sources.matrix_writer import write_matrices
@@ -76,14 +82,22 @@ def convert_lines(
 
 
 def convert_report(report: DataFrame, studies: DataFrame | None = None) -> Conversion:
-    """Check and convert every study of a report table, shortening run names by ``studies``."""
+    """Check and convert every study of a report table, shortening run names by ``studies``.
+
+    The report is read once: a row with unequal lists goes on without them, just to be counted.
+    """
     require_columns(report, [STUDY, *REPORT_COLUMNS])
-    totals = cell_totals(clean_observations(report))
+    sound = F.col("is_sound")
+    checked = report.withColumn("is_sound", evaluated_once(is_aligned())).withColumns(
+        {name: F.when(sound, F.col(name)) for name in GROUP_COLUMNS}
+    )
+    totals = cell_totals(clean_observations(checked), F.count_if(~sound).alias("n_mismatches"))
     if studies is not None:
         totals = merge_totals(remove_study_prefixes(totals, studies))
-    verdicts = report.groupBy(STUDY).agg(
-        F.when(F.bool_and(is_aligned()), "ok").otherwise("arity_mismatch").alias("status"),
-        F.count("*").alias("n_rows"),
+    totals = materialize(totals)
+    verdicts = totals.groupBy(STUDY).agg(
+        F.expr("if(sum(n_mismatches) = 0, 'ok', 'arity_mismatch') AS status"),
+        F.expr("sum(n_mismatches) AS n_mismatches"),
     )
     return _settle(build_matrices(totals), verdicts)
 

@@ -12,7 +12,7 @@ from baitwise.conventions import STUDY
 from baitwise.operators.cleaning import REPORT_COLUMNS, arity_mismatches, clean_observations
 from baitwise.operators.matrix import number_preys, report_to_matrix
 from baitwise.sources.matrix_reader import check_matrices, melt_matrices, parse_matrices
-from baitwise.sources.report_files import parse_reports
+from baitwise.sources.report_files import check_report_lines, parse_reports
 from baitwise.sources.score_files import SCORE_COLUMN, parse_scores
 from baitwise.sources.study_tables import write_by_study
 from baitwise.sources.tables import require_columns, write_table
@@ -30,7 +30,7 @@ def restore_files(spark: SparkSession, archive: str, output: str) -> str:
 
 def check_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write ``report_checks``: whether each report file can be converted, and if not, why."""
-    return write_table(parse_reports(read_lines(spark, source)).checks, f"{output}/report_checks")
+    return write_table(check_report_lines(read_lines(spark, source)), f"{output}/report_checks")
 
 
 def load_reports(spark: SparkSession, source: str, output: str) -> DataFrame:

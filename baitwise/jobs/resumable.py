@@ -48,8 +48,13 @@ def convert_resumably(
     ledger = conversion_ledger(spark, output)
     settled = ledger.read()
     attempt = (settled.agg(F.max("attempt")).first()[0] or 0) + 1
-    known = rows.select(STUDY).union(spark.read.parquet(studies).select(STUDY)).distinct()
-    pending = measure(known.join(settled, STUDY, "left_anti"))
+    pending = measure(
+        rows.selectExpr(STUDY, "1 AS n")
+        .union(spark.read.parquet(studies).selectExpr(STUDY, "0"))
+        .groupBy(STUDY)
+        .agg(F.sum("n").alias("n_rows"))
+        .join(settled, STUDY, "left_anti")
+    )
 
     for wave, in_wave in enumerate(islice(even_ranges(pending.rows, STUDY, n_waves), stop_after)):
         conversion = convert_report(rows.where(in_wave).join(pending.side(), STUDY, "left_semi"))
@@ -61,7 +66,7 @@ def convert_resumably(
             .selectExpr(
                 STUDY,
                 "if(status = 'ok', 'converted', coalesce(status, 'no_report')) AS status",
-                "coalesce(n_rows, 0) AS n_rows",
+                "n_rows",
                 "if(status = 'ok', coalesce(n_preys, 0), NULL) AS n_preys",
                 "if(status = 'ok', coalesce(n_runs, 0), NULL) AS n_runs",
                 f"{attempt} AS attempt",

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baitwise.conventions import STUDY
+from baitwise.distributed.checkpoints import materialize
 from baitwise.operators.cleaning import clean_observations
 
-TOTALS = ("quantity_sum", "n_observations", "length_sum", "n_lengths")
-
 
 def mean_quantity(observations: DataFrame, *figures: Column, by: str = STUDY) -> DataFrame:
     """One cell per protein and run: ``mean_quantity``, ``n_observations`` and any ``figures``."""
@@ -62,22 +61,25 @@ def length_evidence(observations: DataFrame, by: str = STUDY) -> DataFrame:
     )
 
 
-def cell_totals(observations: DataFrame, by: str = STUDY) -> DataFrame:
+def cell_totals(observations: DataFrame, *sums: Column, by: str = STUDY) -> DataFrame:
     """Sums and counts per protein and run, from which both cells and lengths follow.
 
-    Jobs that need both read the report once this way. Null runs stay, for the sake of lengths.
+    Jobs that need both, or further ``sums``, read the report once this way. Null keys stay.
     """
-    sums = (F.sum("quantity"), F.count("*"), F.sum("length"), F.count("length"))
-    return (
-        observations.dropna(subset=["accession"])
-        .groupBy(by, "run", "accession")
-        .agg(*(total.alias(name) for total, name in zip(sums, TOTALS)))
+    return observations.groupBy(by, "run", "accession").agg(
+        F.sum("quantity").alias("quantity_sum"),
+        F.count("*").alias("n_observations"),
+        F.sum("length").alias("length_sum"),
+        F.count("length").alias("n_lengths"),
+        *sums,
     )
 
 
 def merge_totals(totals: DataFrame, by: str = STUDY) -> DataFrame:
     """Add up ``cell_totals`` rows that have come to share a key, as when runs are renamed."""
-    return totals.groupBy(by, "run", "accession").agg(*(F.sum(name).alias(name) for name in TOTALS))
+    key = [by, "run", "accession"]
+    sums = (F.sum(name).alias(name) for name in totals.columns if name not in key)
+    return totals.groupBy(*key).agg(*sums)
 
 
 def total_mean() -> Column:
@@ -92,6 +94,7 @@ def total_length() -> Column:
 
 def cells_and_lengths(totals: DataFrame, by: str = STUDY) -> tuple[DataFrame, DataFrame]:
     """``mean_quantity`` and ``mean_length``, from ``cell_totals``."""
+    totals = materialize(totals).dropna(subset=["accession"])
     cells = totals.dropna(subset=["run"]).select(
         by, "run", "accession", total_mean().alias("mean_quantity"), "n_observations"
     )

@@ -116,8 +116,8 @@ def number_preys(matrix: DataFrame, by: str = STUDY) -> DataFrame:
 
 
 def build_matrices(totals: DataFrame, by: str = STUDY) -> Matrices:
-    """Matrices from ``cell_totals``. One aggregation does the pivot and finds the lengths."""
-    totals = materialize(totals)
+    """Matrices from materialized ``cell_totals``. One aggregation pivots and finds the lengths."""
+    totals = totals.dropna(subset=["accession"])
     runs = array_positions(totals, by, "run")
     rows = gather_array(
         totals.join(runs.side(), [by, "run"], "left"),
@@ -140,7 +140,7 @@ def report_to_matrix(
     observations = clean_observations(report, strict)
     if remove:
         observations = simplify_run_names(observations, remove)
-    return build_matrices(cell_totals(observations, by), by)
+    return build_matrices(materialize(cell_totals(observations, by=by)), by)
 
 
 def matrix_shapes(matrices: Matrices) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitwise.conventions import FILE, FIXED_COLUMNS
-from baitwise.distributed.checkpoints import Measured, measure
+from baitwise.distributed.checkpoints import Measured, materialize, measure
 from baitwise.operators.cleaning import blank_missing, is_aligned
-from baitwise.sources.headers import bind_columns
+from baitwise.sources.headers import BoundFiles, bind_columns
 from baitwise.sources.text_files import FileNamer, read_lines
 
 # Our column names and the header names of the export.
@@ -58,8 +58,22 @@ class ReportFiles(NamedTuple):
 
 def parse_reports(lines: DataFrame) -> ReportFiles:
     """Parse and check report files. Values stay text; missing-value tokens become null."""
+    files, rows = _bind(lines)
+    rows = materialize(rows)
+    return ReportFiles(rows.select(FILE, "line_no", *REPORT_HEADER), measure(_checks(files, rows)))
+
+
+def check_report_lines(lines: DataFrame) -> DataFrame:
+    """Only the ``checks`` of ``parse_reports``, without keeping the rows."""
+    return _checks(*_bind(lines))
+
+
+def _bind(lines: DataFrame) -> BoundFiles:
     bound = bind_columns(lines, REPORT_HEADER, optional=["av_log2_quantity"])
-    rows = blank_missing(bound.rows, list(REPORT_HEADER))
+    return bound._replace(rows=blank_missing(bound.rows, list(REPORT_HEADER)))
+
+
+def _checks(files: DataFrame, rows: DataFrame) -> DataFrame:
     reserved = F.col("run").isin(*FIXED_COLUMNS) & F.col("accession").isNotNull()
     faults = rows.groupBy(FILE).agg(
         F.count("*").alias("n_rows"),
@@ -67,8 +81,8 @@ def parse_reports(lines: DataFrame) -> ReportFiles:
         F.count_if(~is_aligned()).alias("n_mismatches"),
         F.count_if(reserved).alias("n_reserved"),
     )
-    checks = (
-        bound.files.join(faults, FILE, "left")
+    return (
+        files.join(faults, FILE, "left")
         .fillna(0, faults.columns[1:])
         .selectExpr(
             FILE,
@@ -83,7 +97,6 @@ def parse_reports(lines: DataFrame) -> ReportFiles:
                     ELSE 'ok' END AS status""",
         )
     )
-    return ReportFiles(rows.select(FILE, "line_no", *REPORT_HEADER), measure(checks))
 
 
 def read_report(
