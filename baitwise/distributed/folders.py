@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from baitwise.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -74,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or not current.startswith(qualified(spark, configured)):
             context.setCheckpointDir(configured)
     elif current is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="baitwise-"))
     return context.getCheckpointDir()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baitwise.distributed.checkpoints import measure
-from baitwise.session import shuffle_partitions
+from baitwise.session import task_count
 
 ROWS_PER_SALT = 64
 
@@ -48,7 +48,7 @@ def salted_join(
     copied = right.join(crowded.side(), on, "left").select(
         *right.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    n_tasks = shuffle_partitions(left.sparkSession)
+    n_tasks = task_count(left.sparkSession)
     keys = [*on, "_salt"]
     spread = copied.repartition(n_tasks, *keys)
     return dealt.repartition(n_tasks, *keys).hint("merge").join(spread, keys).drop("_salt")

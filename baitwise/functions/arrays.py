@@ -1,7 +1,12 @@
-"""Array expressions."""
+"""Array expressions.
+
+Sparse ``entries`` are structs of a ``position`` (from 1) and a ``value``, sorted by position.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,19 +20,33 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _gap(entries: Column, index: Column, position: Column) -> Column:
+    """How many positions lie between the entry before ``index`` and ``position``."""
+    return position - F.coalesce(F.get(entries, index - 1)["position"], F.lit(0)) - 1
+
+
 def densify(entries: Column, width: Column, fill: Column) -> Column:
     """Spread sparse entries over an array of ``width`` elements, with ``fill`` in the gaps.
 
-    ``entries`` holds structs of ``position`` (from 1) and ``value``, sorted by position. The cost
-    is linear in the width, where looking every position up in a map would be quadratic.
+    The cost is linear in the width, where looking every position up in a map would be quadratic.
     """
 
-    def position_at(index: Column) -> Column:
-        return F.coalesce(F.get(entries, index)["position"], F.lit(0))
-
     def gap_and_value(entry: Column, index: Column) -> Column:
-        gap = F.array_repeat(fill, entry["position"] - position_at(index - 1) - 1)
+        gap = F.array_repeat(fill, _gap(entries, index, entry["position"]))
         return F.concat(gap, F.array(entry["value"]))
 
-    tail = F.array_repeat(fill, width - position_at(F.size(entries) - 1))
+    tail = F.array_repeat(fill, _gap(entries, F.size(entries), width + 1))
     return F.concat(F.flatten(F.transform(entries, gap_and_value)), tail)
+
+
+def dense_text(
+    entries: Column, width: Column, fill: Column, spell: Callable[[Column], Column]
+) -> Column:
+    """Like ``densify``, but straight to one text, so that only the entries need spelling."""
+
+    def gap_and_value(entry: Column, index: Column) -> Column:
+        gap = F.repeat(fill, _gap(entries, index, entry["position"]))
+        return F.concat(gap, spell(entry["value"]))
+
+    tail = F.repeat(fill, _gap(entries, F.size(entries), width + 1))
+    return F.concat_ws("", F.transform(entries, gap_and_value), tail)

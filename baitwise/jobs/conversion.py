@@ -60,7 +60,8 @@ def _settle(matrices: Matrices, verdicts: DataFrame) -> Conversion:
     def accepted(frame: DataFrame) -> DataFrame:
         return frame.join(settled.side(by, "status").where("status != 'ok'"), by, "left_anti")
 
-    return Conversion(Matrices(accepted(matrices.rows), accepted(matrices.runs), by), settled.rows)
+    kept = Matrices(accepted(matrices.sparse), accepted(matrices.runs), by)
+    return Conversion(kept, settled.rows)
 
 
 def convert_lines(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from baitwise.conventions import STUDY
 from baitwise.operators.cleaning import REPORT_COLUMNS, arity_mismatches, clean_observations
-from baitwise.operators.matrix import number_preys, report_to_matrix
+from baitwise.operators.matrix import fill_gaps, number_preys, report_to_matrix
 from baitwise.sources.matrix_reader import check_matrices, melt_matrices, parse_matrices
 from baitwise.sources.report_files import check_report_lines, parse_reports
 from baitwise.sources.score_files import SCORE_COLUMN, parse_scores
@@ -81,5 +81,6 @@ def store_matrices(spark: SparkSession, report: str, output: str) -> DataFrame:
     rows = require_columns(spark.read.parquet(report), [STUDY, *REPORT_COLUMNS])
     matrices = report_to_matrix(rows, strict=False)
     write_by_study(matrices.runs, f"{output}/runs")
-    numbered = number_preys(matrices.rows).select(STUDY, "prey", "row_no", "length", "quantities")
-    return write_by_study(numbered, f"{output}/matrix")
+    numbered = fill_gaps(number_preys(matrices.sparse))
+    table = numbered.select(STUDY, "prey", "row_no", "length", "quantities")
+    return write_by_study(table, f"{output}/matrix")

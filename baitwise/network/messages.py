@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from baitwise.distributed.checkpoints import Measured, materialize, measure
 from baitwise.network.edges import both_ways, degrees
-from baitwise.session import shuffle_partitions
+from baitwise.session import task_count
 
 ARCS_PER_SALT = 10_000
 
@@ -46,7 +46,7 @@ class Messenger:
         self._hubs = measure(self.degrees.rows.select("protein", salts).where("salts > 1"))
         self._placed = (
             self._salted(self._arcs, "pmod(xxhash64(partner), {salts})")
-            .repartition(shuffle_partitions(self._arcs.sparkSession), "protein", "salt")
+            .repartition(task_count(self._arcs.sparkSession), "protein", "salt")
             .sortWithinPartitions("protein", "salt")
             .persist()
         )

@@ -19,21 +19,27 @@ from baitwise.functions.arrays import densify
 from baitwise.operators.cells import cell_totals, total_length, total_mean
 from baitwise.operators.cleaning import clean_observations
 from baitwise.operators.runs import simplify_run_names
-from baitwise.session import shuffle_partitions
+from baitwise.session import task_count
 
 
 @dataclass(frozen=True)
 class Matrices:
     """One matrix per value of the column ``by``.
 
-    ``rows`` holds ``prey``, ``length`` and ``quantities``. ``runs`` holds each ``run`` with its
-    ``position`` in those arrays, from 1.
+    ``runs`` holds each ``run`` with its ``position``, from 1. ``sparse`` holds each ``prey`` with
+    its ``length``, the ``entries`` of the runs that have it, and the matrix's ``width``. Most of a
+    large matrix is zeros, so rows are sorted, numbered and written from that form.
     """
 
-    rows: DataFrame
+    sparse: DataFrame
     runs: DataFrame
     by: str
 
+    @property
+    def rows(self) -> DataFrame:
+        """Each ``prey`` with its ``length`` and its ``quantities`` in all runs."""
+        return fill_gaps(self.sparse)
+
 
 def array_positions(frame: DataFrame, by: str, name: str) -> Measured:
     """The ``position`` of each distinct ``name`` in code point order, and their number, ``width``.
@@ -52,36 +58,38 @@ def array_positions(frame: DataFrame, by: str, name: str) -> Measured:
     )
 
 
-def gather_array(
-    placed: DataFrame, keys: list[str], value: Column, fill: Column, name: str, *figures: Column
+def gather_entries(
+    placed: DataFrame, keys: list[str], value: Column, *figures: Column
 ) -> DataFrame:
-    """Per key, put each ``value`` at its ``array_positions`` place and ``fill`` everywhere else.
+    """Per key, the ``entries`` that put each ``value`` at its ``array_positions`` place.
 
     Rows without a position count only in ``figures``; keys with no other rows are left out.
     """
     entry = F.when(F.col("position").isNotNull(), F.struct("position", value.alias("value")))
     # Few entries can become long arrays, so the number of tasks must not follow the input's size.
     return (
-        placed.repartition(shuffle_partitions(placed.sparkSession), *keys)
+        placed.repartition(task_count(placed.sparkSession), *keys)
         .groupBy(*keys)
         .agg(
             *figures,
-            F.sort_array(F.collect_list(entry)).alias("_entries"),
+            F.sort_array(F.collect_list(entry)).alias("entries"),
             F.max("width").alias("width"),
         )
         .dropna(subset=["width"])
-        .withColumn(name, densify(F.col("_entries"), F.col("width"), fill))
-        .drop("_entries", "width")
     )
 
 
+def fill_gaps(sparse: DataFrame, name: str = "quantities", fill: float = 0.0) -> DataFrame:
+    """Turn ``entries`` and ``width`` into the full array ``name``."""
+    full = densify(F.col("entries"), F.col("width"), F.lit(fill))
+    return sparse.withColumn(name, full).drop("entries", "width")
+
+
 def pivot_runs(cells: DataFrame, by: str = STUDY, fill: float = 0.0) -> DataFrame:
     """Long to wide: one row per protein, with ``quantities`` for all runs of its study."""
     cells = materialize(cells.select(by, "run", "accession", "mean_quantity"))
     placed = cells.join(array_positions(cells, by, "run").side(), [by, "run"])
-    return gather_array(
-        placed, [by, "accession"], F.col("mean_quantity"), F.lit(float(fill)), "quantities"
-    )
+    return fill_gaps(gather_entries(placed, [by, "accession"], F.col("mean_quantity")), fill=fill)
 
 
 def attach_length(matrix: DataFrame, lengths: DataFrame, by: str = STUDY) -> DataFrame:
@@ -119,15 +127,9 @@ def build_matrices(totals: DataFrame, by: str = STUDY) -> Matrices:
     """Matrices from materialized ``cell_totals``. One aggregation pivots and finds the lengths."""
     totals = totals.dropna(subset=["accession"])
     runs = array_positions(totals, by, "run")
-    rows = gather_array(
-        totals.join(runs.side(), [by, "run"], "left"),
-        [by, "accession"],
-        total_mean(),
-        F.lit(0.0),
-        "quantities",
-        total_length().alias("length"),
-    )
-    return Matrices(as_prey(rows), runs.rows.drop("width"), by)
+    placed = totals.join(runs.side(), [by, "run"], "left")
+    sparse = gather_entries(placed, [by, "accession"], total_mean(), total_length().alias("length"))
+    return Matrices(as_prey(sparse), runs.rows.drop("width"), by)
 
 
 def report_to_matrix(
@@ -145,10 +147,11 @@ def report_to_matrix(
 
 def matrix_shapes(matrices: Matrices) -> DataFrame:
     """``n_preys``, ``n_runs`` and ``total_quantity`` of each matrix that has rows."""
-    return matrices.rows.groupBy(matrices.by).agg(
+    row_total = F.aggregate("entries.value", F.lit(0.0), lambda total, value: total + value)
+    return matrices.sparse.groupBy(matrices.by).agg(
         F.count("*").alias("n_preys"),
-        F.max(F.size("quantities")).cast("long").alias("n_runs"),
-        F.sum(F.aggregate("quantities", F.lit(0.0), lambda a, b: a + b)).alias("total_quantity"),
+        F.max("width").cast("long").alias("n_runs"),
+        F.sum(row_total).alias("total_quantity"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from baitwise.conventions import CHART_INTERSECTIONS, CHART_SETS, STUDY
 from baitwise.distributed.checkpoints import Measured, materialize, measure
 from baitwise.distributed.ordering import number_rows, top_per_group
-from baitwise.operators.matrix import array_positions, gather_array
+from baitwise.operators.matrix import array_positions, fill_gaps, gather_entries
 
 BAIT_SEPARATOR = "&"
 
@@ -111,14 +111,9 @@ def membership_matrix(
 ) -> Membership:
     """For each prey, which of its study's ``baits`` hold it, and as ``degree`` how many do."""
     positions = array_positions(members if baits is None else baits, by, "bait")
-    rows = gather_array(
-        members.join(positions.side(), [by, "bait"]),
-        [by, "prey"],
-        F.lit(1),
-        F.lit(0),
-        "flags",
-        F.count("*").cast("int").alias("degree"),
-    )
+    placed = members.join(positions.side(), [by, "bait"])
+    degree = F.count("*").cast("int").alias("degree")
+    rows = fill_gaps(gather_entries(placed, [by, "prey"], F.lit(1), degree), "flags", 0)
     return Membership(rows.select(by, "prey", "flags", "degree"), positions.rows.drop("width"))
 
 

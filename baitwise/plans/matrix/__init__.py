@@ -22,8 +22,8 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_observations(read_table(spark, data_dir, "peptide_report"))
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matrix.report_to_matrix(read_table(spark, data_dir, "peptide_report"), strict=False).rows
+def _matrices(spark: SparkSession, data_dir: str) -> matrix.Matrices:
+    return matrix.report_to_matrix(read_table(spark, data_dir, "peptide_report"), strict=False)
 
 
 def protein_run_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,17 +63,17 @@ def rename_prey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filler_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix rows with the two filler columns of the scorer's format."""
-    return matrix.add_fillers(_rows(spark, data_dir))
+    return matrix.add_fillers(_matrices(spark, data_dir).rows)
 
 
 def matrix_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix rows with their columns named and ordered for the scorer."""
-    return matrix.layout_matrix(_rows(spark, data_dir))
+    return matrix.layout_matrix(_matrices(spark, data_dir).rows)
 
 
 def sort_preys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix rows in order of study and prey."""
-    return matrix.sort_preys(_rows(spark, data_dir))
+    return matrix.fill_gaps(matrix.sort_preys(_matrices(spark, data_dir).sparse))
 
 
 def report_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,9 +56,17 @@ def local_session(
     return build_session(master=f"local[{cores}]", settings={**local, **(settings or {})})
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's ``spark.sql.shuffle.partitions``."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give a step whose work adaptive execution cannot tell from its input."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_single_machine(spark):
+        return min(configured, 2 * spark.sparkContext.defaultParallelism)
+    return configured
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -19,6 +19,7 @@ from baitwise.conventions import (
     PLACEHOLDER_BAIT,
     RUN_HEADER,
 )
+from baitwise.functions.arrays import dense_text
 from baitwise.functions.numbers import format_number
 from baitwise.functions.tsv import TAB, quote, raw_fields, unquote
 from baitwise.operators.matrix import Matrices
@@ -57,17 +58,17 @@ def matrix_header(runs: DataFrame, by: str, keys: DataFrame | None = None) -> Da
     )
 
 
-def matrix_body(rows: DataFrame, by: str) -> DataFrame:
+def matrix_body(matrices: Matrices) -> DataFrame:
     """The ``line`` of each ``prey``. An unknown length is an empty field."""
-    line = F.concat_ws(
-        TAB,
-        quote("prey"),
-        F.lit(FILLER),
-        F.coalesce(format_number("length"), F.lit("")),
-        F.lit(FILLER),
-        F.transform("quantities", format_number),
+    length = F.coalesce(format_number("length"), F.lit(""))
+    fixed = F.concat_ws(TAB, quote("prey"), F.lit(FILLER), length, F.lit(FILLER))
+    quantities = dense_text(
+        F.col("entries"),
+        F.col("width"),
+        F.lit(f"{TAB}0.0"),
+        lambda value: F.concat(F.lit(TAB), format_number(value)),
     )
-    return rows.select(by, "prey", line.alias("line"))
+    return matrices.sparse.select(matrices.by, "prey", F.concat(fixed, quantities).alias("line"))
 
 
 def write_matrices(
@@ -82,7 +83,7 @@ def write_matrices(
     If ``keys`` is given it must name all matrices; those without rows get only header lines.
     """
     by = matrices.by
-    body = matrix_body(matrices.rows, by).withColumn("line_no", F.lit(N_HEADER_LINES + 1))
+    body = matrix_body(matrices).withColumn("line_no", F.lit(N_HEADER_LINES + 1))
     lines = matrix_header(matrices.runs, by, keys).unionByName(body, allowMissingColumns=True)
     write_lines(lines, path, by, ["line_no", "prey"], single_file, keep_others)
 

@@ -20,7 +20,7 @@ from baitwise.distributed.checkpoints import materialize, measure
 from baitwise.distributed.ordering import SortedGroups
 from baitwise.functions.text import token_count
 from baitwise.functions.tsv import QUOTE
-from baitwise.session import shuffle_partitions
+from baitwise.session import task_count
 
 # Derives a file's id from its path below the folder that is read.
 FileNamer = Callable[[Column], Column]
@@ -145,7 +145,7 @@ def write_lines(
     is_local = folders.qualified(spark, path).startswith("file:")
     if single_file:
         # Many small files are slow to write although they are few bytes, so the tasks are fixed.
-        placed = lines.repartition(shuffle_partitions(spark), by)
+        placed = lines.repartition(task_count(spark), by)
     else:
         placed = lines.repartitionByRange(by, *order)
     (
