@@ -14,7 +14,6 @@ from baitwise.sources.matrix_writer import read_written_fields
 from baitwise.sources.report_files import read_report
 from baitwise.sources.score_files import read_scores
 from baitwise.sources.tables import table_path
-from baitwise.sources.text_files import folder_key
 
 
 def check_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,7 +32,7 @@ def scan_report(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Restore the archived reports as text files, and read those as a report table."""
     archive = table_path(data_dir, "report_lines")
     folder = loading.restore_files(spark, archive, output_folder(spark, output))
-    return read_report(spark, folder, folder_key(), skip_bad_files=True).drop("line_no")
+    return read_report(spark, folder, id_type="bigint", skip_bad_files=True).drop("line_no")
 
 
 def convert_report_files(
@@ -55,7 +54,7 @@ def scan_scores(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Restore the archived scores as text files, and read those as a score table."""
     archive = table_path(data_dir, "score_lines")
     folder = loading.restore_files(spark, archive, output_folder(spark, output))
-    return read_scores(spark, folder, namer=folder_key(), skip_bad_files=True).drop("line_no")
+    return read_scores(spark, folder, id_type="bigint", skip_bad_files=True).drop("line_no")
 
 
 def score_files_to_overlap(

@@ -45,7 +45,7 @@ def stream_convert_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Convert report files as they arrive; one row per file with its outcome."""
-    return backfill(ConvertFiles(spark, output_folder(spark, output), numbered=True), data_dir)
+    return backfill(ConvertFiles(spark, output_folder(spark, output), id_type="bigint"), data_dir)
 
 
 def stream_land_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -23,13 +23,7 @@ from baitwise.functions.arrays import dense_text
 from baitwise.functions.numbers import format_number
 from baitwise.functions.tsv import TAB, quote, raw_fields, unquote
 from baitwise.operators.matrix import Matrices
-from baitwise.sources.text_files import (
-    folder_key,
-    join_broken_lines,
-    number_lines,
-    scan_text,
-    write_lines,
-)
+from baitwise.sources.text_files import join_broken_lines, number_lines, scan_text, write_lines
 
 N_HEADER_LINES = 3
 LENGTH_FIELD = FIXED_COLUMNS.index("Length") + 1
@@ -91,12 +85,11 @@ def write_matrices(
 def read_written_fields(
     spark: SparkSession, path: str, by: str, key_type: str = "bigint"
 ) -> DataFrame:
-    """Every field of the single-file matrices under ``path``, to inspect or compare the output.
+    """Every field of the matrices under ``path``, to inspect or compare the output.
 
     Lengths and quantities go in ``amount``, all other fields in ``label``.
     """
-    scanned = scan_text(spark, spark.read, path, folder_key(key_type))
-    lines = join_broken_lines(number_lines(scanned))
+    lines = join_broken_lines(number_lines(scan_text(spark, spark.read, path), key_type))
     fields = lines.select(FILE, "line_no", F.posexplode(raw_fields("line")).alias("index", "field"))
     field, field_no = F.col("field"), F.col("index") + 1
     is_amount = (F.col("line_no") > N_HEADER_LINES) & (

@@ -11,7 +11,7 @@ from baitwise.conventions import FILE, FIXED_COLUMNS
 from baitwise.distributed.checkpoints import Measured, materialize, measure
 from baitwise.operators.cleaning import blank_missing, is_aligned
 from baitwise.sources.headers import BoundFiles, bind_columns
-from baitwise.sources.text_files import FileNamer, read_lines
+from baitwise.sources.text_files import read_lines
 
 # Our column names and the header names of the export.
 REPORT_HEADER = {
@@ -100,10 +100,10 @@ def _checks(files: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def read_report(
-    spark: SparkSession, path: str, namer: FileNamer | None = None, skip_bad_files: bool = False
+    spark: SparkSession, path: str, id_type: str = "string", skip_bad_files: bool = False
 ) -> DataFrame:
     """The rows of the report files at ``path``. An unreadable file is an error unless skipped."""
-    files = parse_reports(read_lines(spark, path, namer))
+    files = parse_reports(read_lines(spark, path, id_type))
     if not skip_bad_files and (bad := files.unreadable.first()):
         reason = f"lacks {bad.missing_columns}" if bad.missing_columns else "has overlong lines"
         raise ValueError(f"report {bad[FILE]} {reason}")

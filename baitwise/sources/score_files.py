@@ -11,7 +11,7 @@ from baitwise.conventions import FILE
 from baitwise.functions.numbers import format_number, to_number
 from baitwise.functions.tsv import TAB, quote
 from baitwise.sources.headers import bind_columns
-from baitwise.sources.text_files import FileNamer, read_lines, write_lines
+from baitwise.sources.text_files import read_lines, write_lines
 
 SCORE_COLUMN = "Score"
 
@@ -48,11 +48,11 @@ def read_scores(
     spark: SparkSession,
     path: str,
     score_column: str = SCORE_COLUMN,
-    namer: FileNamer | None = None,
+    id_type: str = "string",
     skip_bad_files: bool = False,
 ) -> DataFrame:
     """The rows of the score files at ``path``. A missing column is an error unless skipped."""
-    files = parse_scores(read_lines(spark, path, namer), score_column)
+    files = parse_scores(read_lines(spark, path, id_type), score_column)
     if not skip_bad_files and (bad := files.skipped.first()):
         raise ValueError(f"score file {bad[FILE]} lacks {bad.missing_columns}")
     return files.scores

@@ -7,14 +7,14 @@ Parquet. Large files are read in splits by many tasks.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from baitwise.conventions import FILE
+from baitwise.conventions import FILE, STUDY
 from baitwise.distributed import folders
 from baitwise.distributed.checkpoints import materialize, measure
 from baitwise.distributed.ordering import SortedGroups
@@ -22,8 +22,8 @@ from baitwise.functions.text import token_count
 from baitwise.functions.tsv import QUOTE
 from baitwise.session import task_count
 
-# Derives a file's id from its path below the folder that is read.
-FileNamer = Callable[[Column], Column]
+# How ``write_lines`` lays out one text: a folder named after its key, with numbered parts.
+WRITTEN_PART = rf"(?:{FILE}|{STUDY})=([^/]*)/part-[0-9]+-[0-9a-f-]+\.c[0-9]+\.txt\z"
 
 # On a local disk Hadoop keeps a hidden checksum beside each file and then refuses to read the file
 # once it has been edited. People do edit these files, to type in baits.
@@ -33,60 +33,56 @@ WITHOUT_CHECKSUMS = {
 }
 
 
-def folder_key(data_type: str = "bigint") -> FileNamer:
-    """Identify files by their ``<column>=<value>`` folder, as ``write_lines`` lays them out."""
-    return lambda path: _unescape(F.regexp_extract(path, r"=([^/]*)/[^/]*\z", 1)).cast(data_type)
-
-
 def _unescape(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _root_folder(spark: SparkSession, path: str) -> str:
-    literal = re.split(r"[*?\[{]", path)[0]
-    if literal == path and folders.is_folder(spark, path):
-        return folders.qualified(spark, path)
-    return folders.qualified(spark, literal.rpartition("/")[0] or ".")
+def _root_pattern(spark: SparkSession, path: str) -> Column:
+    """Matches the folder that ``path`` starts from, however Spark spells its scheme."""
+    root = re.split(r"[*?\[{]", path)[0]
+    if root != path or not folders.is_folder(spark, path):
+        root = root.rpartition("/")[0] or "."
+    scheme = r"\A[^/]*/+"
+    located = re.sub(scheme, "", folders.qualified(spark, root))
+    return F.lit(f"{scheme}{re.escape(located)}/").alias("root")
 
 
-def _file_id(spark: SparkSession, path: str, namer: FileNamer | None, uri: str) -> Column:
-    # Spark spells the scheme of one and the same path in more than one way.
-    root = re.sub(r"\A[^/]*/+", "", _root_folder(spark, path))
-    name = F.regexp_replace(_unescape(F.col(uri)), rf"\A[^/]*/+{re.escape(root)}/", "")
-    return (namer(name) if namer else name).alias(FILE)
+def _file_id(id_type: str) -> Column:
+    below = F.regexp_replace(_unescape(F.col("uri")), F.col("root"), F.lit(""))
+    key = _unescape(F.regexp_replace(below, WRITTEN_PART, "$1"))
+    return F.when(below.rlike(WRITTEN_PART), key).otherwise(below).cast(id_type).alias(FILE)
 
 
 def scan_text(
-    spark: SparkSession,
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    namer: FileNamer | None = None,
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str
 ) -> DataFrame:
-    """Unnumbered lines of the files under ``path``, as a batch or a stream."""
+    """The lines of the files under ``path``, as a batch or a stream, for ``number_lines``."""
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        _file_id(spark, path, namer, "_metadata.file_path"),
+        _root_pattern(spark, path),
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
 
 
-def number_lines(scanned: DataFrame, files: DataFrame | None = None) -> DataFrame:
+def number_lines(
+    scanned: DataFrame, id_type: str = "string", files: DataFrame | None = None
+) -> DataFrame:
     """Number the lines of ``scan_text`` from 1 per file, without shuffling their text.
 
     Row ids are consecutive within a split, so each split only needs the line count before it. Those
     of ``files`` that are empty get one blank line, so that checks refuse rather than miss them.
     """
+    split = ["uri", "split_start"]
     lines = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
+    n_before = F.sum("n").over(Window.partitionBy(FILE).orderBy(*split)) - F.col("n")
     offsets = measure(
-        lines.groupBy(FILE, "split_start")
+        lines.groupBy("root", *split)
         .agg(F.count("*").alias("n"), F.min("row_id").alias("first_id"))
-        .selectExpr(
-            FILE,
-            "split_start",
-            f"sum(n) OVER (PARTITION BY {FILE} ORDER BY split_start) - n - first_id + 1 AS shift",
-        )
+        .withColumn(FILE, _file_id(id_type))
+        .select(FILE, *split, (n_before - F.col("first_id") + 1).alias("shift"))
     )
-    numbered = lines.join(offsets.side(), [FILE, "split_start"]).selectExpr(
+    numbered = lines.join(offsets.side(), split).selectExpr(
         FILE, "row_id + shift AS line_no", "line"
     )
     if files is not None and (empty := measure(files.join(offsets.side(), FILE, "anti"))).n_rows:
@@ -94,16 +90,18 @@ def number_lines(scanned: DataFrame, files: DataFrame | None = None) -> DataFram
     return numbered
 
 
-def read_lines(spark: SparkSession, path: str, namer: FileNamer | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, id_type: str = "string") -> DataFrame:
     """The lines of a file, a folder or a glob; or of a lines table, if the path ends in .parquet.
 
-    Without a ``namer``, a file's id is its path below the folder.
+    A file's id is its path below the folder, cast to ``id_type``. A text from ``write_lines`` keeps
+    the key that it was written under, and counts as one file however many parts it has.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select(FILE, "line_no", "line")
-    scanned = scan_text(spark, spark.read, path, namer)
+    scanned = scan_text(spark, spark.read, path)
     listed = spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
-    return number_lines(scanned, listed.select(_file_id(spark, path, namer, "uri")))
+    files = listed.select("uri", _root_pattern(spark, path)).select(_file_id(id_type))
+    return number_lines(scanned, id_type, files)
 
 
 def join_broken_lines(lines: DataFrame) -> DataFrame:

@@ -13,31 +13,30 @@ from baitwise.operators.cleaning import clean_observations, is_aligned
 from baitwise.operators.matrix import matrix_shapes
 from baitwise.sources.load_tables import AppendTable, KeyedTable, Probe
 from baitwise.sources.tables import SCHEMAS
-from baitwise.sources.text_files import folder_key, number_lines, scan_text, write_lines
+from baitwise.sources.text_files import number_lines, scan_text, write_lines
 from baitwise.streaming.job import StreamJob
 
 
 class ConvertFiles(StreamJob):
     """Converts each report file that appears in a folder, and keeps a ``ledger`` of the outcomes.
 
-    A file is known by its path in the folder. If ``numbered``, it is known by the number of its
-    subfolder ``file_id=<n>`` instead, which is how a backfill delivers archived files. A file of
-    zero bytes gives the stream nothing, and so no entry.
+    Files are known by their paths, as in ``read_lines``; archived files that a backfill delivers
+    keep their numbers. A file of zero bytes gives the stream nothing, and so no entry.
     """
 
     inputs = ("report_lines",)
 
-    def __init__(self, spark: SparkSession, output: str, numbered: bool = False):
+    def __init__(self, spark: SparkSession, output: str, id_type: str = "string"):
         super().__init__(spark, output)
-        self.namer = folder_key() if numbered else None
+        self.id_type = id_type
         schema = (
-            f"file_id {'bigint' if numbered else 'string'}, status string, missing_columns string, "
+            f"file_id {id_type}, status string, missing_columns string, "
             "n_preys bigint, n_runs bigint, total_quantity double"
         )
         self.ledger = AppendTable(spark, f"{output}/ledger", schema)
 
     def read_inbox(self, reader: DataStreamReader, table: str, inbox: str) -> DataFrame:
-        return scan_text(self.spark, reader, inbox, self.namer)
+        return scan_text(self.spark, reader, inbox)
 
     def deliver(self, rows: DataFrame, inbox: str) -> None:
         write_lines(rows, inbox, keep_others=True)
@@ -45,7 +44,7 @@ class ConvertFiles(StreamJob):
     def apply(self, load_id: str, batch: DataFrame) -> None:
         if self.ledger.has(load_id):
             return
-        conversion = convert_lines(number_lines(batch))
+        conversion = convert_lines(number_lines(batch, self.id_type))
         conversion.write(self.output, keep_others=True)
         shapes = matrix_shapes(conversion.matrices)
         figures = {

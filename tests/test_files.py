@@ -124,11 +124,13 @@ def test_baits_typed_into_a_written_matrix_are_read(spark, inbox, output):
     assert table(spark, output / "matrix_checks", "ready") == [(True,)]
 
 
-def test_a_matrix_in_parts_concatenates_to_the_same_text(inbox, output, as_at_scale):
+def test_a_matrix_in_parts_concatenates_to_the_same_text(spark, inbox, output, as_at_scale):
     (inbox / "a.tsv").write_text(REPORT)
     run("convert-files", inbox / "*.tsv", output, "--in-parts")
     assert len(list(output.glob("matrices/*/part-*"))) > 1
     assert written_texts(output / "matrices") == {"a.tsv": MATRIX}
+    expected = [("a.tsv", *line) for line in enumerate(MATRIX.splitlines(), 1)]
+    assert_same_rows(read_lines(spark, str(output / "matrices")), expected)
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, inbox):
@@ -173,7 +175,8 @@ def test_scored_matrices_go_on_to_the_overlap(spark, inbox, output):
     run("score-matrices", inbox, output)
     assert table(spark, output / "refused", "file_id", "n_unlabelled") == [("unlabelled.tsv", 3)]
     run("overlap-files", output / "score_files", output)
-    assert table(spark, output / "intersections", "baits", "size") == [("Q1", 1), ("Q1&Q2", 1)]
+    bars = table(spark, output / "intersections", "file_id", "baits", "size")
+    assert bars == [("a.tsv", "Q1", 1), ("a.tsv", "Q1&Q2", 1)]
 
 
 def test_other_peoples_files_are_never_overwritten(inbox, output):
