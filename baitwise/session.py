@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +63,18 @@ def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def share_code(spark: SparkSession) -> None:
+    """Let a single machine's Python workers import this package, even if it is not installed.
+
+    On a cluster the package comes with the application, for instance by ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    home = str(Path(__file__).resolve().parents[1])
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if is_single_machine(spark) and home not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([home, *known])
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give a step whose work adaptive execution cannot tell from its input."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
