@@ -34,7 +34,7 @@ def cut_pieces(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Tokenize each document, end it with the id ``separator`` and cut it if it exceeds ``capacity``.
+    """Tokenize each document, end it with the id ``separator`` and cut it to fit ``capacity``.
 
     Gives ``key``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids`` (little-endian 32-bit numbers). Only a document's first piece can be short. A null or
@@ -123,7 +123,8 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
                 n_opened += size
             each = min(free // length, waiting)
             used = min(size, waiting // each)
-            plan.append(Slots(length, count - waiting + 1, used * each, first, each, capacity - free))
+            rank = count - waiting + 1
+            plan.append(Slots(length, rank, used * each, first, each, capacity - free))
             waiting -= used * each
             insort(batches, (free - each * length, first, used))
             if used < size:

@@ -1,23 +1,32 @@
 """The corpus operators applied to a data folder, each as a function of a session and that folder.
 
 The folder holds the Parquet tables ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality,
-toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Queries that learn
+leave a fold of the documents out and mark it ``held_out``, so that their accuracy can be measured.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitwise.llm import packing, token_codec
 from baitwise.llm.chunks import tokenizer_file
+from baitwise.llm.jaccard_join import Similarity, jaccard_components
+from baitwise.llm.language_id import fit_languages, identify_languages
+from baitwise.llm.main_text import extract_main_text
+from baitwise.llm.quality_classifier import fit_quality, score_quality
+from baitwise.llm.quality_rules import apply_rules, fit_references
 from baitwise.llm.token_counts import count_tokens
 from baitwise.llm.top_k import quantize, top_k
+from baitwise.llm.toxicity import fit_toxicity, score_toxicity
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 SEPARATOR_ID = 0
+MIN_QUALITY = 0.5
+MIN_TOXICITY = 0.7
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -25,6 +34,42 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def held_out(n_folds: int = 3, fold: int = 1) -> Column:
+    """Whether a row's ``doc_id`` falls into the given fold. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold).alias("held_out")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read(spark, data_dir, "labels").where(~held_out())
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's figures, and whether it reads like the prose of one of the languages."""
+    docs = read(spark, data_dir, "documents")
+    return apply_rules(docs.select("doc_id", "text"), fit_references(docs)).drop("text")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: four-word shingles, similarity of at least 0.85."""
+    return jaccard_components(read(spark, data_dir, "documents"), Similarity(4, 0.85))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled good."""
+    docs = read(spark, data_dir, "documents")
+    model = fit_quality(docs, training_labels(spark, data_dir))
+    return _predictions(score_quality(docs, model), MIN_QUALITY)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, and whether that is too far away to be trusted."""
+    docs, fold = read(spark, data_dir, "documents"), held_out(n_folds=4, fold=2)
+    return identify_languages(docs, fit_languages(docs.where(~fold))).select(
+        "doc_id", fold, F.col("nearest_language").alias("lang_pred"), "score", "rejected"
+    )
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), SEPARATOR_ID, CONTEXT_TOKENS)
@@ -42,6 +87,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, as plain text."""
+    return extract_main_text(read(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for one sequence."""
     counted = count_tokens(read(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
@@ -59,3 +111,15 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled toxic."""
+    docs = read(spark, data_dir, "documents")
+    model = fit_toxicity(docs, training_labels(spark, data_dir))
+    return _predictions(score_toxicity(docs, model), MIN_TOXICITY)
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out(), "score", predicted.alias("predicted"))

@@ -141,7 +141,8 @@ class _Decoder:
         pieces = pa.ListArray.from_arrays(offsets, self._pieces.take(ids[known]))
         if not self._is_byte_level:
             return (pc.binary_join(pieces, b" ").cast(pa.string()),)
-        return ([text.decode(errors="replace") for text in pc.binary_join(pieces, b"").to_pylist()],)
+        joined = pc.binary_join(pieces, b"").to_pylist()
+        return ([text.decode(errors="replace") for text in joined],)
 
 
 # Byte-level vocabularies spell a visible Latin-1 byte as itself and the others from U+0100 on.

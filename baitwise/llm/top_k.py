@@ -32,7 +32,7 @@ Scan = Callable[[np.ndarray, pa.Table, np.ndarray], list]
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null for one that is null, not finite or too large."""
+    """``floor(scale * x)`` of each component; null where it is null, not finite or too large."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
@@ -123,7 +123,7 @@ def _in_tiles(
     scan: Scan,
     *columns: str,
 ) -> DataFrame:
-    """Score all queries against the corpus; ``scan`` sums up scores as ``query`` and ``columns``."""
+    """Score the queries against the corpus; ``scan`` sums that up as ``query`` and ``columns``."""
     spark = queries.sparkSession
     share_code(spark)
     width = max(corpus.figures["width"] or 0, 1)
