@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements by how they take part in the text.
@@ -15,9 +15,14 @@ INLINE = frozenset(
     "q rb rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
 UNSEEN = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
-    "template textarea title video".split()
+    "audio button canvas datalist iframe noembed noframes noscript object select svg template "
+    "video".split()
 )
+# Elements that are not shown either, and in which nothing is markup up to their end tag.
+RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
 TRANSPARENT = frozenset(["html", "head", "body"])
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # The open elements that a start tag ends, beside a paragraph.
@@ -29,6 +34,15 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+
+# A comment, a tag or a declaration. Each may be cut off by the end of the page.
+MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+      | <(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)>?
+      | <[!?/][^>]*>?""",
+    re.DOTALL | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -57,11 +71,24 @@ class Block(NamedTuple):
 
 def parse_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """A page's paths, parents first, and its blocks in page order. Broken markup is tolerated."""
-    parser = _BlockParser()
-    parser.feed(OVERLONG_REFERENCE.sub(r"&#\1", html))
-    parser.close()
-    parser.end_block()
-    return list(parser.paths.values()), parser.blocks
+    page, at = _Page(), 0
+    while markup := MARKUP.search(html, at):
+        page.add_text(html[at : markup.start()])
+        tag, at = (markup["tag"] or "").lower(), markup.end()
+        if markup["slash"]:
+            page.close(tag)
+        elif tag in RAW_TEXT_END and not markup["rest"].endswith("/"):
+            at = RAW_TEXT_END[tag].search(html, at).start()
+        elif tag in ("br", "hr"):
+            page.add_break(ends_block=tag == "hr")
+        elif tag and tag not in VOID and tag not in TRANSPARENT:
+            found = ATTRIBUTE.findall(markup["rest"])
+            page.open(tag, {name.lower(): value for name, value in found})
+            if markup["rest"].endswith("/") and tag != "a":
+                page.close(tag)
+    page.add_text(html[at:])
+    page.end_block()
+    return list(page.paths.values()), page.blocks
 
 
 class _Element(NamedTuple):
@@ -71,9 +98,10 @@ class _Element(NamedTuple):
     is_link: bool
 
 
-class _BlockParser(HTMLParser):
+class _Page:
+    """The open elements, and the paths and blocks so far."""
+
     def __init__(self) -> None:
-        super().__init__()
         root = TagPath(None, "body", (), 1)
         self.paths: dict[tuple, TagPath] = {(): root}
         self.blocks: list[Block] = []
@@ -84,28 +112,23 @@ class _BlockParser(HTMLParser):
         self._n_linked = 0
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "hr" or (tag == "br" and self._after_break):
-            self.end_block()
-        elif tag == "br":
-            self._parts.append(" ")
-            self._after_break = True
-        if tag in VOID or tag in TRANSPARENT:
-            return
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
+        """Open an element, after those that it ends."""
         is_block = tag not in INLINE and tag not in UNSEEN and not self._n_unseen
         if is_block:
             self.end_block()
             while (last := self._open[-1].path.tag) == "p" or last in IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(last)
+                self.close(last)
         outer = self._open[-1]
-        path = self._step(outer.path, tag, attrs) if is_block else outer.path
-        is_hidden = outer.is_hidden or tag in UNSEEN or any(map(_hides, attrs))
-        is_link = outer.is_link or (tag == "a" and "href" in dict(attrs))
-        self._open.append(_Element(tag, path, is_hidden, is_link))
+        path = self._step(outer.path, tag, attributes) if is_block else outer.path
+        hides = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
+        is_link = outer.is_link or (tag == "a" and "href" in attributes)
+        self._open.append(_Element(tag, path, outer.is_hidden or hides or tag in UNSEEN, is_link))
         self._n_open[tag] += 1
         self._n_unseen += tag in UNSEEN
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
+        """Close the innermost such element, if there is one, and all that are open within it."""
         path = self._open[-1].path
         if tag in HEADINGS and path.tag in HEADINGS:
             tag = path.tag
@@ -117,12 +140,22 @@ class _BlockParser(HTMLParser):
             self._n_open[closed] -= 1
             self._n_unseen -= closed in UNSEEN
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, source: str) -> None:
+        """Add text as it stands in the page."""
         element = self._open[-1]
-        if not element.is_hidden:
-            self._parts.append(data)
-            self._n_linked += len(" ".join(data.split())) if element.is_link else 0
-            self._after_break &= data.isspace()
+        if source and not element.is_hidden:
+            text = unescape(OVERLONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
+            self._parts.append(text)
+            self._n_linked += len(" ".join(text.split())) if element.is_link else 0
+            self._after_break &= text.isspace()
+
+    def add_break(self, ends_block: bool) -> None:
+        """One line break is white space, and a second one in a row ends the block."""
+        if ends_block or self._after_break:
+            self.end_block()
+        else:
+            self._parts.append(" ")
+            self._after_break = True
 
     def end_block(self) -> None:
         """Close the block that is being gathered, if it has any text."""
@@ -130,19 +163,14 @@ class _BlockParser(HTMLParser):
             self.blocks.append(Block(self._open[-1].path, text, self._n_linked))
         self._parts, self._n_linked, self._after_break = [], 0, False
 
-    def _step(self, parent: TagPath, tag: str, attrs: list[tuple[str, str | None]]) -> TagPath:
+    def _step(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
         names = tuple(
             tuple(word.lower() for word in NAME_WORD.findall(name))
-            for attribute, value in attrs
-            if value and attribute in NAMING_ATTRIBUTES
+            for attribute, value in attributes.items()
+            if attribute in NAMING_ATTRIBUTES
             for name in value.split()
         )
         key = (parent, tag, names)
         path = self.paths.get(key) or self.paths.setdefault(key, TagPath(*key))
         path.n_elements += 1
         return path
-
-
-def _hides(attribute: tuple[str, str | None]) -> bool:
-    name, value = attribute
-    return name == "hidden" or (name == "style" and bool(HIDING_STYLE.search(value or "")))

@@ -23,6 +23,7 @@ from baitwise.llm.batches import Columns, add_columns, text_of
 from baitwise.llm.html_blocks import HEADINGS, Block, TagPath, parse_blocks
 
 THRESHOLD = 0.45
+MAX_LINK_SHARE = 0.7
 PUNCTUATION = ".,;:!?。，、"
 # What is left of a score when it spreads into or out of a container.
 DECAY = 0.5
@@ -67,9 +68,15 @@ def main_text(html: str) -> str:
     weights = _markup_weights(paths, totals)
     fused = {path: weights[path] * own.fused(path) for path, own in totals.items() if weights[path]}
     smooth = _smoothed(paths, fused)
-    scores = {path: smooth[path] * totals[path].credit(path) for path in fused}
-    cut = THRESHOLD * max(scores.values(), default=0)
-    return "\n\n".join(block.text for block in blocks if scores.get(block.path, 0) > cut)
+    cut = THRESHOLD * max(fused.values(), default=0)
+    chosen = {path for path in fused if smooth[path] > cut}
+    # Smoothing would let a list of links pass as part of the text around it.
+    linked = {path for path in chosen if totals[path].is_mostly_links and path.tag not in HEADINGS}
+    return "\n\n".join(
+        text
+        for path, text, n_linked in blocks
+        if path in chosen and not (path in linked and n_linked > MAX_LINK_SHARE * len(text))
+    )
 
 
 def _extract(pages: pa.Array) -> Columns:
@@ -88,9 +95,10 @@ class _Totals:
         text_ratio = max(self.n_chars - self.n_linked, 0) / (path.parent or path).n_elements
         return math.sqrt(text_ratio * (1 + self.n_marks / self.n_blocks))
 
-    def credit(self, path: TagPath) -> float:
-        """How much of a smoothed score the path keeps: less and less once it is half links."""
-        return 1.0 if path.tag in HEADINGS else min(2 - 2 * self.n_linked / self.n_chars, 1.0)
+    @property
+    def is_mostly_links(self) -> bool:
+        """Whether the path looks like a menu."""
+        return self.n_linked > MAX_LINK_SHARE * self.n_chars
 
 
 def _add_up(blocks: list[Block]) -> dict[TagPath, _Totals]:
