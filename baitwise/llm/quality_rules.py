@@ -44,7 +44,7 @@ class Rules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_char_distance: float = 0.25
-    max_word_distance: float = 0.35
+    max_word_distance: float = 0.28
     # A histogram of fewer characters or words than these is not held against a document.
     guard_chars: int = 100
     guard_words: int = 20
