@@ -13,6 +13,7 @@ from baitwise.distributed.folders import shared_folder, temporary_folder
 from baitwise.session import broadcast_limit
 
 OBSERVED = "measured"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 VARIABLE_WIDTH_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -37,10 +38,17 @@ def stage(frame: DataFrame) -> DataFrame:
 
     Spark's size estimate then starts afresh. Loops that join a result with itself need that: a
     checkpoint keeps the estimate, which squares with every step until planning grinds to a halt.
+    The shuffle files that led to the table are released at once.
     """
-    path = f"{temporary_folder(frame.sparkSession)}/table"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = f"{temporary_folder(spark)}/table"
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @dataclass(frozen=True)

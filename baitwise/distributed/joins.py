@@ -17,10 +17,10 @@ def attach(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "i
     """Join a freshly aggregated ``summary``, one row per key, to the ``rows`` it describes.
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a
-    shuffle. An aggregate that is already partitioned by the key does not, so it is dealt out anew.
-    That goes by a hash and not in turns, so that a recomputed task sends its rows the same way.
+    shuffle. An aggregate that is already partitioned by the key would not, so its key passes
+    through a generator, behind which Spark knows nothing of the partitioning.
     """
-    return rows.join(summary.repartition(F.xxhash64(*on)), list(on), how)
+    return rows.join(summary.withColumn(on[0], F.explode(F.array(on[0]))), list(on), how)
 
 
 def salted_join(
