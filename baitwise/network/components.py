@@ -12,18 +12,24 @@ from baitwise.network.edges import ENDS, both_ways, degrees, unordered
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``protein`` with its ``component``, named after the smallest protein in it.
+    """Each ``protein`` with its ``component``, named after the smallest protein in it."""
+    return name_groups(contract(edges.select(*ENDS)), "component")
 
-    In each step every protein merges into whichever of itself and its partners has the smallest
-    hash. The graph shrinks by a constant factor per step, so even a long chain takes few.
+
+def contract(edges: DataFrame) -> DataFrame:
+    """For edges given as any two columns, each end with one fixed member of its component.
+
+    In each step every node merges into whichever of itself and its partners comes first. The
+    first step goes by name, which settles every star around its smallest node. Later ones go by a
+    hash, under which the graph shrinks by a constant factor, so even a long chain takes few.
     """
     steps = Steps()
-    remaining = measure(edges.select(*ENDS))
+    remaining = measure(edges.toDF(*ENDS))
     merges: list[Measured] = []
     while remaining.n_rows or not merges:
+        draw = f"xxhash64('{steps.count}', {{0}})" if merges else "0"
         own, other = (
-            f"struct(xxhash64('{steps.count}', {end}) AS draw, {end} AS name)"
-            for end in ("protein", "partner")
+            f"struct({draw.format(end)} AS draw, {end} AS name)" for end in ("protein", "partner")
         )
         merge = measure(
             both_ways(remaining.rows)
@@ -33,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(merge)
         between = regroup(remaining.rows, merge).where("protein_a != protein_b")
         remaining = steps.next(between.distinct())
-    return name_groups(follow_merges(merges), "component")
+    return follow_merges(merges)
 
 
 def regroup(edges: DataFrame, merge: Measured) -> DataFrame:
