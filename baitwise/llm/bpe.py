@@ -1,109 +1,138 @@
-"""A byte-level BPE vocabulary and its exact merge procedure (Sennrich et al., ACL 2016)."""
+"""A byte-level BPE vocabulary and its exact merge procedure (Sennrich et al., ACL 2016).
+
+Many words are handled at once as a *row*: one array of token ids with a ``GAP`` after each word.
+"""
 
 from __future__ import annotations
 
 import json
-import math
-import re
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
-from tokenizers.pre_tokenizers import ByteLevel
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from baitwise.llm.chunks import load_tokenizer
+from baitwise.llm.pre_tokens import BYTE_OF, SPECIAL_MARK, PreTokenizer, spelled_bytes
 
-# Byte-level vocabularies spell bytes with code points below 0x200; those above are free.
-WORD_END_SHIFT = 0x200
-FIRST_SPECIAL = 0x400
+GAP = -1
+# Stands where a symbol has been merged into the token before it.
+HOLE = -2
+# Array passes take one merge per word each, which would be quadratic beyond this many symbols.
+LONG_WORD = 64
 UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
 class Vocabulary:
     """The tokens and merges of a ``tokenizers`` JSON file.
 
-    Words and tokens are handled as *spellings*, with one character per base symbol. A byte at
-    the end of a word, where the vocabulary marks that, and a special token are symbols too.
+    ``merges`` has the left, right and resulting id for each rank. ``words`` are the vocabulary
+    strings that can be a whole word, and ``pre_tokens`` splits texts into words.
     """
 
     def __init__(self, path: str):
         tokenizer = load_tokenizer(path)
-        layout = json.loads(tokenizer.to_str())
-        model, added = layout["model"], layout["added_tokens"]
-        self._suffix = model.get("end_of_word_suffix") or ""
-        if not self._is_supported(layout):
+        model, added = json.loads(tokenizer.to_str())["model"], tokenizer.get_added_tokens_decoder()
+        ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        bytes_in_order = sorted(BYTE_OF, key=BYTE_OF.get)
+        symbols = [byte + end for end in ("", suffix) for byte in bytes_in_order]
+        if (
+            model["type"] != "BPE"
+            or any(model.get(option) for option in UNSUPPORTED_OPTIONS)
+            or not all(symbol in ids for symbol in symbols)
+            or any(t.lstrip or t.single_word or t.normalized for t in added.values())
+        ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._specials = {
-            token["content"]: chr(FIRST_SPECIAL + index) for index, token in enumerate(added)
-        }
-        longest_first = map(re.escape, sorted(self._specials, key=len, reverse=True))
-        self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-
-        vocabulary = model["vocab"]
-        self.ids = {self._spell_token(token): index for token, index in vocabulary.items()}
-        self.ids.update((self._specials[token["content"]], token["id"]) for token in added)
-        self.merges = {
-            (vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right])
-            for rank, (left, right) in enumerate(model["merges"])
-        }
-
-    def pre_tokens(self, text: str) -> list[str]:
-        """The spellings of the words that the file's normalizer and splitter make of a text."""
-        words = []
-        for index, part in enumerate(self._special_pattern.split(text)):
-            if index % 2:
-                words.append(self._specials[part])
-                continue
-            normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
-            for word, _ in self._pre_tokenizer.pre_tokenize_str(normal):
-                words.append(_end_word(word) if self._suffix else word)
-        return words
-
-    def merge(self, spelling: str, below: float = math.inf) -> list[int]:
-        """A word's ids after the merges ranked ``below`` a limit: lowest first, then leftmost.
-
-        A heap over linked symbols keeps the time at n log n for words of any length.
-        """
-        merges = self.merges
-        symbols = [None, *(self.ids[symbol] for symbol in spelling), None]
+
+        self.pre_tokens = PreTokenizer(tokenizer)
+        self.size = max(tokenizer.get_vocab().values()) + 1
+        self.merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]], np.int64)
+        stems = (token.removesuffix(suffix) for token in ids if token.endswith(suffix))
+        self.words = pa.array([spelled_bytes(stem) for stem in stems if stem], pa.binary())
+        self._pairs = pd.Index(self.merges[:, 0] << 32 | self.merges[:, 1])
+        self._inner, self._final = np.reshape([ids[symbol] for symbol in symbols], (2, -1))
+        marked = [SPECIAL_MARK + token.content.encode() for token in added.values()]
+        self._specials, self._special_ids = pa.array(marked, pa.binary()), np.array([*added], int)
+
+    def spell(self, words: pa.Array) -> np.ndarray:
+        """The row of the words' base symbols: one per byte, or one for a special token."""
+        special = pc.index_in(words, self._specials)
+        words = pc.if_else(special.is_valid(), SPECIAL_MARK, words)
+        octets = np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)
+        ends = np.cumsum(pc.binary_length(words).to_numpy())
+        symbols = self._inner[octets]
+        symbols[ends - 1] = self._final[octets[ends - 1]]
+        which = special.fill_null(-1).to_numpy()
+        symbols[ends[which >= 0] - 1] = self._special_ids[which[which >= 0]]
+        return np.insert(symbols, ends, GAP)
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge; for a pair without one, the number of merges."""
+        found = self._pairs.get_indexer(left << 32 | right)
+        return np.where(found < 0, len(self.merges), found)
+
+    def merge(self, row: np.ndarray) -> np.ndarray:
+        """The row, with holes, after all merges: per word the lowest rank first, then leftmost."""
+        merged = row.copy()
+        starts, ends = word_bounds(row)
+        for word in np.flatnonzero(ends - starts > LONG_WORD):
+            own = slice(starts[word], ends[word] - 1)
+            merged[own] = self._merge_long(row[own].tolist())
+
+        places = np.flatnonzero(np.repeat(ends - starts <= LONG_WORD, ends - starts))
+        row = row[places]
+        ranks = self.ranks(row, np.roll(row, -1))
+        while len(row):
+            starts, ends = word_bounds(row)
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(row)), starts)
+            is_unfinished = best >> 32 < len(self.merges)
+            rank, at = np.divmod(best[is_unfinished], 1 << 32)
+            row[at] = merged[places[at]] = self.merges[rank, 2]
+            merged[places[at + 1]] = HOLE
+            ranks[at - 1] = self.ranks(row[at - 1], row[at])
+            ranks[at] = self.ranks(row[at], row[at + 2])
+            goes_on = np.repeat(is_unfinished, ends - starts)
+            goes_on[at + 1] = False
+            kept = np.flatnonzero(goes_on)
+            row, ranks, places = row[kept], ranks[kept], places[kept]
+        return merged
+
+    @cached_property
+    def _merge_of_pair(self) -> dict[tuple[int, int], tuple[int, int]]:
+        return {(a, b): (rank, token) for rank, (a, b, token) in enumerate(self.merges.tolist())}
+
+    def _merge_long(self, word: list[int]) -> list[int]:
+        """``merge`` for one word, in n log n steps with a heap over linked symbols."""
+        merge_of = self._merge_of_pair.get
+        symbols = [GAP, *word, GAP]
         before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-        pairs = map(merges.get, zip(symbols, symbols[1:]))
-        queue = [(merge, at) for at, merge in enumerate(pairs) if merge]
+        merges = map(merge_of, zip(symbols, symbols[1:]))
+        queue = [(merge, at) for at, merge in enumerate(merges) if merge]
         heapify(queue)
         while queue:
             merge, at = heappop(queue)
-            if merge[0] >= below:
-                break
             gone = after[at]
-            if merges.get((symbols[at], symbols[gone])) != merge:
+            if merge_of((symbols[at], symbols[gone])) != merge:
                 continue
-            symbols[at], symbols[gone] = merge[1], None
+            symbols[at], symbols[gone] = merge[1], HOLE
             after[at] = after[gone]
             before[after[at]] = at
             for left in (before[at], at):
-                if following := merges.get((symbols[left], symbols[after[left]])):
+                if following := merge_of((symbols[left], symbols[after[left]])):
                     heappush(queue, (following, left))
-        return [symbol for symbol in symbols if symbol is not None]
-
-    def _is_supported(self, layout: dict) -> bool:
-        model = layout["model"]
-        symbols = [byte + end for byte in ByteLevel.alphabet() for end in ("", self._suffix)]
-        return (
-            model["type"] == "BPE"
-            and not any(model.get(option) for option in UNSUPPORTED_OPTIONS)
-            and "ByteLevel" in json.dumps(layout["pre_tokenizer"])
-            and all(symbol in model["vocab"] for symbol in symbols)
-            and not any(
-                token["lstrip"]
-                or token["single_word"]
-                or (token["normalized"] and layout["normalizer"])
-                for token in layout["added_tokens"]
-            )
-        )
-
-    def _spell_token(self, token: str) -> str:
-        stem = token.removesuffix(self._suffix)
-        return _end_word(stem) if stem and stem != token else token
-
-
-def _end_word(word: str) -> str:
-    return word[:-1] + chr(ord(word[-1]) + WORD_END_SHIFT)
+        return symbols[1:-1]
+
+
+def word_bounds(row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a row starts and ends, its gap included."""
+    bounds = np.append(0, np.flatnonzero(row == GAP) + 1)
+    return bounds[:-1], bounds[1:]
+
+
+def token_lists(row: np.ndarray) -> pa.ListArray:
+    """The tokens of each word of a row."""
+    is_token = row >= 0
+    offsets = np.append(0, np.cumsum(is_token)[row == GAP]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, row[is_token].astype(np.int32))

@@ -7,19 +7,22 @@ treat every chunk alike wherever it stands, and a corpus repeats the same chunks
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-MEMO_BYTES = 12 << 20
+MEMO_BYTES = 160 << 20
+BYTES_PER_ENTRY = 128
+# A text on which shortcuts are compared with the library before they are trusted.
+PROBE = "It's  a Probe.\n\n12 345\tÉnds here,  or there?! \n"
 
 _OPENS_CHUNK = np.isin(np.arange(256), list(b" \t\n\r"))
 _MAY_END_SPACE = np.isin(
     np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
 )
-_PROBE = "It's  a probe.\n\n12 345\tends here,  or there \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,7 +38,7 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    texts = [_PROBE, *cut_chunks(pa.array([_PROBE]))[0].to_pylist()]
+    texts = [PROBE, *cut_chunks(pa.array([PROBE]))[0].to_pylist()]
     whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
     if whole != [token for part in parts for token in part] or any(
         token.rstrip or token.content.split() != [token.content]
@@ -62,33 +65,38 @@ def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.searchsorted(cuts, bounds)
 
 
+def joined_lists(lists: pa.ListArray, offsets: np.ndarray | pa.Array) -> pa.ListArray:
+    """The lists between each two ``offsets`` joined into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
+def summed(numbers: np.ndarray | pa.Array, offsets: np.ndarray | pa.Array) -> np.ndarray:
+    """The sums of the numbers between each two ``offsets``."""
+    running = np.cumulative_sum(np.asarray(numbers), dtype=np.int64, include_initial=True)
+    return np.diff(running[np.asarray(offsets)])
+
+
 class ChunkMemo:
-    """Applies ``compute`` to the chunks of texts, and remembers up to ``MEMO_BYTES`` of chunks."""
+    """Applies ``compute`` to the chunks of texts, and remembers about ``MEMO_BYTES`` of that."""
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], result_type: pa.DataType):
+    def __init__(self, compute: Callable[[list[str]], pa.Array]):
         self._compute = compute
-        self._chunks = pa.array([], pa.string())
-        self._results = pa.array([], result_type)
-
-    def totals(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the sum of its chunks' numbers."""
-        numbers, offsets = self._look_up(texts)
-        return np.diff(np.cumulative_sum(numbers.to_numpy(), include_initial=True)[offsets])
-
-    def concatenated(self, texts: pa.Array) -> pa.ListArray:
-        """Per text, its chunks' lists joined into one."""
-        lists, offsets = self._look_up(texts)
-        return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
-
-    def _look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        # Frequent chunks tend to be met early, so the oldest entries are the ones to keep.
-        while self._chunks.nbytes > MEMO_BYTES:
-            half = len(self._chunks) // 2
-            self._chunks, self._results = self._chunks[:half], self._results[:half]
-        n_known = len(self._chunks)
+        self._places: dict[str, int] = {}
+        self._results: list[pa.Array] = []
+        self._n_bytes = 0
+
+    def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The result for every chunk, and the offsets of each text's chunks among them."""
+        if self._n_bytes > MEMO_BYTES:
+            self._places, self._results, self._n_bytes = {}, [], 0
         chunks, offsets = cut_chunks(texts)
-        encoded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        fresh = self._compute(encoded.dictionary[n_known:].to_pylist())
-        self._results = pa.concat_arrays([self._results, pa.array(fresh, self._results.type)])
-        self._chunks = encoded.dictionary
-        return self._results.take(encoded.indices[n_known:]), offsets
+        encoded = chunks.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int32, len(distinct))
+        new = distinct[places < 0].tolist()
+        fresh = self._compute(new)
+        places[places < 0] = len(self._places) + np.arange(len(new))
+        self._places.update(zip(new, count(len(self._places))))
+        self._results = [pa.concat_arrays([*self._results, fresh])]
+        self._n_bytes += BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + fresh.nbytes
+        return self._results[0].take(places).take(encoded.indices), offsets

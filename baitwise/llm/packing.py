@@ -20,7 +20,8 @@ from pyspark.sql.types import StructField, StructType
 from baitwise.distributed.checkpoints import stage
 from baitwise.distributed.ordering import number_rows
 from baitwise.llm.batches import Columns, map_portions, text_of
-from baitwise.llm.chunks import ChunkMemo, load_tokenizer
+from baitwise.llm.bpe import Vocabulary, token_lists
+from baitwise.llm.chunks import ChunkMemo, joined_lists
 
 CAPACITY = 2048
 ID_TYPE = np.dtype("<u4")
@@ -134,12 +135,12 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 
 class _Cutter:
     def __init__(self, tokenizer_path: str, separator: int, capacity: int):
-        self._tokenizer = load_tokenizer(tokenizer_path)
+        self._vocabulary = Vocabulary(tokenizer_path)
         self._separator, self._capacity = separator, capacity
-        self._memo = ChunkMemo(self._encode_chunks, pa.list_(pa.uint32()))
+        self._memo = ChunkMemo(self._encode_chunks)
 
     def __call__(self, docs: pa.RecordBatch) -> Columns:
-        encoded = self._memo.concatenated(docs.column(1))
+        encoded = joined_lists(*self._memo(docs.column(1)))
         offsets = encoded.offsets.to_numpy().astype(np.int64)
         ids = np.insert(encoded.values.to_numpy(), offsets[1:], self._separator).astype(ID_TYPE)
         n_ids = np.diff(offsets) + 1
@@ -153,5 +154,7 @@ class _Cutter:
         packed_ids = pa.Array.from_buffers(pa.large_binary(), len(doc), buffers)
         return docs.column(0).take(doc), piece, start, end - start, packed_ids
 
-    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
+    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
+        split = self._vocabulary.pre_tokens(chunks)
+        merged = self._vocabulary.merge(self._vocabulary.spell(split.values))
+        return joined_lists(token_lists(merged), split.offsets)

@@ -7,9 +7,8 @@ operations test all neighbours at once, and only the words that fail are merged
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,10 +16,10 @@ from pyspark.sql import functions as F
 from tokenizers import decoders
 
 from baitwise.llm.batches import Columns, add_columns, text_of
-from baitwise.llm.bpe import Vocabulary
-from baitwise.llm.chunks import ChunkMemo, load_tokenizer
+from baitwise.llm.bpe import GAP, HOLE, LONG_WORD, Vocabulary, token_lists, word_bounds
+from baitwise.llm.chunks import ChunkMemo, joined_lists, load_tokenizer
+from baitwise.llm.pre_tokens import spelled_bytes
 
-NEVER = np.iinfo(np.int64).max
 BASE_SYMBOL = -1
 
 
@@ -47,53 +46,55 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFra
 class Encoder:
     """Encodes portions of texts.
 
-    It proposes only tokens that their own spelling is merged into, by merges of rising rank. For
+    It proposes only tokens that their own symbols are merged into, by merges of rising rank. For
     each of them it knows the last of those merges: its rank and its two parts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._memo = ChunkMemo(self._encode_chunks, pa.list_(pa.int32()))
-        size = max(vocabulary.ids.values()) + 1
-        self._born, self._left, self._right = np.full((3, size), BASE_SYMBOL)
-        spellings = {token: word for word, token in vocabulary.ids.items() if len(word) == 1}
-        for (left, right), (rank, token) in sorted(vocabulary.merges.items(), key=lambda m: m[1]):
-            if left in spellings and right in spellings:
-                word = spellings[left] + spellings[right]
-                if vocabulary.merge(word, below=rank) == [left, right]:
-                    spellings[token] = word
-                    self._born[token], self._left[token], self._right[token] = rank, left, right
-        self._proposals = {word: token for token, word in spellings.items()}
-        self._longest = max(map(len, self._proposals))
-        ranked = [(a << 32 | b, rank) for (a, b), (rank, _) in vocabulary.merges.items()]
-        self._pairs, self._ranks = np.array([*sorted(ranked), (NEVER, NEVER)]).T.copy()
+        self._memo = ChunkMemo(self._encode_chunks)
+        self._born, self._left, self._right = np.full((3, vocabulary.size), BASE_SYMBOL)
+        # A trie of the proposals. The root is node 0, and edge i leads to node i + 1.
+        edges: dict[int, int] = {}
+        token_at = {}
+        for token, symbols in self._derive_proposals().items():
+            node = 0
+            for symbol in symbols:
+                node = edges.setdefault(node << 32 | symbol, len(edges) + 1)
+            token_at[node] = token
+        self._edges = pd.Index(np.array([*edges]))
+        self._token_at = np.array([token_at.get(node, HOLE) for node in range(len(edges) + 1)])
 
     def __call__(self, texts: pa.Array) -> Columns:
-        return (self._memo.concatenated(texts),)
-
-    def propose(self, word: str) -> list[int]:
-        """The word's tokens by greedy longest match."""
-        tokens, start = [], 0
-        while start < len(word):
-            end = min(len(word), start + self._longest)
-            while (token := self._proposals.get(word[start:end])) is None:
-                end -= 1
-            tokens.append(token)
-            start = end
-        return tokens
-
-    def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Which pairs of proposed tokens are the encoding of their joined spellings.
+        return (joined_lists(*self._memo(texts)),)
+
+    def propose(self, row: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The row, with holes, after a greedy longest match of the words at ``starts``."""
+        proposed = np.where(row == GAP, GAP, HOLE)
+        while len(starts):
+            ends = starts + 1
+            walking, node, at = np.arange(len(starts)), np.zeros_like(starts), starts
+            while len(walking):
+                node = self._edges.get_indexer(node << 32 | row[at]) + 1
+                walking, node, at = walking[node > 0], node[node > 0], at[node > 0] + 1
+                is_token = self._token_at[node] != HOLE
+                proposed[starts[walking[is_token]]] = self._token_at[node[is_token]]
+                ends[walking[is_token]] = at[is_token]
+            starts = ends[row[ends] != GAP]
+        return proposed
+
+    def compatible(
+        self, left: np.ndarray, right: np.ndarray, deadline: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Which pairs of proposals their joined symbols turn into, by merges before ``deadline``.
 
         Both tokens' merges are undone, latest first. A pair fails if the two symbols at its seam
         could at some point have merged before the merge that took one of them.
         """
-        passed = np.ones(len(left), bool)
-        pending, deadline = np.arange(len(left)), np.full(len(left), NEVER)
+        passed, pending = np.ones(len(left), bool), np.arange(len(left))
+        deadline = len(self._vocabulary.merges) if deadline is None else deadline
         while len(pending):
-            seam = left << 32 | right
-            at = np.searchsorted(self._pairs, seam)
-            crossed = (self._pairs[at] == seam) & (self._ranks[at] < deadline)
+            crossed = self._vocabulary.ranks(left, right) < deadline
             passed[pending[crossed]] = False
             going = ~crossed & (np.maximum(self._born[left], self._born[right]) > BASE_SYMBOL)
             pending, left, right = pending[going], left[going], right[going]
@@ -104,20 +105,40 @@ class Encoder:
             right = np.where(undo_left, right, self._left[right])
         return passed
 
-    def _encode_words(self, words: list[str]) -> dict[str, list[int]]:
-        encoded = [self.propose(word) for word in words]
-        tokens = np.fromiter(chain.from_iterable(encoded), np.int64)
-        owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, encoded), np.int64))
-        seams = np.flatnonzero(owner[1:] == owner[:-1])
-        failed = owner[seams[~self.compatible(tokens[seams], tokens[seams + 1])]]
-        for index in set(failed.tolist()):
-            encoded[index] = self._vocabulary.merge(words[index])
-        return dict(zip(words, encoded))
-
-    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        split = [self._vocabulary.pre_tokens(chunk) for chunk in chunks]
-        encoded = self._encode_words(list(set(chain.from_iterable(split))))
-        return [[token for word in words for token in encoded[word]] for words in split]
+    def _derive_proposals(self) -> dict[int, tuple[int, ...]]:
+        """Note each proposal's last merge, once both its parts are proposals; give its symbols."""
+        merges = self._vocabulary.merges
+        is_proposal = ~np.isin(np.arange(self._vocabulary.size), merges[:, 2])
+        symbols = {token: (token,) for token in np.flatnonzero(is_proposal).tolist()}
+        waiting = np.arange(len(merges))
+        while (is_ready := is_proposal[merges[waiting, :2]].all(axis=1)).any():
+            ranks, waiting = waiting[is_ready], waiting[~is_ready]
+            is_rising = self._born[merges[ranks, :2]].max(axis=1) < ranks
+            ranks = ranks[is_rising & self.compatible(merges[ranks, 0], merges[ranks, 1], ranks)]
+            left, right, tokens = merges[ranks].T
+            self._born[tokens], self._left[tokens], self._right[tokens] = ranks, left, right
+            is_proposal[tokens] = True
+            symbols |= {token: symbols[a] + symbols[b] for a, b, token in merges[ranks].tolist()}
+        return symbols
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        row = self._vocabulary.spell(words)
+        starts, ends = word_bounds(row)
+        # A long word would nearly always fail somewhere.
+        fails = ends - starts > LONG_WORD
+        encoded = self.propose(row, starts[~fails])
+        tokens = encoded[encoded != HOLE]
+        seams = np.flatnonzero((tokens[:-1] != GAP) & (tokens[1:] != GAP))
+        broken = seams[~self.compatible(tokens[seams], tokens[seams + 1])]
+        fails[np.cumsum(tokens == GAP)[broken]] = True
+        to_merge = np.repeat(fails, ends - starts)
+        encoded[to_merge] = self._vocabulary.merge(row[to_merge])
+        return token_lists(encoded)
+
+    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
+        split = self._vocabulary.pre_tokens(chunks)
+        words = split.values.dictionary_encode()
+        return joined_lists(self._encode_words(words.dictionary).take(words.indices), split.offsets)
 
 
 class _Decoder:
@@ -127,7 +148,7 @@ class _Decoder:
         if tokenizer.decoder is not None and not self._is_byte_level:
             raise ValueError(f"the decoder of {path} is not supported")
         tokens = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
-        to_bytes = _spelled_bytes if self._is_byte_level else str.encode
+        to_bytes = spelled_bytes if self._is_byte_level else str.encode
         # The last entry stands for every id outside the vocabulary.
         pieces = [*(token and to_bytes(token) for token in tokens), None]
         self._is_known = np.array([piece is not None for piece in pieces])
@@ -143,15 +164,3 @@ class _Decoder:
             return (pc.binary_join(pieces, b" ").cast(pa.string()),)
         joined = pc.binary_join(pieces, b"").to_pylist()
         return ([text.decode(errors="replace") for text in joined],)
-
-
-# Byte-level vocabularies spell a visible Latin-1 byte as itself and the others from U+0100 on.
-_VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-_HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
-_BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
-    chr(0x100 + index): byte for index, byte in enumerate(_HIDDEN)
-}
-
-
-def _spelled_bytes(token: str) -> bytes:
-    return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()

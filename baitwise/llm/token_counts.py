@@ -7,13 +7,14 @@ by a look-up, and only the others are merged.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from baitwise.llm.batches import Columns, add_columns, text_of
-from baitwise.llm.bpe import Vocabulary
-from baitwise.llm.chunks import ChunkMemo
+from baitwise.llm.bpe import Vocabulary, token_lists
+from baitwise.llm.chunks import ChunkMemo, summed
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -27,26 +28,28 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     return add_columns(docs, text_of(text), "n_bytes long, n_tokens long", counter)
 
 
-def whole_tokens(vocabulary: Vocabulary) -> frozenset[str]:
-    """The spellings that, encoded alone, give exactly their own token."""
-    return frozenset(
-        spelling
-        for spelling, token in vocabulary.ids.items()
-        if vocabulary.merge(spelling) == [token]
-    )
+def whole_tokens(vocabulary: Vocabulary) -> pa.Array:
+    """The vocabulary strings that, encoded alone, give exactly one token."""
+    return vocabulary.words.filter(_merged_counts(vocabulary, vocabulary.words) == 1)
+
+
+def _merged_counts(vocabulary: Vocabulary, words: pa.Array) -> np.ndarray:
+    return token_lists(vocabulary.merge(vocabulary.spell(words))).value_lengths().to_numpy()
 
 
 class _Counter:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._whole = whole_tokens(vocabulary)
-        self._memo = ChunkMemo(self._count_chunks, pa.int64())
+        self._memo = ChunkMemo(self._count_chunks)
 
     def __call__(self, texts: pa.Array) -> Columns:
-        return pc.binary_length(texts), self._memo.totals(texts)
-
-    def _count_chunks(self, chunks: list[str]) -> list[int]:
-        split = [self._vocabulary.pre_tokens(chunk) for chunk in chunks]
-        rest = {word for words in split for word in words} - self._whole
-        merged = {word: len(self._vocabulary.merge(word)) for word in rest}
-        return [sum(merged.get(word, 1) for word in words) for words in split]
+        return pc.binary_length(texts), summed(*self._memo(texts))
+
+    def _count_chunks(self, chunks: list[str]) -> pa.Array:
+        split = self._vocabulary.pre_tokens(chunks)
+        words = split.values.dictionary_encode()
+        rest = ~np.asarray(pc.is_in(words.dictionary, self._whole))
+        counts = np.ones(len(rest), np.int64)
+        counts[rest] = _merged_counts(self._vocabulary, words.dictionary.filter(rest))
+        return pa.array(summed(counts[words.indices.to_numpy()], split.offsets))
