@@ -36,9 +36,8 @@ def materialize_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, di
 def stage(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but through a Parquet table.
 
-    Spark's size estimate then starts afresh. Loops that join a result with itself need that: a
-    checkpoint keeps the estimate, which squares with every step until planning grinds to a halt.
-    The shuffle files that led to the table are released at once.
+    That is compressed, can be read by column and has a true size for the planner. The shuffle files
+    that led to it are released at once; the table stays until the application ends.
     """
     spark = frame.sparkSession
     path = f"{temporary_folder(spark)}/table"

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
 from baitwise.distributed.checkpoints import Measured, measure, stage
 
-STEPS_PER_STAGE = 4
 PIECES_PER_STAGE = 32
 
 
 class Steps:
-    """Checkpoints the state of a loop, now and then by way of ``stage`` to reset its statistics."""
+    """Checkpoints the state of a loop, and makes Spark forget its estimate of that state's size.
+
+    A checkpoint keeps the estimate. Where a state is joined with itself, the estimate would square
+    with every step until planning grinds to a halt.
+    """
 
     def __init__(self) -> None:
         self.count = 0
@@ -21,7 +25,12 @@ class Steps:
     def next(self, state: DataFrame, **figures: Column) -> Measured:
         """Finish a step, as ``measure`` does."""
         self.count += 1
-        return measure(stage(state) if self.count % STEPS_PER_STAGE == 0 else state, **figures)
+        spark, measured = state.sparkSession, measure(state, **figures)
+        kept = measured.rows._jdf
+        afresh = spark._jsparkSession.internalCreateDataFrame(
+            kept.queryExecution().toRdd(), kept.schema(), False
+        )
+        return replace(measured, rows=DataFrame(afresh, spark))
 
 
 class Accumulated:
