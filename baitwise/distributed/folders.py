@@ -40,7 +40,31 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted(child.rpartition("/")[2] for child in _paths(spark, system.listStatus(location)))
+
+
+def hidden_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files at or below a path or glob that Spark's readers skip for a leading underscore."""
+    underscored = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("_*")
+    system, location = _locate(spark, pattern)
+    found = []
+    while system.globStatus(location):
+        matches = system.globStatus(location, underscored) or []
+        found += [status.getPath().toString() for status in matches if status.isFile()]
+        location = location.suffix("/*")
+    return [path for path in found if not path.endswith("/_SUCCESS")]
+
+
+def jvm_sequence(spark: SparkSession, array):
+    """A Java array as a Scala sequence, without passing its elements through Python."""
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched from the JVM at once rather than one by one."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = jvm_sequence(spark, paths).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -73,14 +73,19 @@ class SortedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> SortedGroups:
-        """Slice ``rows``. ``by`` holds no nulls, and ``order`` tells a group's rows apart.
+        """Slice ``rows``. ``by`` holds no nulls, and ``order`` tells a group's rows apart."""
+        return cls.of_ranges(rows.repartitionByRange(*by, *order), by, order)
+
+    @classmethod
+    def of_ranges(
+        cls, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]
+    ) -> SortedGroups:
+        """Like ``of``, for rows that are already partitioned by ranges of ``by`` and ``order``.
 
         Range bounds come from a sample, so the slices are materialized to keep them fixed.
         """
-        sliced, seen = materialize_with(
-            rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()),
-            last=F.max(SLICE),
-        )
+        numbered = rows.withColumn(SLICE, F.spark_partition_id())
+        sliced, seen = materialize_with(numbered, last=F.max(SLICE))
         return cls(sliced, tuple(by), tuple(order), (seen["last"] or 0) + 1)
 
     @property

@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baitwise.conventions import FILE, FIXED_COLUMNS, STUDY
+from baitwise.conventions import FILE, STUDY
 from baitwise.distributed.checkpoints import materialize, measure
 from baitwise.functions.arrays import evaluated_once
 from baitwise.operators.cells import cell_totals, merge_totals
@@ -18,10 +18,16 @@ from baitwise.operators.cleaning import (
     clean_observations,
     is_aligned,
 )
-from baitwise.operators.matrix import Matrices, build_matrices, report_to_matrix
-from baitwise.operators.runs import BaitRule, assign_baits, label_bait, remove_study_prefixes
+from baitwise.operators.matrix import Matrices, build_matrices
+from baitwise.operators.runs import (
+    BaitRule,
+    assign_baits,
+    label_bait,
+    remove_study_prefixes,
+    simplify_run_names,
+)
 from baitwise.sources.matrix_writer import write_matrices
-from baitwise.sources.report_files import parse_reports
+from baitwise.sources.report_files import bind_reports, has_reserved_run, judge_reports
 from baitwise.sources.sheet_files import read_sheet
 from baitwise.sources.tables import require_columns, write_table
 from baitwise.sources.text_files import read_lines
@@ -37,31 +43,39 @@ class Conversion(NamedTuple):
     matrices: Matrices
     verdicts: DataFrame
 
+    @property
+    def accepted(self) -> DataFrame:
+        """The verdicts on the reports that have a matrix."""
+        return self.verdicts.where("status = 'ok'")
+
     def write(self, output: str, single_file: bool = True, keep_others: bool = False) -> None:
         """Write one matrix per accepted report into the output folder."""
-        accepted = self.verdicts.where("status = 'ok'")
-        write_matrices(self.matrices, f"{output}/{MATRICES}", accepted, single_file, keep_others)
+        path = f"{output}/{MATRICES}"
+        write_matrices(self.matrices, path, self.accepted, single_file, keep_others)
 
+    def write_refused(self, output: str) -> None:
+        """Write the table ``refused``: the other reports, with the reasons."""
+        write_table(self.verdicts.where("status != 'ok'"), f"{output}/{REFUSED}")
 
-def _settle(matrices: Matrices, verdicts: DataFrame) -> Conversion:
-    """Also refuse matrices with a run named like a fixed column, and drop all that are refused."""
-    by = matrices.by
-    clashes = (
-        matrices.runs.where(F.col("run").isin(*FIXED_COLUMNS))
-        .select(by, F.lit(True).alias("clashes"))
-        .distinct()
-    )
-    settled = measure(
-        verdicts.join(clashes, by, "left")
-        .withColumn("status", F.expr("if(status = 'ok' AND clashes, 'reserved_run', status)"))
-        .drop("clashes")
+
+def _checked_totals(report: DataFrame, by: str, *sums: Column) -> DataFrame:
+    """``cell_totals`` with ``n_mismatches``, so that a report is read just once.
+
+    A row with unequal lists goes on without them, only to be counted.
+    """
+    sound = F.col("is_sound")
+    checked = report.withColumn("is_sound", evaluated_once(is_aligned())).withColumns(
+        {name: F.when(sound, F.col(name)) for name in GROUP_COLUMNS}
     )
+    n_mismatches = F.count_if(~sound).alias("n_mismatches")
+    return cell_totals(clean_observations(checked), n_mismatches, *sums, by=by)
 
-    def accepted(frame: DataFrame) -> DataFrame:
-        return frame.join(settled.side(by, "status").where("status != 'ok'"), by, "left_anti")
 
-    kept = Matrices(accepted(matrices.sparse), accepted(matrices.runs), by)
-    return Conversion(kept, settled.rows)
+def _settle(totals: DataFrame, verdicts: DataFrame, by: str) -> Conversion:
+    """The matrices of the reports that ``verdicts`` accepts."""
+    settled = measure(verdicts)
+    kept = totals.join(settled.side(by, "status").where("status != 'ok'"), by, "left_anti")
+    return Conversion(build_matrices(kept, by), settled.rows)
 
 
 def convert_lines(
@@ -73,34 +87,51 @@ def convert_lines(
     """Check and convert report files given as lines. One bad file does not stop the others."""
     if rule is not None and sheet is not None:
         raise ValueError("baits come from a rule or from a sheet, not from both")
-    files = parse_reports(lines)
-    matrices = report_to_matrix(files.convertible_rows, FILE, remove, strict=False)
+    files, rows = bind_reports(lines)
+    # A line becomes one observation per protein of its group, and each counts as a share of it.
+    share = 1 / F.col("group_size")
+    totals = _checked_totals(
+        rows,
+        FILE,
+        F.sum(share).alias("n_rows"),
+        F.sum(F.when(F.col("is_long"), share)).alias("n_long_lines"),
+        F.count_if(has_reserved_run()).alias("n_reserved"),
+    )
+    if remove:
+        totals = merge_totals(simplify_run_names(totals, remove), FILE)
+    totals = materialize(totals)
+    # Shortening can give a run a reserved name too.
+    now_reserved = F.zeroifnull(has_reserved_run().cast("int"))
+    counts = totals.withColumn("n_reserved", F.col("n_reserved") + now_reserved)
+    matrices, verdicts = _settle(totals, judge_reports(files, counts), FILE)
     if sheet is None:
-        matrices = replace(matrices, runs=label_bait(matrices.runs, rule))
+        runs = label_bait(matrices.runs, rule)
     else:
-        matrices = replace(matrices, runs=assign_baits(matrices.runs, sheet, by=None, strict=True))
-    return _settle(matrices, files.checks) if remove else Conversion(matrices, files.checks)
+        runs = assign_baits(matrices.runs, sheet, by=None, strict=True)
+    return Conversion(replace(matrices, runs=runs), verdicts)
 
 
 def convert_report(report: DataFrame, studies: DataFrame | None = None) -> Conversion:
-    """Check and convert every study of a report table, shortening run names by ``studies``.
-
-    The report is read once: a row with unequal lists goes on without them, just to be counted.
-    """
-    require_columns(report, [STUDY, *REPORT_COLUMNS])
-    sound = F.col("is_sound")
-    checked = report.withColumn("is_sound", evaluated_once(is_aligned())).withColumns(
-        {name: F.when(sound, F.col(name)) for name in GROUP_COLUMNS}
-    )
-    totals = cell_totals(clean_observations(checked), F.count_if(~sound).alias("n_mismatches"))
+    """Check and convert every study of a report table, shortening run names by ``studies``."""
+    totals = _checked_totals(require_columns(report, [STUDY, *REPORT_COLUMNS]), STUDY)
     if studies is not None:
         totals = merge_totals(remove_study_prefixes(totals, studies))
     totals = materialize(totals)
-    verdicts = totals.groupBy(STUDY).agg(
-        F.expr("if(sum(n_mismatches) = 0, 'ok', 'arity_mismatch') AS status"),
-        F.expr("sum(n_mismatches) AS n_mismatches"),
+    n_mismatches = F.sum("n_mismatches")
+    status = (
+        F.when(n_mismatches > 0, "arity_mismatch")
+        .when(F.bool_or(has_reserved_run()), "reserved_run")
+        .otherwise("ok")
     )
-    return _settle(build_matrices(totals), verdicts)
+    verdicts = totals.groupBy(STUDY).agg(status.alias("status"), n_mismatches.alias("n_mismatches"))
+    return _settle(totals, verdicts, STUDY)
+
+
+def convert_labelled(report: DataFrame, studies: DataFrame, sheet: DataFrame) -> Conversion:
+    """``convert_report``, with each run's ``bait`` and its ``status`` from the typed sheet."""
+    matrices, verdicts = convert_report(report, studies)
+    runs = materialize(assign_baits(matrices.runs, remove_study_prefixes(sheet, studies)))
+    return Conversion(replace(matrices, runs=runs), verdicts)
 
 
 def convert_files(
@@ -120,7 +151,7 @@ def convert_files(
     entries = read_sheet(spark, sheet) if sheet else None
     conversion = convert_lines(read_lines(spark, source), remove, rule, entries)
     conversion.write(output, single_file)
-    write_table(conversion.verdicts.where("status != 'ok'"), f"{output}/{REFUSED}")
+    conversion.write_refused(output)
 
 
 def convert_studies(
@@ -136,10 +167,8 @@ def convert_studies(
     Replaces earlier output. Writes ``matrices``, ``refused`` (studies, with the reason) and
     ``unlabelled_runs`` (runs that keep the placeholder because they have no bait or several).
     """
-    settings = spark.read.parquet(studies)
-    matrices, verdicts = convert_report(spark.read.parquet(report), settings)
-    entries = remove_study_prefixes(spark.read.parquet(sheet), settings)
-    runs = materialize(assign_baits(matrices.runs, entries))
-    Conversion(replace(matrices, runs=runs), verdicts).write(output, single_file)
-    write_table(verdicts.where("status != 'ok'"), f"{output}/{REFUSED}")
-    write_table(runs.where("status != 'assigned'").drop("bait"), f"{output}/{UNLABELLED_RUNS}")
+    conversion = convert_labelled(*map(spark.read.parquet, (report, studies, sheet)))
+    conversion.write(output, single_file)
+    conversion.write_refused(output)
+    unlabelled = conversion.matrices.runs.where("status != 'assigned'").drop("bait")
+    write_table(unlabelled, f"{output}/{UNLABELLED_RUNS}")

@@ -81,6 +81,5 @@ def store_matrices(spark: SparkSession, report: str, output: str) -> DataFrame:
     rows = require_columns(spark.read.parquet(report), [STUDY, *REPORT_COLUMNS])
     matrices = report_to_matrix(rows, strict=False)
     write_by_study(matrices.runs, f"{output}/runs")
-    numbered = fill_gaps(number_preys(matrices.sparse))
-    table = numbered.select(STUDY, "prey", "row_no", "length", "quantities")
-    return write_by_study(table, f"{output}/matrix")
+    table = number_preys(matrices).select(STUDY, "prey", "row_no", "length", "entries", "width")
+    return write_by_study(table, f"{output}/matrix", fill_gaps)

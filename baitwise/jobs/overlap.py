@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from baitwise.conventions import CHART_INTERSECTIONS, CHART_SETS, FILE, SCORE_THRESHOLD
-from baitwise.operators.hits import listed_baits, listed_hits, prey_sets, significant
+from baitwise.distributed.checkpoints import materialize
+from baitwise.operators.hits import listed_baits, listed_hits, prey_sets, reaches, significant
 from baitwise.operators.overlap import Overlap, bait_overlap, membership_matrix
 from baitwise.sources.score_files import SCORE_COLUMN, parse_scores
 from baitwise.sources.tables import write_table
@@ -35,8 +37,13 @@ def overlap_files(
     """
     files = parse_scores(read_lines(spark, source), score_column)
     write_table(files.skipped, f"{output}/refused")
-    members = prey_sets(significant(files.scores, baits, threshold), FILE)
-    return _write_chart(bait_overlap(members, n_sets, n_intersections, FILE), output)
+    # Of the rows below the threshold only the bait matters, so they shrink to one per bait.
+    hit = {name: F.when(reaches(threshold), F.col(name)) for name in ("prey", "score")}
+    scores = materialize(files.scores.withColumns(hit).select(FILE, "bait", *hit).distinct())
+    compared = F.col("bait") if baits is None else F.explode(F.lit(list(baits)))
+    sets = scores.select(FILE, compared.alias("bait")).dropna()
+    members = prey_sets(significant(scores, baits, threshold), FILE)
+    return _write_chart(bait_overlap(members, n_sets, n_intersections, FILE, sets), output)
 
 
 def overlap_studies(
@@ -52,8 +59,10 @@ def overlap_studies(
 
     Writes ``set_sizes`` and the returned ``intersections``.
     """
-    hits = listed_hits(spark.read.parquet(scores), spark.read.parquet(studies), threshold)
-    return _write_chart(bait_overlap(prey_sets(hits), n_sets, n_intersections), output)
+    scored, settings = spark.read.parquet(scores), spark.read.parquet(studies)
+    members = prey_sets(listed_hits(scored, settings, threshold))
+    sets = listed_baits(scored, settings)
+    return _write_chart(bait_overlap(members, n_sets, n_intersections, baits=sets), output)
 
 
 def store_membership(

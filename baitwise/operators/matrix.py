@@ -1,6 +1,6 @@
 """The prey-by-run matrix.
 
-Every study has its own runs, so a matrix row keeps its quantities in one array and a second table
+Every study has its own runs, so a matrix row keeps its quantities in one array, and a second array
 names the positions. That lets one table hold any number of matrices of any width. ``widen`` gives
 a single study's matrix one named column per run.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from baitwise.conventions import FILLER, FIXED_COLUMNS, STUDY
 from baitwise.distributed.checkpoints import Measured, materialize, measure
-from baitwise.distributed.ordering import number_rows
+from baitwise.distributed.ordering import SortedGroups
 from baitwise.functions.arrays import densify
 from baitwise.operators.cells import cell_totals, total_length, total_mean
 from baitwise.operators.cleaning import clean_observations
@@ -26,19 +26,24 @@ from baitwise.session import task_count
 class Matrices:
     """One matrix per value of the column ``by``.
 
-    ``runs`` holds each ``run`` with its ``position``, from 1. ``sparse`` holds each ``prey`` with
-    its ``length``, the ``entries`` of the runs that have it, and the matrix's ``width``. Most of a
-    large matrix is zeros, so rows are sorted, numbered and written from that form.
+    ``runs`` holds each ``run`` with its ``position``, from 1. ``cells`` holds the ``cell_totals``
+    of each ``prey``, with their run's position and the matrix's ``width``. Most of a large matrix
+    is zeros, so only cells are ever shuffled.
     """
 
-    sparse: DataFrame
+    cells: DataFrame
     runs: DataFrame
     by: str
 
+    @property
+    def sparse(self) -> DataFrame:
+        """Each ``prey`` with its ``length``, the ``entries`` of its runs and the ``width``."""
+        return gather_preys(self.cells, self.by)
+
     @property
     def rows(self) -> DataFrame:
-        """Each ``prey`` with its ``length`` and its ``quantities`` in all runs."""
-        return fill_gaps(self.sparse)
+        """Each ``prey``, in order, with its ``length`` and its ``quantities`` in all ``runs``."""
+        return fill_gaps(sort_preys(with_run_names(self.sparse, self.runs, self.by), self.by))
 
 
 def array_positions(frame: DataFrame, by: str, name: str) -> Measured:
@@ -58,17 +63,29 @@ def array_positions(frame: DataFrame, by: str, name: str) -> Measured:
     )
 
 
+def run_names(runs: DataFrame, by: str = STUDY) -> DataFrame:
+    """Each matrix's array ``runs``, which names the elements of its rows' ``quantities``."""
+    return runs.groupBy(by).agg(F.sort_array(F.collect_list("run")).alias("runs"))
+
+
+def with_run_names(rows: DataFrame, runs: DataFrame, by: str = STUDY) -> DataFrame:
+    """Add ``run_names`` to every row."""
+    return rows.join(measure(run_names(runs, by)).side(), by)
+
+
 def gather_entries(
-    placed: DataFrame, keys: list[str], value: Column, *figures: Column
+    placed: DataFrame, keys: list[str], value: Column, *figures: Column, by_ranges: bool = False
 ) -> DataFrame:
     """Per key, the ``entries`` that put each ``value`` at its ``array_positions`` place.
 
-    Rows without a position count only in ``figures``; keys with no other rows are left out.
+    Rows without a position count only in ``figures``; keys with no other rows are left out. Tasks
+    that are dealt their keys ``by_ranges`` can sort or number the result without another shuffle.
     """
     entry = F.when(F.col("position").isNotNull(), F.struct("position", value.alias("value")))
+    deal = placed.repartitionByRange if by_ranges else placed.repartition
     # Few entries can become long arrays, so the number of tasks must not follow the input's size.
     return (
-        placed.repartition(task_count(placed.sparkSession), *keys)
+        deal(task_count(placed.sparkSession), *keys)
         .groupBy(*keys)
         .agg(
             *figures,
@@ -79,6 +96,12 @@ def gather_entries(
     )
 
 
+def gather_preys(cells: DataFrame, by: str, *figures: Column) -> DataFrame:
+    """Sparse rows from ``Matrices.cells``. One aggregation pivots and finds the lengths."""
+    length = total_length().alias("length")
+    return gather_entries(cells, [by, "prey"], total_mean(), length, *figures, by_ranges=True)
+
+
 def fill_gaps(sparse: DataFrame, name: str = "quantities", fill: float = 0.0) -> DataFrame:
     """Turn ``entries`` and ``width`` into the full array ``name``."""
     full = densify(F.col("entries"), F.col("width"), F.lit(fill))
@@ -86,10 +109,12 @@ def fill_gaps(sparse: DataFrame, name: str = "quantities", fill: float = 0.0) ->
 
 
 def pivot_runs(cells: DataFrame, by: str = STUDY, fill: float = 0.0) -> DataFrame:
-    """Long to wide: one row per protein, with ``quantities`` for all runs of its study."""
+    """Long to wide: one row per protein, with ``quantities`` for all ``runs`` of its study."""
     cells = materialize(cells.select(by, "run", "accession", "mean_quantity"))
-    placed = cells.join(array_positions(cells, by, "run").side(), [by, "run"])
-    return fill_gaps(gather_entries(placed, [by, "accession"], F.col("mean_quantity")), fill=fill)
+    runs = array_positions(cells, by, "run")
+    placed = cells.join(runs.side(), [by, "run"])
+    sparse = gather_entries(placed, [by, "accession"], F.col("mean_quantity"))
+    return fill_gaps(with_run_names(sparse, runs.rows, by), fill=fill)
 
 
 def attach_length(matrix: DataFrame, lengths: DataFrame, by: str = STUDY) -> DataFrame:
@@ -110,7 +135,7 @@ def add_fillers(matrix: DataFrame) -> DataFrame:
 def layout_matrix(matrix: DataFrame, by: str = STUDY) -> DataFrame:
     """Name and order the columns as the scorer expects them: four fixed ones, then the runs."""
     named = add_fillers(matrix).withColumnsRenamed({"prey": "Prey", "length": "Length"})
-    return named.select(by, *FIXED_COLUMNS, "quantities")
+    return named.select(by, *FIXED_COLUMNS, "runs", "quantities")
 
 
 def sort_preys(matrix: DataFrame, by: str = STUDY) -> DataFrame:
@@ -118,18 +143,18 @@ def sort_preys(matrix: DataFrame, by: str = STUDY) -> DataFrame:
     return matrix.orderBy(by, "prey")
 
 
-def number_preys(matrix: DataFrame, by: str = STUDY) -> DataFrame:
-    """Add ``row_no``, each prey's place in ``sort_preys`` order, from 1."""
-    return number_rows(matrix, [by], ["prey"], "row_no")
+def number_preys(matrices: Matrices) -> DataFrame:
+    """The sparse rows with ``row_no``, each prey's place in ``sort_preys`` order, from 1."""
+    slices = SortedGroups.of_ranges(matrices.sparse, [matrices.by], ["prey"])
+    return slices.with_row_number("row_no").rows
 
 
 def build_matrices(totals: DataFrame, by: str = STUDY) -> Matrices:
-    """Matrices from materialized ``cell_totals``. One aggregation pivots and finds the lengths."""
+    """Matrices from materialized ``cell_totals``."""
     totals = totals.dropna(subset=["accession"])
     runs = array_positions(totals, by, "run")
     placed = totals.join(runs.side(), [by, "run"], "left")
-    sparse = gather_entries(placed, [by, "accession"], total_mean(), total_length().alias("length"))
-    return Matrices(as_prey(sparse), runs.rows.drop("width"), by)
+    return Matrices(as_prey(placed), runs.rows.drop("width"), by)
 
 
 def report_to_matrix(
@@ -147,11 +172,14 @@ def report_to_matrix(
 
 def matrix_shapes(matrices: Matrices) -> DataFrame:
     """``n_preys``, ``n_runs`` and ``total_quantity`` of each matrix that has rows."""
-    row_total = F.aggregate("entries.value", F.lit(0.0), lambda total, value: total + value)
-    return matrices.sparse.groupBy(matrices.by).agg(
-        F.count("*").alias("n_preys"),
-        F.max("width").cast("long").alias("n_runs"),
-        F.sum(row_total).alias("total_quantity"),
+    return (
+        matrices.cells.dropna(subset=["position"])
+        .groupBy(matrices.by)
+        .agg(
+            F.count_distinct("prey").alias("n_preys"),
+            F.max("width").cast("long").alias("n_runs"),
+            F.sum(total_mean()).alias("total_quantity"),
+        )
     )
 
 
@@ -164,7 +192,7 @@ def widen(matrices: Matrices, key: int | str) -> DataFrame:
         raise ValueError(f"matrix {key} has more runs than spark.sql.pivotMaxValues allows")
     if clashes := sorted(set(runs) & set(FIXED_COLUMNS)):
         raise ValueError(f"runs named like a fixed matrix column: {', '.join(clashes)}")
-    rows = layout_matrix(sort_preys(matrices.rows.where(chosen), matrices.by), matrices.by)
+    rows = layout_matrix(matrices.rows.where(chosen), matrices.by)
     # Run names may hold dots or differ only in case, so they are never used to look a column up.
     by_position = (F.expr(f"quantities[{index}]") for index in range(len(runs)))
     return rows.select(*FIXED_COLUMNS, *by_position).toDF(*FIXED_COLUMNS, *runs)

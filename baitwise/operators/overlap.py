@@ -62,9 +62,17 @@ def rank_sets(sizes: DataFrame, n: int | None = None, by: str = STUDY) -> DataFr
     return _ranked(sizes, by, [F.desc("size"), "bait"], n)
 
 
-def _largest_sets(members: DataFrame, n: int | None, by: str) -> tuple[DataFrame, Measured]:
+def ranked_set_sizes(members: DataFrame, baits: DataFrame) -> DataFrame:
+    """The size and rank of the sets of all ``baits``, and whether each is ``in_top_sets``."""
+    ranked = rank_sets(set_sizes(members, baits))
+    return ranked.withColumn("in_top_sets", F.col("size_rank") <= CHART_SETS)
+
+
+def _largest_sets(
+    members: DataFrame, n: int | None, by: str, baits: DataFrame | None = None
+) -> tuple[DataFrame, Measured]:
     members = materialize(members.select(by, "bait", "prey"))
-    kept = measure(rank_sets(set_sizes(members, by=by), n, by))
+    kept = measure(rank_sets(set_sizes(members, baits, by), n, by))
     return members.join(kept.side(by, "bait", "size_rank"), [by, "bait"]), kept
 
 
@@ -99,9 +107,13 @@ def bait_overlap(
     n_sets: int | None = CHART_SETS,
     n_intersections: int | None = CHART_INTERSECTIONS,
     by: str = STUDY,
+    baits: DataFrame | None = None,
 ) -> Overlap:
-    """The largest exclusive intersections of the largest sets. ``None`` lifts a limit."""
-    kept_members, kept = _largest_sets(members, n_sets, by)
+    """The largest exclusive intersections of the largest sets. ``None`` lifts a limit.
+
+    Those of ``baits`` that have no members are sets of size 0.
+    """
+    kept_members, kept = _largest_sets(members, n_sets, by, baits)
     intersections = exclusive_intersections(kept_members, by=by)
     return Overlap(top_intersections(intersections, n_intersections, by), kept.rows)
 

@@ -1,6 +1,6 @@
 """Prey-by-run matrices of all studies: the steps, the tables and the files.
 
-``quantities`` has one element per run of the study, in the order of the run names.
+``quantities`` has one element per run of the study, and ``runs`` names them, in code point order.
 """
 
 from __future__ import annotations
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from baitwise.conventions import STUDY
 from baitwise.distributed.folders import output_folder
-from baitwise.jobs.conversion import MATRICES, convert_report, convert_studies
+from baitwise.jobs.conversion import MATRICES, Conversion, convert_report, convert_studies
 from baitwise.jobs.loading import store_matrices
+from baitwise.jobs.publishing import publish_studies
 from baitwise.jobs.resumable import convert_resumably
 from baitwise.operators import cells, matrix
 from baitwise.operators.cleaning import clean_observations
@@ -26,6 +27,12 @@ def _matrices(spark: SparkSession, data_dir: str) -> matrix.Matrices:
     return matrix.report_to_matrix(read_table(spark, data_dir, "peptide_report"), strict=False)
 
 
+def _converted(spark: SparkSession, data_dir: str, output: str) -> Conversion:
+    conversion = convert_report(read_table(spark, data_dir, "peptide_report"))
+    conversion.write_refused(output)
+    return conversion
+
+
 def protein_run_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrices in long form: each protein's mean quantity per run, and over how many values."""
     return cells.mean_quantity(_observations(spark, data_dir))
@@ -73,12 +80,13 @@ def matrix_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_preys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix rows in order of study and prey."""
-    return matrix.fill_gaps(matrix.sort_preys(_matrices(spark, data_dir).sparse))
+    return _matrices(spark, data_dir).rows
 
 
-def report_to_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole conversion as one table: every study's matrix, laid out and sorted."""
-    return matrix.layout_matrix(sort_preys(spark, data_dir))
+def report_to_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every sound study's matrix in one table, laid out and sorted; lists the ``refused``."""
+    conversion = _converted(spark, data_dir, output_folder(spark, output))
+    return matrix.layout_matrix(conversion.matrices.rows)
 
 
 def prey_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -87,16 +95,16 @@ def prey_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -
     return store_matrices(spark, report, output_folder(spark, output))
 
 
-def matrix_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three header lines of each study's matrix file, with placeholder baits."""
-    named = _observations(spark, data_dir).dropna(subset=["run", "accession"])
-    return matrix_writer.matrix_header(named.select(STUDY, "run").distinct(), STUDY)
+def matrix_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The three header lines of each sound study's plain matrix file; lists the ``refused``."""
+    conversion = _converted(spark, data_dir, output_folder(spark, output))
+    return matrix_writer.matrix_header(conversion.matrices.runs, STUDY, conversion.accepted)
 
 
 def sink_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each sound study's plain matrix file, and return the fields of the written files."""
+    """Write each sound study's plain matrix file and list the ``refused``; return the fields."""
     output = output_folder(spark, output)
-    convert_report(read_table(spark, data_dir, "peptide_report")).write(output)
+    _converted(spark, data_dir, output).write(output)
     return matrix_writer.read_written_fields(spark, f"{output}/{MATRICES}", STUDY)
 
 
@@ -110,6 +118,15 @@ def convert_and_label_studies(
     return matrix_writer.read_written_fields(spark, f"{output}/{MATRICES}", STUDY)
 
 
+def publish_study_folders(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write each study's matrix and chart numbers under stable names; return the manifest."""
+    tables = ("peptide_report", "studies", "run_baits", "bait_scores")
+    inputs = (table_path(data_dir, name) for name in tables)
+    return publish_studies(spark, *inputs, output_folder(spark, output))
+
+
 def resume_conversion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert all studies in two attempts, the first stopping halfway, and return the ledger."""
     output = output_folder(spark, output)

@@ -1,2 +1,2 @@
-SELECT study_id, prey, length, quantities, '#' AS "#", '#' AS "BaitSims"
+SELECT study_id, prey, length, runs, quantities, '#' AS "#", '#' AS "BaitSims"
 FROM {{rename_prey}}

@@ -10,4 +10,7 @@ SELECT study_id, unnest([1, 2, 3]) AS line_no,
        unnest([array_to_string(['#', '#', '#', 'Exps'] || runs, chr(9)),
                array_to_string(['#', '#', '#', 'Baits'] || baits, chr(9)),
                array_to_string(['Prey', '#', 'Length', 'BaitSims'] || baits, chr(9))]) AS line
-FROM headers
+FROM (
+    SELECT study_id, coalesce(runs, []) AS runs, coalesce(baits, []) AS baits
+    FROM {{converted_studies}} LEFT JOIN headers USING (study_id)
+)

@@ -1,2 +1,2 @@
-SELECT study_id, prey AS "Prey", "#", length AS "Length", "BaitSims", quantities
+SELECT study_id, prey AS "Prey", "#", length AS "Length", "BaitSims", runs, quantities
 FROM {{filler_columns}}

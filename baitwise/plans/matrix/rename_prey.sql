@@ -1,2 +1,2 @@
-SELECT study_id, accession AS prey, quantities, length
+SELECT study_id, accession AS prey, runs, quantities, length
 FROM {{attach_length}}

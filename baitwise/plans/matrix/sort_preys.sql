@@ -1,3 +1,3 @@
-SELECT study_id, prey, length, quantities
+SELECT study_id, prey, length, runs, quantities
 FROM {{rename_prey}}
 ORDER BY study_id, prey

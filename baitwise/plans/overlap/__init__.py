@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from baitwise.analysis import cover, similarity
 from baitwise.analysis.background import without_background
-from baitwise.conventions import CHART_SETS, GROUP_DELIMITER, STANDARD_BAITS, STUDY
+from baitwise.conventions import GROUP_DELIMITER, STANDARD_BAITS, STUDY
 from baitwise.distributed.folders import output_folder
 from baitwise.jobs.overlap import overlap_studies, store_membership
 from baitwise.operators import hits, overlap
@@ -39,8 +39,7 @@ def set_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and rank of every listed bait's set, and whether the chart has room for it."""
     scores, studies = read_tables(spark, data_dir, *INPUTS)
     members = hits.prey_sets(hits.listed_hits(scores, studies))
-    sizes = overlap.set_sizes(members, hits.listed_baits(scores, studies))
-    return overlap.rank_sets(sizes).withColumn("in_top_sets", F.col("size_rank") <= CHART_SETS)
+    return overlap.ranked_set_sizes(members, hits.listed_baits(scores, studies))
 
 
 def top_sets(spark: SparkSession, data_dir: str) -> DataFrame:

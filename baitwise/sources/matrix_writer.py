@@ -22,24 +22,21 @@ from baitwise.conventions import (
 from baitwise.functions.arrays import dense_text
 from baitwise.functions.numbers import format_number
 from baitwise.functions.tsv import TAB, quote, raw_fields, unquote
-from baitwise.operators.matrix import Matrices
-from baitwise.sources.text_files import join_broken_lines, number_lines, scan_text, write_lines
+from baitwise.operators.matrix import Matrices, gather_preys
+from baitwise.sources.text_files import MATRIX_FILE, number_lines, scan_text, write_parts
+from baitwise.sources.whole_files import join_parts
 
 N_HEADER_LINES = 3
 LENGTH_FIELD = FIXED_COLUMNS.index("Length") + 1
 
 
-def matrix_header(runs: DataFrame, by: str, keys: DataFrame | None = None) -> DataFrame:
-    """The three header lines of each matrix, as ``line_no`` and ``line``.
-
-    ``runs`` has ``run`` and may have ``bait``; otherwise all runs get the placeholder. ``keys``
-    names the matrices to cover, which can include ones without any run.
-    """
+def _headers(runs: DataFrame, by: str, keys: DataFrame | None) -> DataFrame:
     bait = F.col("bait") if "bait" in runs.columns else F.lit(PLACEHOLDER_BAIT)
     column = F.struct("run", quote("run").alias("name"), quote(bait).alias("bait"))
-    headers = runs.groupBy(by).agg(F.sort_array(F.collect_list(column)).alias("columns"))
+    columns = runs.select(by, column.alias("column"))
     if keys is not None:
-        headers = keys.select(by).join(headers, by, "left")
+        columns = columns.union(keys.selectExpr(by, "NULL"))
+    headers = columns.groupBy(by).agg(F.sort_array(F.collect_list("column")).alias("columns"))
 
     def line(opening: tuple[str, ...], rest: str) -> Column:
         return F.concat_ws(TAB, F.lit(TAB.join(opening)), f"columns.{rest}")
@@ -47,13 +44,32 @@ def matrix_header(runs: DataFrame, by: str, keys: DataFrame | None = None) -> Da
     lines = F.array(
         line(RUN_HEADER, "name"), line(BAIT_HEADER, "bait"), line(FIXED_COLUMNS, "bait")
     )
-    return headers.select(by, F.posexplode(lines).alias("index", "line")).selectExpr(
-        by, "index + 1 AS line_no", "line"
-    )
+    return headers.select(by, lines.alias("lines"))
+
+
+def matrix_header(runs: DataFrame, by: str, keys: DataFrame | None = None) -> DataFrame:
+    """The three header lines of each matrix, as ``line_no`` and ``line``.
+
+    ``runs`` has ``run`` and may have ``bait``; otherwise all runs get the placeholder. ``keys``
+    can name further matrices, which have no run.
+    """
+    lines = _headers(runs, by, keys).select(by, F.posexplode("lines").alias("index", "line"))
+    return lines.selectExpr(by, "index + 1 AS line_no", "line")
+
 
+def matrix_lines(matrices: Matrices, keys: DataFrame | None = None) -> DataFrame:
+    """Each ``prey`` with its ``line``, sorted by ranges. An unknown length is an empty field.
+
+    The header travels with the cells as a row without a prey, which sorts first. Zeros are spelled
+    out only after the shuffle and the sort.
+    """
+    by = matrices.by
+    headers = _headers(matrices.runs, by, keys).select(
+        by, F.array_join("lines", "\n").alias("header"), F.lit(0).alias("width")
+    )
+    cells = matrices.cells.unionByName(headers, allowMissingColumns=True)
+    rows = gather_preys(cells, by, F.max("header").alias("header")).sortWithinPartitions(by, "prey")
 
-def matrix_body(matrices: Matrices) -> DataFrame:
-    """The ``line`` of each ``prey``. An unknown length is an empty field."""
     length = F.coalesce(format_number("length"), F.lit(""))
     fixed = F.concat_ws(TAB, quote("prey"), F.lit(FILLER), length, F.lit(FILLER))
     quantities = dense_text(
@@ -62,7 +78,7 @@ def matrix_body(matrices: Matrices) -> DataFrame:
         F.lit(f"{TAB}0.0"),
         lambda value: F.concat(F.lit(TAB), format_number(value)),
     )
-    return matrices.sparse.select(matrices.by, "prey", F.concat(fixed, quantities).alias("line"))
+    return rows.select(by, "prey", F.coalesce("header", F.concat(fixed, quantities)).alias("line"))
 
 
 def write_matrices(
@@ -72,14 +88,17 @@ def write_matrices(
     single_file: bool = True,
     keep_others: bool = False,
 ) -> None:
-    """Write each matrix to its own folder under ``path``; see ``write_lines`` for the options.
+    """Write each matrix as ``<by>=<value>/matrix.tsv`` under ``path``.
 
-    If ``keys`` is given it must name all matrices; those without rows get only header lines.
+    Many tasks sort and spell a large matrix; without ``single_file`` it stays in their parts. If
+    ``keys`` is given it must name all matrices; those without rows get only header lines. See
+    ``write_parts`` for ``keep_others``.
     """
     by = matrices.by
-    body = matrix_body(matrices).withColumn("line_no", F.lit(N_HEADER_LINES + 1))
-    lines = matrix_header(matrices.runs, by, keys).unionByName(body, allowMissingColumns=True)
-    write_lines(lines, path, by, ["line_no", "prey"], single_file, keep_others)
+    write_parts(matrix_lines(matrices, keys), path, by, keep_others)
+    if single_file:
+        written = matrices.runs.select(by).distinct() if keys is None else keys.select(by)
+        join_parts(written, path, f"{{folder}}/{MATRIX_FILE}")
 
 
 def read_written_fields(
@@ -89,7 +108,7 @@ def read_written_fields(
 
     Lengths and quantities go in ``amount``, all other fields in ``label``.
     """
-    lines = join_broken_lines(number_lines(scan_text(spark, spark.read, path), key_type))
+    lines = number_lines(scan_text(spark, spark.read, path), key_type, join_quoted=True)
     fields = lines.select(FILE, "line_no", F.posexplode(raw_fields("line")).alias("index", "field"))
     field, field_no = F.col("field"), F.col("index") + 1
     is_amount = (F.col("line_no") > N_HEADER_LINES) & (

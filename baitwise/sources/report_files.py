@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitwise.conventions import FILE, FIXED_COLUMNS
@@ -23,7 +23,7 @@ REPORT_HEADER = {
 }
 
 # The statuses of files whose lines cannot be trusted to line up with the needed columns.
-UNREADABLE = ("missing_column", "long_line")
+UNREADABLE = ("hidden_name", "missing_column", "long_line")
 
 
 class ReportFiles(NamedTuple):
@@ -45,66 +45,81 @@ class ReportFiles(NamedTuple):
     @property
     def readable_rows(self) -> DataFrame:
         """The rows of the files that can be loaded."""
-        return self._with_status().where(~F.col("status").isin(*UNREADABLE)).drop("status")
-
-    @property
-    def convertible_rows(self) -> DataFrame:
-        """The rows of the files that can be converted to a matrix."""
-        return self._with_status().where("status = 'ok'").drop("status")
-
-    def _with_status(self) -> DataFrame:
-        return self.all_rows.join(self.verdicts.side(FILE, "status"), FILE)
+        with_status = self.all_rows.join(self.verdicts.side(FILE, "status"), FILE)
+        return with_status.where(~F.col("status").isin(*UNREADABLE)).drop("status")
 
 
 def parse_reports(lines: DataFrame) -> ReportFiles:
     """Parse and check report files. Values stay text; missing-value tokens become null."""
-    files, rows = _bind(lines)
+    files, rows = bind_reports(lines)
     rows = materialize(rows)
     return ReportFiles(rows.select(FILE, "line_no", *REPORT_HEADER), measure(_checks(files, rows)))
 
 
 def check_report_lines(lines: DataFrame) -> DataFrame:
     """Only the ``checks`` of ``parse_reports``, without keeping the rows."""
-    return _checks(*_bind(lines))
+    return _checks(*bind_reports(lines))
 
 
-def _bind(lines: DataFrame) -> BoundFiles:
+def bind_reports(lines: DataFrame) -> BoundFiles:
+    """The files and their unchecked rows."""
     bound = bind_columns(lines, REPORT_HEADER, optional=["av_log2_quantity"])
     return bound._replace(rows=blank_missing(bound.rows, list(REPORT_HEADER)))
 
 
-def _checks(files: DataFrame, rows: DataFrame) -> DataFrame:
-    reserved = F.col("run").isin(*FIXED_COLUMNS) & F.col("accession").isNotNull()
-    faults = rows.groupBy(FILE).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if("is_long").alias("n_long_lines"),
-        F.count_if(~is_aligned()).alias("n_mismatches"),
-        F.count_if(reserved).alias("n_reserved"),
-    )
+def has_reserved_run() -> Column:
+    """Whether a row would give the matrix a run named like one of its fixed columns."""
+    return F.col("run").isin(*FIXED_COLUMNS) & F.col("accession").isNotNull()
+
+
+def judge_reports(files: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each file's checks, from any number of rows with parts of its counts of rows and faults.
+
+    Spark reads no file whose name begins with an underscore; such a file is a ``hidden_name``.
+    """
+    names = ["n_rows", "n_long_lines", "n_mismatches", "n_reserved"]
+    faults = counts.groupBy(FILE).agg(*(F.round(F.sum(n)).cast("long").alias(n) for n in names))
     return (
         files.join(faults, FILE, "left")
-        .fillna(0, faults.columns[1:])
+        .fillna(0, names)
         .selectExpr(
             FILE,
             "n_rows",
             "missing_columns",
             "n_long_lines",
             "CASE WHEN missing_columns = '' THEN n_mismatches END AS n_mismatches",
-            """CASE WHEN missing_columns != '' THEN 'missing_column'
-                    WHEN n_long_lines > 0 THEN 'long_line'
-                    WHEN n_mismatches > 0 THEN 'arity_mismatch'
-                    WHEN n_reserved > 0 THEN 'reserved_run'
-                    ELSE 'ok' END AS status""",
+            f"""CASE WHEN missing_columns != '' AND n_rows = 0
+                         AND string({FILE}) RLIKE '(^|/)_[^/]*$' THEN 'hidden_name'
+                     WHEN missing_columns != '' THEN 'missing_column'
+                     WHEN n_long_lines > 0 THEN 'long_line'
+                     WHEN n_mismatches > 0 THEN 'arity_mismatch'
+                     WHEN n_reserved > 0 THEN 'reserved_run'
+                     ELSE 'ok' END AS status""",
         )
     )
 
 
+def _checks(files: DataFrame, rows: DataFrame) -> DataFrame:
+    counts = rows.select(
+        FILE,
+        F.lit(1).alias("n_rows"),
+        F.col("is_long").cast("int").alias("n_long_lines"),
+        (~is_aligned()).cast("int").alias("n_mismatches"),
+        has_reserved_run().cast("int").alias("n_reserved"),
+    )
+    return judge_reports(files, counts)
+
+
 def read_report(
     spark: SparkSession, path: str, id_type: str = "string", skip_bad_files: bool = False
 ) -> DataFrame:
     """The rows of the report files at ``path``. An unreadable file is an error unless skipped."""
     files = parse_reports(read_lines(spark, path, id_type))
     if not skip_bad_files and (bad := files.unreadable.first()):
-        reason = f"lacks {bad.missing_columns}" if bad.missing_columns else "has overlong lines"
-        raise ValueError(f"report {bad[FILE]} {reason}")
+        reasons = {
+            "hidden_name": "cannot be read under a name that begins with an underscore",
+            "missing_column": f"lacks {bad.missing_columns}",
+            "long_line": "has overlong lines",
+        }
+        raise ValueError(f"report {bad[FILE]} {reasons[bad.status]}")
     return files.readable_rows

@@ -7,6 +7,8 @@ written by several tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,20 @@ BLOCK = "study_block"
 BLOCK_BITS = 6
 
 
-def write_by_study(frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` in place of an earlier table, and return the written table."""
-    blocked = frame.withColumn(BLOCK, F.shiftright(STUDY, BLOCK_BITS))
-    (
-        blocked.hint("rebalance", BLOCK)
+def write_by_study(
+    frame: DataFrame, path: str, expand: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Write ``frame`` in place of an earlier table, and return the written table.
+
+    ``expand`` gives compact rows their stored form once they have been shuffled and sorted.
+    """
+    blocked = expand(
+        frame.withColumn(BLOCK, F.shiftright(STUDY, BLOCK_BITS))
+        .hint("rebalance", BLOCK)
         .sortWithinPartitions(BLOCK, STUDY)
-        .write.partitionBy(BLOCK)
+    )
+    (
+        blocked.write.partitionBy(BLOCK)
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .parquet(claim(frame.sparkSession, path))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -22,8 +23,12 @@ from baitwise.functions.text import token_count
 from baitwise.functions.tsv import QUOTE
 from baitwise.session import task_count
 
-# How ``write_lines`` lays out one text: a folder named after its key, with numbered parts.
-WRITTEN_PART = rf"(?:{FILE}|{STUDY})=([^/]*)/part-[0-9]+-[0-9a-f-]+\.c[0-9]+\.txt\z"
+# How a written text is laid out: a folder named after its key, with numbered parts or a matrix.
+MATRIX_FILE = "matrix.tsv"
+WRITTEN_PART = (
+    rf"(?:{FILE}|{STUDY})=([^/]*)/"
+    rf"(?:part-[0-9]+-[0-9a-f-]+\.c[0-9]+\.txt|{re.escape(MATRIX_FILE)})\z"
+)
 
 # On a local disk Hadoop keeps a hidden checksum beside each file and then refuses to read the file
 # once it has been edited. People do edit these files, to type in baits.
@@ -66,28 +71,62 @@ def scan_text(
 
 
 def number_lines(
-    scanned: DataFrame, id_type: str = "string", files: DataFrame | None = None
+    scanned: DataFrame,
+    id_type: str = "string",
+    files: DataFrame | None = None,
+    join_quoted: bool = False,
 ) -> DataFrame:
     """Number the lines of ``scan_text`` from 1 per file, without shuffling their text.
 
     Row ids are consecutive within a split, so each split only needs the line count before it. Those
-    of ``files`` that are empty get one blank line, so that checks refuse rather than miss them.
+    of ``files`` that gave no line get a blank one, so that checks refuse rather than miss them.
+    With ``join_quoted``, a line break inside a quoted field does not end a line.
     """
     split = ["uri", "split_start"]
     lines = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id()))
     n_before = F.sum("n").over(Window.partitionBy(FILE).orderBy(*split)) - F.col("n")
+    is_cut = F.max(_quote_toggles() if join_quoted else F.lit(0)).alias("is_cut")
     offsets = measure(
         lines.groupBy("root", *split)
-        .agg(F.count("*").alias("n"), F.min("row_id").alias("first_id"))
+        .agg(F.count("*").alias("n"), F.min("row_id").alias("first_id"), is_cut)
         .withColumn(FILE, _file_id(id_type))
-        .select(FILE, *split, (n_before - F.col("first_id") + 1).alias("shift"))
+        .select(FILE, *split, (n_before - F.col("first_id") + 1).alias("shift"), "is_cut"),
+        any_cut=F.max("is_cut"),
     )
     numbered = lines.join(offsets.side(), split).selectExpr(
         FILE, "row_id + shift AS line_no", "line"
     )
     if files is not None and (empty := measure(files.join(offsets.side(), FILE, "anti"))).n_rows:
-        return numbered.union(empty.rows.selectExpr(FILE, "1", "''"))
-    return numbered
+        numbered = numbered.union(blank_lines(empty.rows))
+    return _join_cut_lines(numbered) if offsets.figures["any_cut"] else numbered
+
+
+def blank_lines(files: DataFrame) -> DataFrame:
+    """One line without content for each of the files."""
+    return files.selectExpr(FILE, "1L AS line_no", "'' AS line")
+
+
+def listed_files(spark: SparkSession, path: str, id_type: str, scanned: DataFrame) -> DataFrame:
+    """The ids of all files of a batch ``scan_text``, also the empty and the hidden ones."""
+    # The listing stays in the JVM, where the scan holds it anyway.
+    visible = spark._jsparkSession.createDataset(
+        folders.jvm_sequence(spark, scanned._jdf.inputFiles()),
+        getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING(),
+    )
+    uris = DataFrame(visible.toDF(), spark).toDF("uri")
+    if hidden := folders.hidden_files(spark, path):
+        uris = uris.union(spark.createDataFrame(pa.table({"uri": list(map(quote, hidden))})))
+    return uris.select("uri", _root_pattern(spark, path)).select(_file_id(id_type))
+
+
+def unread_files(spark: SparkSession, path: str, id_type: str) -> DataFrame:
+    """The ids of the files under ``path`` of which no reader gets a line: empty or hidden ones."""
+    every = listed_files(spark, path, id_type, scan_text(spark, spark.read, path))
+    # Listed second, so that a file which arrives in between is not taken for an empty one.
+    filled = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("uri"), _root_pattern(spark, path)
+    )
+    return every.subtract(filled.select(_file_id(id_type)))
 
 
 def read_lines(spark: SparkSession, path: str, id_type: str = "string") -> DataFrame:
@@ -99,16 +138,16 @@ def read_lines(spark: SparkSession, path: str, id_type: str = "string") -> DataF
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select(FILE, "line_no", "line")
     scanned = scan_text(spark, spark.read, path)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scanned.inputFiles(), pa.string())}))
-    files = listed.select("uri", _root_pattern(spark, path)).select(_file_id(id_type))
-    return number_lines(scanned, id_type, files)
+    return number_lines(scanned, id_type, listed_files(spark, path, id_type, scanned))
 
 
-def join_broken_lines(lines: DataFrame) -> DataFrame:
+def _quote_toggles() -> Column:
+    return (token_count("line", QUOTE) - 1) % 2
+
+
+def _join_cut_lines(lines: DataFrame) -> DataFrame:
     """Put lines together again that a line break inside a quoted field has cut, and renumber."""
-    toggles = (token_count("line", QUOTE) - 1) % 2
-    if lines.where(toggles == 1).isEmpty():
-        return lines
+    toggles = _quote_toggles()
     starts_outside_quotes = ((F.col("n_toggles") - toggles) % 2 == 0).cast("int")
     return (
         SortedGroups.of(lines, [FILE], ["line_no"])
@@ -124,31 +163,35 @@ def join_broken_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def in_order(lines: DataFrame, *order: str) -> DataFrame:
+    """Sort by ranges, so that a large text is shared among many tasks."""
+    # Many small files are slow to write although they are few bytes, so the tasks are fixed.
+    n_tasks = task_count(lines.sparkSession)
+    return lines.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+
+
 def write_lines(
     lines: DataFrame,
     path: str,
     by: str = FILE,
     order: Sequence[str] = ("line_no",),
-    single_file: bool = True,
     keep_others: bool = False,
 ) -> None:
-    """Write the ``line`` column, in order, to one folder ``<by>=<value>`` per value of ``by``.
+    """Sort the lines and hand them to ``write_parts``."""
+    write_parts(in_order(lines, by, *order), path, by, keep_others)
+
+
+def write_parts(lines: DataFrame, path: str, by: str, keep_others: bool = False) -> None:
+    """Write the sorted column ``line`` to one folder ``<by>=<value>`` per value of ``by``.
 
-    One file can only be written by one task, which here does no more than sort and copy finished
-    lines. Without ``single_file`` even that is shared: a large text becomes several parts that
-    concatenate in name order. Files appear whole or not at all. Earlier output is replaced, all
-    of it or, with ``keep_others``, only the folders that are written now.
+    A text that spans several tasks becomes parts that concatenate in name order. Files appear whole
+    or not at all. Earlier output is replaced, all of it or, with ``keep_others``, only the folders
+    that are written now.
     """
     spark = lines.sparkSession
     is_local = folders.qualified(spark, path).startswith("file:")
-    if single_file:
-        # Many small files are slow to write although they are few bytes, so the tasks are fixed.
-        placed = lines.repartition(task_count(spark), by)
-    else:
-        placed = lines.repartitionByRange(by, *order)
     (
-        placed.sortWithinPartitions(by, *order)
-        .select(by, "line")
+        lines.select(by, "line")
         .write.partitionBy(by)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -73,8 +74,8 @@ def tabbed(*lines: str) -> str:
 def written_texts(folder: Path) -> dict[str, str]:
     """The text in each ``<column>=<value>`` subfolder, with its parts in name order."""
     return {
-        subfolder.name.partition("=")[2]: "".join(
-            part.read_bytes().decode() for part in sorted(subfolder.glob("part-*"))
+        unquote(subfolder.name.partition("=")[2]): "".join(
+            part.read_bytes().decode() for part in sorted(subfolder.iterdir())
         )
         for subfolder in folder.glob("*=*")
     }

@@ -1,16 +1,20 @@
 """From real files to real files, mostly through the command line. All content is made up."""
 
 import gzip
+from unittest.mock import patch
 
 import pytest
 
 from baitwise.cli import main
 from baitwise.jobs.loading import store_observations
+from baitwise.plans import matrix
+from baitwise.sources import matrix_writer
 from baitwise.sources.report_files import read_report
 from baitwise.sources.score_files import read_scores
 from baitwise.sources.study_tables import read_study
 from baitwise.sources.text_files import read_lines
-from tests.building import at, measurement, settings, store, tabbed, written_texts
+from baitwise.sources.whole_files import join_parts
+from tests.building import at, frame, measurement, settings, store, tabbed, written_texts
 from tests.comparing import assert_matches_definition, assert_same_rows, rows_of
 
 HEADER = "R.FileName|PG.ProteinAccessions|PG.MolecularWeight|PEP.MS1Quantity"
@@ -77,11 +81,16 @@ def test_sound_reports_are_converted_and_the_others_refused(spark, inbox, output
     (inbox / "reserved.tsv").write_text(tabbed(HEADER, "Length|A|1|1"))
     (inbox / "unequal 100%.tsv").write_text(tabbed(HEADER, "r|A;B|1|1"))
     (inbox / "void.tsv").write_text("")
+    (inbox / "lab").mkdir()
+    for hidden in ("_b.tsv", "lab/_c 1%.tsv", "_SUCCESS"):
+        (inbox / hidden).write_text(REPORT)
     run("convert-files", inbox, output)
     only_header = tabbed("#|#|#|Exps", "#|#|#|Baits", "Prey|#|Length|BaitSims")
     expected = {"a.tsv": MATRIX, "b.tsv.gz": MATRIX, "bare.tsv": only_header}
     assert written_texts(output / "matrices") == expected
     assert table(spark, output / "refused", "file_id", "status") == [
+        ("_b.tsv", "hidden_name"),
+        ("lab/_c 1%.tsv", "hidden_name"),
         ("lacking.tsv", "missing_column"),
         ("long.tsv", "long_line"),
         ("reserved.tsv", "reserved_run"),
@@ -118,7 +127,8 @@ def test_short_names_and_a_sheet_make_a_matrix_that_reads_back(spark, inbox, out
 def test_baits_typed_into_a_written_matrix_are_read(spark, inbox, output):
     (inbox / "a.tsv").write_text(REPORT)
     run("convert-files", inbox, output)
-    (written,) = output.glob("matrices/*/part-*")
+    (written,) = output.glob("matrices/*/*")
+    assert written == output / "matrices" / "file_id=a.tsv" / "matrix.tsv"
     written.write_text(MATRIX.replace("[INSERT BAIT]", "Q1"))
     run("check-matrices", output / "matrices", output)
     assert table(spark, output / "matrix_checks", "ready") == [(True,)]
@@ -133,6 +143,22 @@ def test_a_matrix_in_parts_concatenates_to_the_same_text(spark, inbox, output, a
     assert_same_rows(read_lines(spark, str(output / "matrices")), expected)
 
 
+def test_a_large_matrix_is_sorted_by_many_tasks_and_ends_as_one_file(spark, inbox, output):
+    preys = [f"P{index * 7919 % 5000:04d}" for index in range(5000)]
+    (inbox / "lab #1").mkdir()
+    (inbox / "lab #1" / "a=ü.tsv").write_text(tabbed(HEADER, *(f"r|{p}|110|2" for p in preys)))
+    with patch.object(matrix_writer, "join_parts"):
+        run("convert-files", inbox, output)
+    assert len(list(output.glob("matrices/*/part-*"))) > 2
+
+    # A second time, as when a task is repeated.
+    for _ in range(2):
+        keys = frame(spark, [("lab #1/a=ü.tsv",)], "file_id string")
+        join_parts(keys, str(output / "matrices"), "{folder}/matrix.tsv")
+    (written,) = output.glob("matrices/*/*")
+    assert written.read_text().splitlines()[3:] == [f"{p}\t#\t1.0\t#\t2.0" for p in sorted(preys)]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, inbox):
     lines = [f"line {index}" * (index % 4) for index in range(3000)]
     for name in "ab":
@@ -154,7 +180,7 @@ def test_an_overlap_worked_out_by_hand(spark, inbox, output):
     (inbox / "a.tsv").write_text(SCORES)
     (inbox / "b.tsv").write_text(tabbed("Bait|Prey"))
     options = ["--score-column", "Confidence", "--sets", "all"]
-    run("overlap-files", inbox, output, *options, "--baits", "Bait1", "Bait2", "Bait3")
+    run("overlap-files", inbox, output, *options, "--baits", "Bait1", "Bait2", "Bait3", "Bait9")
     assert table(spark, output / "intersections", "size_rank", "baits", "degree", "size") == [
         (1, "Bait1&Bait2", 2, 2),
         (2, "Bait1", 1, 1),
@@ -162,7 +188,7 @@ def test_an_overlap_worked_out_by_hand(spark, inbox, output):
         (4, "Bait1&Bait2&Bait3", 3, 1),
     ]
     sizes = table(spark, output / "set_sizes", "bait", "size")
-    assert sizes == [("Bait1", 4), ("Bait2", 4), ("Bait3", 1)]
+    assert sizes == [("Bait1", 4), ("Bait2", 4), ("Bait3", 1), ("Bait9", 0)]
     assert table(spark, output / "refused") == [("b.tsv", "Confidence")]
 
 
@@ -205,6 +231,43 @@ def test_studies_are_labelled_and_their_problems_listed(spark, tmp_path, output)
         run("convert-studies", sheet, studies, sheet, output)
 
 
+def test_tables_headers_and_files_cover_the_same_studies(spark, tmp_path, output):
+    rows = [(1, "r2", "A"), (1, "r1", "B"), (2, "r", "A;B"), (2, "r", "A"), (3, "#", "A")]
+    store(tmp_path, "peptide_report", [measurement(*row) for row in [*rows, (4, "r", None)]])
+    results = {}
+    for query in (matrix.report_to_matrix, matrix.matrix_header, matrix.sink_matrix):
+        results[query] = query(spark, str(tmp_path), str(output / query.__name__))
+        refused = table(spark, output / query.__name__ / "refused", "study_id", "status")
+        assert refused == [(2, "arity_mismatch"), (3, "reserved_run")]
+    assert rows_of(results.pop(matrix.report_to_matrix)) == [
+        (1, "A", "#", 1.0, "#", ["r1", "r2"], [0.0, 1.0]),
+        (1, "B", "#", 1.0, "#", ["r1", "r2"], [1.0, 0.0]),
+    ]
+    assert all(set(rows_of(result, "study_id")) == {(1,), (4,)} for result in results.values())
+
+
+def test_publishing_again_keeps_the_names_and_leaves_nothing_outdated(spark, tmp_path, output):
+    studies = store(tmp_path, "studies", [(1, None, None, "p_", ["Q1", "Q2"])])
+    sheet = store(tmp_path, "run_baits", [(1, "p_r", "Q1", at())])
+    scores = store(tmp_path, "bait_scores", [(1, "Q1", "A", 0.9, at())])
+
+    def publish(accession):
+        report = store(tmp_path, "peptide_report", [measurement(1, "p_r", accession)])
+        run("publish", report, studies, sheet, scores, output)
+        assert [folder.name for folder in output.glob("studies/[!_]*")] == ["1"]
+        return {path.name: path.read_text() for path in output.glob("studies/1/*")}
+
+    charts = {
+        "set_sizes.tsv": tabbed("bait|size|size_rank|in_top_sets", "Q1|1|1|true", "Q2|0|2|true"),
+        "intersections.tsv": tabbed("size_rank|baits|degree|size", "1|Q1|1|1"),
+    }
+    text = tabbed("#|#|#|Exps|r", "#|#|#|Baits|Q1", "Prey|#|Length|BaitSims|Q1", "A|#|1.0|#|1.0")
+    assert publish("A") == {"matrix.tsv": text, **charts}
+    assert publish("A;B") == charts
+    run("overlap-studies", scores, studies, output)
+    assert table(spark, output / "set_sizes", "bait", "size") == [("Q1", 1), ("Q2", 0)]
+
+
 def test_one_study_is_read_from_its_own_folder(spark, tmp_path, output, capsys):
     rows = [measurement(study, "r", "A") for study in (-1, 5, 6, 900)] + [measurement(5, "r", ";")]
     store_observations(spark, store(tmp_path, "peptide_report", rows), str(output))
