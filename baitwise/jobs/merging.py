@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitwise.conventions import CELL, PAIR, PLACEHOLDER_BAIT, RUN, SCORE_THRESHOLD
+from baitwise.distributed.checkpoints import materialize
+from baitwise.distributed.joins import attach
 from baitwise.functions.text import is_present, typed_bait
-from baitwise.operators.cells import mean_quantity, report_cells
+from baitwise.operators.cells import report_cells
 from baitwise.operators.cleaning import clean_observations, is_aligned
 from baitwise.operators.hits import is_complete, reaches
-from baitwise.operators.runs import measured_runs
 from baitwise.sources.load_tables import AppendTable, KeyedTable, Probe
 from baitwise.sources.tables import SCHEMAS
 
@@ -96,8 +97,10 @@ class CurrentSheet:
 class RevisedMeans:
     """Protein-by-run means in which later exports of a run replace that run whole.
 
-    Beside its cells a revised run has one row without an accession. It keeps the run's revision on
-    record even if the revision has no cells, so that an older one cannot come back.
+    The rows of the later exports are kept in ``exports``, and a run's cells are formed afresh from
+    those of its highest revision. So a revision may come in several loads, and an older one cannot
+    come back. A row counts as often as the one load with the most copies of it holds it, so that
+    rows sent again change nothing.
     """
 
     FIRST_LOAD = "start"
@@ -107,7 +110,9 @@ class RevisedMeans:
             "study_id bigint, run string, accession string, mean_quantity double, "
             "n_observations bigint, revision int"
         )
-        self.table = KeyedTable(spark, f"{folder}/means", schema, CELL)
+        self.table = KeyedTable(spark, f"{folder}/means", schema, CELL, bucket_by=RUN)
+        exports = f"{SCHEMAS['report_revisions']}, n_copies bigint"
+        self.exports = AppendTable(spark, f"{folder}/exports", exports, bucket_by=RUN)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", SCHEMAS["report_revisions"])
 
     def start(self, report: DataFrame) -> None:
@@ -116,27 +121,34 @@ class RevisedMeans:
         self.table.upsert(self.FIRST_LOAD, cells)
 
     def load(self, load_id: str, revisions: DataFrame) -> None:
-        """Merge later exports. All rows of one revision of a run must come in the same load."""
+        """Merge later exports; rows without a run or with unequal lists are quarantined."""
         if not self.table.has(self.FIRST_LOAD):
             raise ValueError("the table must be started from a report before it can be revised")
         self.quarantine.append(load_id, revisions.where(~is_present("run") | ~is_aligned()))
         if self.table.has(load_id):
             return
-        offered = Probe.of(measured_runs(revisions, F.max("revision").alias("revision")), RUN)
-        on_record = self.table.matching(offered).where("accession IS NULL")
-        newer = Probe.of(
-            offered.rows.join(on_record.selectExpr(*RUN, "revision AS stored"), RUN, "left")
-            .where("stored IS NULL OR revision > stored")
-            .drop("stored"),
-            RUN,
+        columns = self.quarantine.read().columns
+        counted = revisions.where(is_present("run")).groupBy(*columns).count()
+        self.exports.append(load_id, counted.withColumnRenamed("count", "n_copies"))
+
+        touched = Probe.of(revisions.where(is_present("run")).select(*RUN).distinct(), RUN)
+        stored = self.exports.matching(touched).groupBy(*columns)
+        rows = materialize(stored.agg(F.max("n_copies").alias("n_copies")))
+        highest = rows.groupBy(*RUN).agg(F.max("revision").alias("revision"))
+        cells = (
+            clean_observations(attach(rows, highest, [*RUN, "revision"]))
+            .dropna(subset=["accession"])
+            .groupBy(*CELL, "revision")
+            .agg(
+                F.expr("sum(quantity * n_copies) / sum(n_copies) AS mean_quantity"),
+                F.expr("sum(n_copies) AS n_observations"),
+            )
         )
-        rows = revisions.join(newer.measured.side(), [*RUN, "revision"])
-        cells = mean_quantity(clean_observations(rows), F.max("revision").alias("revision"))
-        self.table.replace(load_id, newer, cells.unionByName(newer.rows, allowMissingColumns=True))
+        self.table.replace(load_id, touched, cells)
 
     def read(self) -> DataFrame:
         """The current cells, each ``kept``, ``updated`` or ``inserted`` since the table began."""
-        cells = self.table.read().where("accession IS NOT NULL")
+        cells = self.table.read()
         probe = Probe.of(cells.where("revision IS NOT NULL"), CELL)
         first = self.table.matching(probe, as_of=self.FIRST_LOAD)
         revised = probe.rows.join(first.selectExpr(*CELL, "'updated' AS outcome"), CELL, "left")

@@ -3,6 +3,9 @@
 A load is written to a folder of its own and counts once its marker file is there. A stop midway
 leaves a folder that readers ignore, and a load that has counted before is skipped. Nothing is
 overwritten or deleted, so a load costs what it changes. A table has one writer at a time.
+
+Files are sorted by a hash bucket of some key columns. A look-up names its buckets, and Parquet's
+statistics skip the files, row groups and pages of all others.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,8 +26,10 @@ MARKER = "_COMMITTED"
 SNAPSHOT = "snapshot"
 VERSION = "_version"
 DELETED = "_deleted"
+BUCKET = "_bucket"
+N_BUCKETS = 4096
 
-# After this many loads a keyed table is written out whole, so that reads stay short.
+# After this many loads a table is written out whole, so that reads stay short.
 LOADS_PER_SNAPSHOT = 64
 
 
@@ -37,12 +42,13 @@ class Load(NamedTuple):
 
 
 class AppendTable:
-    """A table to which each load adds rows."""
+    """A table to which each load adds rows. Look-ups must know the columns ``bucket_by``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self._stored = StructType.fromDDL(schema)
+        self._stored = StructType.fromDDL(f"{schema}, {BUCKET} int")
+        self._bucket_by = list(bucket_by) or self._stored.names[:1]
 
     def has(self, load_id: str) -> bool:
         """Whether this load is already part of the table."""
@@ -52,12 +58,32 @@ class AppendTable:
         """All rows of the table."""
         return self._scan(self._live_loads())
 
+    def matching(self, probe: Probe) -> DataFrame:
+        """The rows that agree with some row of ``probe`` on its columns."""
+        return self._scan(self._live_loads(), probe)
+
+    def lacking(self, probe: Probe) -> DataFrame:
+        """The probe's own rows that no row of the table agrees with."""
+        return _sift(probe.rows, self.matching(probe), probe.on, "left_anti")
+
     def append(self, load_id: str, rows: DataFrame) -> None:
         """Add ``rows``, unless this load was added before."""
         if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"load id {load_id!r} may hold only letters, digits and _ . -")
         if not self.has(load_id):
-            self._commit(f".{load_id}", rows)
+            self._commit(f".{load_id}", rows.withColumn(BUCKET, self._bucket()))
+        if len(self._live_loads()) > LOADS_PER_SNAPSHOT:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the table out whole, few buckets to a file, so that readers skip earlier loads."""
+        rows = self.read().withColumns({BUCKET: self._bucket(), DELETED: F.lit(False)})
+        # The hash of the whole row lets a large bucket span several tasks.
+        self._commit(f"-{SNAPSHOT}", rows.repartitionByRange(BUCKET, F.hash(*rows.columns)))
+
+    def _bucket(self) -> Column:
+        columns = (F.col(name).cast(self._stored[name].dataType) for name in self._bucket_by)
+        return F.pmod(F.hash(*columns), F.lit(N_BUCKETS))
 
     def _folders(self) -> list[Load]:
         names = folders.child_names(self.spark, self.path)
@@ -76,21 +102,37 @@ class AppendTable:
                     break
         return live
 
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        return self.spark.read.schema(self._stored).parquet(*(load.path for load in loads))
+    def _scan(self, loads: Sequence[Load], probe: Probe | None = None) -> DataFrame:
+        rows = self.spark.read.schema(self._stored).parquet(*(load.path for load in loads))
+        if probe is not None and loads:
+            listed = F.concat_ws(",", F.lit(-1), F.collect_set(self._bucket().cast("string")))
+            (touched,) = probe.rows.agg(listed).first()
+            # Loads from before the table had buckets have none.
+            rows = rows.where(f"{BUCKET} IN ({touched}) OR {BUCKET} IS NULL")
+            rows = _sift(rows, probe.measured.side(), probe.on, "left_semi")
+        return rows.drop(BUCKET)
 
     def _commit(self, suffix: str, rows: DataFrame) -> None:
         version = 1 + max((load.version for load in self._folders()), default=0)
         folder = f"{self.path}/{version:010d}{suffix}"
-        rows.withColumn(VERSION, F.lit(version)).to(self._stored).write.parquet(folder)
+        stored = rows.withColumn(VERSION, F.lit(version)).to(self._stored)
+        stored.sortWithinPartitions(BUCKET).write.parquet(folder)
         folders.create_marker(self.spark, f"{folder}/{MARKER}")
 
 
 class KeyedTable(AppendTable):
     """A table with one row per ``key``, in which each load inserts, updates and deletes rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, {VERSION} bigint, {DELETED} boolean")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        bucket_by: Sequence[str] = (),
+    ):
+        schema = f"{schema}, {VERSION} bigint, {DELETED} boolean"
+        super().__init__(spark, path, schema, bucket_by or key[:1])
         self.key = list(key)
 
     def read(self, as_of: str | None = None) -> DataFrame:
@@ -109,7 +151,7 @@ class KeyedTable(AppendTable):
     def matching(self, probe: Probe, as_of: str | None = None) -> DataFrame:
         """Those rows of ``read`` that agree with some row of ``probe`` on its columns."""
         loads = self._live_loads(as_of)
-        return self._latest(probe.filter(self._scan(loads)), loads)
+        return self._latest(self._scan(loads, probe), loads)
 
     def upsert(self, load_id: str, rows: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store ``rows`` and drop the keys of ``deletes``, in one step. No key may come twice."""
@@ -118,8 +160,6 @@ class KeyedTable(AppendTable):
             gone = deletes.select(*self.key, F.lit(True).alias(DELETED))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self.append(load_id, changes)
-        if len(self._live_loads()) > LOADS_PER_SNAPSHOT:
-            self.compact()
 
     def merge(
         self, load_id: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -140,10 +180,6 @@ class KeyedTable(AppendTable):
         rows = materialize(rows)
         self.upsert(load_id, rows, _sift(self.matching(probe), rows, self.key, "left_anti"))
 
-    def compact(self) -> None:
-        """Write the current rows out whole, so that readers can skip all earlier loads."""
-        self._commit(f"-{SNAPSHOT}", self.read().withColumn(DELETED, F.lit(False)))
-
     def _latest(self, changes: DataFrame, loads: Sequence[Load]) -> DataFrame:
         if len(loads) > 1:
             changes = top_per_group(changes, self.key, [F.desc(VERSION)], 1, "_age").drop("_age")
@@ -158,33 +194,14 @@ class Probe(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str]) -> Probe:
-        """Materialize ``rows`` and note the range of the first column in ``on``."""
-        low, high = (end(on[0]).cast("string") for end in (F.min, F.max))
-        return cls(measure(rows, low=low, high=high), list(on))
+        """Materialize ``rows``."""
+        return cls(measure(rows), list(on))
 
     @property
     def rows(self) -> DataFrame:
         """The rows that the probe was made of."""
         return self.measured.rows
 
-    def filter(self, stored: DataFrame) -> DataFrame:
-        """The ``stored`` rows that match.
-
-        The range reaches the scan, which skips unrelated files. If the probe is too large to
-        broadcast, the values of its first column may not be, and cut down what is shuffled.
-        """
-        first, data_type = F.col(self.on[0]), stored.schema[self.on[0]].dataType
-        low, high = (F.lit(self.measured.figures[end]).cast(data_type) for end in ("low", "high"))
-        stored = stored.where(first.between(low, high) | first.isNull())
-        if not self.measured.is_small:
-            firsts = measure(self.rows.select(first).distinct())
-            stored = _sift(stored, firsts.side(), self.on[:1], "left_semi")
-        return _sift(stored, self.measured.side(), self.on, "left_semi")
-
-    def not_in(self, stored: DataFrame) -> DataFrame:
-        """The probe's own rows that match none of ``stored``."""
-        return _sift(self.rows, self.filter(stored), self.on, "left_anti")
-
 
 def _sift(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join in which null equals null."""

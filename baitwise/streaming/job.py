@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from baitwise.sources.tables import SCHEMAS
 
+# Spark would otherwise ignore a file dated over a week before the newest one that it has seen.
+ANY_FILE_AGE = "3650000d"
+
 
 class StreamJob(ABC):
     """A stream whose batches become loads of the tables in the folder ``output``.
@@ -20,7 +23,6 @@ class StreamJob(ABC):
 
     # The tables whose rows arrive, one watched folder each.
     inputs: ClassVar[tuple[str, ...]]
-    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -44,8 +46,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(lambda batch, batch_id: self.apply(f"batch-{batch_id}", batch))
             .start()
@@ -55,7 +56,9 @@ class StreamJob(ABC):
         self, *inboxes: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """``start`` on the files that appear in the folders ``inboxes``, one for each input."""
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        options = {"maxFileAge": ANY_FILE_AGE}
+        if files_per_batch:
+            options["maxFilesPerTrigger"] = str(files_per_batch)
         streams = (
             self.read_inbox(self.spark.readStream.options(**options), table, inbox)
             for table, inbox in zip(self.inputs, inboxes, strict=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from baitwise.conventions import CONTROL_BAIT, RUN, STUDY
-from baitwise.distributed.checkpoints import materialize
+from baitwise.distributed.checkpoints import materialize, measure
 from baitwise.distributed.joins import attach
 from baitwise.distributed.ordering import SortedGroups
 from baitwise.functions.numbers import to_number
@@ -23,43 +23,45 @@ RUN_BAIT = (STUDY, "run", "bait")
 class DailyIntake(StreamJob):
     """Keeps ``days``: per lab and measuring day, the rows and runs, late and unquantified rows.
 
-    Spark's state holds the counts of each run and day. Those that change go to the table ``runs``,
-    from which their days are summed afresh.
+    Each batch's counts are added to the stored ones. The table ``runs`` tells which runs a day has
+    counted already, so the stream itself keeps no state.
     """
 
     inputs = ("peptide_report",)
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, studies: DataFrame, late_hours: int = 24):
         super().__init__(spark, output)
         self.studies = studies
         self.late_hours = late_hours
         days = "lab string, acquired_on date, " + ", ".join(f"{name} bigint" for name in INTAKE)
-        runs = f"study_id bigint, run string, {days}"
-        self.runs = KeyedTable(spark, f"{output}/runs", runs, [*RUN, "acquired_on"])
+        runs = "study_id bigint, run string, acquired_on date"
+        self.runs = AppendTable(spark, f"{output}/runs", runs, bucket_by=RUN)
         self.days = KeyedTable(spark, f"{output}/days", days, LAB_DAY)
 
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        (report,) = streams
+    def apply(self, load_id: str, batch: DataFrame) -> None:
         late = F.expr(f"received_at > acquired_at + INTERVAL {self.late_hours:d} HOURS")
         day = F.col("acquired_at").cast("date").alias("acquired_on")
-        return report.groupBy(STUDY, missing_to_null("run").alias("run"), day).agg(
+        counted = batch.groupBy(STUDY, missing_to_null("run").alias("run"), day).agg(
             F.count("*").alias("n_rows"),
             F.count_if(late).alias("n_late"),
             F.count_if(to_number("quantity").isNull()).alias("n_unquantified"),
         )
-
-    def apply(self, load_id: str, batch: DataFrame) -> None:
-        runs = with_lab(batch, self.studies).withColumn("n_runs", F.expr("int(run IS NOT NULL)"))
-        # Spark commits its state only if the batch is computed, so even a repeat gets this far.
-        changed = Probe.of(runs, LAB_DAY)
-        self.runs.upsert(load_id, changed.rows)
-        days = self.runs.matching(changed).groupBy(*LAB_DAY)
-        self.days.upsert(load_id, days.agg(*(F.sum(name).alias(name) for name in INTAKE)))
+        arrived = Probe.of(with_lab(counted, self.studies), [*RUN, "acquired_on"])
+        new_runs = materialize(self.runs.lacking(arrived).dropna(subset=["run"]))
+        parts = arrived.rows.withColumn("n_runs", F.lit(0)).unionByName(
+            new_runs.selectExpr(*LAB_DAY, "1 AS n_runs"), allowMissingColumns=True
+        )
+        # Days go first: after a stop between the two, the runs still tell what was new.
+        self.days.merge(load_id, parts, self._add_up)
+        self.runs.append(load_id, new_runs)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
+    @staticmethod
+    def _add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*LAB_DAY).agg(*(F.sum(name).alias(name) for name in INTAKE))
+
 
 class AcquisitionBatches(StreamJob):
     """Keeps ``batches``: each study's spells of measuring, parted by pauses over ``gap_hours``.
@@ -146,7 +148,7 @@ class BaitCheck(StreamJob):
         key = "study_id bigint, run string, bait string"
         events = f"{key}, happened_at timestamp_ntz, is_entry boolean, n_rows bigint"
         checks = f"{key}, entered_at timestamp_ntz, n_rows bigint"
-        self.events = AppendTable(spark, f"{output}/events", events)
+        self.events = AppendTable(spark, f"{output}/events", events, bucket_by=RUN)
         self.checks = KeyedTable(spark, f"{output}/checks", checks, [*RUN_BAIT, "entered_at"])
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -164,12 +166,9 @@ class BaitCheck(StreamJob):
         counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("n_rows"))
         arrived = Probe.of(counted, RUN_BAIT)
         self.events.append(load_id, arrived.rows)
-        events = self.events.read()
-        entries = Probe.of(
-            arrived.filter(events.where("is_entry")).select(*RUN_BAIT, "happened_at").distinct(),
-            RUN_BAIT,
-        )
-        sightings = entries.filter(events.where("NOT is_entry"))
+        events = materialize(self.events.matching(arrived))
+        entries = measure(events.where("is_entry").select(*RUN_BAIT, "happened_at").distinct())
+        sightings = events.where("NOT is_entry").join(entries.side(), list(RUN_BAIT), "left_semi")
         self.checks.upsert(load_id, self._count_in_reach(entries.rows, sightings))
 
     def result(self) -> DataFrame:

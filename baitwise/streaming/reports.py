@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from baitwise.conventions import CELL, FILE, STUDY
+from baitwise.conventions import CELL, FILE, RUN, STUDY
 from baitwise.functions.text import missing_to_null
 from baitwise.jobs.conversion import convert_lines
 from baitwise.operators.cleaning import clean_observations, is_aligned
 from baitwise.operators.matrix import matrix_shapes
 from baitwise.sources.load_tables import AppendTable, KeyedTable, Probe
+from baitwise.sources.report_files import check_report_lines
 from baitwise.sources.tables import SCHEMAS
-from baitwise.sources.text_files import number_lines, scan_text, write_lines
+from baitwise.sources.text_files import (
+    blank_lines,
+    number_lines,
+    scan_text,
+    unread_files,
+    write_lines,
+)
 from baitwise.streaming.job import StreamJob
 
 
@@ -21,7 +30,8 @@ class ConvertFiles(StreamJob):
     """Converts each report file that appears in a folder, and keeps a ``ledger`` of the outcomes.
 
     Files are known by their paths, as in ``read_lines``; archived files that a backfill delivers
-    keep their numbers. A file of zero bytes gives the stream nothing, and so no entry.
+    keep their numbers. Files of zero bytes or with a hidden name give the stream no lines, so they
+    are looked for at each start and after each batch, and entered as refused.
     """
 
     inputs = ("report_lines",)
@@ -29,6 +39,7 @@ class ConvertFiles(StreamJob):
     def __init__(self, spark: SparkSession, output: str, id_type: str = "string"):
         super().__init__(spark, output)
         self.id_type = id_type
+        self._inbox: str | None = None
         schema = (
             f"file_id {id_type}, status string, missing_columns string, "
             "n_preys bigint, n_runs bigint, total_quantity double"
@@ -36,6 +47,8 @@ class ConvertFiles(StreamJob):
         self.ledger = AppendTable(spark, f"{output}/ledger", schema)
 
     def read_inbox(self, reader: DataStreamReader, table: str, inbox: str) -> DataFrame:
+        self._inbox = inbox
+        self._enter_unread_files()
         return scan_text(self.spark, reader, inbox)
 
     def deliver(self, rows: DataFrame, inbox: str) -> None:
@@ -52,10 +65,20 @@ class ConvertFiles(StreamJob):
         }
         outcomes = conversion.verdicts.join(shapes, FILE, "left").withColumns(figures)
         self.ledger.append(load_id, outcomes)
+        self._enter_unread_files()
 
     def result(self) -> DataFrame:
         return self.ledger.read().drop("missing_columns")
 
+    def _enter_unread_files(self) -> None:
+        if self._inbox is None:
+            return
+        unread = Probe.of(unread_files(self.spark, self._inbox, self.id_type), [FILE])
+        if unread.measured.n_rows and not (new := self.ledger.lacking(unread)).isEmpty():
+            figures = dict.fromkeys(["n_preys", "n_runs", "total_quantity"], F.lit(None))
+            entries = check_report_lines(blank_lines(new)).withColumns(figures)
+            self.ledger.append(f"unread-{uuid.uuid4().hex}", entries)
+
 
 class LandReport(StreamJob):
     """Stores each measurement once, in ``landed`` or, if its lists are unequal, in ``quarantine``.
@@ -69,8 +92,8 @@ class LandReport(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = f"{SCHEMAS['peptide_report']}, digest binary"
-        self.landed = AppendTable(spark, f"{output}/landed", schema)
-        self.quarantine = AppendTable(spark, f"{output}/quarantine", schema)
+        self.landed = AppendTable(spark, f"{output}/landed", schema, bucket_by=RUN)
+        self.quarantine = AppendTable(spark, f"{output}/quarantine", schema, bucket_by=RUN)
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
         values = batch.drop("received_at").columns
@@ -82,7 +105,7 @@ class LandReport(StreamJob):
             [STUDY, "digest"],
         )
         for table, belongs in ((self.landed, is_aligned()), (self.quarantine, ~is_aligned())):
-            table.append(load_id, arrived.not_in(table.read()).where(belongs))
+            table.append(load_id, table.lacking(arrived).where(belongs))
 
     def result(self) -> DataFrame:
         """The numbers of stored measurements per run."""
@@ -108,7 +131,7 @@ class CellMeans(StreamJob):
             "study_id bigint, run string, accession string, quantity double, "
             "n_observations bigint, received_at timestamp_ntz"
         )
-        self.cells = KeyedTable(spark, f"{output}/cells", schema, CELL)
+        self.cells = KeyedTable(spark, f"{output}/cells", schema, CELL, bucket_by=RUN)
         self.quarantine = AppendTable(spark, f"{output}/quarantine", SCHEMAS["peptide_report"])
 
     def apply(self, load_id: str, batch: DataFrame) -> None:

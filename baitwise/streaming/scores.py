@@ -55,7 +55,7 @@ class FirstHits(StreamJob):
         self.threshold = threshold
         schema = "bait string, prey string, study_id bigint, score double, scored_at timestamp_ntz"
         self.notices = AppendTable(spark, f"{output}/notices", schema)
-        self.record = KeyedTable(spark, f"{output}/record", schema, POOLED_PAIR)
+        self.record = KeyedTable(spark, f"{output}/record", schema, POOLED_PAIR, POOLED_PAIR)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         (scores,) = streams

@@ -1,7 +1,10 @@
 """Stored tables, merges, streams and the resumable conversion, with stops at awkward moments."""
 
+import os
 import random
+import time
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -13,7 +16,7 @@ from baitwise.jobs.merging import CurrentScores, CurrentSheet, RevisedMeans
 from baitwise.jobs.resumable import convert_resumably
 from baitwise.plans.matrix import resume_conversion
 from baitwise.sources import load_tables
-from baitwise.sources.load_tables import AppendTable, KeyedTable
+from baitwise.sources.load_tables import AppendTable, KeyedTable, Probe
 from baitwise.sources.tables import read_table
 from baitwise.streaming.monitoring import AcquisitionBatches, BaitCheck, DailyIntake
 from baitwise.streaming.reports import CellMeans, ConvertFiles, LandReport
@@ -22,6 +25,7 @@ from tests.building import frame, measurement, store, tabbed, written_texts
 from tests.comparing import assert_matches_definition, assert_same_rows, rows_of, run_sql
 
 PAIRS = "key string, value bigint"
+NUMBERED = ("string(id) AS key", "id AS value")
 
 
 @contextmanager
@@ -39,6 +43,12 @@ def stop_before_commit(table):
             yield
 
 
+def date_back(paths):
+    year_ago = time.time() - 365 * 24 * 3600
+    for path in paths:
+        os.utime(path, (year_ago, year_ago))
+
+
 def test_a_load_counts_once_and_only_when_complete(spark, tmp_path):
     table = AppendTable(spark, f"{tmp_path}/log", PAIRS)
     rows = frame(spark, [("a", 1)], PAIRS)
@@ -67,6 +77,20 @@ def test_updates_and_deletes_survive_snapshots(spark, tmp_path, monkeypatch):
     assert read_from == {"0000000004-snapshot", "0000000005.4"}
 
 
+def test_a_look_up_reads_only_its_buckets_also_after_a_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(load_tables, "LOADS_PER_SNAPSHOT", 1)
+    table = AppendTable(spark, str(tmp_path), PAIRS)
+    probe = Probe.of(frame(spark, [("0", 0), ("999999", 0)], PAIRS), ["key"])
+    for load, (start, stop) in enumerate([(0, 1_000_000), (-5, 0)]):
+        table.append(str(load), spark.range(start, stop, 1, 1).selectExpr(*NUMBERED))
+        found = table.matching(probe)
+        assert sorted(map(tuple, found.collect())) == [("0", 0), ("999999", 999_999)]
+        scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+        assert scan.head().metrics().apply("numOutputRows").value() < 100_000
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"0000000003-snapshot"}
+    assert table.read().count() == 1_000_005
+
+
 @pytest.mark.parametrize(
     ("kind", "source", "definition"),
     [
@@ -85,11 +109,25 @@ def test_loads_may_overlap_and_come_in_any_order(
     assert not current.quarantine.read().isEmpty()
 
 
-def test_revisions_replace_runs_whole_and_older_ones_stay_out(spark, tmp_path):
-    def revisions(*rows):
+@pytest.fixture
+def revisions(spark):
+    def exported(*rows):
         made = [(1, revision, *measurement(1, run, name)[1:]) for revision, run, name in rows]
         return frame(spark, made, "report_revisions")
 
+    return exported
+
+
+def test_a_revision_may_come_in_several_loads_and_again(spark, tmp_path, revisions):
+    means = RevisedMeans(spark, str(tmp_path))
+    means.start(frame(spark, [measurement(1, "r", "old")], "peptide_report"))
+    first, rest = [(2, "r", "A"), (2, "r", "A")], [(2, "r", "B")]
+    for load_id, rows in {"first": first, "rest": rest, "again": first}.items():
+        means.load(load_id, revisions(*rows))
+    assert_same_rows(rows_of(means.read(), "accession", "n_observations"), [("A", 2), ("B", 1)])
+
+
+def test_revisions_replace_runs_whole_and_older_ones_stay_out(spark, tmp_path, revisions):
     first = [measurement(1, run, name) for run in ("r1", "r2", "r3") for name in "AB"]
     means = RevisedMeans(spark, str(tmp_path))
     means.start(frame(spark, first, "peptide_report"))
@@ -116,14 +154,14 @@ def test_revisions_replace_runs_whole_and_older_ones_stay_out(spark, tmp_path):
     [
         (LandReport, "quarantine", "stream_land_report"),
         (CellMeans, "cells", "stream_cell_means"),
-        (DailyIntake, "days", "stream_daily_intake"),
+        (DailyIntake, "runs", "stream_daily_intake"),
         (AcquisitionBatches, "batches", "stream_acquisition_batches"),
         (BaitCheck, "checks", "stream_bait_check"),
         (LiveOverlap, "intersections", "stream_overlap"),
         (FirstHits, "record", "stream_first_hits"),
     ],
 )
-def test_streams_take_rows_in_any_order_and_resume_within_a_batch(
+def test_streams_take_rows_of_any_order_and_age_and_resume_within_a_batch(
     spark, awkward_dir, tmp_path, kind, last_table, definition
 ):
     static = [read_table(spark, awkward_dir, "studies")] if kind is DailyIntake else []
@@ -139,6 +177,7 @@ def test_streams_take_rows_in_any_order_and_resume_within_a_batch(
     deliver(0)
     job.watch(*inboxes).awaitTermination()
     deliver(1)
+    date_back(path for inbox in inboxes for path in Path(inbox).iterdir())
     with stop_before_commit(last_table):
         job.watch(*inboxes).awaitTermination()
     job.watch(*inboxes).awaitTermination()
@@ -157,8 +196,13 @@ def test_a_watched_folder_is_converted_file_by_file(spark, tmp_path):
     with stop_before_commit("ledger"):
         main(command)
     (inbox / "b.tsv").write_text(tabbed(header, "r|A;B|110|3"))
-    main(command)
-    outcomes = [("a.tsv", "ok", 2, 1, 6.0), ("b.tsv", "arity_mismatch", None, None, None)]
+    (inbox / "_c.tsv").write_text(tabbed(header))
+    (inbox / "d.tsv").write_text("")
+    date_back([inbox / "b.tsv"])
+    for _ in range(2):
+        main(command)
+    refused = {"b.tsv": "arity_mismatch", "_c.tsv": "hidden_name", "d.tsv": "missing_column"}
+    outcomes = [("a.tsv", "ok", 2, 1, 6.0), *((*row, None, None, None) for row in refused.items())]
     assert_same_rows(ConvertFiles(spark, str(output)).result(), outcomes)
     (text,) = written_texts(output / "matrices").values()
     assert text.splitlines()[3:] == ["A\t#\t1.0\t#\t3.0", "B\t#\t2.0\t#\t3.0"]
@@ -175,7 +219,7 @@ def test_a_restart_leaves_settled_files_alone_and_repeats_the_broken_wave(spark,
     paths = report, store(tmp_path, "studies", []), str(tmp_path / "out")
 
     def files():
-        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("out/matrices/*/part-*")}
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("out/matrices/*/*")}
 
     convert_resumably(spark, *paths, n_waves=2, stop_after=1)
     settled = files()
