@@ -29,6 +29,9 @@ RELATED_BAITS = ScoreWeights(reproducibility=0.3, enrichment=0.7)
 # Suits many unrelated baits. The weights are those of Jäger et al., Nature 481, 365 (2012).
 UNRELATED_BAITS = ScoreWeights(abundance=0.006, reproducibility=0.309, specificity=0.685)
 
+# The residues assumed for a prey of unknown length, about the median of eukaryotic proteins.
+TYPICAL_LENGTH = 400
+
 
 def _per_residue(totals: DataFrame) -> DataFrame:
     """The detected cells with their log2 ``level`` and, where known, quantity ``per_residue``."""
@@ -41,7 +44,9 @@ def _per_residue(totals: DataFrame) -> DataFrame:
             *RUN,
             "accession",
             "log2(mean_quantity) AS level",
+            "mean_quantity",
             "mean_quantity / length AS per_residue",
+            "length IS NOT NULL AS has_length",
         )
     )
 
@@ -73,6 +78,10 @@ def interaction_features(totals: DataFrame, replicates: Measured) -> DataFrame:
     abundance of the prey. Control runs count as one more bait.
     """
     cells = _per_residue(totals).where("per_residue IS NOT NULL")
+    return _pair_features(cells, replicates).drop("has_length")
+
+
+def _pair_features(cells: DataFrame, replicates: Measured) -> DataFrame:
     run_totals = cells.groupBy(*RUN).agg(F.sum("per_residue").alias("run_total"))
     runs = measure(run_totals.join(replicates.side(), RUN))
     share = F.try_divide("per_residue", "run_total")
@@ -80,7 +89,7 @@ def interaction_features(totals: DataFrame, replicates: Measured) -> DataFrame:
     evenness = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(entropy, F.log("n_runs"))))
     pairs = materialize(
         cells.join(runs.side(), RUN)
-        .groupBy(STUDY, "bait", F.col("accession").alias("prey"), "n_runs")
+        .groupBy(STUDY, "bait", F.col("accession").alias("prey"), "n_runs", "has_length")
         .agg(
             (F.sum(share) / F.col("n_runs")).alias("abundance"),
             F.when(F.count("*") > 1, evenness).otherwise(0.0).alias("evenness"),
@@ -92,6 +101,7 @@ def interaction_features(totals: DataFrame, replicates: Measured) -> DataFrame:
         "abundance",
         "if(n_runs > 1, evenness, NULL) AS reproducibility",
         "try_divide(abundance, with_all_baits) AS specificity",
+        "has_length",
     )
 
 
@@ -99,34 +109,57 @@ def with_enrichment(features: DataFrame) -> DataFrame:
     """The pairs of real baits with ``enrichment``: their abundance over that plus the background.
 
     The background is the prey's abundance in the study's controls or, if it has none, its mean
-    with the other baits. A half means no enrichment, or that there is nothing to compare with.
+    with the other baits. A bait that ``is_alone`` in its study has only its own preys to go by:
+    their geometric mean is the background. A half means no enrichment.
     """
     features = materialize(features)
     is_control = F.col("bait") == CONTROL_BAIT
     controls = features.where(is_control).selectExpr(STUDY, "prey", "abundance AS in_controls")
     designs = features.groupBy(STUDY).agg(
-        F.bool_or(is_control).alias("has_controls"), F.count_distinct("bait").alias("n_baits")
+        F.bool_or(is_control).alias("has_controls"),
+        F.count_distinct("bait").alias("n_baits"),
+        F.exp(F.avg(F.log("abundance"))).alias("typical"),
     )
     background = """CASE
         WHEN has_controls THEN coalesce(in_controls, 0)
-        WHEN n_baits = 1 THEN abundance
+        WHEN n_baits = 1 THEN typical
         ELSE (try_divide(abundance, specificity) - abundance) / (n_baits - 1)
     END"""
     return (
         attach(features.where(~is_control), designs, [STUDY])
         .join(controls, [STUDY, "prey"], "left")
         .selectExpr(
-            *features.columns, f"try_divide(abundance, abundance + {background}) AS enrichment"
+            *features.columns,
+            f"try_divide(abundance, abundance + {background}) AS enrichment",
+            "n_baits = 1 AS is_alone",
         )
     )
 
 
-def score_interactions(features: DataFrame, weights: ScoreWeights = RELATED_BAITS) -> DataFrame:
-    """Give the pairs of real baits a ``score`` from 0 to 1: their features' weighted mean.
+def score_interactions(
+    totals: DataFrame, replicates: Measured, weights: ScoreWeights = RELATED_BAITS
+) -> DataFrame:
+    """Give every prey detected with a real bait a ``score`` from 0 to 1, like an outside scorer.
 
-    The result can go wherever outside scores go. A bait with a single run has shown no
-    reproducibility, which under both presets keeps its preys below the usual cut-off.
+    The score is the weighted mean of the features that are defined. Enrichment stands in for the
+    specificity of a bait that is alone. ``thin_evidence`` lists what a score rests on less firmly:
+    ``single_run``, ``no_comparison`` or ``unknown_length``; it is empty if nothing does.
     """
-    weighted = sum(weight * F.zeroifnull(name) for name, weight in weights._asdict().items())
-    score = F.least(weighted / sum(weights), F.lit(1.0))
-    return with_enrichment(features).withColumn("score", score)
+    assumed = F.coalesce("per_residue", F.col("mean_quantity") / TYPICAL_LENGTH)
+    cells = _per_residue(totals).withColumn("per_residue", assumed)
+    values = {name: F.col(name) for name in weights._fields}
+    values["specificity"] = F.expr("if(is_alone, enrichment, specificity)")
+    parts = list(zip(weights, values.values()))
+    weighted = sum(weight * F.zeroifnull(value) for weight, value in parts)
+    available = sum(weight * value.isNotNull().cast("int") for weight, value in parts)
+    doubts = (
+        F.when(F.col("reproducibility").isNull(), "single_run"),
+        F.when(F.col("is_alone"), "no_comparison"),
+        F.when(~F.col("has_length"), "unknown_length"),
+    )
+    return with_enrichment(_pair_features(cells, replicates)).select(
+        *PAIR,
+        *weights._fields,
+        F.least(F.zeroifnull(F.try_divide(weighted, available)), F.lit(1.0)).alias("score"),
+        F.concat_ws(",", *doubts).alias("thin_evidence"),
+    )

@@ -4,12 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from baitwise.analysis.abundance import (
-    RELATED_BAITS,
-    ScoreWeights,
-    interaction_features,
-    score_interactions,
-)
+from baitwise.analysis.abundance import RELATED_BAITS, ScoreWeights, score_interactions
 from baitwise.analysis.replicates import replicate_runs
 from baitwise.conventions import FILE, STUDY
 from baitwise.distributed.checkpoints import measure
@@ -43,7 +38,7 @@ def score_matrices(
 
     cells = as_studies(melt_matrices(files), "prey AS accession", "length", "quantity")
     runs = replicate_runs(as_studies(run_columns(files), "bait"))
-    scored = score_interactions(interaction_features(cell_totals(cells), runs), weights)
+    scored = score_interactions(cell_totals(cells), runs, weights)
     scores = write_table(scored.withColumnRenamed(STUDY, FILE), f"{output}/scores")
     write_scores(scores, f"{output}/score_files")
     write_table(checks.rows.where("NOT ready"), f"{output}/refused")

@@ -7,13 +7,10 @@ WITH runs AS (
         WHERE ready
     )
 ),
-abundances AS (
-    SELECT file_id AS study_id, field_no AS run, prey AS accession,
-           quantity / length / sum(quantity / length) OVER (PARTITION BY file_id, field_no)
-               AS abundance
+detected AS (
+    SELECT file_id AS study_id, field_no AS run, prey AS accession, quantity, length
     FROM {{load_matrix_files}}
-    WHERE quantity > 0 AND length > 0
-),
-described AS {{pair_features}}
+    WHERE quantity > 0
+)
 SELECT study_id AS file_id, * EXCLUDE (study_id)
 FROM {{pair_scores}}

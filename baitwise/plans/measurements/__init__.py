@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitwise.analysis import abundance, background, groups, quality, replicates
+from baitwise.distributed.checkpoints import Measured
 from baitwise.operators.cells import cell_totals, report_cells
 from baitwise.operators.cleaning import clean_observations
 from baitwise.operators.hits import reaches
@@ -18,6 +19,12 @@ def _cells_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return report_cells(report), run_labels(report, sheet)
 
 
+def _totals_and_replicates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Measured]:
+    report, sheet = read_tables(spark, data_dir, "peptide_report", "run_baits")
+    runs = replicates.replicate_runs(run_labels(report, sheet))
+    return cell_totals(clean_observations(report)), runs
+
+
 def report_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study, lab and overall: the report rows that are incomplete, grouped or repeated."""
     return quality.report_quality(*read_tables(spark, data_dir, "peptide_report", "studies"))
@@ -72,14 +79,12 @@ def normalized_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abundance, reproducibility and specificity of every measured bait-prey pair."""
-    report, sheet = read_tables(spark, data_dir, "peptide_report", "run_baits")
-    runs = replicates.replicate_runs(run_labels(report, sheet))
-    return abundance.interaction_features(cell_totals(clean_observations(report)), runs)
+    return abundance.interaction_features(*_totals_and_replicates(spark, data_dir))
 
 
 def interaction_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every measured pair, in a table that the overlap analysis takes as it is."""
-    scored = abundance.score_interactions(interaction_features(spark, data_dir))
+    scored = abundance.score_interactions(*_totals_and_replicates(spark, data_dir))
     return scored.withColumn("is_hit", reaches())
 
 
