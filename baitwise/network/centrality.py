@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from baitwise.distributed.checkpoints import measure
-from baitwise.distributed.iteration import Accumulated
+from baitwise.distributed.checkpoints import Measured, measure
+from baitwise.distributed.iteration import Accumulated, Steps
 from baitwise.network.messages import Messenger
 
 
@@ -55,27 +55,45 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """Each protein's ``core_number``: the largest k for which it belongs to the k-core.
 
     Starting from its degree, a protein's bound drops to the largest k such that k of its partners
-    have a bound of at least k, until none drops (Lü et al., Nature Communications 7, 2016).
+    have a bound of at least k, until none drops (Lü et al., Nature Communications 7, 2016). After
+    the first step, only the partners of proteins whose bound has just dropped are looked at.
     """
+    with Messenger(edges) as network:
+        degrees = network.degrees.rows
+        # Bounds only fall, so a protein's current one is the least on record.
+        first = degrees.selectExpr("protein", "degree AS bound")
+        drops, unsure = Accumulated(first.limit(0)), network.degrees
+        steps = Steps()
+        while unsure.n_rows:
+            asked = network.send(unsure).select("protein", "partner")
+            asked = measure(asked.union(unsure.rows.select("protein", "protein")))
+            dropped = steps.next(_lower_bounds(asked, first.union(drops.rows)))
+            drops.add(dropped.rows)
+            unsure = measure(network.send(dropped).selectExpr("partner AS protein").distinct())
+    lowest = drops.rows.groupBy("protein").agg(F.min("bound").alias("bound"))
+    return degrees.join(lowest, "protein", "left").selectExpr(
+        "protein", "degree", "int(coalesce(bound, degree)) AS core_number"
+    )
+
+
+def _lower_bounds(asked: Measured, bounds: DataFrame) -> DataFrame:
+    """The bounds that drop, among proteins that are ``asked`` with all partners and themselves."""
     # Partners are counted per bound first. Distinct bounds sum to at most twice the number of
     # edges, so even a hub has few of them.
-    from_top = Window.partitionBy("partner").orderBy(F.desc("bound"))
-    supported = F.least("bound", F.sum("count").over(from_top))
-    with Messenger(edges) as network:
-        start = network.degrees.rows.withColumn("bound", F.col("degree"))
-        bounds, total_before = measure(start, total=F.sum("bound")), None
-        while bounds.figures["total"] != total_before:
-            total_before = bounds.figures["total"]
-            bounds = measure(
-                network.send(bounds)
-                .groupBy("partner", "bound")
-                .count()
-                .select(F.col("partner").alias("protein"), "count", supported.alias("bound"))
-                .groupBy("protein")
-                .agg(F.expr("sum(count) AS degree"), F.expr("max(bound) AS bound")),
-                total=F.sum("bound"),
-            )
-    return bounds.rows.selectExpr("protein", "degree", "int(bound) AS core_number")
+    from_top = Window.partitionBy("protein").orderBy(F.desc("bound"))
+    return (
+        bounds.toDF("partner", "bound")
+        .join(asked.side(), "partner")
+        .groupBy("protein", "partner")
+        .agg(F.min("bound").alias("bound"))
+        .groupBy("protein", "bound")
+        .agg(F.expr("count_if(partner != protein) AS n"), F.expr("any(partner = protein) AS own"))
+        .withColumn("supported", F.least("bound", F.sum("n").over(from_top)))
+        .groupBy("protein")
+        .agg(F.expr("max(supported) AS bound"), F.expr("max(if(own, bound, 0)) AS before"))
+        .where("bound < before")
+        .drop("before")
+    )
 
 
 def distances(edges: DataFrame, sources: Sequence[str]) -> DataFrame:

@@ -11,76 +11,94 @@ from baitwise.distributed.joins import attach
 from baitwise.network.components import follow_merges, name_groups, regroup
 from baitwise.network.edges import ENDS, both_ways
 
-SWEEPS_PER_LEVEL = 4
+# Gains are in units of an edge; anything below this is rounding.
+NO_GAIN = 1e-9
 
 
-def find_modules(edges: DataFrame, resolution: float = 1.0, min_gain: float = 0.002) -> DataFrame:
+def find_modules(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each ``protein`` with its ``module``, named after the smallest protein in it.
 
-    Nodes move to the neighbouring group that raises modularity most. Groups then become the nodes
-    of a smaller graph, until a level gains less than ``min_gain``. A higher ``resolution`` gives
-    smaller modules.
+    Nodes move to the neighbouring group that raises modularity most, until no move raises it.
+    Groups then become the nodes of a smaller graph, until none of those moves either. A higher
+    ``resolution`` gives smaller modules.
     """
     graph = measure(edges.selectExpr(*ENDS, "1L AS weight"))
     # What joining two groups costs per unit of the product of their strengths.
     penalty = resolution / max(2 * graph.n_rows, 1)
-    nodes, quality = _singletons(graph.rows, penalty)
-    current, merges = graph.rows, [nodes]
-    while nodes.n_rows:
-        moved = _move_nodes(current, nodes, penalty)
+    current, merges = graph.rows, []
+    while True:
+        merges.append(moved := settle_nodes(current, penalty))
+        if not moved.figures["n_moved"]:
+            return name_groups(follow_merges(merges), "module")
         current = stage(regroup(current, moved).groupBy(*ENDS).agg(F.expr("sum(weight) AS weight")))
-        nodes, reached = _singletons(current, penalty)
-        if reached > quality:
-            merges.append(moved)
-        if reached < quality + min_gain:
-            break
-        quality = reached
-    return name_groups(follow_merges(merges[1:] or merges), "module")
-
-
-def _singletons(graph: DataFrame, penalty: float) -> tuple[Measured, float]:
-    """Every node as a group of its own, with its ``strength``; and the modularity of that."""
-    nodes = measure(
-        both_ways(graph, "weight")
-        .groupBy("protein")
-        .agg(
-            F.expr("sum(weight) AS strength"),
-            F.expr("sum(if(protein = partner, weight, 0)) AS inside"),
-        )
-        .withColumn("group", F.col("protein")),
-        quality=F.sum(F.col("inside") - penalty * F.pow("strength", 2)) / F.sum("strength"),
-    )
-    return nodes, nodes.figures["quality"] or 0.0
 
 
-def _move_nodes(graph: DataFrame, nodes: Measured, penalty: float) -> Measured:
-    """Let all nodes move at once, a few times over.
+def settle_nodes(graph: DataFrame, penalty: float) -> Measured:
+    """Each node of a weighted graph with a ``group`` that it gains nothing by leaving.
 
-    Neighbours that move at the same time could swap groups for ever. So a sweep allows moves only
-    up a random order of the groups, and the next only down it.
+    Nodes move many at a time, which can undo what each of them meant to gain. Such a sweep is
+    replaced by moves that cannot affect each other, so modularity always rises and the loop ends.
     """
     arcs = both_ways(graph.where("protein_a != protein_b"), "weight")
+    nodes = both_ways(graph, "weight").groupBy("protein").agg(F.expr("sum(weight) AS strength"))
     steps = Steps()
-    for sweep in range(SWEEPS_PER_LEVEL):
-        volumes = nodes.rows.groupBy("group").agg(F.expr("sum(strength) AS volume"))
-        placed = measure(attach(nodes.rows, volumes, ["group"]))
-        targets = placed.side("protein", "group", "volume").toDF("partner", "target", "size")
-        staying = placed.rows.selectExpr("protein", "group", "volume", "0L")
-        direction = "<" if sweep % 2 else ">"
-        allowed = f"xxhash64({sweep // 2}, target) {direction} xxhash64({sweep // 2}, group)"
-        gain = f"weight - {penalty!r}D * strength * (size - if(target = group, strength, 0))"
-        nodes = steps.next(
-            arcs.join(targets, "partner")
-            .select("protein", "target", "size", "weight")
-            .union(staying)
-            .groupBy("protein", "target", "size")
-            .agg(F.expr("sum(weight) AS weight"))
-            .join(placed.side("protein", "group", "strength"), "protein")
-            .where(f"target = group OR {allowed}")
-            .groupBy("protein", "strength")
-            .agg(F.expr(f"max(struct({gain}, target = group, target)).target AS group"))
-        )
-    return nodes
+    state = _best_moves(arcs, nodes.withColumn("group", F.col("protein")), penalty, steps)
+    while state.figures["n_restless"]:
+        swept = _best_moves(arcs, _move_most(state, steps.count), penalty, steps)
+        if swept.figures["quality"] <= state.figures["quality"] + NO_GAIN * state.n_rows:
+            swept = _best_moves(arcs, _move_apart(state, steps.count), penalty, steps)
+        state = swept
+    return state
+
+
+def _best_moves(arcs: DataFrame, nodes: DataFrame, penalty: float, steps: Steps) -> Measured:
+    """Each node with the ``target`` group that suits it best, and the ``quality`` as it stands."""
+    volumes = nodes.groupBy("group").agg(F.expr("sum(strength) AS volume"))
+    placed = measure(attach(nodes, volumes, ["group"]))
+    targets = placed.side("protein", "group", "volume").toDF("partner", "target", "size")
+    staying = placed.rows.selectExpr("protein", "group", "volume", "0L")
+    pull = f"weight - {penalty!r}D * strength * (size - if(target = group, strength, 0))"
+    inertia = f"if(target = group, {NO_GAIN!r}D * strength, 0)"
+    return steps.next(
+        arcs.join(targets, "partner")
+        .select("protein", "target", "size", "weight")
+        .union(staying)
+        .groupBy("protein", "target", "size")
+        .agg(F.expr("sum(weight) AS weight"))
+        .join(placed.side("protein", "group", "strength"), "protein")
+        .groupBy("protein", "strength", "group")
+        .agg(
+            F.expr(f"max(struct({pull} + {inertia}, target)).target AS target"),
+            F.expr(f"sum(if(target = group, {pull}, 0)) AS own_pull"),
+        ),
+        quality=F.sum("own_pull"),
+        n_restless=F.expr("count_if(target != group)"),
+        n_moved=F.expr("count_if(group != protein)"),
+    )
+
+
+def _move_most(state: Measured, draw: int) -> DataFrame:
+    """Make all moves, but into a group that is being left only down a random order of groups."""
+    sources = state.rows.where("target != group").selectExpr("group AS target", "true AS is_left")
+    waits = f"is_left AND xxhash64({draw}, target) > xxhash64({draw}, group)"
+    return attach(state.rows, sources.distinct(), ["target"], "left").selectExpr(
+        "protein", "strength", f"if({waits}, group, target) AS group"
+    )
+
+
+def _move_apart(state: Measured, draw: int) -> DataFrame:
+    """Make the moves that come first, in a random order, among all that touch their two groups."""
+    chosen = (
+        state.rows.where("target != group")
+        .selectExpr("protein", "explode(array(group, target)) AS touched")
+        .groupBy("touched")
+        .agg(F.expr(f"min(struct(xxhash64({draw}, protein), protein)).protein AS protein"))
+        .groupBy("protein")
+        .count()
+    )
+    return state.rows.join(chosen, "protein", "left").selectExpr(
+        "protein", "strength", "if(count = 2, target, group) AS group"
+    )
 
 
 def describe_modules(edges: DataFrame, resolution: float = 1.0) -> DataFrame:

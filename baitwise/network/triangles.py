@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baitwise.distributed.checkpoints import materialize, measure
-from baitwise.distributed.iteration import Steps
+from baitwise.distributed.iteration import Accumulated, Steps
 from baitwise.network.components import describe_components
 from baitwise.network.edges import ENDS, both_ways, degrees
 
@@ -60,25 +60,32 @@ def clustering(edges: DataFrame) -> DataFrame:
 def truss(edges: DataFrame, support: int) -> DataFrame:
     """The largest set of edges in which each lies in at least ``support`` triangles of the set.
 
-    Triangles are listed once. Those with a weak side are then dropped until no side is weak.
+    Triangles are listed and counted once. Each step then takes the edges that have just become
+    weak, ends their triangles, and subtracts only those from the counts of their other sides.
     """
     if support < 1:
         raise ValueError("support must be positive")
-    sides = list(combinations(CORNERS, 2))
-    all_sides = f"stack(3, {', '.join(map(', '.join, sides))}) AS ({', '.join(ENDS)})"
-    is_weak = F.col("count") < support
-    steps = Steps()
-    alive = materialize(triangles(materialize(edges.select(*ENDS))))
-    while True:
-        counted = measure(
-            alive.selectExpr(all_sides).groupBy(*ENDS).count(), n_weak=F.count_if(is_weak)
-        )
-        if not counted.figures["n_weak"]:
-            return counted.rows.select(*ENDS)
-        weak = counted.side().where(is_weak).select(*ENDS)
-        for side in sides:
-            alive = alive.join(weak.toDF(*side), list(side), "left_anti")
-        alive = steps.next(alive).rows
+    pairs = ", ".join(map(", ".join, combinations(CORNERS, 2)))
+    sides = f"stack(3, {pairs}) AS ({', '.join(ENDS)})"
+    listed = materialize(triangles(materialize(edges.select(*ENDS))))
+    first = materialize(listed.selectExpr(sides).groupBy(*ENDS).count())
+    ended, steps = Accumulated(listed.limit(0)), Steps()
+
+    def counts(only: DataFrame | None = None) -> DataFrame:
+        entries = first.union(ended.rows.selectExpr(sides, "-1L"))
+        entries = entries if only is None else entries.join(only, list(ENDS))
+        return entries.groupBy(*entries.drop("count").columns).agg(F.sum("count").alias("count"))
+
+    weak = measure(first.where(F.col("count") < support).select(*ENDS))
+    while weak.n_rows:
+        hit = listed.selectExpr("*", sides).join(weak.side(), list(ENDS))
+        hit = measure(hit.select(*CORNERS).distinct())
+        ending = steps.next(hit.rows.subtract(ended.rows.join(hit.side(), list(CORNERS)))).rows
+        losses = measure(ending.selectExpr(sides).groupBy(*ENDS).agg(F.count("*").alias("lost")))
+        falls_short = f"count >= {support:d} AND count - lost < {support:d}"
+        weak = measure(counts(losses.side()).where(falls_short).select(*ENDS))
+        ended.add(ending)
+    return counts().where(F.col("count") >= support).select(*ENDS)
 
 
 def dense_complexes(edges: DataFrame, support: int = 2) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from baitwise.conventions import STANDARD_BAITS
-from baitwise.network import messages
+from baitwise.network import centrality, communities, messages, triangles
 from baitwise.network.centrality import page_rank
 from baitwise.plans import network
 from tests.building import at, frame, store
@@ -43,6 +43,24 @@ def scored(tmp_path):
     return write
 
 
+@pytest.fixture
+def rows_per_step(monkeypatch):
+    """Notes how many rows each intermediate result of a module has."""
+
+    def watch(module):
+        sizes, measure = [], module.measure
+
+        def noting(*arguments, **figures):
+            measured = measure(*arguments, **figures)
+            sizes.append(measured.n_rows)
+            return measured
+
+        monkeypatch.setattr(module, "measure", noting)
+        return sizes
+
+    return watch
+
+
 def partners_in(edges):
     partners = defaultdict(set)
     for a, b in edges:
@@ -103,17 +121,25 @@ def test_triangles(spark, edges, scored, as_at_scale):
     assert_same_rows(network.network_triangles(spark, scored(edges)), expected)
 
 
-def test_complexes_are_what_remains_after_removing_weak_edges(spark, edges, scored):
+def test_complexes_are_what_remains_after_removing_weak_edges(spark, edges, scored, rows_per_step):
+    # An open tube of triangles on the clique, which comes apart ring by ring from its far end.
+    rings = [names("k", 4), *(names(f"ring{index}_", 4) for index in range(5))]
+    for inner, outer in pairwise(rings):
+        turned = outer[1:] + outer[:1]
+        edges = edges + as_edges([*zip(inner, outer), *zip(inner, turned), *zip(outer, turned)])
+    sizes = rows_per_step(triangles)
     kept, before = edges, None
     while kept != before:
         before, partners = kept, partners_in(kept)
         kept = [(a, b) for a, b in kept if len(partners[a] & partners[b]) >= 2]
     assert 0 < len(kept) < len(edges)
     assert_same_rows(network.dense_complexes(spark, scored(edges)), described_components(kept))
+    assert len(sizes) > 20 and max(sizes[-10:]) <= 12
 
 
-def test_core_numbers_equal_peeling(spark, edges, scored, as_at_scale, monkeypatch):
+def test_core_numbers_equal_peeling(spark, edges, scored, as_at_scale, monkeypatch, rows_per_step):
     monkeypatch.setattr(messages, "ARCS_PER_SALT", 8)
+    edges, sizes = edges + as_edges(pairwise(["t004", *names("u", 8)])), rows_per_step(centrality)
     partners = partners_in(edges)
     left, core, expected = set(partners), 0, []
     while left:
@@ -122,6 +148,7 @@ def test_core_numbers_equal_peeling(spark, edges, scored, as_at_scale, monkeypat
         left.remove(protein)
         expected.append((protein, len(partners[protein]), core))
     assert_same_rows(network.network_cores(spark, scored(edges)), expected)
+    assert len(sizes) > 20 and max(sizes[-10:-4]) <= 6
 
 
 def test_a_hubs_messages_leave_from_many_tasks(spark, edges, as_at_scale, monkeypatch):
@@ -168,3 +195,17 @@ def test_modules_recover_cliques_planted_in_one_component(spark, scored):
     share = 15 / len(edges) - (1 / 8) ** 2
     expected = [(protein, clique[0], 6, 15, share) for clique in cliques for protein in clique]
     assert_same_rows(modules, expected)
+
+
+def test_nodes_move_until_no_move_raises_modularity(spark, edges, rows_per_step):
+    sweeps, partners, penalty = rows_per_step(communities), partners_in(edges), 0.5 / len(edges)
+    graph = edge_frame(spark, edges).withColumn("weight", F.lit(1))
+    settled = communities.settle_nodes(graph, penalty)
+    group, volume = dict(rows_of(settled.rows, "protein", "group")), Counter()
+    for protein, own in partners.items():
+        volume[group[protein]] += len(own)
+    for protein, own in partners.items():
+        ties, others = Counter(map(group.get, own)), volume - Counter({group[protein]: len(own)})
+        pull = {name: ties[name] - penalty * len(own) * others[name] for name in volume}
+        assert max(pull[name] for name in ties) <= pull[group[protein]] + 1e-6
+    assert len(sweeps) > 5
