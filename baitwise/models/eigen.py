@@ -1,4 +1,4 @@
-"""The small dense eigenproblems behind principal components. These run inside tasks."""
+"""The eigenproblem of fixed size in each step towards the principal components."""
 
 import numpy as np
 import pandas as pd
@@ -6,31 +6,10 @@ import pandas as pd
 # Directions that add less than this to a basis of unit vectors are numerical noise.
 INDEPENDENCE = 1e-10
 
-
-def leading_axes(cells: pd.DataFrame) -> pd.DataFrame:
-    """The runs of one small study on its first two principal axes."""
-    run_index, runs = pd.factorize(cells["run"], sort=True)
-    protein_index, proteins = pd.factorize(cells["accession"])
-    matrix = np.zeros((len(runs), len(proteins)))
-    matrix[run_index, protein_index] = cells["level"]
-    # Taking off one run first leaves exact zeros where all runs agree.
-    matrix -= matrix[0].copy()
-    matrix -= matrix.mean(axis=0)
-
-    if len(runs) <= len(proteins):
-        values, vectors = np.linalg.eigh(matrix @ matrix.T)
-        found = vectors[:, :-3:-1] * np.sqrt(values[:-3:-1].clip(min=0))
-    else:
-        found = matrix @ np.linalg.eigh(matrix.T @ matrix)[1][:, :-3:-1]
-    scores = np.zeros((len(runs), 2))
-    scores[:, : found.shape[1]] = found - found.mean(axis=0)
-    scores *= np.where(scores.max(axis=0) < -scores.min(axis=0), -1, 1)
-
-    shares = np.square(scores).sum(axis=0).cumsum() / (np.square(matrix).sum() or 1)
-    share1, share12 = shares.clip(max=1)
-    return pd.DataFrame({"study_id": cells["study_id"].iloc[0], "run": runs}).assign(
-        pc1=scores[:, 0], pc2=scores[:, 1], share1=share1, share12=share12
-    )
+# Estimates are final when their residuals are this small against the first variance, or when a
+# step can no longer raise their variances by more than rounding does.
+TOLERANCE = 1e-7
+ROUNDING = 1e-15
 
 
 def ritz_step(products: np.ndarray, width: int) -> dict:
@@ -63,9 +42,10 @@ def ritz_step(products: np.ndarray, width: int) -> dict:
     residuals = images @ estimates - basis @ estimates * values
     mix = [basis @ estimates, basis @ moves, residuals, images @ estimates, images @ moves]
 
-    started = norms[0] > 0
-    error = norms[2 * width : 2 * width + 2].max() / (values[0] or 1) if started else np.inf
-    return {"mix": np.hstack(mix).T.tolist(), "variances": values[:2].tolist(), "error": error}
+    is_close = norms[2 * width : 2 * width + 2].max() <= TOLERANCE * values[0]
+    gain = values[:2].sum() - np.trace(basis[:, :2].T @ products @ images[:, :2])
+    is_done = bool(norms[0] > 0 and (is_close or gain <= ROUNDING * values[0])) or not kept.any()
+    return {"mix": np.hstack(mix).T.tolist(), "variances": values[:2].tolist(), "is_done": is_done}
 
 
 def ritz_steps(products: pd.Series, width: pd.Series) -> pd.DataFrame:

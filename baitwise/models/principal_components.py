@@ -2,60 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baitwise.conventions import PROTEIN, RUN, STUDY
 from baitwise.distributed.checkpoints import materialize, measure
 from baitwise.distributed.iteration import Accumulated, Steps
+from baitwise.distributed.joins import attach
 from baitwise.functions.statistics import variance_with_zeros
 from baitwise.models import eigen
+from baitwise.session import share_code
 
-# Tasks get the helpers' code itself, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(eigen)
-
-RESULT = "study_id bigint, run string, pc1 double, pc2 double, share1 double, share12 double"
-STEP = "mix array<array<double>>, variances array<double>, error double"
+STEP = "mix array<array<double>>, variances array<double>, is_done boolean"
+AXES = ("pc1", "pc2")
 
 MIN_RUNS = 3
 
-# A study whose dense matrix has at most this many entries (64 MB) is solved in one task.
-DENSE_LIMIT = 8_000_000
-
 # The iteration follows more axes than it reports, so that a close third does not slow it down.
 BLOCK = 4
-TOLERANCE = 1e-7
-MAX_ITERATIONS = 500
 
 
-def run_principal_components(cells: DataFrame, dense_limit: int = DENSE_LIMIT) -> DataFrame:
+def run_principal_components(cells: DataFrame) -> DataFrame:
     """``pc1`` and ``pc2`` of every run, with the shares of its study's variance on those axes.
 
-    A run is its vector of log2(1 + quantity), centred per protein. Small studies are solved
-    directly, many in parallel. Larger ones stay sparse and distributed and are solved by iteration.
+    A run is its vector of log2(1 + quantity), centred per protein. Studies of any size stay sparse
+    and distributed, and are iterated together until each is solved. On either axis the run farthest
+    out, or the first by name of several, lies on the positive side.
     """
+    share_code(cells.sparkSession)
     level = F.expr("log2(1 + greatest(mean_quantity, 0)) AS level")
     levels = materialize(cells.select(*RUN, "accession", level))
-    is_large = F.col("n_runs") > dense_limit / F.col("n_proteins")
-    studies = measure(
-        levels.groupBy(STUDY)
-        .agg(
-            F.count_distinct("run").alias("n_runs"),
-            F.count_distinct("accession").alias("n_proteins"),
-        )
-        .where(F.col("n_runs") >= MIN_RUNS),
-        n_large=F.count_if(is_large),
+    studies = levels.groupBy(STUDY).agg(F.count_distinct("run").alias("n_runs"))
+    studies = studies.where(F.col("n_runs") >= MIN_RUNS)
+    placed = _place_runs(materialize(attach(levels, studies, [STUDY])))
+    farthest = "min(struct(-round(abs({0}), 4), run, {0})).{0} < 0 AS flip_{0}"
+    signs = placed.groupBy(STUDY).agg(*(F.expr(farthest.format(axis)) for axis in AXES))
+    return attach(placed, signs, [STUDY]).selectExpr(
+        *RUN, *(f"if(flip_{axis}, -{axis}, {axis}) AS {axis}" for axis in AXES), "share1", "share12"
     )
-    sized = levels.join(studies.side(), STUDY)
-    small = sized.where(~is_large).select(*levels.columns)
-    placed = small.groupBy(STUDY).applyInPandas(eigen.leading_axes, RESULT)
-    if studies.figures["n_large"]:
-        placed = placed.unionByName(_by_iteration(materialize(sized.where(is_large))))
-    return placed
 
 
-def _by_iteration(levels: DataFrame) -> DataFrame:
+def _place_runs(levels: DataFrame) -> DataFrame:
     n_runs = F.col("n_runs")
     spread = F.expr("if(min(level) = max(level), 0, var_pop(level))")
     variance = variance_with_zeros(F.count("*"), F.avg("level"), spread, n_runs)
@@ -75,7 +62,7 @@ def _by_iteration(levels: DataFrame) -> DataFrame:
         "least(variances[0] / total, 1) AS share1",
         "least((variances[0] + variances[1]) / total, 1) AS share12",
     )
-    return runs.join(placed, RUN, "left").fillna(0.0)
+    return materialize(runs.join(placed, RUN, "left").fillna(0.0))
 
 
 def _per_axis(formula: str) -> Column:
@@ -112,12 +99,12 @@ def _eigenvectors(levels: DataFrame, runs: DataFrame) -> DataFrame:
                aggregate(zip_with(vectors, weights, (a, b) -> a * b), 0D, (a, b) -> a + b))"""
     )
     ritz_step = F.pandas_udf(eigen.ritz_steps, STEP)
-    is_done = F.col("error") <= TOLERANCE
+    is_done = F.col("is_done")
 
     steps = Steps()
     state = runs.withColumn("vectors", F.concat(zeros(2), start, zeros(2)))
     finished = Accumulated(state.withColumn("variances", zeros(1)).limit(0))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         extended = steps.next(
             state.join(_covariance_times(levels, state), RUN, "left").select(
                 *RUN, F.concat("vectors", F.coalesce("x", zeros(1)), F.lit([1.0])).alias("vectors")
@@ -136,8 +123,7 @@ def _eigenvectors(levels: DataFrame, runs: DataFrame) -> DataFrame:
         updated = extended.join(solved.side(), STUDY).withColumn("vectors", mixed).drop("mix")
         updated = materialize(updated)
         if solved.figures["n_done"]:
-            finished.add(updated.where(is_done).drop("error"))
+            finished.add(updated.where(is_done).drop("is_done"))
         if solved.figures["n_done"] == solved.n_rows:
             return finished.rows
         state = updated.where(~is_done).select(*RUN, "vectors")
-    raise RuntimeError(f"principal components did not converge in {MAX_ITERATIONS} iterations")

@@ -12,6 +12,7 @@ from baitwise.models import (
     lengths,
     links,
     principal_components,
+    protein_quantities,
     run_baits,
 )
 from baitwise.operators.cells import report_cells
@@ -46,6 +47,12 @@ def fit_length_model(spark: SparkSession, data_dir: str, output: str | None = No
     return fitted.proteins
 
 
+def fit_protein_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each protein's quantity per run, allowing for which of its peptides the run measured."""
+    observations = clean_observations(read_table(spark, data_dir, "peptide_report"))
+    return protein_quantities.fit_protein_quantities(observations)
+
+
 def run_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's runs on their two main axes of variation."""
     cells = report_cells(read_table(spark, data_dir, "peptide_report"))

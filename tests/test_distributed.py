@@ -2,7 +2,6 @@
 
 import random
 import statistics
-from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 from unittest.mock import Mock
 
@@ -170,15 +169,3 @@ def test_similar_sets_equal_comparing_all_pairs(members, sets, threshold):
     )
     expected = [pair for pair in pairs if pair[3] >= threshold]
     assert_same_rows(set_joins.similar_pairs(members, threshold), expected)
-
-
-def test_weighted_candidates_miss_nothing_and_do_not_pair_up_a_hub(members, sets):
-    frequency = Counter(element for held in sets.values() for element in held)
-    found = set_joins.candidates_by_weight(set_joins.with_counts(members), 0.1)
-    candidates = set(rows_of(found, "owner_a", "owner_b"))
-    by_shared = defaultdict(set)
-    for a, b in combinations(sorted(sets), 2):
-        by_shared[frozenset(sets[a] & sets[b])].add((a, b))
-    for shared, pairs in by_shared.items():
-        assert pairs <= candidates or sum(1 / frequency[element] for element in shared) < 0.1
-    assert not by_shared[frozenset({99})] & candidates

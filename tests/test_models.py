@@ -2,21 +2,25 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from baitwise.analysis.curation import curated_labels
+from baitwise.distributed.set_joins import with_counts
+from baitwise.models import links
 from baitwise.models.calibration import calibrate_scores
 from baitwise.models.imputation import impute_quantities
 from baitwise.models.interactions import TEST_FROM, apply_classifier, classify_interactions
-from baitwise.models.logistic import prediction_quality
-from baitwise.models.principal_components import DENSE_LIMIT, run_principal_components
+from baitwise.models.logistic import coefficients, prediction_quality
+from baitwise.models.principal_components import run_principal_components
+from baitwise.models.protein_quantities import fit_protein_quantities
 from baitwise.models.run_baits import suggest_run_baits
-from baitwise.network.edges import ENDS, unordered
+from baitwise.network.edges import ENDS, both_ways, unordered
 from baitwise.plans import measurements, models
-from baitwise.sources.tables import read_table
-from tests.building import CELLS, LABELS, at, frame
+from baitwise.sources.tables import read_table, read_tables
+from tests.building import CELLS, LABELS, at, frame, measurement, store
 from tests.comparing import assert_same_rows, defined_rows, rows_of, run_sql
 
 
@@ -55,6 +59,28 @@ def test_own_scores_separate_the_curated_pairs(spark, medium_dir):
     assert prediction_quality(best, "score").first().auc > 0.85
 
 
+def test_every_measured_pair_gets_a_score(spark, medium_dir):
+    measured = [row[:3] for row in defined_rows(medium_dir, "replicate_summary")]
+    scored = measurements.interaction_scoring(spark, medium_dir).where("score BETWEEN 0 AND 1")
+    pairs = rows_of(scored, "study_id", "bait", "prey")
+    assert_same_rows(pairs, [pair for pair in measured if pair[1] != "CONTROL"])
+
+
+def test_a_lone_bait_with_one_run_still_separates_strong_from_weak_preys(spark, tmp_path):
+    preys = [("strong", "44000", "1000000"), ("weak", "44000", "1"), ("unweighed", None, "1000")]
+    store(tmp_path, "peptide_report", [measurement(1, "r", *prey) for prey in preys])
+    store(tmp_path, "run_baits", [(1, "r", "B", at())])
+    scored = measurements.interaction_scoring(spark, str(tmp_path))
+    assert_same_rows(
+        rows_of(scored, "prey", "score", "is_hit", "thin_evidence"),
+        [
+            ("strong", 1000 / 1001, True, "single_run,no_comparison"),
+            ("unweighed", 0.5, False, "single_run,no_comparison,unknown_length"),
+            ("weak", 1 / 1001, False, "single_run,no_comparison"),
+        ],
+    )
+
+
 def test_calibration_pools_adjacent_violators(spark, any_dir, as_at_scale):
     labels = defaultdict(list)
     for *_, label, score in defined_rows(any_dir, "labelled_scores"):
@@ -78,8 +104,27 @@ def test_calibration_without_curated_pairs_gives_no_probability(spark):
     assert rows_of(calibrate_scores(scores, frame(spark, [], "known_pairs"))) == [(0.5, 0, None)]
 
 
-@pytest.mark.parametrize("dense_limit", [DENSE_LIMIT, 0], ids=["direct", "iterative"])
-def test_principal_components_equal_a_singular_value_decomposition(spark, dense_limit):
+def assert_leading_axes(figures, levels):
+    centred = np.pad(levels - levels.mean(axis=0), ((0, 0), (0, 1)))
+    vectors, spreads, _ = np.linalg.svd(centred, full_matrices=False)
+    axes = vectors[:, :2] * spreads[:2]
+    farthest = axes[np.abs(axes).argmax(axis=0), [0, 1]]
+    assert figures[:, :2] == pytest.approx(axes * np.sign(farthest), abs=1e-4)
+    assert figures[0, 2:] == pytest.approx(np.cumsum(spreads**2)[:2] / np.sum(spreads**2))
+
+
+def test_all_studies_components_equal_a_singular_value_decomposition(spark, medium_dir):
+    columns = ["study_id", "run", "accession", "mean", "n"]
+    cells = pd.DataFrame(defined_rows(medium_dir, "protein_run_means"), columns=columns)
+    found = models.run_principal_components(spark, medium_dir).toPandas().sort_values("run")
+    for study, own in cells.groupby("study_id"):
+        means = own.pivot(index="run", columns="accession", values="mean").fillna(0).to_numpy()
+        if len(means) >= 3:
+            figures = found[found.study_id == study].iloc[:, 2:].to_numpy()
+            assert_leading_axes(figures, np.log2(1 + means.clip(min=0)))
+
+
+def test_principal_components_of_thin_flat_and_tied_studies(spark):
     draws = np.random.default_rng(8)
     clustered = draws.uniform(0, 20, (3, 40))[draws.integers(0, 3, 24)] + draws.random((24, 40))
     levels = {
@@ -88,6 +133,7 @@ def test_principal_components_equal_a_singular_value_decomposition(spark, dense_
         3: draws.uniform(1, 20, (6, 1)),
         4: np.full((3, 2), 0.1),
         5: np.ones((2, 2)),
+        6: 3 * np.eye(9),
     }
     cells = [
         (study, f"r{run:02d}", f"p{protein}", 2**level - 1)
@@ -95,16 +141,35 @@ def test_principal_components_equal_a_singular_value_decomposition(spark, dense_
         for (run, protein), level in np.ndenumerate(matrix)
         if level
     ]
-    found = sorted(rows_of(run_principal_components(frame(spark, cells, CELLS), dense_limit)))
-    assert {row[0] for row in found} == {1, 2, 3, 4}
+    found = sorted(rows_of(run_principal_components(frame(spark, cells, CELLS))))
+    assert {row[0] for row in found} == {1, 2, 3, 4, 6}
     assert {row[2:] for row in found if row[0] == 4} == {(0.0, 0.0, 0.0, 0.0)}
     for study in (1, 2, 3):
-        figures = np.array([row[2:] for row in found if row[0] == study])
-        centred = np.pad(levels[study] - levels[study].mean(axis=0), ((0, 0), (0, 1)))
-        vectors, spreads, _ = np.linalg.svd(centred, full_matrices=False)
-        axes = vectors[:, :2] * spreads[:2]
-        assert figures[:, :2] == pytest.approx(axes * np.sign(figures[0, :2] * axes[0]), abs=1e-4)
-        assert figures[0, 2:] == pytest.approx(np.cumsum(spreads**2)[:2] / np.sum(spreads**2))
+        assert_leading_axes(np.array([row[2:] for row in found if row[0] == study]), levels[study])
+    tied = np.array([row[2:] for row in found if row[0] == 6])
+    assert tied[:, :2].T @ tied[:, :2] == pytest.approx(9 * np.eye(2), abs=1e-9)
+    assert [*tied[:, :2].sum(axis=0), *tied[0, 2:]] == pytest.approx([0, 0, 1 / 8, 2 / 8])
+
+
+def test_fitted_quantities_are_the_least_squares_solution_of_each_block(spark):
+    draws = random.Random(4)
+    blocks = [
+        {(f"a{run}", f"A{peptide}") for run in range(5) for peptide in draws.sample(range(5), 3)},
+        {(f"b{run}", f"B{run + step}") for run in range(7) for step in (0, 1)},
+        {("c", "C1"), ("c", "C2")},
+    ]
+    rows = [(1, "P", "c", "A0", 0.0), (1, "P", "c", None, 1.0), (1, "P", None, "X", 1.0)]
+    expected = []
+    for block in map(sorted, blocks):
+        runs, peptides = (sorted(set(names)) for names in zip(*block))
+        values = [draws.uniform(5, 25) for _ in block]
+        rows += [(1, "P", *key, 2**v * by) for key, v in zip(block, values) for by in (0.5, 1.5)]
+        design = [[name in key for name in runs + peptides] for key in [*block, peptides]]
+        levels = np.linalg.lstsq(np.array(design, float), [*values, 0])[0]
+        n_peptides = Counter(run for run, _ in block)
+        expected += [(1, "P", r, runs[0], n_peptides[r], 2**x) for r, x in zip(runs, levels)]
+    schema = "study_id bigint, accession string, run string, peptide string, quantity double"
+    assert_same_rows(fit_protein_quantities(frame(spark, rows, schema)), expected)
 
 
 def test_most_typed_baits_are_recognised(spark, medium_dir):
@@ -146,21 +211,48 @@ def test_every_fifth_quantified_cell_is_hidden_from_the_model(spark):
     assert_same_rows(impute_quantities(frame(spark, cells, CELLS)), expected)
 
 
-def test_suggested_links_are_all_the_close_untested_pairs(spark, medium_dir, tmp_path):
-    partners = defaultdict(set)
+def test_suggested_links_equal_scoring_every_pair_with_a_common_partner(spark, medium_dir):
+    partners, terms = defaultdict(set), defaultdict(set)
     for a, b, *_ in defined_rows(medium_dir, "interaction_network"):
         partners[a].add(b)
         partners[b].add(a)
+    for protein, own in run_sql(medium_dir, "SELECT accession, terms FROM proteins")[1]:
+        terms[protein] = set(own or ()) - {None}
     both = "SELECT bait, prey FROM bait_scores UNION SELECT protein_a, protein_b FROM known_pairs"
     tested = set(map(frozenset, run_sql(medium_dir, both)[1]))
-    expected = [
-        (a, b, len(common), allocation)
+    tables = read_tables(spark, medium_dir, "bait_scores", "known_pairs", "proteins")
+    suggestions, quality, model = links.predict_missing_links(*tables)
+    intercept, weights = coefficients(model)
+
+    def scored(a, b, common):
+        allocation = sum(1 / len(partners[protein]) for protein in common)
+        sizes, n_terms = sorted([len(partners[a]), len(partners[b])]), len(terms[a] & terms[b])
+        features = [*np.log1p([allocation, len(common)]), len(common) / (sum(sizes) - len(common))]
+        logit = intercept + np.dot([*features, *np.log1p([*sizes, n_terms])], [*weights.values()])
+        return a, b, len(common), allocation, n_terms, 1 / (1 + np.exp(-logit))
+
+    candidates = [
+        scored(a, b, common)
         for a in partners
         for b in partners
         if a < b and {a, b} not in tested and (common := partners[a] & partners[b])
-        if (allocation := sum(1 / len(partners[protein]) for protein in common)) >= 0.1 - 1e-9
     ]
-    found = rows_of(models.predict_missing_links(spark, medium_dir, str(tmp_path)))
-    assert_same_rows([row[:4] for row in found], expected)
-    assert all(0 < row[-1] < 1 for row in found)
-    assert spark.read.parquet(f"{tmp_path}/quality").first().auc > 0.65
+    likely = [row for row in candidates if row[-1] >= 0.5]
+    assert_same_rows(suggestions, likely)
+    assert any(row[3] < 0.1 for row in likely) and len(likely) < len(candidates)
+    figures = quality.first()
+    assert figures.auc > 0.65 and figures.recall > 0.4
+
+
+def test_a_hub_pairs_up_only_those_of_its_partners_that_could_be_accepted(spark):
+    edges = [("hub", f"p{index:03d}") for index in range(200)] + [("p000", "q"), ("p001", "q")]
+    arcs = both_ways(frame(spark, edges, "protein_a string, protein_b string"))
+    partners = with_counts(arcs.toDF("owner", "element"))
+    functions = [("p007", ["t"]), ("p008", ["t", None]), ("p009", ["u"])]
+    catalogue = frame(spark, functions, "accession string, terms array<string>")
+    weights = dict(zip(links.FEATURES, [3.8, 1.3, -0.6, -1.2, 0.4, 1.9]))
+    proteins = links.describe_proteins(partners, catalogue)
+    found = set(rows_of(links.candidate_pairs(partners, proteins, weights, at_least=0.4)))
+    assert {("hub", "q"), ("p000", "p001")} <= found
+    # Of the 19,503 pairs that have nothing but the hub, only the one with a common term comes up.
+    assert {pair for pair in found if pair[0] >= "p002"} == {("p007", "p008")}
