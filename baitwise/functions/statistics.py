@@ -1,31 +1,35 @@
-"""Tail probabilities and moments as column expressions.
-
-The special functions come from Apache Commons Math, which ships with Spark.
-"""
+"""Tail probabilities and moments as column expressions."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Smaller probabilities are reported as 0.
 SMALLEST_PROBABILITY = 1e-300
 
+# The largest factorial that fits 64 bits. Beyond it Stirling's series is exact to rounding.
+EXACT_FACTORIALS = 20
+
 
-def _special(class_name: str, method: str, *arguments: Column) -> Column:
-    owner = F.lit(f"org.apache.commons.math3.special.{class_name}")
-    return F.reflect(owner, F.lit(method), *arguments).cast("double")
+def log_factorial(n: Column) -> Column:
+    """The natural logarithm of ``n!``, for a whole number given as a double."""
+    series = 1 / (12 * n) - 1 / (360 * n**3) + 1 / (1260 * n**5) - 1 / (1680 * n**7)
+    stirling = (n + 0.5) * F.log(n) - n + math.log(2 * math.pi) / 2 + series
+    return F.when(n > EXACT_FACTORIALS, stirling).otherwise(F.log(F.factorial(n.cast("int"))))
 
 
 def _log_choose(n: Column, k: Column) -> Column:
-    whole, chosen, rest = (_special("Gamma", "logGamma", x + 1.0) for x in (n, k, n - k))
-    return whole - chosen - rest
+    return log_factorial(n) - log_factorial(k) - log_factorial(n - k)
 
 
 def student_two_sided(t_value: Column, degrees: Column) -> Column:
-    """Two-sided probability of Student's t, for whole or fractional degrees of freedom."""
+    """Two-sided probability of Student's t, by Apache Commons Math, which ships with Spark."""
     x = degrees / (degrees + t_value * t_value)
-    return F.when(x.isNotNull(), _special("Beta", "regularizedBeta", x, degrees / 2, F.lit(0.5)))
+    method = (F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"))
+    return F.when(x.isNotNull(), F.reflect(*method, x, degrees / 2, F.lit(0.5)).cast("double"))
 
 
 def hypergeometric_tail(at_least: str, drawn: str, marked: str, population: str) -> Column:
