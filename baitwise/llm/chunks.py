@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MEMO_BYTES = 160 << 20
-BYTES_PER_ENTRY = 128
+from baitwise.llm.text import hash_strings
+
+MEMO_BYTES = 32 << 20
+MEMO_SLOTS = 1 << 22
 # A text on which shortcuts are compared with the library before they are trusted.
 PROBE = "It's  a Probe.\n\n12 345\tÉnds here,  or there?! \n"
 
@@ -77,26 +79,33 @@ def summed(numbers: np.ndarray | pa.Array, offsets: np.ndarray | pa.Array) -> np
 
 
 class ChunkMemo:
-    """Applies ``compute`` to the chunks of texts, and remembers about ``MEMO_BYTES`` of that."""
+    """Applies ``compute`` to the chunks of texts, and remembers about ``MEMO_BYTES`` of that.
+
+    Chunks and results lie in flat arrays, at a quarter of the memory of a dictionary. A chunk's
+    hash names one slot with its place there; if another chunk has that slot, it is computed anew.
+    """
 
     def __init__(self, compute: Callable[[list[str]], pa.Array]):
         self._compute = compute
-        self._places: dict[str, int] = {}
-        self._results: list[pa.Array] = []
-        self._n_bytes = 0
+        self._slots: np.ndarray | None = None
+        self._chunks = self._results = pa.nulls(0)
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every chunk, and the offsets of each text's chunks among them."""
-        if self._n_bytes > MEMO_BYTES:
-            self._places, self._results, self._n_bytes = {}, [], 0
+        if self._slots is None or self._chunks.nbytes + self._results.nbytes > MEMO_BYTES:
+            # Place 0 stands for a free slot, since no chunk is empty.
+            self._slots = np.zeros(MEMO_SLOTS, np.int32)
+            self._chunks, self._results = pa.array([""]), self._compute([""])
         chunks, offsets = cut_chunks(texts)
         encoded = chunks.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int32, len(distinct))
-        new = distinct[places < 0].tolist()
-        fresh = self._compute(new)
-        places[places < 0] = len(self._places) + np.arange(len(new))
-        self._places.update(zip(new, count(len(self._places))))
-        self._results = [pa.concat_arrays([*self._results, fresh])]
-        self._n_bytes += BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + fresh.nbytes
-        return self._results[0].take(places).take(encoded.indices), offsets
+        slots = hash_strings(encoded.dictionary) % MEMO_SLOTS
+        places = self._slots[slots]
+        is_new = np.asarray(pc.not_equal(self._chunks.take(places), encoded.dictionary))
+        new, is_free = encoded.dictionary.filter(is_new), places == 0
+
+        fresh = self._compute(np.asarray(new).tolist())
+        places[is_new] = len(self._chunks) + np.arange(len(new))
+        self._slots[slots[is_free]] = places[is_free]
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._results = pa.concat_arrays([self._results, fresh])
+        return self._results.take(places).take(encoded.indices), offsets

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baitwise.llm import packing, token_codec
+from baitwise.llm import packing
 from baitwise.llm.chunks import tokenizer_file
 from baitwise.llm.jaccard_join import Similarity, jaccard_components
 from baitwise.llm.language_id import fit_languages, identify_languages
 from baitwise.llm.main_text import extract_main_text
 from baitwise.llm.quality_classifier import fit_quality, score_quality
 from baitwise.llm.quality_rules import apply_rules, fit_references
+from baitwise.llm.token_codec import round_trip
 from baitwise.llm.token_counts import count_tokens
 from baitwise.llm.top_k import quantize, top_k
 from baitwise.llm.toxicity import fit_toxicity, score_toxicity
@@ -103,9 +104,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
-    path = tokenizer_file(WORD_TOKENIZER)
-    encoded = token_codec.encode(read(spark, data_dir, "documents"), path)
-    return token_codec.decode(encoded, path).select(
+    return round_trip(read(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

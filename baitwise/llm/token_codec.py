@@ -7,6 +7,8 @@ operations test all neighbours at once, and only the words that fail are merged
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -43,6 +45,17 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFra
     return add_columns(encoded, lists, "decoded string", _Decoder(tokenizer_path))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+    both = partial(_there_and_back, Encoder(Vocabulary(tokenizer_path)), _Decoder(tokenizer_path))
+    return add_columns(docs, text_of(text), "ids array<int>, decoded string", both)
+
+
+def _there_and_back(encoder: Encoder, decoder: _Decoder, texts: pa.Array) -> Columns:
+    (ids,) = encoder(texts)
+    return ids, *decoder(ids)
+
+
 class Encoder:
     """Encodes portions of texts.
 
