@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from baitwise.distributed.checkpoints import measure
 from baitwise.llm.batches import text_of
 
-N_SALTS = 256
+ROWS_PER_STRATUM = 128
 MAX_LABELS = 1000
 
 
@@ -38,23 +38,23 @@ def sample_texts(
     draw = F.xxhash64(body).alias("draw")
     sizes = docs.select(F.col(key).alias("key"), draw, F.octet_length(body).alias("size"))
     known = labels.select(key, label).toDF("key", "label").dropna().distinct()
-    chosen = (
+    # Strata by hash share the bound evenly, so that no task has to sort all rows of a label.
+    n_strata = math.ceil(bound.rows / ROWS_PER_STRATUM)
+    in_order = Window.partitionBy("label", F.pmod("draw", F.lit(n_strata))).orderBy("draw")
+    fits = F.col("size") <= bound.n_bytes // n_strata
+    chosen = measure(
         sizes.join(known, "key")
         .select("label", "draw", "size")
         .distinct()
-        .where(F.col("size") <= bound.n_bytes)
-    )
-    # The first cut bounds what the second one sorts for a label in one task.
-    for group in (["label", F.pmod("draw", F.lit(N_SALTS))], ["label"]):
-        in_order = Window.partitionBy(*group).orderBy("draw")
-        chosen = chosen.withColumn("rank", F.row_number().over(in_order))
-        chosen = chosen.where(F.col("rank") <= bound.rows)
-    within = chosen.withColumn("size", F.sum("size").over(in_order))
-    chosen = measure(
-        within.where(F.col("size") <= bound.n_bytes), n_labels=F.count_if(F.col("rank") == 1)
+        .where(fits)
+        .withColumn("rank", F.row_number().over(in_order))
+        .where(F.col("rank") <= bound.rows // n_strata)
+        .withColumn("size", F.sum("size").over(in_order))
+        .where(fits),
+        n_labels=F.approx_count_distinct("label"),
     )
     if chosen.figures["n_labels"] > MAX_LABELS:
-        raise ValueError(f"the column {label} has more than {MAX_LABELS} different labels")
+        raise ValueError(f"the column {label} has too many labels, about {MAX_LABELS} or more")
     wanted = F.broadcast(chosen.rows.select("label", "draw"))
     return docs.select(draw, body.alias("text")).join(wanted, "draw").distinct()
 
