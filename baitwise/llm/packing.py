@@ -62,20 +62,25 @@ def pack(
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     rows = stage(
         pieces.drop("sequence_id", "offset").select(
-            length.cast("long").alias("length"), F.struct("*").alias("row")
+            F.monotonically_increasing_id().alias("id"),
+            length.cast("long").alias("length"),
+            F.struct(*order).alias("order"),
+            F.struct("*").alias("row"),
         )
     )
     histogram = dict(rows.where("length > 0").groupBy("length").count().collect())
     planned = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
     slots = spark.createDataFrame(pa.table(list(planned.T), Slots._fields))
 
-    ranked = number_rows(rows, ["length"], [F.col("row")[name] for name in order], "rank")
+    # Only lengths and keys are ranked, so that the pieces themselves are shuffled just once.
+    ranked = number_rows(rows.drop("row"), ["length"], ["order", "id"], "rank")
     in_run = F.expr("length = slot_length AND rank - first_rank BETWEEN 0 AND n_slots - 1")
-    return ranked.join(F.broadcast(slots), in_run, "left").selectExpr(
-        "row.*",
+    places = ranked.join(F.broadcast(slots), in_run, "left").selectExpr(
+        "id",
         "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
         "first_offset + (rank - first_rank) % per_sequence * length AS offset",
     )
+    return rows.join(places, "id").select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

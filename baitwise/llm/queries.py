@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baitwise.llm import packing
 from baitwise.llm.chunks import tokenizer_file
 from baitwise.llm.jaccard_join import Similarity, jaccard_components
 from baitwise.llm.language_id import fit_languages, identify_languages
 from baitwise.llm.main_text import extract_main_text
+from baitwise.llm.packing import cut_pieces, pack
 from baitwise.llm.quality_classifier import fit_quality, score_quality
 from baitwise.llm.quality_rules import apply_rules, fit_references
 from baitwise.llm.token_codec import round_trip
@@ -71,15 +71,15 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), SEPARATOR_ID, CONTEXT_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces that fit a sequence, with a checksum beside their ids."""
+    pieces = cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), SEPARATOR_ID, CONTEXT_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens, one row per piece."""
-    return packing_manifest(read(spark, data_dir, "documents"))
+    """Where each piece of each document goes in sequences of 2048 tokens."""
+    return pack(document_pieces(read(spark, data_dir, "documents")).drop("ids"), CONTEXT_TOKENS)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from baitwise.distributed.checkpoints import stage
 from baitwise.llm.jaccard_join import drop_near_duplicates
+from baitwise.llm.packing import pack
 from baitwise.llm.quality_classifier import fit_quality, score_quality
 from baitwise.llm.quality_rules import apply_rules, fit_references
-from baitwise.llm.queries import MIN_QUALITY, packing_manifest, read, training_labels
+from baitwise.llm.queries import CONTEXT_TOKENS, MIN_QUALITY, document_pieces, read, training_labels
 
 
 def keep_classified_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,11 +46,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of at most 2048 tokens.
+    """Tokenize every row, and give its pieces their places in sequences of at most 2048 tokens.
 
     A null or empty text is just the separator. Null and repeated ids are packed like any other.
     """
-    return packing_manifest(docs)
+    return pack(document_pieces(docs), CONTEXT_TOKENS)
 
 
 STAGES = [
@@ -61,7 +62,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the pieces with their places."""
+    """Apply all stages to the folder's documents, and return the pieces with their places.
+
+    ``baitwise.llm.packing.assemble`` joins these into one row per sequence.
+    """
     docs = read(spark, sf_dir, "documents")
     for _, function in STAGES:
         docs = stage(function(spark, docs, sf_dir))

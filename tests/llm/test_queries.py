@@ -87,10 +87,11 @@ def test_the_pipeline_packs_each_good_text_once(spark, small_dir):
     texts = column_by_id(small_dir, "documents", "text")
     quality = column_by_id(small_dir, "labels", "quality")
     result = corpus_pipeline.run(spark, small_dir)
-    pieces = rows_of(result, "doc_id", "start", "length", "ids_crc32")
-    for key, start, length, checksum in pieces:
+    pieces = rows_of(result, "doc_id", "start", "length", "ids", "ids_crc32")
+    for key, start, length, packed, checksum in pieces:
         ids = [*library.encode(texts[key], add_special_tokens=False).ids, 0]
-        assert zlib.crc32(np.array(ids[start : start + length], "<u4")) == checksum
+        assert packed == np.array(ids[start : start + length], "<u4").tobytes()
+        assert checksum == zlib.crc32(packed)
     kept = {key for key, *_ in pieces}
     assert len({texts[key] for key in kept}) == len(kept) > 0.7 * len(texts)
     assert all(quality.get(key, 1) for key in kept)
