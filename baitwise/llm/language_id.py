@@ -59,9 +59,8 @@ def fit_languages(
     Document frequencies come from all of them. Each language is clustered in a task of its own,
     on a sample of distinct texts within ``bound``. Texts without letters teach nothing.
     """
-    body = text_of(text)
-    labelled = docs.select(F.xxhash64(body), body, F.col(language).cast("string"))
-    labelled = labelled.toDF("key", "text", "language").where("language IS NOT NULL")
+    labelled = docs.select(text_of(text), F.col(language).cast("string")).toDF("text", "language")
+    labelled = labelled.where("language IS NOT NULL")
     counts = sum_counters(labelled, F.col("text"), N_FEATURES + 1, _frequencies, VECTORS_AT_ONCE)
     idf = (1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))).astype(np.float32)
 
@@ -79,7 +78,7 @@ def fit_languages(
         )
 
     schema = "language string, index long, centroid array<float>, low_cosines array<float>"
-    sample = sample_texts(labelled, labelled, "language", bound, "key", "text")
+    sample = sample_texts(labelled, "language", bound)
     fitted = sample.groupBy("label").applyInArrow(fit_one, schema).toArrow()
     fitted = fitted.sort_by([("language", "ascending"), ("index", "ascending")])
     return LanguageModel(

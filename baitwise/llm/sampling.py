@@ -26,25 +26,33 @@ class SampleBound:
 
 
 def sample_texts(
-    docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound, key: str, text: str
+    docs: DataFrame,
+    label: str,
+    bound: SampleBound,
+    labels: DataFrame | None = None,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Whole texts with their ``label``, chosen in the order of their hash ``draw``.
 
-    Labels reach texts by ``key``; null keys and null labels teach nothing. Copies of a text count
-    once per label, so that a large group of them cannot take over. Only hashes and sizes are
-    shuffled to choose, and the choice does not depend on partitioning.
+    The label is a column of ``docs``, or of ``labels`` under the same ``key``. Null labels and null
+    keys teach nothing. Copies of a text count once per label, so that a large group of them cannot
+    take over. Only hashes and sizes are shuffled to choose, and partitioning has no say.
     """
     body = text_of(text)
-    draw = F.xxhash64(body).alias("draw")
-    sizes = docs.select(F.col(key).alias("key"), draw, F.octet_length(body).alias("size"))
-    known = labels.select(key, label).toDF("key", "label").dropna().distinct()
+    draw, size = F.xxhash64(body).alias("draw"), F.octet_length(body).alias("size")
+    if labels is None:
+        candidates = docs.select(F.col(label).alias("label"), draw, size)
+    else:
+        known = labels.select(key, label).toDF("key", "label").distinct()
+        candidates = docs.select(F.col(key).alias("key"), draw, size).join(known, "key").drop("key")
+
     # Strata by hash share the bound evenly, so that no task has to sort all rows of a label.
     n_strata = math.ceil(bound.rows / ROWS_PER_STRATUM)
     in_order = Window.partitionBy("label", F.pmod("draw", F.lit(n_strata))).orderBy("draw")
     fits = F.col("size") <= bound.n_bytes // n_strata
     chosen = measure(
-        sizes.join(known, "key")
-        .select("label", "draw", "size")
+        candidates.where("label IS NOT NULL")
         .distinct()
         .where(fits)
         .withColumn("rank", F.row_number().over(in_order))
@@ -74,7 +82,7 @@ class BinarySample:
         """Collect ``sample_texts`` for the labels 0 and 1. Other labels teach nothing."""
         flag = F.col(label).try_cast("int")
         flags = labels.where(flag.isin(0, 1)).select(key, flag.alias(label))
-        table = sample_texts(docs, flags, label, bound, key, text).toArrow()
+        table = sample_texts(docs, label, bound, flags, key, text).toArrow()
         table = table.sort_by([("draw", "ascending"), ("label", "ascending")])
         n_rows, n_positive = flags.agg(F.count("*"), F.count_if(flag == 1)).first()
         texts, is_positive = table["text"].combine_chunks(), table["label"].to_numpy() == 1

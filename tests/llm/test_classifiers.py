@@ -46,9 +46,8 @@ def test_samples_are_bounded_distinct_and_independent_of_partitioning(spark):
     rows += [(f"{n:030}", 2) for n in range(20)] + [("x" * 101, 2)]
     docs, labels = labelled(spark, rows)
     one, other = (
-        sorted(rows_of(sample, "label", "text"))
+        sorted(rows_of(sample_texts(dealt, "toxic", SampleBound(5, 100), labels), "label", "text"))
         for dealt in (docs, docs.repartition(3))
-        for sample in [sample_texts(dealt, labels, "toxic", SampleBound(5, 100), "doc_id", "text")]
     )
     assert one == other and [label for label, _ in one] == [0] * 5 + [1] + [2] * 3
 
