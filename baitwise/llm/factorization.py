@@ -11,6 +11,8 @@ from baitwise.llm.sampling import sigmoid
 N_STEPS = 400
 LEARNING_RATE = 0.2
 INITIAL_SPREAD = 0.05
+# Factors cost more than weights, so they are left with what weights alone cannot explain.
+FACTOR_PRICE = 4
 MOMENTUM, SCALE_MEMORY = 0.9, 0.99
 
 
@@ -63,7 +65,7 @@ def fit_machine(
         typical = np.sqrt(scale.sum(axis=1, keepdims=True) / (1 - SCALE_MEMORY**step))
         rate = LEARNING_RATE / (typical + penalty)
         state -= rate * momentum
-        for part in (state[:-1, :1], state[:-1, 1:]):
-            length = np.linalg.norm(part, axis=1, keepdims=True)
-            part *= 1 - rate[:-1] * penalty / np.maximum(length, rate[:-1] * penalty)
+        for part, price in ((state[:-1, :1], 1), (state[:-1, 1:], FACTOR_PRICE)):
+            shrink = rate[:-1] * penalty * price
+            part *= 1 - shrink / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), shrink)
     return machine()

@@ -20,10 +20,11 @@ from baitwise.llm.factorization import FactorizationMachine, fit_machine
 from baitwise.llm.sampling import BinarySample, SampleBound, sigmoid
 from baitwise.llm.text import Words, count_matrix, hash_strings
 
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (4, 5, 7)
 HASH_BITS = 40
 # One occurrence gives half of a term's full value in a text of this many words.
 PIVOT_WORDS = 100
+FEWEST_WORDS = 10
 # Terms enter the model by their association with the label or, as possible partners in an
 # interaction, by their frequency in toxic texts.
 N_TELLING_TERMS = 384
@@ -112,7 +113,7 @@ def _features(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
 
 def _saturated(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """Further occurrences add less and less, and a longer text needs more of them."""
-    return counts / (counts + np.sqrt(np.maximum(n_words / PIVOT_WORDS, 1)))
+    return counts / (counts + np.sqrt(np.maximum(n_words, FEWEST_WORDS) / PIVOT_WORDS))
 
 
 def _choose_terms(sample: BinarySample) -> np.ndarray:
