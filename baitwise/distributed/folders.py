@@ -90,7 +90,8 @@ def claim(spark: SparkSession, path: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which
+    is removed when the application ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -101,7 +102,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not is_single_machine(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="baitwise-"))
+        system, location = _locate(spark, f"file:{tempfile.mkdtemp(prefix='baitwise-')}")
+        system.deleteOnExit(location)
+        context.setCheckpointDir(location.toString())
     return context.getCheckpointDir()
 
 
