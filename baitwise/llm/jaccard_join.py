@@ -26,15 +26,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from baitwise.distributed.checkpoints import stage
+from baitwise.distributed.checkpoints import materialize, stage
 from baitwise.distributed.joins import attach
 from baitwise.llm.batches import PORTION_ROWS, Columns, add_columns, portions, sum_counters, text_of
 from baitwise.llm.shingles import shingle_sets
 from baitwise.llm.signature_tree import common_bits, shared_bitmaps, similar_pairs
-from baitwise.network.components import connected_components
-from baitwise.network.edges import ENDS
+from baitwise.network.components import contract
 from baitwise.session import task_count
 
 
@@ -99,22 +98,23 @@ def _classify(docs: DataFrame, similarity: Similarity, key: str, text: str) -> D
     """Each row's ``key``, ``digest``, ``size``, ``component``, ``component_id`` and ``n_links``."""
     texts = docs.select(F.col(key).alias("key"), _digest(text), text_of(text).alias("text"))
     sets = stage(_describe_sets(texts, similarity))
-    by_class = sets.where("size > 0").groupBy("class")
     classes = stage(
-        by_class.agg(
+        sets.where("size > 0")
+        .groupBy("class", "member", "size")
+        .agg(
             F.min("digest").alias("digest"),
             F.min("key").alias("first"),
             F.count("*").alias("n_copies"),
+            F.first("prefix").alias("prefix"),
         )
     )
-    prefixes = by_class.agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-    members = _group_members(prefixes, similarity.ratio)
+    members = _group_members(classes, similarity.ratio)
     found = stage(_traverse_tiles(_tiles(texts, classes, members, similarity), similarity))
 
-    forest = found.where("class != root").select("class", "root").distinct()
-    components = connected_components(forest.toDF(*ENDS)).toDF("class", "component")
+    forest = found.where("class != root").select("class", "root")
+    components = contract(forest).toDF("class", "component")
     partners = found.groupBy("class").agg(F.sum("n_partners").alias("n_partners"))
-    linked = stage(
+    linked = materialize(
         classes.join(components, "class", "left")
         .join(partners, "class", "left")
         .selectExpr(
@@ -140,14 +140,19 @@ def _digest(text: str) -> Column:
 
 
 def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Replace each text by its set's ``size``, fingerprint ``class`` and rarest shingles."""
+    """Replace each text by its set's ``size``, fingerprint ``class`` and rarest shingles.
+
+    ``member`` is a short name for the class; a clash of two only adds members to a group. It sorts
+    first the sets whose rarest shingles are the most common. Such a set lies at the centre of its
+    near copies and is in all their buckets, so as their anchor it gives them a single group.
+    """
     counters = sum_counters(
         texts, F.col("text"), similarity.n_counters, partial(_count_shingles, similarity)
     )
     # Any order that all tasks share is right. Sixteen bits make sorting by it cheap.
     frequency = np.unique(counters, return_inverse=True)[1].clip(max=0xFFFF).astype(np.uint16)
     describe = partial(_describe_portion, similarity, frequency)
-    schema = "size long, class binary, prefix array<long>"
+    schema = "size long, class binary, member long, prefix array<long>"
     return add_columns(texts, F.col("text"), schema, describe).drop("text")
 
 
@@ -157,25 +162,22 @@ def _count_shingles(similarity: Similarity, texts: pa.Array) -> np.ndarray:
 
 
 def _describe_portion(similarity: Similarity, frequency: np.ndarray, texts: pa.Array) -> Columns:
-    sets = shingle_sets(texts, similarity.width)
     shared, whole = similarity.ratio.as_integer_ratio()
-    prefixes = []
-    for shingles in sets:
+    rows = []
+    for shingles in shingle_sets(texts, similarity.width):
         may_lack = len(shingles) * (whole - shared) // whole
-        rarest_first = np.argsort(frequency[shingles % len(frequency)], kind="stable")
-        prefixes.append(shingles[rarest_first[: may_lack + 1]])
-    return [len(s) for s in sets], [xxh3_128_digest(s) for s in sets], prefixes
-
+        frequencies = frequency[shingles % len(frequency)]
+        rarest = np.argsort(frequencies, kind="stable")[: may_lack + 1]
+        commonness = int(frequencies[rarest].sum()) // (may_lack + 1)
+        member = (xxh3_64_intdigest(shingles) >> 17) - (commonness << 47)
+        rows.append((len(shingles), xxh3_128_digest(shingles), member, shingles[rarest]))
+    return list(map(list, zip(*rows)))
 
-def _group_members(prefixes: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each ``anchor`` with the ``member`` classes that may link in its buckets, and their ``size``.
 
-    Classes go by a 64-bit hash here, to keep rows short. A clash only adds members to a group.
-    """
+def _group_members(classes: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each ``anchor`` with every ``member`` that may link in its buckets, and its ``size``."""
     shared, whole = ratio.as_integer_ratio()
-    postings = prefixes.select(
-        F.xxhash64("class").alias("member"), "size", F.posexplode("prefix").alias("at", "shingle")
-    )
+    postings = classes.select("member", "size", F.posexplode("prefix").alias("at", "shingle"))
     repeated = postings.groupBy("shingle").count().where("count > 1").select("shingle")
     # If a shingle is the first that a set shares with another, that one's size is at most `reach`.
     reach = f"(size - at) * {whole + shared} div {shared} - size AS reach"
@@ -223,13 +225,13 @@ def _tiles(
         attach(members, groups, ["anchor"])
         .groupBy("member")
         .agg(F.sort_array(F.collect_set(F.struct("anchor", "n_blocks"))).alias("groups"))
-        .join(classes, F.col("member") == F.xxhash64("class"))
+        .join(classes, "member")
         .select("digest", "class", "n_copies", "groups")
     )
     return (
         texts.select("digest", "text")
+        .dropDuplicates(["digest"])
         .join(wanted, "digest")
-        .distinct()
         .select("*", F.posexplode("groups").alias("n_earlier", "group"))
         .withColumn("block", F.expr("pmod(xxhash64(class, group.anchor), group.n_blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, group.n_blocks - 1))"))
@@ -265,7 +267,7 @@ def _traverse_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
     return (
         tiles.repartition(task_count(tiles.sparkSession), "tile")
-        .sortWithinPartitions("tile")
+        .sortWithinPartitions("tile", "class")
         .mapInArrow(traverse, "class binary, root binary, n_partners long")
     )
 
@@ -275,6 +277,7 @@ def _link_tile(tile: list[dict], has_two_blocks: bool, ratio: Fraction) -> Itera
     a, b = similar_pairs([row["shingles"] for row in tile], ratio, sides)
     if not len(a):
         return
+    roots = _roots(len(tile), a, b)
     # A pair that meets in several groups counts in the first of them only.
     earlier = shared_bitmaps([np.array(row["earlier_groups"], np.int64) for row in tile])
     is_new = common_bits(earlier, earlier, a, b) == 0
@@ -283,7 +286,7 @@ def _link_tile(tile: list[dict], has_two_blocks: bool, ratio: Fraction) -> Itera
     n_copies = np.array([row["n_copies"] for row in tile])
     n_partners = np.zeros(len(tile), np.int64)
     np.add.at(n_partners, np.concatenate([a, b]), n_copies[np.concatenate([b, a])])
-    for row, root, count in zip(tile, _roots(len(tile), a, b), n_partners.tolist()):
+    for row, root, count in zip(tile, roots, n_partners.tolist()):
         if count:
             yield {"class": row["class"], "root": tile[root]["class"], "n_partners": count}
 
