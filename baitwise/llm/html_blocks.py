@@ -24,6 +24,7 @@ RAW_TEXT_END = {
     for tag in ("script", "style", "textarea", "title")
 }
 TRANSPARENT = frozenset(["html", "head", "body"])
+LAYOUT = frozenset(["div", "td"])
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # The open elements that a start tag ends, beside a paragraph.
 IMPLIED_ENDS = {
@@ -52,12 +53,16 @@ OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class TagPath:
-    """All block elements of a page that the same tags and names lead to from the root."""
+    """All block elements of a page that the same tags and names lead to from the root.
+
+    Nameless layout elements could hold anything, so paths through them also go by their ``place``.
+    """
 
     parent: TagPath | None = field(repr=False)
     tag: str
     # The lower-case words of the element's class, id and role, by attribute value.
     names: tuple[tuple[str, ...], ...]
+    place: int | None = None
     n_elements: int = 0
 
 
@@ -102,7 +107,7 @@ class _Page:
     """The open elements, and the paths and blocks so far."""
 
     def __init__(self) -> None:
-        root = TagPath(None, "body", (), 1)
+        root = TagPath(None, "body", (), n_elements=1)
         self.paths: dict[tuple, TagPath] = {(): root}
         self.blocks: list[Block] = []
         self._open = [_Element("body", root, False, False)]
@@ -170,6 +175,9 @@ class _Page:
             if attribute in NAMING_ATTRIBUTES
             for name in value.split()
         )
+        if parent.tag in LAYOUT and not parent.names:
+            key = (parent.parent, parent.tag, (), parent.n_elements)
+            parent = self.paths.setdefault(key, TagPath(*key, n_elements=1))
         key = (parent, tag, names)
         path = self.paths.get(key) or self.paths.setdefault(key, TagPath(*key))
         path.n_elements += 1

@@ -67,7 +67,7 @@ def main_text(html: str) -> str:
     totals = _add_up(blocks)
     weights = _markup_weights(paths, totals)
     fused = {path: weights[path] * own.fused(path) for path, own in totals.items() if weights[path]}
-    smooth = _smoothed(paths, fused)
+    smooth = _smoothed(paths, fused, _passing_shares(paths, totals))
     cut = THRESHOLD * max(fused.values(), default=0)
     chosen = {path for path in fused if smooth[path] > cut}
     # Smoothing would let a list of links pass as part of the text around it.
@@ -115,12 +115,8 @@ def _add_up(blocks: list[Block]) -> dict[TagPath, _Totals]:
 def _markup_weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> dict[TagPath, float]:
     """0 in page furniture, and otherwise higher the more surely the markup means the article."""
     root = paths[0]
-    n_chars = Counter({path: own.n_chars for path, own in totals.items()})
-    around_main = {path for path in paths if path.tag in ("h1", "main")}
-    for path in reversed(paths[1:]):
-        n_chars[path.parent] += n_chars[path]
-        if path in around_main:
-            around_main.add(path.parent)
+    n_chars = _with_descendants(paths, {path: own.n_chars for path, own in totals.items()})
+    n_main = _with_descendants(paths, {path: 1 for path in paths if path.tag in ("h1", "main")})
     with_headline = {path.parent for path in paths if path.tag == "h1"}
 
     marks: dict[TagPath, dict[str, int]] = {root: {}}
@@ -128,7 +124,7 @@ def _markup_weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> dic
         own = marks[path] = dict(marks[path.parent])
         kinds = _furniture_kinds(path) - ({"header"} if ARTICLE_TAGS & own.keys() else set())
         # A form or a "sidebar-wrap" around the headline and most of the text is only a wrapper.
-        wraps_page = path in around_main and 2 * n_chars[path] > n_chars[root]
+        wraps_page = n_main[path] > 0 and 2 * n_chars[path] > n_chars[root]
         if "header" in kinds or (kinds and not wraps_page):
             own["furniture"] = 0
         if path.tag in ARTICLE_TAGS and path.n_elements == 1:
@@ -143,20 +139,38 @@ def _furniture_kinds(path: TagPath) -> set[str]:
     return (words & FURNITURE_WORDS) | ({path.tag} & FURNITURE_TAGS)
 
 
-def _smoothed(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Each path's best score from any path, after the decay on the way between the two."""
-    in_article, passing = set(), {}
+def _passing_shares(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> dict[TagPath, float]:
+    """How much of a score passes between each path and its parent."""
+    n_blocks = _with_descendants(paths, {path: own.n_blocks for path, own in totals.items()})
+    in_article, shares = set(), {}
     for path in paths[1:]:
         if path.tag == "article" or path.parent in in_article:
             in_article.add(path)
-        if path.tag in FLOW_TAGS or path.parent in in_article:
-            passing[path] = 1.0
+        flows = n_blocks[path] == 1 if path.place else path.tag in FLOW_TAGS
+        is_page_part = path.place or path.parent is paths[0] or path.tag == "article"
+        if flows or path.parent in in_article:
+            shares[path] = 1.0
         else:
-            passing[path] = DECAY**2 if path.parent is paths[0] or path in in_article else DECAY
+            shares[path] = DECAY**2 if is_page_part else DECAY
+    return shares
 
+
+def _smoothed(
+    paths: list[TagPath], scores: dict[TagPath, float], shares: dict[TagPath, float]
+) -> dict[TagPath, float]:
+    """Each path's best score from any path, after the decay on the way between the two."""
     smooth = defaultdict(float, scores)
     for path in reversed(paths[1:]):
-        smooth[path.parent] = max(smooth[path.parent], smooth[path] * passing[path])
+        smooth[path.parent] = max(smooth[path.parent], smooth[path] * shares[path])
     for path in paths[1:]:
-        smooth[path] = max(smooth[path], smooth[path.parent] * passing[path])
+        # A headline often stands just outside the container of its text.
+        share = 1 / DECAY if path.tag == "h1" else shares[path]
+        smooth[path] = max(smooth[path], smooth[path.parent] * share)
     return smooth
+
+
+def _with_descendants(paths: list[TagPath], counts: dict[TagPath, int]) -> Counter[TagPath]:
+    summed = Counter(counts)
+    for path in reversed(paths[1:]):
+        summed[path.parent] += summed[path]
+    return summed

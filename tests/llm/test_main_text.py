@@ -27,7 +27,7 @@ LAYOUTS = {
         f"<div class='post'><h1>Flood</h1><div class='text'>{BODY}</div></div>"
         f"<div class='sidebar'><p>{LONG}</p></div><div class='comment'><p>{LONG}</p></div></div>"
     ),
-    "nameless divs": (
+    "meaningless names": (
         f"<div class='a'>{MENU}</div><div class='b'><h1>Flood</h1>{BODY}</div><div class='c'>"
         + f"<div><b>Reader</b><p>{REMARK}</p></div>" * 30
         + "</div><div class='d'><p>All rights reserved, 2024.</p></div>"
@@ -35,6 +35,14 @@ LAYOUTS = {
     "table in a form": (
         f"<form><table><tr><td class='l'>{MENU}<td class='r'><h1>Flood</h1>{BODY}</table></form>"
     ),
+    "nameless divs": (
+        f"<div><div>{MENU}</div><div><p>{REMARK}</p></div><h1>Flood</h1><div>{BODY}</div>"
+        f"<div><h2>More</h2><p>{REMARK}</p></div><div>Printed today.</div></div>"
+    ),
+    "nameless table": (
+        f"<table><tr><td>Gazette<tr><td>{MENU}<td><h1>Flood</h1>{BODY}<td><p>{REMARK}</p>"
+        "<tr><td>All rights reserved, 2024.</table>"
+    ),
     "bare": f"<title>Gazette</title>{MENU}<h1>Flood</h1>{BODY}<div>Printed today.</div>",
 }
 
@@ -50,6 +58,15 @@ def test_ratios_decide_without_any_hint_from_the_markup():
     assert main_text(page) == f"{LONG}\n\nEnd"
 
 
+@pytest.mark.parametrize(
+    "block", ["<div>{}</div>", "<div><p>{}</p></div>", "<section><p>{}</section>", "{}<br><br>"]
+)
+def test_short_paragraphs_stay_however_they_are_wrapped(block):
+    texts = [LONG, "Short", LONG]
+    page = f"{MENU}<div class='x'>{''.join(map(block.format, texts))}</div><div>Bye.</div>"
+    assert main_text(page) == "\n\n".join(texts)
+
+
 @pytest.mark.parametrize(
     ("inner", "text"),
     [
