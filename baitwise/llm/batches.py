@@ -18,6 +18,7 @@ from baitwise.session import share_code
 PORTION_ROWS = 4096
 PORTION_BYTES = 4 << 20
 COUNTERS_PER_ROW = 1 << 14
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -125,6 +126,13 @@ def as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
 
 
 def _share(frame: DataFrame, function: Callable) -> Broadcast:
-    """Send a function and the fixed-size model bound to it once to each worker, not per task."""
-    share_code(frame.sparkSession)
-    return frame.sparkSession.sparkContext.broadcast(function)
+    """Send a function and the fixed-size model bound to it once to each worker, not per task.
+
+    Spark holds several copies of each batch of texts on its way to Python. Unless the session sets
+    its own limit on their size, it is given one that lets a batch pass as a single portion.
+    """
+    spark = frame.sparkSession
+    share_code(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, PORTION_BYTES * 7 // 8)
+    return spark.sparkContext.broadcast(function)

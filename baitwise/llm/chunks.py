@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 from baitwise.llm.text import hash_strings
 
-MEMO_BYTES = 32 << 20
-MEMO_SLOTS = 1 << 22
+MEMO_BYTES = 24 << 20
+MEMO_SLOTS = 1 << 21
 # A text on which shortcuts are compared with the library before they are trusted.
 PROBE = "It's  a Probe.\n\n12 345\tÉnds here,  or there?! \n"
 
@@ -108,4 +108,6 @@ class ChunkMemo:
         self._slots[slots[is_free]] = places[is_free]
         self._chunks = pa.concat_arrays([self._chunks, new])
         self._results = pa.concat_arrays([self._results, fresh])
+        # The outgrown arrays are too small to be used again, yet Arrow would hold on to them.
+        pa.default_memory_pool().release_unused()
         return self._results.take(places).take(encoded.indices), offsets
