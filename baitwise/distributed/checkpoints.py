@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from baitwise.distributed.folders import shared_folder, temporary_folder
+from baitwise.distributed.folders import scratch_folder, shared_folder, temporary_folder
 from baitwise.session import broadcast_limit
 
 OBSERVED = "measured"
@@ -39,8 +41,18 @@ def stage(frame: DataFrame) -> DataFrame:
     That is compressed, can be read by column and has a true size for the planner. The shuffle files
     that led to it are released at once; the table stays until the application ends.
     """
-    spark = frame.sparkSession
-    path = f"{temporary_folder(spark)}/table"
+    return _through_table(frame, temporary_folder(frame.sparkSession))
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, for a large table that nothing reads once the block has ended."""
+    with scratch_folder(frame.sparkSession) as folder:
+        yield _through_table(frame, folder)
+
+
+def _through_table(frame: DataFrame, folder: str) -> DataFrame:
+    spark, path = frame.sparkSession, f"{folder}/table"
     before = spark.conf.get(RELEASE_SHUFFLES)
     spark.conf.set(RELEASE_SHUFFLES, "true")
     try:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -117,6 +119,17 @@ def temporary_folder(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new ``temporary_folder`` that is removed as soon as the block ends."""
+    path = temporary_folder(spark)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The given output folder, or else a new one in the shared folder."""
     return output or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
