@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitwise.conventions import FILE, STUDY
+from baitwise.distributed.actions import meanwhile
 from baitwise.distributed.checkpoints import materialize, measure
 from baitwise.functions.arrays import evaluated_once
 from baitwise.operators.cells import cell_totals, merge_totals
@@ -150,8 +151,8 @@ def convert_files(
     """
     entries = read_sheet(spark, sheet) if sheet else None
     conversion = convert_lines(read_lines(spark, source), remove, rule, entries)
-    conversion.write(output, single_file)
-    conversion.write_refused(output)
+    with meanwhile(spark, conversion.write_refused, output):
+        conversion.write(output, single_file)
 
 
 def convert_studies(
@@ -168,7 +169,9 @@ def convert_studies(
     ``unlabelled_runs`` (runs that keep the placeholder because they have no bait or several).
     """
     conversion = convert_labelled(*map(spark.read.parquet, (report, studies, sheet)))
-    conversion.write(output, single_file)
-    conversion.write_refused(output)
     unlabelled = conversion.matrices.runs.where("status != 'assigned'").drop("bait")
-    write_table(unlabelled, f"{output}/{UNLABELLED_RUNS}")
+    with (
+        meanwhile(spark, conversion.write_refused, output),
+        meanwhile(spark, write_table, unlabelled, f"{output}/{UNLABELLED_RUNS}"),
+    ):
+        conversion.write(output, single_file)

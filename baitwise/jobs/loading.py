@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from baitwise.conventions import STUDY
+from baitwise.distributed.actions import meanwhile
 from baitwise.operators.cleaning import REPORT_COLUMNS, arity_mismatches, clean_observations
 from baitwise.operators.matrix import fill_gaps, number_preys, report_to_matrix
 from baitwise.sources.matrix_reader import check_matrices, melt_matrices, parse_matrices
@@ -36,8 +37,8 @@ def check_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
 def load_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write all report files as one table ``report``, and list the ``skipped_files``."""
     files = parse_reports(read_lines(spark, source))
-    write_table(files.unreadable, f"{output}/skipped_files")
-    return write_table(files.readable_rows, f"{output}/report")
+    with meanwhile(spark, write_table, files.unreadable, f"{output}/skipped_files"):
+        return write_table(files.readable_rows, f"{output}/report")
 
 
 def load_scores(
@@ -45,8 +46,8 @@ def load_scores(
 ) -> DataFrame:
     """Write all score files as one table ``scores``, and list the ``skipped_files``."""
     files = parse_scores(read_lines(spark, source), score_column)
-    write_table(files.skipped, f"{output}/skipped_files")
-    return write_table(files.scores, f"{output}/scores")
+    with meanwhile(spark, write_table, files.skipped, f"{output}/skipped_files"):
+        return write_table(files.scores, f"{output}/scores")
 
 
 def check_labelled_matrices(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -71,15 +72,16 @@ def store_observations(
     If ``strict``, such a row fails the job instead.
     """
     rows = require_columns(spark.read.parquet(report), [STUDY, *REPORT_COLUMNS, "peptide"])
-    write_table(arity_mismatches(rows).hint("rebalance"), f"{output}/quarantine")
-    observations = clean_observations(rows, strict).select(STUDY, *OBSERVATION_COLUMNS)
-    return write_by_study(observations, f"{output}/observations")
+    mismatches = arity_mismatches(rows).hint("rebalance")
+    with meanwhile(spark, write_table, mismatches, f"{output}/quarantine"):
+        observations = clean_observations(rows, strict).select(STUDY, *OBSERVATION_COLUMNS)
+        return write_by_study(observations, f"{output}/observations")
 
 
 def store_matrices(spark: SparkSession, report: str, output: str) -> DataFrame:
     """Write all studies' matrices as one table ``matrix``, and their ordered ``runs`` beside it."""
     rows = require_columns(spark.read.parquet(report), [STUDY, *REPORT_COLUMNS])
     matrices = report_to_matrix(rows, strict=False)
-    write_by_study(matrices.runs, f"{output}/runs")
-    table = number_preys(matrices).select(STUDY, "prey", "row_no", "length", "entries", "width")
-    return write_by_study(table, f"{output}/matrix", fill_gaps)
+    with meanwhile(spark, write_by_study, matrices.runs, f"{output}/runs"):
+        table = number_preys(matrices).select(STUDY, "prey", "row_no", "length", "entries", "width")
+        return write_by_study(table, f"{output}/matrix", fill_gaps)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitwise.conventions import CHART_INTERSECTIONS, CHART_SETS, FILE, SCORE_THRESHOLD
+from baitwise.distributed.actions import meanwhile
 from baitwise.distributed.checkpoints import materialize
 from baitwise.operators.hits import listed_baits, listed_hits, prey_sets, reaches, significant
 from baitwise.operators.overlap import Overlap, bait_overlap, membership_matrix
@@ -17,8 +18,9 @@ from baitwise.sources.text_files import read_lines
 
 
 def _write_chart(overlap: Overlap, output: str) -> DataFrame:
-    write_table(overlap.set_sizes, f"{output}/set_sizes")
-    return write_table(overlap.intersections, f"{output}/intersections")
+    sizes = overlap.set_sizes
+    with meanwhile(sizes.sparkSession, write_table, sizes, f"{output}/set_sizes"):
+        return write_table(overlap.intersections, f"{output}/intersections")
 
 
 def overlap_files(
@@ -36,10 +38,10 @@ def overlap_files(
     Writes ``set_sizes``, ``refused`` (files that lack a column) and the returned ``intersections``.
     """
     files = parse_scores(read_lines(spark, source), score_column)
-    write_table(files.skipped, f"{output}/refused")
     # Of the rows below the threshold only the bait matters, so they shrink to one per bait.
     hit = {name: F.when(reaches(threshold), F.col(name)) for name in ("prey", "score")}
-    scores = materialize(files.scores.withColumns(hit).select(FILE, "bait", *hit).distinct())
+    with meanwhile(spark, write_table, files.skipped, f"{output}/refused"):
+        scores = materialize(files.scores.withColumns(hit).select(FILE, "bait", *hit).distinct())
     compared = F.col("bait") if baits is None else F.explode(F.lit(list(baits)))
     sets = scores.select(FILE, compared.alias("bait")).dropna()
     members = prey_sets(significant(scores, baits, threshold), FILE)
@@ -72,5 +74,5 @@ def store_membership(
     scored, settings = spark.read.parquet(scores), spark.read.parquet(studies)
     members = prey_sets(listed_hits(scored, settings, threshold))
     membership = membership_matrix(members, listed_baits(scored, settings))
-    write_table(membership.baits, f"{output}/baits")
-    return write_table(membership.rows, f"{output}/membership")
+    with meanwhile(spark, write_table, membership.baits, f"{output}/baits"):
+        return write_table(membership.rows, f"{output}/membership")

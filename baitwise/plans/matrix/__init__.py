@@ -5,9 +5,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from baitwise.conventions import STUDY
+from baitwise.distributed.actions import meanwhile
 from baitwise.distributed.folders import output_folder
 from baitwise.jobs.conversion import MATRICES, Conversion, convert_report, convert_studies
 from baitwise.jobs.loading import store_matrices
@@ -27,10 +31,11 @@ def _matrices(spark: SparkSession, data_dir: str) -> matrix.Matrices:
     return matrix.report_to_matrix(read_table(spark, data_dir, "peptide_report"), strict=False)
 
 
-def _converted(spark: SparkSession, data_dir: str, output: str) -> Conversion:
+@contextmanager
+def _converted(spark: SparkSession, data_dir: str, output: str) -> Iterator[Conversion]:
     conversion = convert_report(read_table(spark, data_dir, "peptide_report"))
-    conversion.write_refused(output)
-    return conversion
+    with meanwhile(spark, conversion.write_refused, output):
+        yield conversion
 
 
 def protein_run_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +90,8 @@ def sort_preys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_to_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every sound study's matrix in one table, laid out and sorted; lists the ``refused``."""
-    conversion = _converted(spark, data_dir, output_folder(spark, output))
-    return matrix.layout_matrix(conversion.matrices.rows)
+    with _converted(spark, data_dir, output_folder(spark, output)) as conversion:
+        return matrix.layout_matrix(conversion.matrices.rows)
 
 
 def prey_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,14 +102,15 @@ def prey_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def matrix_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The three header lines of each sound study's plain matrix file; lists the ``refused``."""
-    conversion = _converted(spark, data_dir, output_folder(spark, output))
-    return matrix_writer.matrix_header(conversion.matrices.runs, STUDY, conversion.accepted)
+    with _converted(spark, data_dir, output_folder(spark, output)) as conversion:
+        return matrix_writer.matrix_header(conversion.matrices.runs, STUDY, conversion.accepted)
 
 
 def sink_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each sound study's plain matrix file and list the ``refused``; return the fields."""
     output = output_folder(spark, output)
-    _converted(spark, data_dir, output).write(output)
+    with _converted(spark, data_dir, output) as conversion:
+        conversion.write(output)
     return matrix_writer.read_written_fields(spark, f"{output}/{MATRICES}", STUDY)
 
 
