@@ -14,10 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from baitwise.llm.batches import portions
 from baitwise.llm.text import hash_strings
 
 MEMO_BYTES = 24 << 20
 MEMO_SLOTS = 1 << 21
+CHUNKS_AT_ONCE = 20_000
 # A text on which shortcuts are compared with the library before they are trusted.
 PROBE = "It's  a Probe.\n\n12 345\tÉnds here,  or there?! \n"
 
@@ -103,11 +105,11 @@ class ChunkMemo:
         is_new = np.asarray(pc.not_equal(self._chunks.take(places), encoded.dictionary))
         new, is_free = encoded.dictionary.filter(is_new), places == 0
 
-        fresh = self._compute(np.asarray(new).tolist())
+        fresh = [self._compute(np.asarray(some).tolist()) for some in portions(new, CHUNKS_AT_ONCE)]
         places[is_new] = len(self._chunks) + np.arange(len(new))
         self._slots[slots[is_free]] = places[is_free]
         self._chunks = pa.concat_arrays([self._chunks, new])
-        self._results = pa.concat_arrays([self._results, fresh])
+        self._results = pa.concat_arrays([self._results, *fresh])
         # The outgrown arrays are too small to be used again, yet Arrow would hold on to them.
         pa.default_memory_pool().release_unused()
         return self._results.take(places).take(encoded.indices), offsets

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from baitwise.distributed.checkpoints import materialize, stage
+from baitwise.distributed.checkpoints import materialize, stage, staged
 from baitwise.distributed.joins import attach
 from baitwise.llm.batches import PORTION_ROWS, Columns, add_columns, portions, sum_counters, text_of
 from baitwise.llm.shingles import shingle_sets
@@ -98,7 +98,7 @@ def _classify(docs: DataFrame, similarity: Similarity, key: str, text: str) -> D
     """Each row's ``key``, ``digest``, ``size``, ``component``, ``component_id`` and ``n_links``."""
     texts = docs.select(F.col(key).alias("key"), _digest(text), text_of(text).alias("text"))
     sets = stage(_describe_sets(texts, similarity))
-    classes = stage(
+    by_class = (
         sets.where("size > 0")
         .groupBy("class", "member", "size")
         .agg(
@@ -108,14 +108,28 @@ def _classify(docs: DataFrame, similarity: Similarity, key: str, text: str) -> D
             F.first("prefix").alias("prefix"),
         )
     )
-    members = _group_members(classes, similarity.ratio)
-    found = stage(_traverse_tiles(_tiles(texts, classes, members, similarity), similarity))
+    with staged(by_class) as classes:
+        with staged(_repeated_postings(classes, similarity.ratio)) as postings:
+            members = stage(_group_members(postings, similarity.ratio))
+        found = stage(_traverse_tiles(_tiles(texts, classes, members, similarity), similarity))
+        linked = materialize(_linked_classes(classes, found))
+    names = linked.groupBy("component").agg(F.min("first").alias("name"))
+    return sets.join(attach(linked, names, ["component"]), "class", "left").selectExpr(
+        "key",
+        "digest",
+        "size",
+        "component",
+        "coalesce(name, key) AS component_id",
+        "coalesce(n_links, 0) AS n_links",
+    )
 
+
+def _linked_classes(classes: DataFrame, found: DataFrame) -> DataFrame:
+    """Each class with its ``component`` and the ``n_links`` of each of its documents."""
     forest = found.where("class != root").select("class", "root")
-    components = contract(forest).toDF("class", "component")
     partners = found.groupBy("class").agg(F.sum("n_partners").alias("n_partners"))
-    linked = materialize(
-        classes.join(components, "class", "left")
+    return (
+        classes.join(contract(forest).toDF("class", "component"), "class", "left")
         .join(partners, "class", "left")
         .selectExpr(
             "class",
@@ -124,15 +138,6 @@ def _classify(docs: DataFrame, similarity: Similarity, key: str, text: str) -> D
             "n_copies - 1 + coalesce(n_partners, 0) AS n_links",
         )
     )
-    names = linked.groupBy("component").agg(F.min("first").alias("name"))
-    return sets.join(attach(linked, names, ["component"]), "class", "left").selectExpr(
-        "key",
-        "digest",
-        "size",
-        "component",
-        "coalesce(name, key) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
-    )
 
 
 def _digest(text: str) -> Column:
@@ -174,22 +179,28 @@ def _describe_portion(similarity: Similarity, frequency: np.ndarray, texts: pa.A
     return list(map(list, zip(*rows)))
 
 
-def _group_members(classes: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each ``anchor`` with every ``member`` that may link in its buckets, and its ``size``."""
+def _repeated_postings(classes: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each ``shingle`` that is in several prefixes, once for every ``member`` that has it there.
+
+    A linked set with which it is the member's first common shingle has at most the size ``reach``.
+    """
     shared, whole = ratio.as_integer_ratio()
     postings = classes.select("member", "size", F.posexplode("prefix").alias("at", "shingle"))
     repeated = postings.groupBy("shingle").count().where("count > 1").select("shingle")
-    # If a shingle is the first that a set shares with another, that one's size is at most `reach`.
     reach = f"(size - at) * {whole + shared} div {shared} - size AS reach"
-    met = attach(postings, repeated, ["shingle"])
-    met = stage(met.selectExpr("shingle", "member", "size", reach))
+    return attach(postings, repeated, ["shingle"]).selectExpr("shingle", "member", "size", reach)
+
+
+def _group_members(postings: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each ``anchor`` with every ``member`` that may link in its buckets, and its ``size``."""
+    shared, whole = ratio.as_integer_ratio()
 
     def band(size: str) -> Column:
         return F.floor(F.log(max(whole / shared, 1.1), F.expr(size)))
 
     # A bucket holds the smaller sets of its pairs; the larger ones look it up by its band of sizes.
     buckets = (
-        met.where("reach >= size")
+        postings.where("reach >= size")
         .groupBy("shingle", band("size").alias("band"))
         .agg(
             F.min("member").alias("anchor"),
@@ -201,8 +212,8 @@ def _group_members(classes: DataFrame, ratio: Fraction) -> DataFrame:
     least_partner = f"(size * {shared} + {whole - 1}) div {whole}"
     bands = F.sequence(band(least_partner), band("least(size, reach)"))
     both = "array(struct(member, size), struct(anchor AS member, anchor_size AS size))"
-    return stage(
-        attach(met.withColumn("band", F.explode(bands)), buckets, ["shingle", "band"])
+    return (
+        attach(postings.withColumn("band", F.explode(bands)), buckets, ["shingle", "band"])
         .where("member != anchor AND smallest <= reach AND size <= farthest")
         .select("anchor", F.inline(F.expr(both)))
         .distinct()

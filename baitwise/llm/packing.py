@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -140,9 +141,8 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 
 class _Cutter:
     def __init__(self, tokenizer_path: str, separator: int, capacity: int):
-        self._vocabulary = Vocabulary(tokenizer_path)
         self._separator, self._capacity = separator, capacity
-        self._memo = ChunkMemo(self._encode_chunks)
+        self._memo = ChunkMemo(partial(_encode_chunks, Vocabulary(tokenizer_path)))
 
     def __call__(self, docs: pa.RecordBatch) -> Columns:
         encoded = joined_lists(*self._memo(docs.column(1)))
@@ -159,7 +159,8 @@ class _Cutter:
         packed_ids = pa.Array.from_buffers(pa.large_binary(), len(doc), buffers)
         return docs.column(0).take(doc), piece, start, end - start, packed_ids
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        split = self._vocabulary.pre_tokens(chunks)
-        merged = self._vocabulary.merge(self._vocabulary.spell(split.values))
-        return joined_lists(token_lists(merged), split.offsets)
+
+def _encode_chunks(vocabulary: Vocabulary, chunks: list[str]) -> pa.ListArray:
+    split = vocabulary.pre_tokens(chunks)
+    merged = vocabulary.merge(vocabulary.spell(split.values))
+    return joined_lists(token_lists(merged), split.offsets)
