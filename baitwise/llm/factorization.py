@@ -11,8 +11,9 @@ from baitwise.llm.sampling import sigmoid
 N_STEPS = 400
 LEARNING_RATE = 0.2
 INITIAL_SPREAD = 0.05
-# Factors cost more than weights, so they are left with what weights alone cannot explain.
+# Factors cost more than telling weights, so they are left with what those cannot explain.
 FACTOR_PRICE = 4
+LEAST_LOG_RATIO = 0.1
 MOMENTUM, SCALE_MEMORY = 0.9, 0.99
 
 
@@ -43,7 +44,7 @@ def fit_machine(
     exactly 0, so that the many harmless terms of a long text cannot add up to a verdict.
     """
     n_features = features.shape[1]
-    squares = np.square(features)
+    squares, weight_prices = np.square(features), _weight_prices(features, truth)[:, None]
     # Column 0 holds the weights and the others the factors; the last row holds the bias.
     state = np.zeros((n_features + 1, rank + 1), np.float32)
     state[:-1, 1:] = np.random.default_rng(0).normal(0, INITIAL_SPREAD, (n_features, rank))
@@ -65,7 +66,18 @@ def fit_machine(
         typical = np.sqrt(scale.sum(axis=1, keepdims=True) / (1 - SCALE_MEMORY**step))
         rate = LEARNING_RATE / (typical + penalty)
         state -= rate * momentum
-        for part, price in ((state[:-1, :1], 1), (state[:-1, 1:], FACTOR_PRICE)):
+        for part, price in ((state[:-1, :1], weight_prices), (state[:-1, 1:], FACTOR_PRICE)):
             shrink = rate[:-1] * penalty * price
             part *= 1 - shrink / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), shrink)
     return machine()
+
+
+def _weight_prices(features: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """The more a feature keeps to one label, the cheaper its weight (adaptive lasso; Zou, 2006).
+
+    At one price for all, common words would soak up the noise of the labels and outvote insults.
+    """
+    negative, positive = (
+        features[truth == label].sum(axis=0) / np.mean(truth == label) + 1 for label in (0, 1)
+    )
+    return np.maximum(np.abs(np.log(positive / negative)), LEAST_LOG_RATIO) ** -2.0

@@ -79,6 +79,17 @@ def test_toxic_terms_count_in_any_case_inflection_and_place(spark):
     assert scores[:3].min() > 0.7 and scores[3:].max() < 0.2
 
 
+def test_wrong_labels_do_not_let_common_words_outvote_insults(spark):
+    # Invented words stand in for insults, and one clean text in thirty is labelled toxic.
+    rng, insults = random.Random(4), [f"{letter}uzzock" for letter in "bcfgjklmpq"]
+    truth = np.arange(1200) % 8 == 0
+    texts = [sprinkled(rng, rng.choices(insults, k=4 * flag), 150) for flag in truth]
+    given = (truth | (np.arange(1200) % 30 == 1))[:800]
+    model = toxicity.fit_sample(BinarySample(pa.array(texts[:800]), given, given.mean()), rank=8)
+    flagged = scores_of(score_toxicity(docs_of(spark, texts[800:]), model)) >= 0.7
+    assert flagged[truth[800:]].mean() >= 0.95 and flagged[~truth[800:]].mean() <= 0.02
+
+
 def test_interactions_catch_what_additive_weights_cannot(spark):
     # Each invented epithet is an insult to one invented group and harmless beside the other.
     rng = random.Random(2)
