@@ -11,11 +11,14 @@ little. Spark therefore first brings together the documents that can link at all
 4. Large groups are cut into blocks. Each two blocks of a group make a tile of bounded size, in
    which their signature trees are traversed together.
 5. A tile reports link counts and a spanning forest, never its pairs. The forests give components.
+
+Where only components are wanted, a large group first meets just one of its blocks. Most near copies
+are connected by then, and no tile is formed between two blocks of those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -58,6 +61,9 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10**6)
 
 
+LinkSearch = Callable[[DataFrame, DataFrame, DataFrame, Similarity], DataFrame]
+
+
 def jaccard_components(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -69,7 +75,7 @@ def jaccard_components(
     repeated rows link with each other. A null key names a component only if all its keys are null.
     Other columns are ignored, and an empty table gives no rows.
     """
-    return _classify(docs, similarity, key, text).select(
+    return _classify(docs, similarity, key, text, _find_all_links).select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
 
@@ -80,10 +86,11 @@ def drop_near_duplicates(
     """One row of each component, with all its columns: the one with the smallest key.
 
     Texts with the same key are told apart by their digest. Of rows equal in key and text, one
-    stays. Texts without words are each a component of their own, so they stay.
+    stays. Texts without words are each a component of their own, so they stay. The components are
+    those of ``jaccard_components``, but texts known to be connected are not compared.
     """
     first = (
-        _classify(docs, similarity, key, text)
+        _classify(docs, similarity, key, text, _find_spanning_links)
         .where(F.col("key").eqNullSafe(F.col("component_id")))
         .groupBy("key", F.coalesce("component", "digest"))
         .agg(F.min("digest").alias("digest"))
@@ -94,8 +101,13 @@ def drop_near_duplicates(
     return rows.dropDuplicates(["identity"]).join(first, "identity", "left_semi").select("row.*")
 
 
-def _classify(docs: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
-    """Each row's ``key``, ``digest``, ``size``, ``component``, ``component_id`` and ``n_links``."""
+def _classify(
+    docs: DataFrame, similarity: Similarity, key: str, text: str, find_links: LinkSearch
+) -> DataFrame:
+    """Each row's ``key``, ``digest``, ``size``, ``component``, ``component_id`` and ``n_links``.
+
+    The last is the true count only if ``find_links`` finds every link, and each once.
+    """
     texts = docs.select(F.col(key).alias("key"), _digest(text), text_of(text).alias("text"))
     sets = stage(_describe_sets(texts, similarity))
     by_class = (
@@ -111,7 +123,7 @@ def _classify(docs: DataFrame, similarity: Similarity, key: str, text: str) -> D
     with staged(by_class) as classes:
         with staged(_repeated_postings(classes, similarity.ratio)) as postings:
             members = stage(_group_members(postings, similarity.ratio))
-        found = stage(_traverse_tiles(_tiles(texts, classes, members, similarity), similarity))
+        found = find_links(texts, classes, members, similarity)
         linked = materialize(_linked_classes(classes, found))
     names = linked.groupBy("component").agg(F.min("first").alias("name"))
     return sets.join(attach(linked, names, ["component"]), "class", "left").selectExpr(
@@ -124,20 +136,69 @@ def _classify(docs: DataFrame, similarity: Similarity, key: str, text: str) -> D
     )
 
 
+def _find_all_links(
+    texts: DataFrame, classes: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Traverse the tile of each two blocks of every group."""
+    seats = _seats(members.withColumn("is_open", F.lit(True)), similarity)
+    return _search(_seated_texts(texts, classes, seats), similarity)
+
+
+def _find_spanning_links(
+    texts: DataFrame, classes: DataFrame, members: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Enough links to give the same components as all of them.
+
+    Every block first meets block 0, which holds the anchor and a random part of the group. Then
+    whatever is left outside the group's largest component meets the whole group.
+    """
+    seats = _seats(members.withColumn("is_open", F.lit(True)), similarity)
+    with staged(_seated_texts(texts, classes, seats)) as seated:
+        probed = _search(seated.withColumn("seats", F.transform("seats", _probing)), similarity)
+        crowded = seated.where(F.array_max("seats.n_met") > 1)
+        if crowded.isEmpty():
+            return probed
+        rest = _seats(stage(_open_members(crowded, probed)), similarity)
+        return probed.union(_search(crowded.drop("seats").join(rest, "member"), similarity))
+
+
+def _probing(seat: Column) -> Column:
+    return seat.withField("n_met", F.when(seat.block == 0, seat.n_met).otherwise(1))
+
+
+def _open_members(seated: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of groups with several blocks; those outside its largest component are open."""
+    members = materialize(
+        _with_components(seated.drop("text"), found)
+        .select("member", "size", "component", F.inline("seats"))
+        .where("n_met > 1")
+    )
+    largest = (
+        members.groupBy("anchor", "component")
+        .count()
+        .groupBy("anchor")
+        .agg(F.max(F.struct("count", "component")).component.alias("largest"))
+    )
+    return (
+        attach(members, largest, ["anchor"])
+        .groupBy("anchor", "member")
+        .agg(F.max("size").alias("size"), F.expr("bool_or(component != largest) AS is_open"))
+    )
+
+
+def _with_components(classes: DataFrame, found: DataFrame) -> DataFrame:
+    """Add each class's ``component`` under the links that were ``found``."""
+    forest = found.where("class != root").select("class", "root")
+    joined = classes.join(contract(forest).toDF("class", "component"), "class", "left")
+    return joined.withColumn("component", F.coalesce("component", "class"))
+
+
 def _linked_classes(classes: DataFrame, found: DataFrame) -> DataFrame:
     """Each class with its ``component`` and the ``n_links`` of each of its documents."""
-    forest = found.where("class != root").select("class", "root")
     partners = found.groupBy("class").agg(F.sum("n_partners").alias("n_partners"))
-    return (
-        classes.join(contract(forest).toDF("class", "component"), "class", "left")
-        .join(partners, "class", "left")
-        .selectExpr(
-            "class",
-            "first",
-            "coalesce(component, class) AS component",
-            "n_copies - 1 + coalesce(n_partners, 0) AS n_links",
-        )
-    )
+    n_links = "n_copies - 1 + coalesce(n_partners, 0) AS n_links"
+    linked = _with_components(classes, found).join(partners, "class", "left")
+    return linked.selectExpr("class", "first", "component", n_links)
 
 
 def _digest(text: str) -> Column:
@@ -220,41 +281,60 @@ def _group_members(postings: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
-def _tiles(
-    texts: DataFrame, classes: DataFrame, members: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """One text of each class for every ``tile`` that it is in."""
+def _seats(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``member`` with its ``seats``: per group, its block and how many blocks that meets.
+
+    The blocks of members marked ``is_open`` come first and meet all blocks. The others meet only
+    those, and a group without open members has no seats.
+    """
     share = F.greatest(
         F.least(F.col("size") / similarity.block_shingles, F.lit(1)),
         F.lit(1 / similarity.block_documents),
     )
-    # Decimals add up to the same in any order, so a repeated task cuts the same blocks.
-    n_blocks = F.ceil(F.sum(share.cast("decimal(8, 7)"))).cast("long")
-    groups = members.groupBy("anchor").agg(n_blocks.alias("n_blocks"))
+
+    def n_blocks(chosen: Column) -> Column:
+        # Decimals add up to the same in any order, so a repeated task cuts the same blocks.
+        return F.ceil(F.sum(F.when(chosen, share).otherwise(0).cast("decimal(8, 7)"))).cast("long")
+
+    groups = members.groupBy("anchor").agg(
+        n_blocks(F.col("is_open")).alias("n_open"), n_blocks(~F.col("is_open")).alias("n_closed")
+    )
+    draw = "if(member = anchor, 0, xxhash64(member, anchor))"
+    seat = F.struct(
+        "anchor",
+        F.expr(f"if(is_open, pmod({draw}, n_open), n_open + pmod({draw}, n_closed)) AS block"),
+        F.expr("if(is_open, n_open + n_closed, n_open) AS n_met"),
+    )
     # A class has no more groups than its prefix has buckets.
-    wanted = (
-        attach(members, groups, ["anchor"])
+    return (
+        attach(members, groups.where("n_open > 0"), ["anchor"])
         .groupBy("member")
-        .agg(F.sort_array(F.collect_set(F.struct("anchor", "n_blocks"))).alias("groups"))
-        .join(classes, "member")
-        .select("digest", "class", "n_copies", "groups")
+        .agg(F.sort_array(F.collect_set(seat)).alias("seats"))
     )
-    return (
-        texts.select("digest", "text")
-        .dropDuplicates(["digest"])
-        .join(wanted, "digest")
-        .select("*", F.posexplode("groups").alias("n_earlier", "group"))
-        .withColumn("block", F.expr("pmod(xxhash64(class, group.anchor), group.n_blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, group.n_blocks - 1))"))
+
+
+def _seated_texts(texts: DataFrame, classes: DataFrame, seats: DataFrame) -> DataFrame:
+    """One text of each class that has seats."""
+    wanted = seats.join(classes, "member").drop("first", "prefix")
+    distinct = texts.select("digest", "text").dropDuplicates(["digest"])
+    return distinct.join(wanted, "digest").drop("digest")
+
+
+def _search(seated: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each text to every ``tile`` that its seats put it in, and traverse those."""
+    tiles = (
+        seated.select("*", F.posexplode("seats").alias("n_earlier", "seat"))
+        .withColumn("other", F.expr("explode(sequence(0, seat.n_met - 1))"))
         .selectExpr(
-            "array(group.anchor, least(block, other), greatest(block, other)) AS tile",
-            "block < other AS side",
-            "slice(groups.anchor, 1, n_earlier) AS earlier_groups",
+            "array(seat.anchor, least(seat.block, other), greatest(seat.block, other)) AS tile",
+            "seat.block < other AS side",
+            "slice(seats.anchor, 1, n_earlier) AS earlier_groups",
             "class",
             "n_copies",
             "text",
         )
     )
+    return stage(_traverse_tiles(tiles, similarity))
 
 
 def _traverse_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from baitwise.llm import signature_tree
+from baitwise.llm import jaccard_join, signature_tree
 from baitwise.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
 from baitwise.llm.signature_tree import common_bits, similar_pairs
 from tests.building import frame
@@ -92,7 +92,24 @@ def test_components_and_link_counts_are_exact(spark, as_at_scale, similarity):
     texts += [numbered(500, 523), numbered(500, 520), numbered(600, 625), numbered(600, 621)]
     rng.shuffle(texts)
     docs = with_clashes(docs_of(spark, texts), "component_id", "digest").repartition(3)
-    assert_same_rows(jaccard_components(docs, similarity), by_all_pairs(texts, similarity))
+    expected = by_all_pairs(texts, similarity)
+    assert_same_rows(jaccard_components(docs, similarity), expected)
+    firsts = [(key,) for key, _, component, _ in expected if key == component]
+    assert_same_rows(drop_near_duplicates(docs, similarity).select("doc_id"), firsts)
+
+
+def test_dropping_a_large_group_of_near_copies_sends_each_text_to_few_tiles(spark, monkeypatch):
+    n_sent, traverse = [], jaccard_join._traverse_tiles
+
+    def counting(tiles, similarity):
+        n_sent.append(tiles.count())
+        return traverse(tiles, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_traverse_tiles", counting)
+    texts = [f"{numbered(0, 80)} ending{number}" for number in range(600)]
+    kept = drop_near_duplicates(docs_of(spark, texts), Similarity(block_documents=10))
+    assert_same_rows(kept.select("doc_id"), [(0,)])
+    assert sum(n_sent) < 4 * len(texts)
 
 
 def test_one_row_of_each_group_stays_whatever_its_keys_and_columns(spark):
