@@ -96,6 +96,14 @@ def parse_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     return list(page.paths.values()), page.blocks
 
 
+def _hides(attributes: dict[str, str]) -> bool:
+    return (
+        "hidden" in attributes
+        or "true" in attributes.get("aria-hidden", "")
+        or HIDING_STYLE.search(attributes.get("style", "")) is not None
+    )
+
+
 class _Element(NamedTuple):
     tag: str
     path: TagPath
@@ -126,9 +134,9 @@ class _Page:
                 self.close(last)
         outer = self._open[-1]
         path = self._step(outer.path, tag, attributes) if is_block else outer.path
-        hides = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
+        is_hidden = outer.is_hidden or tag in UNSEEN or _hides(attributes)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, path, outer.is_hidden or hides or tag in UNSEEN, is_link))
+        self._open.append(_Element(tag, path, is_hidden, is_link))
         self._n_open[tag] += 1
         self._n_unseen += tag in UNSEEN
 
@@ -178,7 +186,8 @@ class _Page:
         if parent.tag in LAYOUT and not parent.names:
             key = (parent.parent, parent.tag, (), parent.n_elements)
             parent = self.paths.setdefault(key, TagPath(*key, n_elements=1))
-        key = (parent, tag, names)
-        path = self.paths.get(key) or self.paths.setdefault(key, TagPath(*key))
+        # Digits tell classes apart, as in "col1" and "col2"; in ids they only number the elements.
+        key = (parent, tag, names, attributes.get("class", "").strip("\"' "))
+        path = self.paths.get(key) or self.paths.setdefault(key, TagPath(parent, tag, names))
         path.n_elements += 1
         return path

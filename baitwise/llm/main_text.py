@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from itertools import dropwhile, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,22 +28,31 @@ MAX_LINK_SHARE = 0.7
 PUNCTUATION = ".,;:!?。，、"
 # What is left of a score when it spreads into or out of a container.
 DECAY = 0.5
-# How much more a path counts inside an element marked as the article, or beside the headline.
+# How much more a path counts inside the article's tag, or by a hint: the headline or a name.
 ARTICLE_WEIGHT = 10
-HEADLINE_WEIGHT = 3
+HINT_WEIGHT = 3
+# Reader comments show as at least this many containers that each open with so short a byline.
+MIN_COMMENTS = 3
+BYLINE_CHARS = 40
 
 # Tags, and words of class, id and role values, by which pages mark their parts.
 ARTICLE_TAGS = frozenset(["article", "main"])
+ARTICLE_NAMES = frozenset(
+    "article-body article-content entry-content main post-body post-content story".split()
+)
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
     "commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disclaimer foot footer header login masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply respond share sharing "
-    "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "disclaimer discussion foot footer gdpr header login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply respond "
+    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
 )
+# Pages also put these around everything, as in "content-sidebar-wrap".
+WRAPPER_KINDS = frozenset(["form", "side", "sidebar"])
 # A name such as "has-sidebar" describes the layout around an element, not the element.
-LAYOUT_WORDS = frozenset("category has layout no tag with without".split())
+LAYOUT_WORDS = frozenset("category closed has layout no open tag with without".split())
 # Elements that belong to the flow of the text around them.
 FLOW_TAGS = frozenset(HEADINGS).union(
     "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr "
@@ -117,23 +127,71 @@ def _markup_weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> dic
     root = paths[0]
     n_chars = _with_descendants(paths, {path: own.n_chars for path, own in totals.items()})
     n_main = _with_descendants(paths, {path: 1 for path in paths if path.tag in ("h1", "main")})
-    with_headline = {path.parent for path in paths if path.tag == "h1"}
+    kinds_of = {path: _furniture_kinds(path) for path in paths}
+    n_landmarks = _with_descendants(
+        paths, {path: 1 for path in paths if path.tag == "article" or "footer" in kinds_of[path]}
+    )
+    hinted = {path.parent for path in paths if path.tag == "h1"}
+    hinted |= {path for path in paths if not ARTICLE_NAMES.isdisjoint(map("-".join, path.names))}
+    teasers = {path for path, first in _openings(totals).items() if _is_linked_title(first, totals)}
+    comments = _comments(paths, totals, n_chars)
 
     marks: dict[TagPath, dict[str, int]] = {root: {}}
     for path in paths[1:]:
         own = marks[path] = dict(marks[path.parent])
-        kinds = _furniture_kinds(path) - ({"header"} if ARTICLE_TAGS & own.keys() else set())
+        kinds = kinds_of[path] - ({"header"} if ARTICLE_TAGS & own.keys() else set())
         # A form or a "sidebar-wrap" around the headline and most of the text is only a wrapper.
-        wraps_page = n_main[path] > 0 and 2 * n_chars[path] > n_chars[root]
-        if "header" in kinds or (kinds and not wraps_page):
+        holds_main = n_main[path] or (kinds <= WRAPPER_KINDS and n_landmarks[path])
+        wraps_page = holds_main and 2 * n_chars[path] > n_chars[root]
+        # By the HTML standard, the articles within an article are the comments on it.
+        is_nested = path.tag == "article" and "article" in own and path.n_elements > 1
+        if "header" in kinds or (kinds and not wraps_page) or is_nested or path in comments:
             own["furniture"] = 0
-        if path.tag in ARTICLE_TAGS and path.n_elements == 1:
+        if path.tag in ARTICLE_TAGS and path.n_elements == 1 and path not in teasers:
             own[path.tag] = ARTICLE_WEIGHT
-        elif path in with_headline and not ARTICLE_TAGS & own.keys():
-            own["headline"] = HEADLINE_WEIGHT
+        elif path in hinted and not ARTICLE_TAGS & own.keys():
+            own["hint"] = HINT_WEIGHT
     return {path: math.prod(own.values()) for path, own in marks.items()}
 
 
+def _openings(totals: dict[TagPath, _Totals]) -> dict[TagPath, TagPath]:
+    """For each path with text at or below it, the path of the first such block in the page."""
+    openings: dict[TagPath, TagPath] = {}
+    for first in totals:
+        path = first
+        while path and path not in openings:
+            openings[path], path = first, path.parent
+    return openings
+
+
+def _is_linked_title(path: TagPath, totals: dict[TagPath, _Totals]) -> bool:
+    return path.tag in HEADINGS[1:] and totals[path].is_mostly_links
+
+
+def _comments(
+    paths: list[TagPath], totals: dict[TagPath, _Totals], n_chars: Counter[TagPath]
+) -> set[TagPath]:
+    """Repeated containers that follow the first paragraph and each hold a byline, then a text."""
+    alike = defaultdict(list)
+    for path in paths:
+        alike[path.parent, path.tag, path.names].append(path)
+    later = set(islice(dropwhile(lambda path: path.tag != "p", totals), 1, None))
+    found = set()
+    for path, first in _openings(totals).items():
+        byline = totals[first]
+        if (
+            path.tag not in FLOW_TAGS
+            and first.tag not in FLOW_TAGS
+            and first in later
+            and byline.n_blocks == path.n_elements >= MIN_COMMENTS
+            and byline.n_chars <= BYLINE_CHARS * byline.n_blocks
+        ):
+            placed = [other for other in alike[path.parent, path.tag, path.names] if other.place]
+            if sum(n_chars[part] for part in [path, *placed]) > 2 * byline.n_chars:
+                found.update([path, *placed])
+    return found
+
+
 def _furniture_kinds(path: TagPath) -> set[str]:
     words = {word for name in path.names if LAYOUT_WORDS.isdisjoint(name) for word in name}
     return (words & FURNITURE_WORDS) | ({path.tag} & FURNITURE_TAGS)

@@ -52,6 +52,31 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form><div class='menu'>{MENU}</div><div class='x'>{BODY}</div><footer>Bye.</footer>",
+        f"<div class='content-sidebar-wrap'><article>{BODY}</article><aside>{REMARK}</aside></div>",
+        f"<article class='post comments-open'>{BODY}<p aria-hidden='true'>{REMARK}</article>",
+        f"<div class='x'>{BODY}</div><article><h3><a href='/'>Next</a></h3><p>{REMARK}</article>",
+        f"<div role='main'>{BODY}</div><div class='about'><p>{LONG}<p>{LONG}</div>",
+        f"<div class='col1'>{BODY}</div><div class='col2'><p>{REMARK}</div>",
+        f"<article>{BODY}<section>{f'<article><p>{LONG}</article>' * 2}</section></article>",
+        f"<article>{BODY}{f'<div><b>Reader</b><p>{LONG}</div>' * 3}</article>",
+        f"<article>{BODY}{f'<div class=a><div class=b>Reader</div><p>{LONG}</div>' * 3}</article>",
+    ],
+    ids="form wrapper state teaser role columns nested bylines named-bylines".split(),
+)
+def test_an_article_without_a_headline_is_found_among_misleading_markup(page):
+    assert main_text(page) == ARTICLE.removeprefix("Flood\n\n")
+
+
+@pytest.mark.parametrize("opening", ["<h2>Day one</h2>", "<p class='lead'>Day one</p>"])
+def test_repeated_sections_are_not_taken_for_comments(opening):
+    page = f"<article><p>{LONG}</p>{f'<section>{opening}<p>{LONG}</section>' * 3}</article>"
+    assert main_text(page) == "\n\n".join([LONG, *["Day one", LONG] * 3])
+
+
 def test_ratios_decide_without_any_hint_from_the_markup():
     keywords = "<p>cheap boats fast</p>" * 3
     page = f"<div class='x'>{keywords}</div><div class='y'><p>{LONG}</p><p>End</p></div>"
