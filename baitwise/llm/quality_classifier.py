@@ -2,7 +2,7 @@
 
 Zstandard dictionaries are built from good and from bad labelled text. A dictionary helps only at
 the start of a frame, so texts are compressed in short windows: then every part of a long document
-has its say. The normalised difference of the two sizes becomes a probability by Platt scaling.
+has its say. The difference of the two sizes per byte becomes a probability by Platt scaling.
 """
 
 from __future__ import annotations
@@ -44,16 +44,17 @@ class CompressionModel:
     intercept: float = 0.0
 
     def differences(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Per text, (bad - good) / (bad + good) of its compressed sizes: above 0 if it looks good.
+        """Per text, the bytes per byte that the good dictionaries save over the bad ones.
 
-        Each window counts with the label's dictionary that suits it best.
+        Each window counts with the label's dictionary that suits it best. Repetition compresses to
+        almost nothing, so measured against its compressed size a single byte would look decisive.
         """
         sizes = np.zeros((2, len(texts)))
         for total, dictionaries in zip(sizes, (self.bad, self.good)):
             packers = [_compressor(dictionary).compress for dictionary in dictionaries]
             for index, text in enumerate(texts if packers else ()):
                 total[index] = sum(min(len(pack(w)) for pack in packers) for w in _windows(text))
-        return (sizes[0] - sizes[1]) / np.maximum(sizes[0] + sizes[1], 1)
+        return (sizes[0] - sizes[1]) / np.maximum(list(map(len, texts)), 1)
 
 
 def fit_quality(

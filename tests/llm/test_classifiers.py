@@ -64,6 +64,19 @@ def test_compression_tells_prose_from_junk_anywhere_in_a_text(spark):
     assert scores[9:] == pytest.approx(91 / 137)
 
 
+def test_a_good_word_said_over_and_over_is_junk(spark):
+    rng = random.Random(5)
+
+    def droning():
+        return "".join(f"{word} " * 60 for word in prose(rng, 4).split())
+
+    junk = [spoiled(rng, 200) for _ in range(45)] + [droning() for _ in range(15)]
+    rows = [(prose(rng, 200), 1) for _ in range(240)] + [(text, 0) for text in junk]
+    docs = docs_of(spark, [droning() for _ in range(50)] + [prose(rng, 200) for _ in range(50)])
+    scores = scores_of(score_quality(docs, fit_quality(*labelled(spark, rows))))
+    assert scores[:50].max() < 0.5 < scores[50:].min()
+
+
 def test_toxic_terms_count_in_any_case_inflection_and_place(spark):
     # Invented words stand in for insults.
     rng, insults = random.Random(1), ["grobnik", "snarfle", "wuzzock"]
