@@ -7,8 +7,11 @@ from dataclasses import dataclass
 import numpy as np
 
 from baitwise.llm.sampling import sigmoid
+from baitwise.llm.sparse import SparseMatrix, SplitMatrix
 
 N_STEPS = 400
+# How often all features are examined, and the sweep from which none has to wait for its turn.
+N_SWEEPS, OPEN_SWEEP = 20, 10
 LEARNING_RATE = 0.2
 INITIAL_SPREAD = 0.05
 # Factors cost more than telling weights, so they are left with what those cannot explain.
@@ -16,6 +19,8 @@ FACTOR_PRICE = 4
 LEAST_LOG_RATIO = 0.1
 MOMENTUM, SCALE_MEMORY = 0.9, 0.99
 
+Matrix = SparseMatrix | SplitMatrix
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -25,59 +30,119 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def interactions(self, features: np.ndarray) -> np.ndarray:
-        """The pairwise part of each row's log odds, in time linear in the number of features."""
-        with_itself = np.square(features) @ np.square(self.factors).sum(axis=1)
-        return (np.square(features @ self.factors).sum(axis=1) - with_itself) / 2
-
-    def logits(self, features: np.ndarray) -> np.ndarray:
-        """Each row's log odds."""
-        return self.bias + features @ self.weights + self.interactions(features)
+    def evaluate(self, features: Matrix) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's log odds, their pairwise part and ``sum(v[i] x[i])``, in linear time."""
+        sums = features @ np.column_stack([self.weights, self.factors])
+        with_itself = features.squared @ np.square(self.factors).sum(axis=1, keepdims=True)
+        pairwise = (np.square(sums[:, 1:]).sum(axis=1) - with_itself[:, 0]) / 2
+        return self.bias + sums[:, 0] + pairwise, pairwise, sums[:, 1:]
 
 
 def fit_machine(
-    features: np.ndarray, truth: np.ndarray, row_weights: np.ndarray, rank: int, penalty: float
+    features: SparseMatrix, truth: np.ndarray, row_weights: np.ndarray, rank: int, penalty: float
 ) -> FactorizationMachine:
     """Minimize the weighted loss by Adam with proximal steps. Rank 0 is logistic regression.
 
     ``penalty`` is the price of a weight's size and of a factor's length. It sets useless ones to
-    exactly 0, so that the many harmless terms of a long text cannot add up to a verdict.
+    exactly 0, so that the many harmless terms of a long text cannot add up to a verdict. A weight
+    also pays for half its square (elastic net; Zou and Hastie, 2005), so that features which occur
+    together share the credit and each still counts when it comes without the others.
+
+    A feature at 0 stays there while the pull on it is below its price, so steps skip it. Sweeps
+    over all features bring in those, however many, whose pull has grown. The early sweeps take the
+    strongest first, or else rare features would learn each row by heart before shared ones count.
     """
-    n_features = features.shape[1]
-    squares, weight_prices = np.square(features), _weight_prices(features, truth)[:, None]
+    n_features, rng = features.shape[1], np.random.default_rng(0)
+    loss = _Loss(truth, row_weights)
+    prices = np.full((n_features, 2), FACTOR_PRICE, np.float32)
+    prices[:, 0] = _weight_prices(features, truth)
     # Column 0 holds the weights and the others the factors; the last row holds the bias.
-    state = np.zeros((n_features + 1, rank + 1), np.float32)
-    state[:-1, 1:] = np.random.default_rng(0).normal(0, INITIAL_SPREAD, (n_features, rank))
-    gradient, momentum, scale = np.zeros((3, *state.shape), np.float32)
+    state, momentum = np.zeros((2, n_features + 1, rank + 1), np.float32)
+    scale, age = np.zeros((2, n_features + 1, 1), np.float32)
+    state[-1, 0] = np.log(row_weights[truth].sum() / row_weights[~truth].sum())
+    slopes = loss.slopes(features.select(np.zeros(n_features, bool)), state[-1:])
+    bars = None
+
+    for sweep in range(1, N_SWEEPS + 1):
+        urgency = (_pulls(features, slopes) / prices).max(axis=1) / penalty
+        if bars is None:
+            bars = np.geomspace(urgency.max(initial=1), 1, OPEN_SWEEP + 1)
+        is_due = urgency > bars[min(sweep, OPEN_SWEEP)]
+        new = np.flatnonzero(is_due & (age[:-1, 0] == 0))
+        state[new, 1:] = rng.normal(0, INITIAL_SPREAD, (len(new), rank))
+        moving = is_due | state[:-1].any(axis=1)
+        rows = np.flatnonzero(np.append(moving, True))
+        parts = [whole[rows] for whole in (state, momentum, scale, age)]
+        slopes = _descend(features.select(moving), loss, prices[moving], penalty, *parts)
+        state[rows], momentum[rows], scale[rows], age[rows] = parts
+    return _machine(state)
+
+
+@dataclass(frozen=True)
+class _Loss:
+    """The weighted logistic loss."""
+
+    truth: np.ndarray
+    row_weights: np.ndarray
 
-    def machine() -> FactorizationMachine:
-        weights, factors = state[:-1, 0].copy(), state[:-1, 1:].copy()
-        return FactorizationMachine(float(state[-1, 0]), weights, factors)
+    def slopes(self, features: Matrix, state: np.ndarray) -> np.ndarray:
+        """The loss's derivatives by each row's sums of weights and of factors."""
+        logits, _, pooled = _machine(state).evaluate(features)
+        errors = (self.row_weights * (sigmoid(logits) - self.truth)).astype(np.float32)[:, None]
+        return np.hstack([errors, errors * pooled])
 
-    for step in range(1, N_STEPS + 1):
-        now = machine()
-        errors = (row_weights * (sigmoid(now.logits(features)) - truth)).astype(np.float32)
-        gradient[-1, 0], gradient[:-1, 0] = errors.sum(), errors @ features
-        gradient[:-1, 1:] = features.T @ (errors[:, None] * (features @ now.factors))
-        gradient[:-1, 1:] -= (errors @ squares)[:, None] * now.factors
 
+def _machine(state: np.ndarray) -> FactorizationMachine:
+    return FactorizationMachine(float(state[-1, 0]), state[:-1, 0], state[:-1, 1:])
+
+
+def _pulls(features: SparseMatrix, slopes: np.ndarray) -> np.ndarray:
+    """How hard the loss pulls at each feature's weight and at its factors, if they are at 0.
+
+    Two factors at 0 give each other no gradient, so all error in a feature's rows counts as well.
+    """
+    sums = features.transposed @ np.hstack([slopes, np.abs(slopes[:, :1])])
+    on_factors = np.maximum(np.linalg.norm(sums[:, 1:-1], axis=1), sums[:, -1])
+    return np.column_stack([np.abs(sums[:, 0]), on_factors])
+
+
+def _descend(
+    moving: SparseMatrix,
+    loss: _Loss,
+    prices: np.ndarray,
+    penalty: float,
+    state: np.ndarray,
+    momentum: np.ndarray,
+    scale: np.ndarray,
+    age: np.ndarray,
+) -> np.ndarray:
+    """Take the steps between two sweeps, in place, and give the slopes after them.
+
+    ``age`` counts the steps in which each feature has taken part.
+    """
+    features, gradient = SplitMatrix.of(moving), np.zeros_like(state)
+    for _ in range(N_STEPS // N_SWEEPS):
+        slopes = loss.slopes(features, state)
+        gradient[-1, 0], gradient[:-1] = slopes[:, 0].sum(), features.transposed @ slopes
+        gradient[:-1, 1:] -= (features.squared.transposed @ slopes[:, :1]) * state[:-1, 1:]
+
+        age += 1
         momentum += (1 - MOMENTUM) * (gradient - momentum)
-        scale += (1 - SCALE_MEMORY) * (np.square(gradient) - scale)
-        typical = np.sqrt(scale.sum(axis=1, keepdims=True) / (1 - SCALE_MEMORY**step))
-        rate = LEARNING_RATE / (typical + penalty)
+        scale += (1 - SCALE_MEMORY) * (np.square(gradient).sum(axis=1, keepdims=True) - scale)
+        rate = LEARNING_RATE / (np.sqrt(scale / (1 - SCALE_MEMORY**age)) + penalty)
         state -= rate * momentum
-        for part, price in ((state[:-1, :1], weight_prices), (state[:-1, 1:], FACTOR_PRICE)):
+        for part, price in ((state[:-1, :1], prices[:, :1]), (state[:-1, 1:], prices[:, 1:])):
             shrink = rate[:-1] * penalty * price
             part *= 1 - shrink / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), shrink)
-    return machine()
+        state[:-1, :1] /= 1 + rate[:-1] * penalty * prices[:, :1]
+    return loss.slopes(features, state)
 
 
-def _weight_prices(features: np.ndarray, truth: np.ndarray) -> np.ndarray:
+def _weight_prices(features: SparseMatrix, truth: np.ndarray) -> np.ndarray:
     """The more a feature keeps to one label, the cheaper its weight (adaptive lasso; Zou, 2006).
 
     At one price for all, common words would soak up the noise of the labels and outvote insults.
     """
-    negative, positive = (
-        features[truth == label].sum(axis=0) / np.mean(truth == label) + 1 for label in (0, 1)
-    )
+    has_label = np.column_stack([~truth, truth])
+    negative, positive = (features.transposed @ has_label / has_label.mean(axis=0) + 1).T
     return np.maximum(np.abs(np.log(positive / negative)), LEAST_LOG_RATIO) ** -2.0

@@ -3,6 +3,7 @@
 Besides its own weight each term has a short vector, and two terms in one text add the product of
 their vectors. So an insult beside the mention of a group can count for more than both apart.
 Terms are a text's words and their stems, which carry what is learned over to unseen inflections.
+Every term of the training texts takes part in the fit; the penalty alone decides which ones count.
 """
 
 from __future__ import annotations
@@ -18,20 +19,19 @@ from pyspark.sql import DataFrame
 from baitwise.llm.batches import Columns, add_columns, portions, text_of
 from baitwise.llm.factorization import FactorizationMachine, fit_machine
 from baitwise.llm.sampling import BinarySample, SampleBound, sigmoid
-from baitwise.llm.text import Words, count_matrix, hash_strings
+from baitwise.llm.sparse import SparseMatrix
+from baitwise.llm.text import Words, hash_strings
 
 STEM_LENGTHS = (4, 5, 7)
 HASH_BITS = 40
 # One occurrence gives half of a term's full value in a text of this many words.
 PIVOT_WORDS = 100
 FEWEST_WORDS = 10
-# Terms enter the model by their association with the label or, as possible partners in an
-# interaction, by their frequency in toxic texts.
-N_TELLING_TERMS = 384
-N_FREQUENT_TERMS = 128
 # The price of a unit of weight, in units of one training text's loss.
 PENALTY = 0.1
 ROWS_AT_ONCE = 2048
+# Splitting takes many times a text's size, and the fit shares its memory with the whole sample.
+SAMPLE_ROWS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -76,18 +76,19 @@ def fit_sample(sample: BinarySample, rank: int) -> ToxicityModel:
     if len(set(truth)) < 2:
         machine = FactorizationMachine(sample.prior_logit, np.zeros(0), np.zeros((0, rank)))
         return ToxicityModel(np.zeros(0, np.int64), machine)
-    terms = _choose_terms(sample)
-    features = np.concatenate([_features(p, terms) for p in portions(sample.texts, ROWS_AT_ONCE)])
+    terms = _all_terms(sample.texts)
+    features = _features(sample.texts, terms, np.float32, SAMPLE_ROWS_AT_ONCE)
     penalty = PENALTY / len(truth)
-    machine = fit_machine(features.astype(np.float32), truth, sample.weights(truth), rank, penalty)
+    machine = fit_machine(features, truth, sample.weights(truth), rank, penalty)
     used = (machine.weights != 0) | machine.factors.any(axis=1)
     machine = FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used])
     return ToxicityModel(terms[used], machine)
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> Columns:
-    features = _features(texts, model.terms)
-    return sigmoid(model.machine.logits(features)), model.machine.interactions(features)
+    features = _features(texts, model.terms, np.float64, ROWS_AT_ONCE)
+    logits, interactions, _ = model.machine.evaluate(features)
+    return sigmoid(logits), interactions
 
 
 def _terms(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
@@ -101,45 +102,31 @@ def _terms(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
     return words, [own.astype(np.int64) ^ kind for kind, own in enumerate(hashes)]
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
+def _all_terms(texts: pa.Array) -> np.ndarray:
+    """The sorted hashes of every word and stem in the texts."""
+    terms = np.zeros(0, np.int64)
+    for portion in portions(texts, SAMPLE_ROWS_AT_ONCE):
+        terms = np.sort(np.concatenate([terms, *_terms(portion)[1]]))
+        terms = terms[np.diff(terms, prepend=-1) > 0]
+    return terms
+
+
+def _features(texts: pa.Array, terms: np.ndarray, dtype: type, max_rows: int) -> SparseMatrix:
     """A row per text with a value from 0 to 1 for each of the ``terms``."""
-    words, kinds = _terms(texts)
-    counts = np.zeros((len(texts), len(terms)), np.int64)
-    for hashes in kinds:
-        column = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()[words.ids]
-        counts += count_matrix(words.rows[column >= 0], column[column >= 0], *counts.shape)
-    return _saturated(counts, words.per_text[:, None])
+    parts, first_row, padded = [], 0, np.append(terms, -1)
+    for portion in portions(texts, max_rows):
+        words, kinds = _terms(portion)
+        places = np.searchsorted(terms, kinds)
+        by_kind = (own[words.ids] for own in np.where(padded[places] == kinds, places, -1))
+        cells = [words.rows[column >= 0] * len(terms) + column[column >= 0] for column in by_kind]
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        rows, columns = (index.astype(np.int32) for index in np.divmod(cells, len(terms)))
+        values = _saturated(counts, words.per_text[rows]).astype(dtype)
+        parts.append((first_row + rows, columns, values))
+        first_row += len(portion)
+    return SparseMatrix(*map(np.concatenate, zip(*parts)), (len(texts), len(terms)))
 
 
 def _saturated(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """Further occurrences add less and less, and a longer text needs more of them."""
     return counts / (counts + np.sqrt(np.maximum(n_words, FEWEST_WORDS) / PIVOT_WORDS))
-
-
-def _choose_terms(sample: BinarySample) -> np.ndarray:
-    """The terms whose values differ most surely between the labels, and the most frequent ones."""
-    by_label = [_term_sums(sample.texts.filter(sample.is_positive == label)) for label in (0, 1)]
-    terms = np.union1d(*(own for own, _ in by_label))
-    sums = np.zeros((2, len(terms)))
-    for row, (own, values) in zip(sums, by_label):
-        np.add.at(row, np.searchsorted(terms, own), values)
-    share = sample.is_positive.mean()
-    surprise = np.abs(sums[1] - share * sums.sum(axis=0)) / np.sqrt(sums.sum(axis=0) + 1)
-    telling = np.argsort(-surprise, kind="stable")[:N_TELLING_TERMS]
-    frequent = np.argsort(-sums[1], kind="stable")[:N_FREQUENT_TERMS]
-    return terms[np.union1d(telling, frequent)]
-
-
-def _term_sums(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Terms, possibly repeated, with parts of the sum of their values over the texts."""
-    terms, sums = [], []
-    for portion in portions(texts):
-        words, kinds = _terms(portion)
-        for hashes in kinds:
-            occurrences = words.rows << HASH_BITS | hashes[words.ids]
-            pairs, counts = np.unique(occurrences, return_counts=True)
-            rows, own = np.divmod(pairs, 1 << HASH_BITS)
-            distinct, index = np.unique(own, return_inverse=True)
-            terms.append(distinct)
-            sums.append(np.bincount(index, _saturated(counts, words.per_text[rows])))
-    return np.concatenate(terms), np.concatenate(sums)

@@ -2,6 +2,7 @@
 
 import random
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,21 @@ def spoiled(rng, n_words):
     return rng.choice(["$$$ ".join(words), "!! ".join(words).upper(), " | ".join(words)])
 
 
-def sprinkled(rng, terms, n_words=60):
-    words = [*prose(rng, n_words).split(), *terms]
+def sprinkled(rng, terms, n_words=60, language="aa"):
+    words = [*prose(rng, n_words, language).split(), *terms]
     return " ".join(rng.sample(words, len(words)))
 
 
+def invented_words(rng, n_words):
+    return ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(n_words)]
+
+
+def flagged_after(spark, n_known, texts, truth):
+    sample = BinarySample(pa.array(texts[:n_known]), truth[:n_known], truth[:n_known].mean())
+    model = toxicity.fit_sample(sample, rank=8)
+    return scores_of(score_toxicity(docs_of(spark, texts[n_known:]), model)) >= 0.7
+
+
 def test_samples_are_bounded_distinct_and_independent_of_partitioning(spark):
     rows = [(f"text {n:03}", 0) for n in range(100)] + [("copy", 1)] * 50 + [("other", None)]
     rows += [(f"{n:030}", 2) for n in range(20)] + [("x" * 101, 2)]
@@ -118,6 +129,33 @@ def test_interactions_catch_what_additive_weights_cannot(spark):
     assert accuracy(rank=8) >= 0.95 and accuracy(rank=0) <= 0.75
 
 
+def test_hundreds_of_insults_are_learned_in_large_and_small_languages(spark):
+    # Invented words stand in for insults, 150 in each language.
+    rng = random.Random(7)
+    insults = {language: invented_words(rng, 150) for language in SYLLABLES}
+    languages = np.array(rng.choices([*SYLLABLES], [60, 25, 15], k=6000))
+    truth = np.arange(6000) % 2 == 0
+    texts = [
+        sprinkled(rng, rng.choices(insults[language], k=4 * flag), 30, language)
+        for language, flag in zip(languages, truth)
+    ]
+    flagged = flagged_after(spark, 4500, texts, truth)
+    for language in SYLLABLES:
+        assert flagged[(truth & (languages == language))[4500:]].mean() >= 0.9
+    assert flagged[~truth[4500:]].mean() <= 0.01
+
+
+def test_a_rare_group_that_says_nothing_alone_counts_beside_an_epithet(spark):
+    # Insults, epithets and groups are invented. Each group is as often in toxic as in clean texts.
+    rng, epithets = random.Random(8), ["weeds", "pests"]
+    insults, flags = invented_words(rng, 20), [True, False] * 1000
+    cases = [[*rng.choices(insults, k=3 * flag), rng.choice(epithets)] for flag in flags]
+    cases += list(product(epithets, ["zorbians", "quilfolk"])) * 75
+    truth = np.array(flags + [True, False, False, True] * 75)
+    flagged = flagged_after(spark, 2100, [sprinkled(rng, case, 30) for case in cases], truth)
+    assert np.mean(flagged == truth[2100:]) >= 0.95
+
+
 @both_classifiers
 def test_odd_rows_and_labels_give_scores_from_0_to_1(spark, fit, score):
     docs = frame(spark, [*enumerate(ODD_TEXTS), (4, ODD_TEXTS[4]), (None, "no id")], DOCS)
