@@ -25,18 +25,23 @@ BIN_BITS = 9
 N_BINS = 1 << BIN_BITS
 SCORES_AT_ONCE = 1 << 20
 TILE_COMPONENTS = 1 << 22
-# Below this length of both vectors, scores and their differences fit 64 bits.
-MAX_NORM = 2.0**30
+# Scores are exact below this size. Larger ones are held at it, and refused if they would rank.
+MAX_SCORE = 2**63 - 1
 
-Scan = Callable[[np.ndarray, pa.Table, np.ndarray], list]
+Scan = Callable[[np.ndarray, np.ndarray, pa.Table, np.ndarray], list]
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component; null where it is null, not finite or too large."""
+    """``floor(scale * x)`` of each component; null where it is null or not finite.
+
+    A finite vector with a component that does not fit 64 bits raises an error.
+    """
+    is_finite = F.forall(vector, lambda value: F.abs(value.cast("double")) < math.inf)
+    refusal = F.raise_error("a quantized component does not fit 64 bits; use a smaller scale")
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < MAX_NORM, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).when(is_finite, refusal)
 
     return F.transform(vector, component)
 
@@ -52,9 +57,10 @@ def top_k(
     """Each query's ``k`` best candidates, or all if fewer: ``query_id, rank, <key>, score``.
 
     Keys and components are integers. Ties go to the smaller key, and no query matches its own key.
-    A row takes no part if its key, its vector or a component is null, or if its Euclidean length
-    reaches ``MAX_NORM``. Shorter vectors count as padded with zeros. Repeated rows each count, as
-    queries and as candidates. Other columns are ignored, and an empty side gives no rows.
+    A row takes no part if its key, its vector or a component is null. Shorter vectors count as
+    padded with zeros. Repeated rows each count, as queries and as candidates. Other columns are
+    ignored, and an empty side gives no rows. Vectors may have any norm, but a result with a
+    score whose size reaches ``MAX_SCORE`` raises an error.
 
     ``tile_components`` is about the most numbers that a task holds of either side.
     """
@@ -63,7 +69,8 @@ def top_k(
     figures = {"norm": F.max("norm"), "width": F.max(F.size("vector"))}
     corpus = measure(_usable(candidates, key, vector), **figures)
     # By the Cauchy-Schwarz inequality, with a margin for rounding.
-    bound = F.ceil(F.col("norm") * (corpus.figures["norm"] or 0.0) * 1.001) + 1
+    reach = F.col("norm") * (corpus.figures["norm"] or 0.0) * 1.001
+    bound = F.when(reach < 2.0**62, F.ceil(reach) + 1).otherwise(MAX_SCORE)
     shift = F.greatest(F.floor(F.log2(bound)) + 2 - BIN_BITS, F.lit(0)).cast("int")
     ranges = _usable(queries, key, vector).select(
         F.monotonically_increasing_id().alias("query"),
@@ -88,7 +95,7 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     named = rows.select(F.col(key).cast("long"), F.col(vector).cast("array<long>"))
     norm = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
     measured = named.toDF("key", "vector").withColumn("norm", norm)
-    return measured.where(F.col("key").isNotNull() & (F.col("norm") < MAX_NORM))
+    return measured.where(F.col("key").isNotNull() & F.col("norm").isNotNull())
 
 
 def _narrow(ranges: DataFrame, counts: DataFrame, k: int) -> DataFrame:
@@ -109,7 +116,8 @@ def _narrow(ranges: DataFrame, counts: DataFrame, k: int) -> DataFrame:
         "query",
         "key",
         "vector",
-        "low + shiftleft(coalesce(bin, 0L), shift) AS low",
+        # The distance between two scores can need all 64 bits.
+        "bigint(low + cast(coalesce(bin, 0) AS decimal(4)) * shiftleft(1L, shift)) AS low",
         f"greatest(shift - {BIN_BITS}, 0) AS shift",
         f"coalesce(shift > 0 AND reaching > {k}, false) AS is_open",
     )
@@ -147,16 +155,18 @@ def _in_tiles(
             shard = shard.sort_by("key")
             keys = shard["key"].to_numpy()
             left, right = _matrix(block["vector"], width), _matrix(shard["vector"], width)
+            reach = _largest(left) * _largest(right) * width
             # Floating point is much faster, and exact for integers below 2 ** 53.
-            if int(np.abs(left).max()) * int(np.abs(right).max()) * width < 2**53:
+            if reach < 2**53:
                 left, right = left.astype(np.float64), right.astype(np.float64)
+            multiply = np.matmul if reach < MAX_SCORE else _saturating_product
             step = max(SCORES_AT_ONCE // max(len(keys), N_BINS), 1)
             for start in range(0, len(block), step):
                 part = block.slice(start, step)
-                scores = (left[start : start + step] @ right.T).astype(np.int64)
-                above_low = scores - part["low"].to_numpy()[:, None]
-                above_low[part["key"].to_numpy()[:, None] == keys] = -1
-                found.append(pa.table(scan(above_low, part, keys), schema=schema))
+                scores = multiply(left[start : start + step], right.T).astype(np.int64)
+                is_in = scores >= part["low"].to_numpy()[:, None]
+                is_in &= part["key"].to_numpy()[:, None] != keys
+                found.append(pa.table(scan(scores, is_in, part, keys), schema=schema))
         return pa.concat_tables(found).combine_chunks()
 
     blocks = dealt(queries, "block", n_blocks, "shard", n_shards)
@@ -171,12 +181,30 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _histograms(k: int, above_low: np.ndarray, queries: pa.Table, keys: np.ndarray) -> list:
+def _largest(matrix: np.ndarray) -> int:
+    return max(int(matrix.max()), -int(matrix.min()))
+
+
+def _saturating_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left @ right`` held within ``MAX_SCORE``; sums that could overflow use Python integers."""
+    scores = left @ right
+    is_risky = np.abs(left.astype(np.float64)) @ np.abs(right.astype(np.float64)) >= 2.0**62
+    for row in np.flatnonzero(is_risky.any(axis=1)):
+        exact = left[row].astype(object) @ right[:, is_risky[row]].astype(object)
+        scores[row, is_risky[row]] = exact.clip(-MAX_SCORE, MAX_SCORE)
+    return scores
+
+
+def _histograms(
+    k: int, scores: np.ndarray, is_in: np.ndarray, queries: pa.Table, keys: np.ndarray
+) -> list:
     """Scores per bin, with one more bin for all above the range.
 
     Bins below the tile's own k-th score cannot hold the overall k-th, and are left out.
     """
-    bins = (above_low >> queries["shift"].to_numpy()[:, None]).clip(-1, N_BINS)
+    above_low = (scores - queries["low"].to_numpy()[:, None]).view(np.uint64)
+    above_low >>= queries["shift"].to_numpy().astype(np.uint64)[:, None]
+    bins = np.where(is_in, np.minimum(above_low, N_BINS).view(np.int64), -1)
     bins += 1 + (N_BINS + 2) * np.arange(len(queries))[:, None]
     counts = np.bincount(bins.ravel(), minlength=(N_BINS + 2) * len(queries))
     counts = counts.reshape(len(queries), -1)[:, 1:]
@@ -185,9 +213,13 @@ def _histograms(k: int, above_low: np.ndarray, queries: pa.Table, keys: np.ndarr
     return [queries["query"].take(rows), kept, counts[rows, kept]]
 
 
-def _survivors(k: int, above_low: np.ndarray, queries: pa.Table, keys: np.ndarray) -> list:
+def _survivors(
+    k: int, scores: np.ndarray, is_in: np.ndarray, queries: pa.Table, keys: np.ndarray
+) -> list:
     """The scores above ``low``, and of those equal to it the ``k`` with the smallest keys."""
-    tied = above_low == 0
-    rows, kept = np.nonzero((above_low > 0) | (tied & (tied.cumsum(axis=1) <= k)))
-    scores = above_low[rows, kept] + queries["low"].to_numpy()[rows]
-    return [queries["query"].take(rows), queries["key"].take(rows), keys[kept], scores]
+    tied = is_in & (scores == queries["low"].to_numpy()[:, None])
+    rows, kept = np.nonzero(is_in & (~tied | (tied.cumsum(axis=1) <= k)))
+    best = scores[rows, kept]
+    if (np.abs(best) == MAX_SCORE).any():
+        raise OverflowError("one of the best scores does not fit 64 bits; use a smaller scale")
+    return [queries["query"].take(rows), queries["key"].take(rows), keys[kept], best]

@@ -5,6 +5,7 @@ from operator import mul
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from baitwise.llm.top_k import quantize, top_k
 from tests.comparing import assert_same_rows
@@ -36,12 +37,35 @@ def test_ties_copies_and_huge_scores_over_many_tiles(spark, as_at_scale, spread)
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_rank(spark):
-    odd = [None, [1.0, None], [float("nan"), 0.0], [float("-inf"), 0.0], [1e30, 0.0]]
+    odd = [None, [1.0, None], [float("nan"), 0.0], [float("-inf"), 0.0], [1e30, float("nan")]]
     rows = [(1, [0.5, -0.001]), (2, [1.0, 1.0]), (None, [1.0, 1.0]), *enumerate(odd, 3)]
     vectors = vectors_of(spark, rows, pa.float32()).withColumn("vector", quantize("vector"))
     assert_same_rows(top_k(vectors, vectors, 5), [(1, 1, 2, 127 * 256), (2, 1, 1, 127 * 256)])
 
 
+def test_a_long_finite_vector_ranks_and_gets_its_own_matches(spark):
+    rows = [(1, [0.5, 0.0]), (2, [1.0, 1.0]), (3, [2.0**30, 0.0])]
+    vectors = vectors_of(spark, rows, pa.float32()).withColumn("vector", quantize("vector"))
+    expected = [(1, 1, 3, 2**45), (2, 1, 3, 2**46), (3, 1, 2, 2**46)]
+    assert_same_rows(top_k(vectors, vectors, 1), expected)
+
+
+def test_scores_are_exact_over_all_64_bits_whatever_overflows_below_them(spark):
+    rows = [(key, [2**62 - key, 2**62 - 2]) for key in range(1, 6)]
+    rows += [(6, [-(2**63), -(2**63)]), (7, [2**62, 2**62 - 9]), (8, [1, 2])]
+    queries = [(10, [1, 1]), (11, [2**40, -(2**40)]), (12, [0, 0])]
+    found = top_k(vectors_of(spark, queries), vectors_of(spark, rows), 3)
+    assert_same_rows(found, by_sorting(queries, rows, 3))
+
+
+@pytest.mark.parametrize("other", [1e30, 2.0**24, -(2.0**24)])
+def test_what_does_not_fit_64_bits_is_refused(spark, other):
+    rows = [(1, [2.0**24, 0.0]), (2, [other, 0.0])]
+    vectors = vectors_of(spark, rows, pa.float32()).withColumn("vector", quantize("vector"))
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        top_k(vectors, vectors, 1).collect()
+
+
 def test_an_empty_side_gives_no_rows(spark):
     vectors = vectors_of(spark, [(1, [1]), (2, [2])])
     assert top_k(vectors, vectors.limit(0), 3).count() == 0
