@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import islice
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+N_THREADS = 16
+CALLS_AT_ONCE = 4096
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 @contextmanager
 def meanwhile(spark: SparkSession, action: Callable, *arguments: object) -> Iterator[None]:
@@ -17,3 +25,19 @@ def meanwhile(spark: SparkSession, action: Callable, *arguments: object) -> Iter
         running = pool.submit(inheritable_thread_target(spark)(action), *arguments)
         yield
         running.result()
+
+
+def run_jobs(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+    """Run actions of one task each, as many at once as there are cores, and wait for them all."""
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        for job in running:
+            job.result()
+
+
+def in_threads(call: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
+    """Like ``map``, for calls that mostly wait for storage. Only a few items are held at a time."""
+    items = iter(items)
+    with ThreadPoolExecutor(N_THREADS) as pool:
+        while some := list(islice(items, CALLS_AT_ONCE)):
+            yield from pool.map(call, some)

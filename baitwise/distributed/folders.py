@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +17,71 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    # Like Spark's readers and writers, heed mounts and credentials that only the session has.
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
+    path: str
+    n_bytes: int
+    is_folder: bool
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+
+class Storage:
+    """The file system of a path as the session sees it, for many calls from any thread."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._system, _ = _locate(spark, path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._system.exists(self._path(path))
+
+    def entries(self, folder: str) -> list[Entry]:
+        """What a folder holds; nothing if it is absent."""
+        location = self._path(folder)
+        if not self._system.exists(location):
+            return []
+        return self._described(self._system.listStatus(location))
+
+    def subfolders(self, folder: str) -> Iterator[str]:
+        """The paths of the folders in a folder, which is listed page by page."""
+        listing = self._system.listStatusIterator(self._path(folder))
+        while listing.hasNext():
+            if (status := listing.next()).isDirectory():
+                yield status.getPath().toString()
+
+    def starts_with(self, path: str, opening: bytes) -> bool:
+        """Whether a file begins with these bytes."""
+        stream = self._system.open(self._path(path))
+        try:
+            return all(stream.read() == byte for byte in opening)
+        finally:
+            stream.close()
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file a new path, whose folder is made if need be."""
+        location = self._path(target)
+        self._system.mkdirs(location.getParent())
+        if not self._system.rename(self._path(source), location):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def remove(self, path: str) -> None:
+        """Remove one file or one empty folder."""
+        self._system.delete(self._path(path), False)
+
+    def _described(self, statuses) -> list[Entry]:
+        listed = zip(_paths(self._spark, statuses), statuses)
+        return [Entry(path, status.getLen(), status.isDirectory()) for path, status in listed]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -110,9 +175,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def temporary_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared folder; it is removed when the application ends."""
-    path = f"{shared_folder(spark)}/temporary-{uuid.uuid4().hex}"
+def temporary_folder(spark: SparkSession, within: str | None = None) -> str:
+    """Make a new folder that is removed when the application ends.
+
+    It lies in the shared folder, or else ``within`` the given one, hidden from that one's readers.
+    """
+    name = f"temporary-{uuid.uuid4().hex}"
+    path = f"{within}/.{name}" if within else f"{shared_folder(spark)}/{name}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
@@ -120,9 +189,9 @@ def temporary_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, within: str | None = None) -> Iterator[str]:
     """A new ``temporary_folder`` that is removed as soon as the block ends."""
-    path = temporary_folder(spark)
+    path = temporary_folder(spark, within)
     try:
         yield path
     finally:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -181,21 +181,31 @@ def write_lines(
     write_parts(in_order(lines, by, *order), path, by, keep_others)
 
 
-def write_parts(lines: DataFrame, path: str, by: str, keep_others: bool = False) -> None:
+def write_parts(
+    lines: DataFrame,
+    path: str,
+    by: str,
+    keep_others: bool = False,
+    separator: str = "\n",
+    lines_per_part: int = 0,
+) -> None:
     """Write the sorted column ``line`` to one folder ``<by>=<value>`` per value of ``by``.
 
-    A text that spans several tasks becomes parts that concatenate in name order. Files appear whole
-    or not at all. Earlier output is replaced, all of it or, with ``keep_others``, only the folders
-    that are written now.
+    A text that spans several tasks, or has more than a positive ``lines_per_part``, becomes parts
+    that concatenate in name order. Files appear whole or not at all. Earlier output is replaced,
+    all of it or, with ``keep_others``, only the folders that are written now.
     """
-    spark = lines.sparkSession
-    is_local = folders.qualified(spark, path).startswith("file:")
     (
-        lines.select(by, "line")
-        .write.partitionBy(by)
+        text_writer(lines.select(by, "line"), path, lines_per_part)
+        .partitionBy(by)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .option("maxRecordsPerFile", 0)
-        .options(**(WITHOUT_CHECKSUMS if is_local else {}))
-        .text(folders.claim(spark, path), lineSep="\n")
+        .text(folders.claim(lines.sparkSession, path), lineSep=separator)
     )
+
+
+def text_writer(lines: DataFrame, path: str, lines_per_part: int = 0) -> DataFrameWriter:
+    """A writer for files at ``path`` that people may edit, whatever the session's file limits."""
+    is_local = folders.qualified(lines.sparkSession, path).startswith("file:")
+    options = WITHOUT_CHECKSUMS if is_local else {}
+    return lines.write.options(maxRecordsPerFile=lines_per_part, **options)

@@ -1,24 +1,38 @@
-"""Texts that many tasks wrote in parts, put together as single files with stable names."""
+"""Single files with stable names, on any storage that Spark can write to.
+
+All bytes go through Spark's own readers and writers, on the executors, so mounts, credentials and
+retries work as for any table. Those writers choose their own file names; the driver then renames,
+as it does when it commits a job.
+"""
 
 from __future__ import annotations
 
+import codecs
 import re
-import shutil
-import uuid
-from collections.abc import Iterator
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
-from baitwise.distributed.folders import qualified
-from baitwise.session import share_code, task_count
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-COPY_BYTES = 8 << 20
+from baitwise.distributed.actions import in_threads, run_jobs
+from baitwise.distributed.folders import Entry, Storage, scratch_folder
+from baitwise.sources.text_files import text_writer, write_parts
 
 # The characters of a value that Spark writes as %XX in the name of its partition folder.
 ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+GLOB_CHARACTER = re.compile(r"[*?\\\[\]{}]")
+# A written part is named after its task and its number within that task.
+PART = re.compile(r"part-([0-9]+)-.*c([0-9]+)\.txt")
+
+
+class _Text(NamedTuple):
+    """A written text: the folder of its parts, those in order, and the file they are to become."""
+
+    folder: str
+    parts: list[Entry]
+    target: str
 
 
 def join_parts(keys: DataFrame, path: str, target: str) -> None:
@@ -26,45 +40,88 @@ def join_parts(keys: DataFrame, path: str, target: str) -> None:
 
     ``keys`` has one column, the one that the parts are partitioned by. ``target`` is the file's
     path below ``path``, in which ``{key}`` stands for the key and ``{folder}`` for the folder of
-    its parts. Executors copy the bytes as a stream, and a file appears whole or not at all.
+    its parts. A file appears whole or not at all.
+
+    A text that one task wrote is only renamed. Of texts sorted by ranges, fewer than there were
+    tasks are cut into parts; each of those is copied by one task, without a shuffle or a sort.
     """
     spark, (by,) = keys.sparkSession, keys.columns
-    share_code(spark)
-    root = quote(re.sub(r"\As3a:", "s3:", qualified(spark, path)), safe="/:@")
-
-    def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = fs.FileSystem.from_uri(root)
-        for batch in batches:
-            for key in map(str, batch.column(0).to_pylist()):
-                folder = f"{by}=" + ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", key)
-                _join(system, f"{base}/{folder}", f"{base}/{target.format(key=key, folder=folder)}")
-        return iter(())
-
-    joined = keys.repartition(task_count(spark), by).mapInArrow(join_all, keys.schema)
-    joined.write.format("noop").mode("append").save()
-
-
-def _join(system: fs.FileSystem, folder: str, target: str) -> None:
-    """Safe to repeat: the parts go only once the file is in place."""
-    listed = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-    numbered = [entry for entry in listed if entry.base_name.startswith("part-")]
-    parts = [entry.path for entry in sorted(numbered, key=lambda e: int(e.base_name.split("-")[1]))]
-    if not system.get_file_info(target).is_file:
-        if not parts:
+    storage = Storage(spark, path)
+
+    def rename_if_whole(key: str) -> _Text | None:
+        name = f"{by}=" + ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", key)
+        folder, file = f"{path}/{name}", f"{path}/{target.format(key=key, folder=name)}"
+        text = _Text(folder, _parts(storage, folder), file)
+        if len(text.parts) > 1:
+            return text
+        if text.parts:
+            storage.move(text.parts[0].path, file)
+            _tidy(storage, text._replace(parts=[]))
+        elif not storage.exists(file):
             raise FileNotFoundError(f"{folder} holds no parts")
-        whole = parts.pop() if len(parts) == 1 else _concatenate(system, parts, folder)
-        system.create_dir(target.rpartition("/")[0])
-        system.move(whole, target)
-    for part in parts:
-        system.delete_file(part)
-    if listed and not target.startswith(f"{folder}/"):
-        system.delete_dir(folder)
-
-
-def _concatenate(system: fs.FileSystem, parts: list[str], folder: str) -> str:
-    draft = f"{folder}/.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft) as whole:
-        for part in parts:
-            with system.open_input_stream(part) as source:
-                shutil.copyfileobj(source, whole, COPY_BYTES)
-    return draft
+        return None
+
+    names = (str(key) for (key,) in keys.toLocalIterator(prefetchPartitions=True))
+    cut = [text for text in in_threads(rename_if_whole, names) if text]
+    run_jobs(spark, [partial(_concatenate, spark, storage, text) for text in cut])
+
+
+def write_files(files: DataFrame, path: str, by: str, ending: str, name: str) -> None:
+    """Write each row's binary ``content`` as a file of its own, in the folder ``<by>=<value>``.
+
+    This lets one job write files that differ in their schemas, or have a format that Spark lacks.
+    Spark's text writer closes each row with a separator, so the format must have a fixed ASCII
+    ``ending`` to serve as that. In ``name``, ``{number}`` stands for a file's place in its folder.
+    Earlier output is replaced.
+    """
+    body = F.expr(f"substring(content, 1, length(content) - {len(ending)})").cast("string")
+    write_parts(files.select(by, body.alias("line")), path, by, separator=ending, lines_per_part=1)
+    storage = Storage(files.sparkSession, path)
+
+    def rename(folder: str) -> None:
+        for number, part in enumerate(_parts(storage, folder)):
+            storage.move(part.path, f"{folder}/{name.format(number=number)}")
+
+    for _ in in_threads(rename, storage.subfolders(path)):
+        pass
+
+
+def _parts(storage: Storage, folder: str) -> list[Entry]:
+    named = ((PART.fullmatch(entry.name), entry) for entry in storage.entries(folder))
+    numbered = sorted((int(name[1]), int(name[2]), entry) for name, entry in named if name)
+    return [entry for *_, entry in numbered]
+
+
+def _concatenate(spark: SparkSession, storage: Storage, text: _Text) -> None:
+    lines = _chained([_lines(spark, storage, part.path) for part in text.parts]).coalesce(1)
+    with scratch_folder(spark, within=text.folder) as scratch:
+        draft = f"{scratch}/whole"
+        text_writer(lines, draft).text(draft, lineSep="\n")
+        (whole,) = _parts(storage, draft)
+        if whole.n_bytes != sum(part.n_bytes for part in text.parts):
+            raise OSError(f"the copy of the parts in {text.folder} differs from them in size")
+        storage.move(whole.path, text.target)
+    _tidy(storage, text)
+
+
+def _lines(spark: SparkSession, storage: Storage, part: str) -> DataFrame:
+    """A part's lines in one partition, with the byte-order mark that readers take off its start."""
+    lines = spark.read.text(GLOB_CHARACTER.sub(r"\\\g<0>", part), lineSep="\n").coalesce(1)
+    if not storage.starts_with(part, codecs.BOM_UTF8):
+        return lines
+    mark = F.when(F.monotonically_increasing_id() == 0, codecs.BOM_UTF8.decode())
+    return lines.select(F.concat_ws("", mark, "value").alias("value"))
+
+
+def _chained(frames: Sequence[DataFrame]) -> DataFrame:
+    """The union in the given order, by halves so that planning stays quick for many parts."""
+    half = len(frames) // 2
+    return _chained(frames[:half]).union(_chained(frames[half:])) if half else frames[0]
+
+
+def _tidy(storage: Storage, text: _Text) -> None:
+    """Once the file is in place, remove the parts just written, and their folder if now empty."""
+    for part in text.parts:
+        storage.remove(part.path)
+    if not text.target.startswith(f"{text.folder}/"):
+        storage.remove(text.folder)

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the data they share."""
 
 import os
+import uuid
 
 import pytest
 
@@ -23,6 +24,16 @@ def as_at_scale(spark):
         yield
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder by a path that only Spark can open, and only in this session."""
+    table = f"m{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{table}.link./mount"
+    spark.conf.set(link, tmp_path.as_uri())
+    yield f"viewfs://{table}/mount"
+    spark.conf.unset(link)
+
+
 def sample_dir(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
