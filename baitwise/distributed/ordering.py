@@ -18,6 +18,7 @@ from baitwise.distributed.checkpoints import materialize_with
 
 SLICE = "_slice"
 CARRIED = "_carried"
+HEADER = "_header"
 
 
 def top_per_group(
@@ -97,6 +98,30 @@ class SortedGroups:
         """Add the columns of a table that has one row for every group."""
         return replace(self, sliced=self.sliced.join(per_group, list(self.by)))
 
+    def headed(self, per_group: DataFrame) -> DataFrame:
+        """The rows in order, after a header row wherever a group opens in a partition.
+
+        A header has only ``by`` and, as the struct ``HEADER``, the other columns of the group's row
+        in ``per_group``. Those travel once per group and slice, however many rows they describe.
+        A group without rows is just a header, in any partition.
+        """
+        order = (*self.by, F.isnull(HEADER), *self.order)
+        return self._with_headers(per_group).sortWithinPartitions(*order).drop(SLICE)
+
+    def in_order_with(self, per_group: DataFrame) -> DataFrame:
+        """The rows in order, each with the columns of its group's row in ``per_group``.
+
+        Unlike a join and a sort, this copies those columns only after the last shuffle and sort.
+        """
+        in_piece = Window.partitionBy(SLICE, *self.by).orderBy(F.isnull(HEADER), *self.order)
+        header = F.first(HEADER).over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
+        return (
+            self._with_headers(per_group)
+            .withColumn(CARRIED, header)
+            .where(F.isnull(HEADER))
+            .select(*self.rows.columns, f"{CARRIED}.*")
+        )
+
     def with_row_number(self, name: str) -> SortedGroups:
         """Add each row's position in its group, from 1."""
         return self.with_running_sum(name, F.lit(1))
@@ -113,6 +138,18 @@ class SortedGroups:
         """Add the greatest ``value`` from the start of the group up to each row."""
         return self._with_running(name, value, F.max, F.greatest)
 
+    def _with_headers(self, per_group: DataFrame) -> DataFrame:
+        """The rows and their headers, with each slice in the partition of its number."""
+        pieces = self.sliced.select(*self.by, SLICE).distinct()
+        anywhere = F.pmod(F.hash(*self.by), F.lit(self.n_slices))
+        headers = per_group.join(pieces, list(self.by), "left").select(
+            *self.by,
+            F.coalesce(SLICE, anywhere).alias(SLICE),
+            F.struct(*per_group.drop(*self.by).columns).alias(HEADER),
+        )
+        both = self.sliced.unionByName(headers, allowMissingColumns=True)
+        return both.repartitionById(self.n_slices, SLICE)
+
     def _with_running(
         self,
         name: str,

@@ -3,17 +3,21 @@
 Every study has its own runs, so a matrix row keeps its quantities in one array, and a second array
 names the positions. That lets one table hold any number of matrices of any width. ``widen`` gives
 a single study's matrix one named column per run.
+
+Both arrays are as long as the matrix is wide, while a prey is measured in few runs. So rows are
+joined, shuffled and sorted in sparse form, and get their arrays in the last step.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from baitwise.conventions import FILLER, FIXED_COLUMNS, STUDY
 from baitwise.distributed.checkpoints import Measured, materialize, measure
+from baitwise.distributed.joins import attach
 from baitwise.distributed.ordering import SortedGroups
 from baitwise.functions.arrays import densify
 from baitwise.operators.cells import cell_totals, total_length, total_mean
@@ -43,7 +47,23 @@ class Matrices:
     @property
     def rows(self) -> DataFrame:
         """Each ``prey``, in order, with its ``length`` and its ``quantities`` in all ``runs``."""
-        return fill_gaps(sort_preys(with_run_names(self.sparse, self.runs, self.by), self.by))
+        return fill_gaps(sort_preys(self).in_order_with(run_names(self.runs, self.by)))
+
+
+@dataclass(frozen=True)
+class Pivot:
+    """Wide rows that are still ``sparse``, and so cheap to join, with the ``runs`` they span."""
+
+    sparse: DataFrame
+    runs: DataFrame
+    by: str
+    fill: float
+
+    @property
+    def rows(self) -> DataFrame:
+        """Each protein, in no order, with its ``quantities`` in all ``runs`` of its study."""
+        names = measure(run_names(self.runs, self.by))
+        return fill_gaps(attach(self.sparse, names.side(), [self.by]), fill=self.fill)
 
 
 def array_positions(frame: DataFrame, by: str, name: str) -> Measured:
@@ -68,11 +88,6 @@ def run_names(runs: DataFrame, by: str = STUDY) -> DataFrame:
     return runs.groupBy(by).agg(F.sort_array(F.collect_list("run")).alias("runs"))
 
 
-def with_run_names(rows: DataFrame, runs: DataFrame, by: str = STUDY) -> DataFrame:
-    """Add ``run_names`` to every row."""
-    return rows.join(measure(run_names(runs, by)).side(), by)
-
-
 def gather_entries(
     placed: DataFrame, keys: list[str], value: Column, *figures: Column, by_ranges: bool = False
 ) -> DataFrame:
@@ -108,18 +123,23 @@ def fill_gaps(sparse: DataFrame, name: str = "quantities", fill: float = 0.0) ->
     return sparse.withColumn(name, full).drop("entries", "width")
 
 
-def pivot_runs(cells: DataFrame, by: str = STUDY, fill: float = 0.0) -> DataFrame:
-    """Long to wide: one row per protein, with ``quantities`` for all ``runs`` of its study."""
+def pivot_runs(cells: DataFrame, by: str = STUDY, fill: float = 0.0) -> Pivot:
+    """Long to wide: one row per protein, with ``fill`` for the runs that lack it."""
     cells = materialize(cells.select(by, "run", "accession", "mean_quantity"))
     runs = array_positions(cells, by, "run")
     placed = cells.join(runs.side(), [by, "run"])
     sparse = gather_entries(placed, [by, "accession"], F.col("mean_quantity"))
-    return fill_gaps(with_run_names(sparse, runs.rows, by), fill=fill)
+    return Pivot(sparse, runs.rows.drop("width"), by, fill)
+
 
+def attach_length(pivot: Pivot, lengths: DataFrame) -> Pivot:
+    """Add each protein's ``length``; it stays null where unknown.
 
-def attach_length(matrix: DataFrame, lengths: DataFrame, by: str = STUDY) -> DataFrame:
-    """Add each protein's ``length``; it stays null where unknown."""
-    return matrix.join(lengths.select(by, "accession", "length"), [by, "accession"], "left")
+    The rows are partitioned by protein already, so only the lengths are shuffled.
+    """
+    protein = [pivot.by, "accession"]
+    joined = pivot.sparse.join(lengths.select(*protein, "length"), protein, "left")
+    return replace(pivot, sparse=joined)
 
 
 def as_prey(frame: DataFrame) -> DataFrame:
@@ -138,15 +158,14 @@ def layout_matrix(matrix: DataFrame, by: str = STUDY) -> DataFrame:
     return named.select(by, *FIXED_COLUMNS, "runs", "quantities")
 
 
-def sort_preys(matrix: DataFrame, by: str = STUDY) -> DataFrame:
-    """Order each matrix's rows by prey, in code point order."""
-    return matrix.orderBy(by, "prey")
+def sort_preys(matrices: Matrices) -> SortedGroups:
+    """The sparse rows by matrix and prey, in code point order. A large matrix spans many tasks."""
+    return SortedGroups.of_ranges(matrices.sparse, [matrices.by], ["prey"])
 
 
 def number_preys(matrices: Matrices) -> DataFrame:
     """The sparse rows with ``row_no``, each prey's place in ``sort_preys`` order, from 1."""
-    slices = SortedGroups.of_ranges(matrices.sparse, [matrices.by], ["prey"])
-    return slices.with_row_number("row_no").rows
+    return sort_preys(matrices).with_row_number("row_no").rows
 
 
 def build_matrices(totals: DataFrame, by: str = STUDY) -> Matrices:
@@ -192,7 +211,8 @@ def widen(matrices: Matrices, key: int | str) -> DataFrame:
         raise ValueError(f"matrix {key} has more runs than spark.sql.pivotMaxValues allows")
     if clashes := sorted(set(runs) & set(FIXED_COLUMNS)):
         raise ValueError(f"runs named like a fixed matrix column: {', '.join(clashes)}")
-    rows = layout_matrix(matrices.rows.where(chosen), matrices.by)
+    one = Matrices(matrices.cells.where(chosen), matrices.runs.where(chosen), matrices.by)
+    rows = layout_matrix(one.rows, one.by)
     # Run names may hold dots or differ only in case, so they are never used to look a column up.
     by_position = (F.expr(f"quantities[{index}]") for index in range(len(runs)))
     return rows.select(*FIXED_COLUMNS, *by_position).toDF(*FIXED_COLUMNS, *runs)

@@ -60,12 +60,14 @@ def mean_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per study and protein with its quantities in all runs, 0 where it is absent."""
-    return matrix.pivot_runs(protein_run_means(spark, data_dir))
+    return matrix.pivot_runs(protein_run_means(spark, data_dir)).rows
 
 
 def attach_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """``pivot_runs`` with each protein's length."""
-    return matrix.attach_length(pivot_runs(spark, data_dir), mean_length(spark, data_dir))
+    means, lengths = cells.cells_and_lengths(cells.cell_totals(_observations(spark, data_dir)))
+    rows = matrix.attach_length(matrix.pivot_runs(means), lengths).rows
+    return rows.select(STUDY, "accession", "runs", "quantities", "length")
 
 
 def rename_prey(spark: SparkSession, data_dir: str) -> DataFrame:

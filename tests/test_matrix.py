@@ -3,7 +3,7 @@ import pytest
 from baitwise.operators import matrix
 from baitwise.operators.cells import mean_length, mean_quantity
 from baitwise.operators.cleaning import clean_observations
-from tests.building import REPORT, frame
+from tests.building import CELLS, REPORT, frame
 from tests.comparing import assert_same_rows, rows_of
 
 WORKED_REPORT = [
@@ -39,11 +39,38 @@ def test_the_single_pass_equals_the_chained_operators(spark):
     report = frame(spark, WORKED_REPORT, REPORT)
     observations = clean_observations(report)
     pivoted = matrix.pivot_runs(mean_quantity(observations))
-    chained = matrix.as_prey(matrix.attach_length(pivoted, mean_length(observations)))
+    chained = matrix.as_prey(matrix.attach_length(pivoted, mean_length(observations)).rows)
     fused = matrix.report_to_matrix(report.repartition(7)).rows
     assert_same_rows(fused, rows_of(chained, *fused.columns))
 
 
+def test_rows_stay_in_order_and_named_when_a_study_spans_several_tasks(spark, as_at_scale):
+    sizes = {5: 2, 7: 900, 9: 3}
+    preys = [(study, f"P{n * 7919 % 1000}", n) for study in sizes for n in range(sizes[study])]
+    report = [(study, f"r{study}.{n % 2}", prey, "110", "4") for study, prey, n in preys]
+    rows = matrix.report_to_matrix(frame(spark, report, REPORT).repartition(5)).rows
+    assert rows_of(rows) == [
+        (study, prey, 1.0, [f"r{study}.0", f"r{study}.1"], [[4.0, 0.0], [0.0, 4.0]][n % 2])
+        for study, prey, n in sorted(preys)
+    ]
+    tasks = rows_of(rows.selectExpr("study_id", "spark_partition_id()"))
+    assert len({task for study, task in tasks if study == 7}) > 2
+
+
+def test_a_pivot_fills_its_gaps_but_not_an_unknown_length(spark, as_at_scale):
+    cells = frame(spark, [(1, "a", "P", 1.0), (1, "b", "Q", 2.0), (2, "c", "P", 3.0)], CELLS)
+    known = [(1, "P", 9.0), (1, "other", 8.0)]
+    lengths = frame(spark, known, "study_id bigint, accession string, length double")
+    assert_same_rows(
+        matrix.attach_length(matrix.pivot_runs(cells, fill=-1.0), lengths).rows,
+        [
+            (1, "P", 9.0, ["a", "b"], [1.0, -1.0]),
+            (1, "Q", None, ["a", "b"], [-1.0, 2.0]),
+            (2, "P", None, ["c"], [3.0]),
+        ],
+    )
+
+
 def test_runs_with_dots_or_other_case_get_their_own_columns(spark):
     wide = matrix.widen(matrix.report_to_matrix(one_protein_in(spark, "a.raw", "a", "A")), 1)
     assert wide.columns[4:] == ["A", "a", "a.raw"]

@@ -1,10 +1,26 @@
 """The core queries keep the shape that makes them cheap on large tables."""
 
+import hashlib
 import re
+import uuid
 
 import pytest
 
 from baitwise.plans import matrix, overlap, scores
+from tests.building import measurement, store
+
+wide_queries = pytest.mark.parametrize(
+    "query",
+    [
+        matrix.report_to_matrix,
+        matrix.sort_preys,
+        matrix.matrix_layout,
+        matrix.filler_columns,
+        matrix.pivot_runs,
+        matrix.attach_length,
+        matrix.rename_prey,
+    ],
+)
 
 
 @pytest.fixture
@@ -20,6 +36,44 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def inputs_of(plan, *steps):
+    """The lower-case names of the columns that go into each of these steps."""
+    found = re.findall(rf"^\(\d+\) (?:{'|'.join(steps)})\b.*\nInput \[\d+\]: (.*)", plan, re.M)
+    return [set(re.findall(r"(\w+)#", columns.lower())) for columns in found]
+
+
+def shuffled_bytes(spark, action):
+    """What all jobs of an action write to shuffles, those that end in checkpoints included."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(records.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+@wide_queries
+def test_prey_rows_are_shuffled_and_sorted_without_their_arrays(plan_of, as_at_scale, query):
+    moved = inputs_of(plan_of(query), "Exchange", "Sort")
+    with_preys = [columns for columns in moved if columns & {"prey", "accession"}]
+    assert with_preys and not any(columns & {"runs", "quantities"} for columns in with_preys)
+
+
+@pytest.mark.parametrize("query", [matrix.report_to_matrix, matrix.rename_prey])
+def test_shuffles_grow_with_the_cells_and_not_with_the_matrix(spark, as_at_scale, tmp_path, query):
+    # One cell per prey and run. The run names of the full rows take 64 MB and hardly compress.
+    names = [hashlib.sha256(b"%d" % number).hexdigest() for number in range(1000)]
+    store(tmp_path, "peptide_report", [measurement(1, name, name[:8]) for name in names])
+
+    def run():
+        query(spark, str(tmp_path)).write.format("noop").mode("append").save()
+
+    assert 0 < shuffled_bytes(spark, run) < 1500 * len(names)
+
+
 def test_means_take_one_narrow_scan_and_one_shuffle_of_partial_sums(plan_of):
     plan = plan_of(matrix.protein_run_means)
     assert operators(plan).count("Scan") == operators(plan).count("Exchange") == 1
