@@ -29,7 +29,8 @@ def publish_studies(
 
     They are ``matrix.tsv``, unless the report is missing or refused, ``set_sizes.tsv`` and
     ``intersections.tsv``. Earlier output is replaced whole. Also writes the tables ``refused``
-    and the returned ``manifest``: each file's status, path, first line, rows and total.
+    and the returned ``manifest``: each file's status and, if it is written, its path, first line,
+    rows and total.
     """
     rows, settings, entries, scored = map(spark.read.parquet, (report, studies, sheet, scores))
     known = (table.select(STUDY) for table in (rows, settings, scored))
@@ -78,7 +79,7 @@ def _describe(
         STUDY,
         F.lit(name).alias("file_name"),
         status.alias("status"),
-        _path(name),
+        F.when(is_written, _path(name)).alias("path"),
         F.when(is_written, header).alias("header"),
         F.when(is_written, F.zeroifnull(n_rows)).alias("n_rows"),
         F.when(is_written, F.zeroifnull(total).cast("double")).alias("total"),

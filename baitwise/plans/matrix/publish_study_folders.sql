@@ -26,5 +26,7 @@ files (study_id, file_name, status, header, n_rows, total) AS (
     FROM known LEFT JOIN {{bait_overlap}} USING (study_id)
     GROUP BY study_id
 )
-SELECT study_id, file_name, status, study_id || '/' || file_name AS path, header, n_rows, total
+SELECT study_id, file_name, status,
+       CASE status WHEN 'written' THEN study_id || '/' || file_name END AS path,
+       header, n_rows, total
 FROM files

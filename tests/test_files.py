@@ -268,6 +268,21 @@ def test_publishing_again_keeps_the_names_and_leaves_nothing_outdated(spark, tmp
     assert table(spark, output / "set_sizes", "bait", "size") == [("Q1", 1), ("Q2", 0)]
 
 
+def test_the_manifest_describes_only_files_that_exist(spark, tmp_path, output):
+    store(tmp_path, "peptide_report", [measurement(1, "r", "A"), measurement(2, "r", "A;B")])
+    store(tmp_path, "studies", [(3, None, None, None, None)])
+    store(tmp_path, "bait_scores", [(2, "Q1", "A", 0.9, at())])
+    store(tmp_path, "run_baits", [])
+    manifest = matrix.publish_study_folders(spark, str(tmp_path), str(output))
+    assert sorted(rows_of(manifest.where("file_name = 'matrix.tsv'").drop("file_name"))) == [
+        (1, "written", "1/matrix.tsv", ["#", "#", "#", "Exps", "r"], 1, 1.0),
+        (2, "refused", None, None, None, None),
+        (3, "no_report", None, None, None, None),
+    ]
+    present = {(f"{path.parent.name}/{path.name}",) for path in output.glob("studies/*/*")}
+    assert set(rows_of(manifest.dropna(subset=["path"]), "path")) == present and len(present) == 7
+
+
 def test_one_study_is_read_from_its_own_folder(spark, tmp_path, output, capsys):
     rows = [measurement(study, "r", "A") for study in (-1, 5, 6, 900)] + [measurement(5, "r", ";")]
     store_observations(spark, store(tmp_path, "peptide_report", rows), str(output))
