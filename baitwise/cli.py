@@ -10,7 +10,16 @@ from pyspark.sql import SparkSession
 
 from baitwise.analysis.abundance import RELATED_BAITS, UNRELATED_BAITS
 from baitwise.conventions import CHART_INTERSECTIONS, CHART_SETS, SCORE_THRESHOLD
-from baitwise.jobs import conversion, loading, merging, overlap, publishing, resumable, scoring
+from baitwise.jobs import (
+    conversion,
+    loading,
+    merging,
+    overlap,
+    publishing,
+    refreshing,
+    resumable,
+    scoring,
+)
 from baitwise.operators.runs import pattern_rule
 from baitwise.plans.catalogue import all_queries
 from baitwise.session import build_session, local_session
@@ -103,6 +112,9 @@ def _add_conversions(commands) -> None:
         )
     paths = ("report", "studies", "sheet", "scores", "output")
     _command(commands, "publish", publishing.publish_studies, *paths)
+    _command(commands, "export-tables", conversion.export_tables, "report", "output")
+    paths = ("report", "revisions", "sheet", "scores", "output")
+    _command(commands, "refresh", refreshing.refresh_matrices, *paths)
     paths = ("report", "studies", "output")
     resume = _command(commands, "resume", resumable.convert_resumably, *paths)
     resume.add_argument("--waves", dest="n_waves", type=int, default=resumable.N_WAVES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -32,9 +33,11 @@ from baitwise.sources.report_files import bind_reports, has_reserved_run, judge_
 from baitwise.sources.sheet_files import read_sheet
 from baitwise.sources.tables import require_columns, write_table
 from baitwise.sources.text_files import read_lines
+from baitwise.sources.wide_tables import write_wide_tables
 
 MATRICES = "matrices"
 REFUSED = "refused"
+TABLES = "tables"
 UNLABELLED_RUNS = "unlabelled_runs"
 
 
@@ -59,7 +62,7 @@ class Conversion(NamedTuple):
         write_table(self.verdicts.where("status != 'ok'"), f"{output}/{REFUSED}")
 
 
-def _checked_totals(report: DataFrame, by: str, *sums: Column) -> DataFrame:
+def checked_totals(report: DataFrame, by: str, *sums: Column, per: Sequence[str] = ()) -> DataFrame:
     """``cell_totals`` with ``n_mismatches``, so that a report is read just once.
 
     A row with unequal lists goes on without them, only to be counted.
@@ -69,10 +72,10 @@ def _checked_totals(report: DataFrame, by: str, *sums: Column) -> DataFrame:
         {name: F.when(sound, F.col(name)) for name in GROUP_COLUMNS}
     )
     n_mismatches = F.count_if(~sound).alias("n_mismatches")
-    return cell_totals(clean_observations(checked), n_mismatches, *sums, by=by)
+    return cell_totals(clean_observations(checked), n_mismatches, *sums, by=by, per=per)
 
 
-def _settle(totals: DataFrame, verdicts: DataFrame, by: str) -> Conversion:
+def settle(totals: DataFrame, verdicts: DataFrame, by: str) -> Conversion:
     """The matrices of the reports that ``verdicts`` accepts."""
     settled = measure(verdicts)
     kept = totals.join(settled.side(by, "status").where("status != 'ok'"), by, "left_anti")
@@ -91,7 +94,7 @@ def convert_lines(
     files, rows = bind_reports(lines)
     # A line becomes one observation per protein of its group, and each counts as a share of it.
     share = 1 / F.col("group_size")
-    totals = _checked_totals(
+    totals = checked_totals(
         rows,
         FILE,
         F.sum(share).alias("n_rows"),
@@ -104,7 +107,7 @@ def convert_lines(
     # Shortening can give a run a reserved name too.
     now_reserved = F.zeroifnull(has_reserved_run().cast("int"))
     counts = totals.withColumn("n_reserved", F.col("n_reserved") + now_reserved)
-    matrices, verdicts = _settle(totals, judge_reports(files, counts), FILE)
+    matrices, verdicts = settle(totals, judge_reports(files, counts), FILE)
     if sheet is None:
         runs = label_bait(matrices.runs, rule)
     else:
@@ -114,18 +117,22 @@ def convert_lines(
 
 def convert_report(report: DataFrame, studies: DataFrame | None = None) -> Conversion:
     """Check and convert every study of a report table, shortening run names by ``studies``."""
-    totals = _checked_totals(require_columns(report, [STUDY, *REPORT_COLUMNS]), STUDY)
+    totals = checked_totals(require_columns(report, [STUDY, *REPORT_COLUMNS]), STUDY)
     if studies is not None:
         totals = merge_totals(remove_study_prefixes(totals, studies))
     totals = materialize(totals)
+    return settle(totals, judge_studies(totals), STUDY)
+
+
+def judge_studies(totals: DataFrame) -> DataFrame:
+    """Each study's ``status`` and ``n_mismatches``, from its ``checked_totals``."""
     n_mismatches = F.sum("n_mismatches")
     status = (
         F.when(n_mismatches > 0, "arity_mismatch")
         .when(F.bool_or(has_reserved_run()), "reserved_run")
         .otherwise("ok")
     )
-    verdicts = totals.groupBy(STUDY).agg(status.alias("status"), n_mismatches.alias("n_mismatches"))
-    return _settle(totals, verdicts, STUDY)
+    return totals.groupBy(STUDY).agg(status.alias("status"), n_mismatches.alias("n_mismatches"))
 
 
 def convert_labelled(report: DataFrame, studies: DataFrame, sheet: DataFrame) -> Conversion:
@@ -175,3 +182,13 @@ def convert_studies(
         meanwhile(spark, write_table, unlabelled, f"{output}/{UNLABELLED_RUNS}"),
     ):
         conversion.write(output, single_file)
+
+
+def export_tables(spark: SparkSession, report: str, output: str) -> None:
+    """Write each study's matrix as a Parquet table with one named column per run.
+
+    Replaces earlier output. Writes ``tables/study_id=<id>`` and, with the reasons, ``refused``.
+    """
+    conversion = convert_report(spark.read.parquet(report))
+    with meanwhile(spark, conversion.write_refused, output):
+        write_wide_tables(conversion.matrices, f"{output}/{TABLES}", conversion.accepted)

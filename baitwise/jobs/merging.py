@@ -68,15 +68,27 @@ class CurrentSheet:
     def load(self, load_id: str, entries: DataFrame) -> None:
         """Merge sheet entries; those without a run are quarantined."""
         self.quarantine.append(load_id, entries.where("run IS NULL"))
-        bait = typed_bait("bait")
-        accepted = entries.where("run IS NOT NULL").withColumns({"low": bait, "high": bait})
-        self.table.merge(load_id, accepted, self._latest)
+        self.table.merge(load_id, self._accepted(entries), self._latest)
 
     def read(self) -> DataFrame:
         """The current sheet: each run ``assigned`` a bait, in ``conflict``, or ``cleared``."""
+        return self._judged(self.table.read())
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> DataFrame:
+        """What ``read`` would give after loading these entries, without storing anything."""
+        return cls._judged(cls._latest(cls._accepted(entries)))
+
+    @staticmethod
+    def _accepted(entries: DataFrame) -> DataFrame:
+        bait = typed_bait("bait")
+        return entries.where("run IS NOT NULL").withColumns({"low": bait, "high": bait})
+
+    @staticmethod
+    def _judged(latest: DataFrame) -> DataFrame:
         assigned = F.col("low") == F.col("high")
         status = F.when(assigned, "assigned").when(~assigned, "conflict").otherwise("cleared")
-        return self.table.read().select(
+        return latest.select(
             *RUN,
             F.when(assigned, F.col("low")).otherwise(PLACEHOLDER_BAIT).alias("bait"),
             status.alias("status"),

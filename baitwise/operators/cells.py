@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,12 +63,15 @@ def length_evidence(observations: DataFrame, by: str = STUDY) -> DataFrame:
     )
 
 
-def cell_totals(observations: DataFrame, *sums: Column, by: str = STUDY) -> DataFrame:
+def cell_totals(
+    observations: DataFrame, *sums: Column, by: str = STUDY, per: Sequence[str] = ()
+) -> DataFrame:
     """Sums and counts per protein and run, from which both cells and lengths follow.
 
-    Jobs that need both, or further ``sums``, read the report once this way. Null keys stay.
+    Jobs that need both, or further ``sums``, read the report once this way. The columns ``per``
+    divide the cells further. Null keys stay.
     """
-    return observations.groupBy(by, "run", "accession").agg(
+    return observations.groupBy(by, "run", "accession", *per).agg(
         F.sum("quantity").alias("quantity_sum"),
         F.count("*").alias("n_observations"),
         F.sum("length").alias("length_sum"),

@@ -13,14 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from baitwise.conventions import STUDY
 from baitwise.distributed.actions import meanwhile
 from baitwise.distributed.folders import output_folder
-from baitwise.jobs.conversion import MATRICES, Conversion, convert_report, convert_studies
+from baitwise.jobs.conversion import (
+    MATRICES,
+    TABLES,
+    Conversion,
+    convert_report,
+    convert_studies,
+    export_tables,
+)
 from baitwise.jobs.loading import store_matrices
 from baitwise.jobs.publishing import publish_studies
+from baitwise.jobs.refreshing import refresh_matrices
 from baitwise.jobs.resumable import convert_resumably
 from baitwise.operators import cells, matrix
 from baitwise.operators.cleaning import clean_observations
 from baitwise.sources import matrix_writer
 from baitwise.sources.tables import read_table, table_path
+from baitwise.sources.wide_tables import describe_wide_tables
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +150,19 @@ def resume_conversion(spark: SparkSession, data_dir: str, output: str | None = N
     report, studies = table_path(data_dir, "peptide_report"), table_path(data_dir, "studies")
     convert_resumably(spark, report, studies, output, n_waves=2, stop_after=1)
     return convert_resumably(spark, report, studies, output, n_waves=1)
+
+
+def export_wide_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each sound study's matrix as a table with named runs, and describe its columns."""
+    output = output_folder(spark, output)
+    export_tables(spark, table_path(data_dir, "peptide_report"), output)
+    return describe_wide_tables(spark, f"{output}/{TABLES}")
+
+
+def refresh_stale_matrices(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write anew the matrices that have changed since they were scored; count the changes."""
+    tables = ("peptide_report", "report_revisions", "run_baits", "bait_scores")
+    inputs = (table_path(data_dir, name) for name in tables)
+    return refresh_matrices(spark, *inputs, output_folder(spark, output))
