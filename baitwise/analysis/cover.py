@@ -1,7 +1,9 @@
-"""Choosing few baits that still cover a study's preys."""
+"""Choosing few sets that still cover all elements, such as baits for a study's preys."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,33 +17,44 @@ from baitwise.distributed.ordering import SortedGroups
 def bait_cover(members: DataFrame) -> DataFrame:
     """Greedy set cover per study: always the bait that adds most preys, ties to the smaller name.
 
-    A bait that outranks every bait with which it shares an uncovered prey will be picked with the
-    gain it has now, since gains only fall. So each step picks all such baits at once, in all
-    studies. Sorting the picks by gain and name then gives exactly the one-by-one order.
+    Sorting the picks by gain and name gives exactly the one-by-one order.
+    """
+    picks = greedy_cover(members.dropna(subset=["prey"]), PULL_DOWN, PREY)
+    return (
+        SortedGroups.of(picks, [STUDY], [F.desc("n_new"), "bait"])
+        .with_row_number("pick_no")
+        .with_running_sum("n_covered", "n_new")
+        .rows.selectExpr(STUDY, "int(pick_no) AS pick_no", "bait", "n_new", "n_covered")
+    )
+
+
+def greedy_cover(members: DataFrame, owner: Sequence[str], element: Sequence[str]) -> DataFrame:
+    """The sets that a greedy cover picks, each with the ``n_new`` elements that it adds.
+
+    ``members`` has one row per set and element, which the columns ``owner`` and ``element`` name.
+    Of sets that add equally many, the first in the order of the ``owner`` columns is picked.
+
+    A set that outranks every set with which it shares an uncovered element will be picked with the
+    gain it has now, since gains only fall. So each step picks all such sets at once.
     """
+
+    def gains(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*owner).agg(F.count("*").alias("n_new"))
+
     steps = Steps()
-    uncovered = measure(members.dropna(subset=["prey"]).select(*PULL_DOWN, "prey"))
-    picks = Accumulated(_gains(uncovered.rows).limit(0))
+    uncovered = measure(members.select(*dict.fromkeys([*owner, *element])))
+    picks = Accumulated(gains(uncovered.rows).limit(0))
     while uncovered.n_rows:
-        offers = materialize(attach(uncovered.rows, _gains(uncovered.rows), PULL_DOWN))
+        offers = materialize(attach(uncovered.rows, gains(uncovered.rows), owner))
         winners = measure(
-            offers.groupBy(*PREY)
-            .agg(F.expr("min(struct(-n_new, bait, n_new)) AS best"))
-            .groupBy(STUDY, "best.bait", "best.n_new")
+            offers.groupBy(*element)
+            .agg(F.min(F.struct(-F.col("n_new"), *owner, "n_new")).alias("best"))
+            .groupBy(*(f"best.{name}" for name in owner), "best.n_new")
             .count()
             .where("count = n_new")
             .drop("count")
         )
         picks.add(winners.rows)
-        covered = offers.join(winners.side(*PULL_DOWN), PULL_DOWN)
-        uncovered = steps.next(uncovered.rows.join(covered, PREY, "left_anti"))
-    return (
-        SortedGroups.of(picks.rows, [STUDY], [F.desc("n_new"), "bait"])
-        .with_row_number("pick_no")
-        .with_running_sum("n_covered", "n_new")
-        .rows.selectExpr(STUDY, "int(pick_no) AS pick_no", "bait", "n_new", "n_covered")
-    )
-
-
-def _gains(uncovered: DataFrame) -> DataFrame:
-    return uncovered.groupBy(*PULL_DOWN).agg(F.count("*").alias("n_new"))
+        covered = offers.join(winners.side(*owner), list(owner))
+        uncovered = steps.next(uncovered.rows.join(covered, list(element), "left_anti"))
+    return picks.rows

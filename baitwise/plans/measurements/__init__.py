@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baitwise.analysis import abundance, background, groups, quality, replicates
+from baitwise.analysis import abundance, background, groups, inference, quality, replicates
 from baitwise.distributed.checkpoints import Measured
 from baitwise.operators.cells import cell_totals, report_cells
 from baitwise.operators.cleaning import clean_observations
@@ -101,3 +101,9 @@ def protein_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def apportion_group_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared quantities divided among a group's proteins by their other evidence."""
     return groups.apportion_quantities(read_table(spark, data_dir, "peptide_report"))
+
+
+def infer_proteins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which few proteins explain all peptides of each study, and why the others are not needed."""
+    report = read_table(spark, data_dir, "peptide_report")
+    return inference.infer_proteins(clean_observations(report))
