@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baitwise.analysis import cover, similarity
+from baitwise.analysis import clustering, cover, similarity
 from baitwise.analysis.background import without_background
 from baitwise.conventions import GROUP_DELIMITER, STANDARD_BAITS, STUDY
 from baitwise.distributed.folders import output_folder
@@ -116,3 +116,8 @@ def bait_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def bait_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's baits in the order in which they add most preys, to plan a smaller repeat."""
     return cover.bait_cover(prey_sets(spark, data_dir))
+
+
+def cluster_baits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tree over all baits of each study, in which those with similar preys join first."""
+    return clustering.cluster_baits(significant_hits(spark, data_dir))
