@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -53,6 +53,16 @@ class Storage:
             return []
         return self._described(self._system.listStatus(location))
 
+    def files(self, pattern: str, enters: Callable[[str], bool]) -> Iterator[Entry]:
+        """The files at or below a path or glob. Each folder that it ``enters`` is listed once."""
+        pending = self._described(self._system.globStatus(self._path(pattern)))
+        while pending:
+            if not (entry := pending.pop()).is_folder:
+                yield entry
+                continue
+            inner = self.entries(entry.path)
+            pending += [child for child in inner if not child.is_folder or enters(child.name)]
+
     def subfolders(self, folder: str) -> Iterator[str]:
         """The paths of the folders in a folder, which is listed page by page."""
         listing = self._system.listStatusIterator(self._path(folder))
@@ -80,7 +90,7 @@ class Storage:
         self._system.delete(self._path(path), False)
 
     def _described(self, statuses) -> list[Entry]:
-        listed = zip(_paths(self._spark, statuses), statuses)
+        listed = zip(_paths(self._spark, statuses), statuses) if statuses else ()
         return [Entry(path, status.getLen(), status.isDirectory()) for path, status in listed]
 
 
@@ -102,6 +112,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     system, location = _locate(spark, path)

@@ -77,16 +77,21 @@ def _solve_levels(values: DataFrame) -> DataFrame:
     """Each run's ``level``, up to a constant per block, by preconditioned conjugate gradients.
 
     The offsets are eliminated, and all blocks advance together until each is solved. The recurrence
-    is that of Chronopoulos and Gear (1989), which needs one sum per block and step.
+    is that of Chronopoulos and Gear (1989), which needs one sum per block and step. Whenever half of
+    the stored values are solved, the rest are stored anew, so a step costs what is still open.
     """
     steps = Steps()
     start = dict.fromkeys(["level", "direction", "image", "error", "stride"], F.lit(0.0))
     state = steps.next(_beyond_peptide_means(values, "residual").withColumns(start)).side()
     solved = Accumulated(state.limit(0))
-    is_open, n_open = F.col("new_error") > TOLERANCE * F.col("n_values"), None
-    while n_open != 0:
+    is_open = F.col("new_error") > TOLERANCE * F.col("n_values")
+    measured = values.drop("value")
+    n_stored = n_open = measured.count()
+    while n_open:
+        if 2 * n_open <= n_stored:
+            measured, n_stored = stage(measured.join(state, LEVEL, "left_semi")), n_open
         guesses = state.selectExpr(*LEVEL, "residual / n_peptides AS value")
-        effects = _beyond_peptide_means(values.drop("value").join(guesses, LEVEL), "effect")
+        effects = _beyond_peptide_means(measured.join(guesses, LEVEL), "effect")
         tried = materialize(effects.join(state.drop("n_peptides"), LEVEL))
         sums = tried.groupBy(*BLOCK).agg(
             F.expr("sum(residual * residual / n_peptides) AS new_error"),
@@ -108,7 +113,7 @@ def _solve_levels(values: DataFrame) -> DataFrame:
             "is_open": is_open,
         }
         stepped = attach(tried, sums, BLOCK).withColumns(updates).select(*state.columns, "is_open")
-        stepped = steps.next(stepped, n_open=F.count_if("is_open"))
+        stepped = steps.next(stepped, n_open=F.expr("sum(if(is_open, n_peptides, 0))"))
         solved.add(stepped.rows.where("NOT is_open").drop("is_open"))
         state, n_open = stepped.side().where("is_open").drop("is_open"), stepped.figures["n_open"]
     return solved.rows.select(*LEVEL, "n_peptides", "level")

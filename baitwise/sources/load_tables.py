@@ -6,12 +6,17 @@ overwritten or deleted, so a load costs what it changes. A table has one writer
 
 Files are sorted by a hash bucket of some key columns. A look-up names its buckets, and Parquet's
 statistics skip the files, row groups and pages of all others.
+
+To keep reads short, the latest folders are merged into a new one once there are enough of similar
+size. Each merge at least doubles the bytes that a row is merged with, so a row is rewritten only a
+logarithmic number of times, and small loads never cause a large one to be rewritten.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,18 +34,33 @@ DELETED = "_deleted"
 BUCKET = "_bucket"
 N_BUCKETS = 4096
 
-# After this many loads a table is written out whole, so that reads stay short.
-LOADS_PER_SNAPSHOT = 64
+# The fewest folders that are merged at once.
+MERGE_WIDTH = 16
 
 
 class Load(NamedTuple):
-    """A load's folder, named ``<version>.<load id>``; snapshots are ``<version>-snapshot``."""
+    """A folder that holds the versions from ``first`` up to its own.
+
+    A single load is named ``<version>.<load id>``, merged ones ``<version>-from-<first>``, and
+    the whole table ``<version>-snapshot``.
+    """
 
     version: int
+    first: int
     load_id: str | None
     path: str
 
 
+def n_due(sizes: Sequence[int]) -> int:
+    """How many folders to merge, given their sizes from the latest back.
+
+    That is as many as possible, such that none of them is larger than the others together.
+    """
+    running = enumerate(zip(accumulate(sizes), accumulate(sizes, max)), 1)
+    balanced = [n for n, (total, largest) in running if n >= MERGE_WIDTH and 2 * largest <= total]
+    return max(balanced, default=0)
+
+
 class AppendTable:
     """A table to which each load adds rows. Look-ups must know the columns ``bucket_by``."""
 
@@ -72,14 +92,30 @@ class AppendTable:
             raise ValueError(f"load id {load_id!r} may hold only letters, digits and _ . -")
         if not self.has(load_id):
             self._commit(f".{load_id}", rows.withColumn(BUCKET, self._bucket()))
-        if len(self._live_loads()) > LOADS_PER_SNAPSHOT:
-            self.compact()
+        self._merge_latest()
 
     def compact(self) -> None:
         """Write the table out whole, few buckets to a file, so that readers skip earlier loads."""
-        rows = self.read().withColumns({BUCKET: self._bucket(), DELETED: F.lit(False)})
+        self._rewrite(f"-{SNAPSHOT}", self.read().withColumn(DELETED, F.lit(False)))
+
+    def _merge_latest(self) -> None:
+        live = self._live_loads()
+        if len(live) < MERGE_WIDTH:
+            return
+        due = live[: n_due([folders.total_bytes(self.spark, load.path) for load in live])]
+        if due == live:
+            self.compact()
+        elif due:
+            self._rewrite(f"-from-{due[-1].first}", self._changes(due))
+
+    def _changes(self, loads: Sequence[Load]) -> DataFrame:
+        """The rows of one load that has the same effect as these."""
+        return self._scan(loads)
+
+    def _rewrite(self, suffix: str, rows: DataFrame) -> None:
+        rows = rows.withColumn(BUCKET, self._bucket())
         # The hash of the whole row lets a large bucket span several tasks.
-        self._commit(f"-{SNAPSHOT}", rows.repartitionByRange(BUCKET, F.hash(*rows.columns)))
+        self._commit(suffix, rows.repartitionByRange(BUCKET, F.hash(*rows.columns)))
 
     def _bucket(self) -> Column:
         columns = (F.col(name).cast(self._stored[name].dataType) for name in self._bucket_by)
@@ -87,8 +123,13 @@ class AppendTable:
 
     def _folders(self) -> list[Load]:
         names = folders.child_names(self.spark, self.path)
-        found = (re.fullmatch(rf"(\d+)(?:\.(.+)|-{SNAPSHOT})", name) for name in names)
-        return [Load(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in found if name]
+        pattern = rf"(?P<version>\d+)(?:\.(?P<id>.+)|-from-(?P<first>\d+)|-{SNAPSHOT})"
+        loads = []
+        for name in filter(None, (re.fullmatch(pattern, name) for name in names)):
+            version = int(name["version"])
+            first = version if name["id"] else int(name["first"] or 0)
+            loads.append(Load(version, first, name["id"], f"{self.path}/{name[0]}"))
+        return loads
 
     def _counts(self, load: Load) -> bool:
         return folders.exists(self.spark, f"{load.path}/{MARKER}")
@@ -96,10 +137,9 @@ class AppendTable:
     def _live_loads(self, as_of: str | None = None) -> list[Load]:
         live: list[Load] = []
         for load in reversed(self._folders()):
-            if (live or as_of in (None, load.load_id)) and self._counts(load):
+            is_next = load.version < live[-1].first if live else as_of in (None, load.load_id)
+            if is_next and self._counts(load):
                 live.append(load)
-                if load.load_id is None:
-                    break
         return live
 
     def _scan(self, loads: Sequence[Load], probe: Probe | None = None) -> DataFrame:
@@ -180,9 +220,16 @@ class KeyedTable(AppendTable):
         rows = materialize(rows)
         self.upsert(load_id, rows, _sift(self.matching(probe), rows, self.key, "left_anti"))
 
+    def _changes(self, loads: Sequence[Load]) -> DataFrame:
+        # Deletions stay, since the rows that they hide may lie in earlier folders.
+        return self._last_per_key(self._scan(loads))
+
+    def _last_per_key(self, changes: DataFrame) -> DataFrame:
+        return top_per_group(changes, self.key, [F.desc(VERSION)], 1, "_age").drop("_age")
+
     def _latest(self, changes: DataFrame, loads: Sequence[Load]) -> DataFrame:
         if len(loads) > 1:
-            changes = top_per_group(changes, self.key, [F.desc(VERSION)], 1, "_age").drop("_age")
+            changes = self._last_per_key(changes)
         return changes.where(~F.col(DELETED)).drop(VERSION, DELETED)
 
 

@@ -30,6 +30,9 @@ WRITTEN_PART = (
     rf"(?:part-[0-9]+-[0-9a-f-]+\.c[0-9]+\.txt|{re.escape(MATRIX_FILE)})\z"
 )
 
+# The names of checksums, job markers and copies that are under way.
+NO_DATA = re.compile(r"\A\.|\A_SUCCESS\Z|\._COPYING_\Z")
+
 # On a local disk Hadoop keeps a hidden checksum beside each file and then refuses to read the file
 # once it has been edited. People do edit these files, to type in baits.
 WITHOUT_CHECKSUMS = {
@@ -115,18 +118,34 @@ def listed_files(spark: SparkSession, path: str, id_type: str, scanned: DataFram
     )
     uris = DataFrame(visible.toDF(), spark).toDF("uri")
     if hidden := folders.hidden_files(spark, path):
-        uris = uris.union(spark.createDataFrame(pa.table({"uri": list(map(quote, hidden))})))
-    return uris.select("uri", _root_pattern(spark, path)).select(_file_id(id_type))
+        uris = uris.union(_uris(spark, hidden))
+    return _file_ids(uris, path, id_type)
 
 
-def unread_files(spark: SparkSession, path: str, id_type: str) -> DataFrame:
-    """The ids of the files under ``path`` of which no reader gets a line: empty or hidden ones."""
-    every = listed_files(spark, path, id_type, scan_text(spark, spark.read, path))
-    # Listed second, so that a file which arrives in between is not taken for an empty one.
-    filled = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("uri"), _root_pattern(spark, path)
-    )
-    return every.subtract(filled.select(_file_id(id_type)))
+def unread_files(spark: SparkSession, path: str, id_type: str) -> DataFrame | None:
+    """The ids of the files under ``path`` of which no reader gets a line, if there are any.
+
+    These are the empty files and those that a leading underscore hides. It takes one listing.
+    """
+    unread = [
+        file.path
+        for file in folders.Storage(spark, path).files(path, enters=_is_listed)
+        if not NO_DATA.search(file.name) and not (file.n_bytes and _is_listed(file.name))
+    ]
+    return _file_ids(_uris(spark, unread), path, id_type) if unread else None
+
+
+def _is_listed(name: str) -> bool:
+    """Whether Spark's readers see a file or folder of this name."""
+    return not NO_DATA.search(name) and (not name.startswith("_") or "=" in name)
+
+
+def _uris(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"uri": list(map(quote, paths))}))
+
+
+def _file_ids(uris: DataFrame, path: str, id_type: str) -> DataFrame:
+    return uris.select("uri", _root_pattern(uris.sparkSession, path)).select(_file_id(id_type))
 
 
 def read_lines(spark: SparkSession, path: str, id_type: str = "string") -> DataFrame:

@@ -71,10 +71,10 @@ class ConvertFiles(StreamJob):
         return self.ledger.read().drop("missing_columns")
 
     def _enter_unread_files(self) -> None:
-        if self._inbox is None:
+        unread = unread_files(self.spark, self._inbox, self.id_type) if self._inbox else None
+        if unread is None:
             return
-        unread = Probe.of(unread_files(self.spark, self._inbox, self.id_type), [FILE])
-        if unread.measured.n_rows and not (new := self.ledger.lacking(unread)).isEmpty():
+        if not (new := self.ledger.lacking(Probe.of(unread, [FILE]))).isEmpty():
             figures = dict.fromkeys(["n_preys", "n_runs", "total_quantity"], F.lit(None))
             entries = check_report_lines(blank_lines(new)).withColumns(figures)
             self.ledger.append(f"unread-{uuid.uuid4().hex}", entries)

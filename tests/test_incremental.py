@@ -18,6 +18,7 @@ from baitwise.plans.matrix import resume_conversion
 from baitwise.sources import load_tables
 from baitwise.sources.load_tables import AppendTable, KeyedTable, Probe
 from baitwise.sources.tables import read_table
+from baitwise.sources.text_files import unread_files
 from baitwise.streaming.monitoring import AcquisitionBatches, BaitCheck, DailyIntake
 from baitwise.streaming.reports import CellMeans, ConvertFiles, LandReport
 from baitwise.streaming.scores import FirstHits, LiveOverlap
@@ -62,13 +63,13 @@ def test_a_load_counts_once_and_only_when_complete(spark, tmp_path):
         table.append("../elsewhere", rows)
 
 
-def test_updates_and_deletes_survive_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(load_tables, "LOADS_PER_SNAPSHOT", 2)
+def test_updates_and_deletes_survive_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     first = [("a", 1), ("b", 1), (None, 1)]
     table.upsert("1", frame(spark, first, PAIRS))
     table.upsert("2", frame(spark, [(None, 2)], PAIRS), deletes=frame(spark, [("b", 0)], PAIRS))
     table.upsert("3", frame(spark, [("c", 3)], PAIRS))
+    table.compact()
     table.upsert("4", frame(spark, [("a", 4)], PAIRS))
     table.upsert("1", frame(spark, first, PAIRS))
     assert_same_rows(table.read(), [("a", 4), (None, 2), ("c", 3)])
@@ -77,12 +78,54 @@ def test_updates_and_deletes_survive_snapshots(spark, tmp_path, monkeypatch):
     assert read_from == {"0000000004-snapshot", "0000000005.4"}
 
 
-def test_a_look_up_reads_only_its_buckets_also_after_a_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(load_tables, "LOADS_PER_SNAPSHOT", 1)
+def test_small_loads_merge_with_their_deletions_and_leave_a_large_one_alone(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(load_tables, "MERGE_WIDTH", 3)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.upsert("large", spark.range(50_000).selectExpr(*NUMBERED))
+    for load in range(1, 6):
+        gone = frame(spark, [(str(load), 0)], PAIRS)
+        table.upsert(str(load), frame(spark, [("0", -load)], PAIRS), gone)
+    assert_same_rows(table.read().where("value < 7"), [("0", -5), ("6", 6)])
+    assert_same_rows(table.read(as_of="4").where("value < 7"), [("0", -4), ("5", 5), ("6", 6)])
+    read_from = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert read_from == {"0000000001.large", "0000000008-from-2"}
+
+
+@pytest.mark.parametrize("spread", [0, 1, 4])
+def test_rows_are_rewritten_a_logarithmic_number_of_times(spread):
+    rng, live, n_loads = random.Random(spread), [], 20_000
+    for _ in range(n_loads):
+        live.insert(0, (1 + int(rng.lognormvariate(8, spread)), 0))
+        if n := load_tables.n_due([size for size, _ in live]):
+            sizes, rewrites = zip(*live[:n])
+            live[:n] = [(sum(sizes), max(rewrites) + 1)]
+        assert len(live) <= load_tables.MERGE_WIDTH * sum(size for size, _ in live).bit_length()
+    assert max(rewrites for _, rewrites in live) <= n_loads.bit_length()
+
+
+def test_unread_files_are_found_by_listing_each_folder_once(spark, tmp_path):
+    filled = ["a", "_b", "_c=1", "lab/d", "lab/_e", ".f"]
+    empty = ["g h", "lab/i", "_SUCCESS", ".j", "k._COPYING_", "_temporary/l"]
+    assert unread_files(spark, str(tmp_path), "string") is None
+    for name in filled + empty:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("text" if name in filled else "")
+    entries = folders.Storage.entries
+    with patch.object(folders.Storage, "entries", autospec=True, side_effect=entries) as listing:
+        unread = unread_files(spark, str(tmp_path), "string")
+    assert sorted(rows_of(unread)) == [("_b",), ("g h",), ("lab/_e",), ("lab/i",)]
+    assert listing.call_count == 2
+
+
+def test_a_look_up_reads_only_its_buckets_also_after_a_snapshot(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIRS)
     probe = Probe.of(frame(spark, [("0", 0), ("999999", 0)], PAIRS), ["key"])
     for load, (start, stop) in enumerate([(0, 1_000_000), (-5, 0)]):
         table.append(str(load), spark.range(start, stop, 1, 1).selectExpr(*NUMBERED))
+        if load:
+            table.compact()
         found = table.matching(probe)
         assert sorted(map(tuple, found.collect())) == [("0", 0), ("999999", 999_999)]
         scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from baitwise.analysis.curation import curated_labels
 from baitwise.distributed.set_joins import with_counts
-from baitwise.models import links
+from baitwise.models import links, protein_quantities
 from baitwise.models.calibration import calibrate_scores
 from baitwise.models.imputation import impute_quantities
 from baitwise.models.interactions import TEST_FROM, apply_classifier, classify_interactions
@@ -172,6 +172,23 @@ def test_fitted_quantities_are_the_least_squares_solution_of_each_block(spark):
     assert_same_rows(fit_protein_quantities(frame(spark, rows, schema)), expected)
 
 
+def test_late_solver_steps_read_only_the_blocks_that_are_open(spark, monkeypatch):
+    n_stored, stage = [], protein_quantities.stage
+
+    def counting(rows):
+        n_stored.append((staged := stage(rows)).count())
+        return staged
+
+    monkeypatch.setattr(protein_quantities, "stage", counting)
+    chain = [(1, "P", f"r{run}", f"p{run + link}", 2.0**run) for run in range(5) for link in (0, 1)]
+    single = [(1, f"S{number}", "r0", "p", 1.0) for number in range(500)]
+    schema = "study_id bigint, accession string, run string, peptide string, quantity double"
+    fitted = fit_protein_quantities(frame(spark, chain + single, schema))
+    expected = [(f"r{run}", 2.0**run) for run in range(5)] + [("r0", 1.0)] * 500
+    assert_same_rows(fitted.select("run", "fitted_quantity"), expected)
+    assert n_stored == [510, 10]
+
+
 def test_most_typed_baits_are_recognised(spark, medium_dir):
     rows = rows_of(models.suggest_run_baits(spark, medium_dir))
     n_runs = Counter((study, typed) for study, _, typed, *_ in rows if typed is not None)
