@@ -47,11 +47,12 @@ def add_columns(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from portions of ``source``.
 
-    Nothing is shuffled, and the other columns stay in the JVM.
+    They replace columns of the same names, which ``source`` may still read. Nothing is shuffled,
+    and the other columns stay in the JVM.
     """
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
-    shared = _share(frame, compute)
+    shared = share(frame, compute)
 
     @F.arrow_udf(added)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -60,7 +61,9 @@ def add_columns(
                 yield as_batch(shared.value(portion), fields).to_struct_array()
 
     # Behind a generator, the function runs once even if later steps both filter on and keep it.
-    return frame.drop(*added.names).select("*", F.inline(F.array(computed(source))))
+    drafts = {f"_added_{name}": name for name in added.names}
+    drafted = frame.select("*", F.inline(F.array(computed(source))).alias(*drafts))
+    return drafted.drop(*added.names).withColumnsRenamed(drafts)
 
 
 def map_portions(
@@ -69,7 +72,7 @@ def map_portions(
     """The rows, any number of them, that ``compute`` makes of each portion of ``frame``."""
     result = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(result)
-    shared = _share(frame, compute)
+    shared = share(frame, compute)
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +95,7 @@ def sum_counters(
     counters is collected.
     """
     schema = "start long, counters array<long>"
-    shared = _share(frame, count)
+    shared = share(frame, count)
 
     def row(start: int, counters: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"start": [start], "counters": [counters]})
@@ -125,7 +128,7 @@ def as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
-def _share(frame: DataFrame, function: Callable) -> Broadcast:
+def share(frame: DataFrame, function: Callable) -> Broadcast:
     """Send a function and the fixed-size model bound to it once to each worker, not per task.
 
     Spark holds several copies of each batch of texts on its way to Python. Unless the session sets

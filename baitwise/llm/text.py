@@ -54,3 +54,10 @@ def character_table(value: Callable[[str], int], dtype: type) -> np.ndarray:
 def count_matrix(rows: np.ndarray, bins: np.ndarray, n_rows: int, n_bins: int) -> np.ndarray:
     """How often each row has each bin."""
     return np.bincount(rows * n_bins + bins, minlength=n_rows * n_bins).reshape(n_rows, n_bins)
+
+
+def spread_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all numbers of all the ranges in a row: the range that each is from, and the number."""
+    lengths = stops - starts
+    ranges = np.repeat(np.arange(len(starts)), lengths)
+    return ranges, np.arange(len(ranges)) + np.repeat(stops - lengths.cumsum(), lengths)
