@@ -1,18 +1,21 @@
 """The corpus operators applied to a data folder, each as a function of a session and that folder.
 
 The folder holds the Parquet tables ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality,
-toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Queries that learn
-leave a fold of the documents out and mark it ``held_out``, so that their accuracy can be measured.
+toxic), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and ``benchmark``
+(item_id, text). Queries that learn leave a fold of the documents out and mark it ``held_out``, so
+that their accuracy can be measured.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitwise.llm.chunks import tokenizer_file
 from baitwise.llm.jaccard_join import Similarity, jaccard_components
 from baitwise.llm.language_id import fit_languages, identify_languages
+from baitwise.llm.lexical_search import search
 from baitwise.llm.main_text import extract_main_text
 from baitwise.llm.packing import cut_pieces, pack
 from baitwise.llm.quality_classifier import fit_quality, score_quality
@@ -21,6 +24,7 @@ from baitwise.llm.token_codec import round_trip
 from baitwise.llm.token_counts import count_tokens
 from baitwise.llm.top_k import quantize, top_k
 from baitwise.llm.toxicity import fit_toxicity, score_toxicity
+from baitwise.llm.url_filter import index_rules, judge_urls
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -28,6 +32,14 @@ CONTEXT_TOKENS = 2048
 SEPARATOR_ID = 0
 MIN_QUALITY = 0.5
 MIN_TOXICITY = 0.7
+# The crawl's rules: host, path and verdict.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -119,6 +131,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(score_toxicity(docs, model), MIN_TOXICITY)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by BM25."""
+    return search(read(spark, data_dir, "benchmark"), read(spark, data_dir, "documents"), k=50)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl's rules allow each page's URL, and which of them says so."""
+    rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), ["host", "path", "verdict"]))
+    urls = read(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(urls, index_rules(rules)).drop("url")
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out(), "score", predicted.alias("predicted"))

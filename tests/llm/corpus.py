@@ -62,7 +62,8 @@ def table_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def defined_rows(data_dir: str, table: str, name: str) -> list[tuple]:
+def defined_rows(data_dir: str, name: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in ("documents", "embeddings", "pages", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return connection.sql(definition(name)).fetchall()

@@ -30,11 +30,10 @@ def held_out_answers(result, answer, truth, n_folds, fold):
 
 
 @pytest.mark.parametrize(
-    ("name", "table"),
-    [("near_duplicate_components", "documents"), ("nearest_vectors", "embeddings")],
+    "name", ["near_duplicate_components", "nearest_vectors", "benchmark_matches", "url_verdicts"]
 )
-def test_query_matches_its_definition(spark, small_dir, name, table):
-    assert_same_rows(getattr(queries, name)(spark, small_dir), defined_rows(small_dir, table, name))
+def test_query_matches_its_definition(spark, small_dir, name):
+    assert_same_rows(getattr(queries, name)(spark, small_dir), defined_rows(small_dir, name))
 
 
 @pytest.mark.parametrize(
