@@ -111,7 +111,7 @@ def _relinked(links: DataFrame, joins: DataFrame) -> DataFrame:
 
 def _finish_study(links: pa.Table) -> pa.Table:
     """Join one study's linked clusters one by one."""
-    names = pc.unique(pa.chunked_array(links["cluster_a"].chunks + links["cluster_b"].chunks)).sort()
+    names = pa.chunked_array(links["cluster_a"].chunks + links["cluster_b"].chunks).unique().sort()
     a, b = (pc.index_in(links[f"cluster_{end}"], names).to_numpy() for end in "ab")
     sizes, similarities = np.zeros(len(names), np.int64), np.zeros((len(names), len(names)))
     sizes[a], sizes[b] = links["n_a"], links["n_b"]

@@ -77,8 +77,8 @@ def _solve_levels(values: DataFrame) -> DataFrame:
     """Each run's ``level``, up to a constant per block, by preconditioned conjugate gradients.
 
     The offsets are eliminated, and all blocks advance together until each is solved. The recurrence
-    is that of Chronopoulos and Gear (1989), which needs one sum per block and step. Whenever half of
-    the stored values are solved, the rest are stored anew, so a step costs what is still open.
+    is that of Chronopoulos and Gear (1989), which needs one sum per block and step. Whenever half
+    of the stored values are solved, the rest are stored anew, so a step costs what is still open.
     """
     steps = Steps()
     start = dict.fromkeys(["level", "direction", "image", "error", "stride"], F.lit(0.0))

@@ -19,7 +19,8 @@ runs AS (
            count(*) FILTER (e.bait IS NULL) AS added,
            count(*) FILTER (p.bait IS NULL) AS removed,
            count(*) FILTER (abs(p.mean_quantity - e.mean_quantity)
-                            > 1e-9 * greatest(abs(p.mean_quantity), abs(e.mean_quantity))) AS changed,
+                            > 1e-9 * greatest(abs(p.mean_quantity), abs(e.mean_quantity))
+           ) AS changed,
            (min(p.bait) <> min(e.bait))::INT AS relabelled
     FROM present p FULL JOIN earlier e USING (study_id, run, accession)
     GROUP BY study_id, run
