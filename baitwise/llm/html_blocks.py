@@ -1,4 +1,4 @@
-"""A web page as blocks of visible text, each with the path of tags that leads to it."""
+"""A web page as blocks of visible text, each in its place in the tree of block elements."""
 
 from __future__ import annotations
 
@@ -8,24 +8,24 @@ from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
-# HTML elements by how they take part in the text.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture "
-    "q rb rp rt ruby s samp small span strike strong sub sup time tt u var".split()
+# HTML elements by how they take part in the text. All others, custom ones too, are inline.
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+BLOCKS = frozenset(HEADINGS).union(
+    "address article aside blockquote caption center dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form header hgroup legend li main menu nav ol p pre search section "
+    "summary table tbody td tfoot th thead tr ul".split()
 )
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object select svg template "
-    "video".split()
+    "annotation annotation-xml audio button canvas datalist iframe noembed noframes noscript "
+    "object select svg template video".split()
 )
 # Elements that are not shown either, and in which nothing is markup up to their end tag.
-RAW_TEXT_END = {
-    tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
+RAW_TEXT_TAGS = {
+    tag: re.compile(rf"<(/?){tag}(?=[\s/>])", re.IGNORECASE)
     for tag in ("script", "style", "textarea", "title")
 }
 TRANSPARENT = frozenset(["html", "head", "body"])
-LAYOUT = frozenset(["div", "td"])
-HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # The open elements that a start tag ends, beside a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -44,56 +44,72 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+CLASSIFYING_ATTRIBUTES = ("class", "role", "itemprop")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits; eight already exceed every code point.
 OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(eq=False)
-class TagPath:
-    """All block elements of a page that the same tags and names lead to from the root.
-
-    Nameless layout elements could hold anything, so paths through them also go by their ``place``.
-    """
+@dataclass(eq=False, slots=True)
+class Element:
+    """A block element or a custom one. It holds the page's blocks from ``start`` up to ``stop``."""
 
-    parent: TagPath | None = field(repr=False)
+    parent: Element | None = field(repr=False)
     tag: str
-    # The lower-case words of the element's class, id and role, by attribute value.
-    names: tuple[tuple[str, ...], ...]
-    place: int | None = None
-    n_elements: int = 0
+    classes: tuple[str, ...] = ()
+    anchor: str = ""
+    start: int = 0
+    stop: int = 0
+
+    def cover(self, start: int, stop: int) -> None:
+        """Extend the element over some more blocks."""
+        self.start, self.stop = min(self.start, start) if self.stop else start, max(self.stop, stop)
 
 
 class Block(NamedTuple):
     """Text between two block boundaries, with single spaces, and how much of it is in links."""
 
-    path: TagPath
+    element: Element
     text: str
     n_linked: int
 
 
-def parse_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """A page's paths, parents first, and its blocks in page order. Broken markup is tolerated."""
+def parse_blocks(html: str) -> tuple[list[Element], list[Block]]:
+    """A page's elements that hold text, parents first, and its blocks. Broken markup will do."""
     page, at = _Page(), 0
     while markup := MARKUP.search(html, at):
         page.add_text(html[at : markup.start()])
         tag, at = (markup["tag"] or "").lower(), markup.end()
         if markup["slash"]:
             page.close(tag)
-        elif tag in RAW_TEXT_END and not markup["rest"].endswith("/"):
-            at = RAW_TEXT_END[tag].search(html, at).start()
         elif tag in ("br", "hr"):
             page.add_break(ends_block=tag == "hr")
         elif tag and tag not in VOID and tag not in TRANSPARENT:
             found = ATTRIBUTE.findall(markup["rest"])
-            page.open(tag, {name.lower(): value for name, value in found})
-            if markup["rest"].endswith("/") and tag != "a":
+            # A slash that ends a value without quotes belongs to that value.
+            is_closed = markup["rest"].endswith("/") and not (found and found[-1][1].endswith("/"))
+            if tag in RAW_TEXT_TAGS:
+                at = _end_of_raw_text(html, at, tag, is_closed)
+                continue
+            page.open(tag, {name.lower(): value.strip("\"'") for name, value in found})
+            if is_closed and tag != "a":
                 page.close(tag)
     page.add_text(html[at:])
     page.end_block()
-    return list(page.paths.values()), page.blocks
+    for element in reversed(page.elements[1:]):
+        if element.stop:
+            element.parent.cover(element.start, element.stop)
+    return [element for element in page.elements if element.stop], page.blocks
+
+
+def _end_of_raw_text(html: str, at: int, tag: str, is_closed: bool) -> int:
+    """XHTML may close such an element in its start tag; then no end tag of its own follows."""
+    for found in RAW_TEXT_TAGS[tag].finditer(html, at):
+        if found[1]:
+            return found.start()
+        if is_closed:
+            break
+    return at if is_closed else len(html)
 
 
 def _hides(attributes: dict[str, str]) -> bool:
@@ -104,63 +120,74 @@ def _hides(attributes: dict[str, str]) -> bool:
     )
 
 
-class _Element(NamedTuple):
+class _Open(NamedTuple):
+    """An open tag, in its innermost ``block`` element and its ``holder``, which may be custom."""
+
     tag: str
-    path: TagPath
+    block: Element
+    holder: Element
     is_hidden: bool
     is_link: bool
 
 
 class _Page:
-    """The open elements, and the paths and blocks so far."""
+    """The open tags, and the elements and blocks so far."""
 
     def __init__(self) -> None:
-        root = TagPath(None, "body", (), n_elements=1)
-        self.paths: dict[tuple, TagPath] = {(): root}
+        root = Element(None, "body")
+        self.elements = [root]
         self.blocks: list[Block] = []
-        self._open = [_Element("body", root, False, False)]
+        self._open = [_Open("body", root, root, False, False)]
         self._n_open: Counter[str] = Counter()
         self._n_unseen = 0
         self._parts: list[str] = []
+        self._owner: Element | None = None
         self._n_linked = 0
         self._after_break = False
 
     def open(self, tag: str, attributes: dict[str, str]) -> None:
         """Open an element, after those that it ends."""
-        is_block = tag not in INLINE and tag not in UNSEEN and not self._n_unseen
+        is_block, is_custom = tag in BLOCKS and not self._n_unseen, "-" in tag
         if is_block:
             self.end_block()
-            while (last := self._open[-1].path.tag) == "p" or last in IMPLIED_ENDS.get(tag, ()):
+            while (last := self._open[-1].block.tag) == "p" or last in IMPLIED_ENDS.get(tag, ()):
                 self.close(last)
-        outer = self._open[-1]
-        path = self._step(outer.path, tag, attributes) if is_block else outer.path
-        is_hidden = outer.is_hidden or tag in UNSEEN or _hides(attributes)
-        is_link = outer.is_link or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, path, is_hidden, is_link))
+        _, block, holder, is_hidden, is_link = self._open[-1]
+        if is_block or is_custom:
+            classes = [tag] * is_custom
+            for name in CLASSIFYING_ATTRIBUTES:
+                classes += attributes.get(name, "").split()
+            holder = Element(holder, tag, tuple(classes), attributes.get("id", ""))
+            self.elements.append(holder)
+        is_hidden = is_hidden or tag in UNSEEN or _hides(attributes)
+        is_link = is_link or (tag == "a" and "href" in attributes)
+        self._open.append(_Open(tag, holder if is_block else block, holder, is_hidden, is_link))
         self._n_open[tag] += 1
         self._n_unseen += tag in UNSEEN
 
     def close(self, tag: str) -> None:
         """Close the innermost such element, if there is one, and all that are open within it."""
-        path = self._open[-1].path
-        if tag in HEADINGS and path.tag in HEADINGS:
-            tag = path.tag
+        block = self._open[-1].block
+        if tag in HEADINGS and block.tag in HEADINGS:
+            tag = block.tag
         closed = None if self._n_open[tag] else tag
         while closed != tag:
-            if self._open[-1].path is not self._open[-2].path:
+            if self._open[-1].block is not self._open[-2].block:
                 self.end_block()
             closed = self._open.pop().tag
             self._n_open[closed] -= 1
             self._n_unseen -= closed in UNSEEN
 
     def add_text(self, source: str) -> None:
-        """Add text as it stands in the page."""
-        element = self._open[-1]
-        if source and not element.is_hidden:
+        """Add text as it stands in the page. A custom element owns only blocks that it fills."""
+        inner = self._open[-1]
+        if source and not inner.is_hidden:
             text = unescape(OVERLONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
             self._parts.append(text)
-            self._n_linked += len(" ".join(text.split())) if element.is_link else 0
-            self._after_break &= text.isspace()
+            if text and not text.isspace():
+                self._owner = inner.holder if self._owner in (None, inner.holder) else inner.block
+                self._n_linked += len(" ".join(text.split())) if inner.is_link else 0
+                self._after_break = False
 
     def add_break(self, ends_block: bool) -> None:
         """One line break is white space, and a second one in a row ends the block."""
@@ -172,22 +199,8 @@ class _Page:
 
     def end_block(self) -> None:
         """Close the block that is being gathered, if it has any text."""
-        if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append(Block(self._open[-1].path, text, self._n_linked))
-        self._parts, self._n_linked, self._after_break = [], 0, False
-
-    def _step(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
-        names = tuple(
-            tuple(word.lower() for word in NAME_WORD.findall(name))
-            for attribute, value in attributes.items()
-            if attribute in NAMING_ATTRIBUTES
-            for name in value.split()
-        )
-        if parent.tag in LAYOUT and not parent.names:
-            key = (parent.parent, parent.tag, (), parent.n_elements)
-            parent = self.paths.setdefault(key, TagPath(*key, n_elements=1))
-        # Digits tell classes apart, as in "col1" and "col2"; in ids they only number the elements.
-        key = (parent, tag, names, attributes.get("class", "").strip("\"' "))
-        path = self.paths.get(key) or self.paths.setdefault(key, TagPath(parent, tag, names))
-        path.n_elements += 1
-        return path
+        if self._owner:
+            self._owner.cover(len(self.blocks), len(self.blocks) + 1)
+            text = " ".join("".join(self._parts).split())
+            self.blocks.append(Block(self._owner, text, self._n_linked))
+        self._parts, self._owner, self._n_linked, self._after_break = [], None, 0, False

@@ -4,231 +4,244 @@ An article's paragraphs share a path of tags, and that path carries much text an
 node, unlike the paths of menus and notices. For each page:
 
 1. Text length and punctuation are added up per path, and set against its nodes and containers.
-2. These ratios are fused into one score, weighted by what the path's tags and names say.
-3. Scores are smoothed along the tree, so that headings, lists and quotes among the paragraphs
-   share in theirs.
-4. The blocks of all paths above a threshold, relative to the best path, make the text.
+2. These ratios are fused into one score, which the markup's hints scale by bounded factors.
+3. Scores are smoothed along the tree. Headings, lists and quotes share in the score of the
+   paragraphs around them, and a box does so as far as its own ratios resemble theirs. They are
+   also smoothed along the page, so that nothing is lost between the article's first and last block.
+4. The blocks above a threshold, relative to the best path, make the text.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from dataclasses import dataclass
-from itertools import dropwhile, islice
+import re
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from baitwise.llm.batches import Columns, add_columns, text_of
-from baitwise.llm.html_blocks import HEADINGS, Block, TagPath, parse_blocks
+from baitwise.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
+from baitwise.llm.html_hints import FLOW_TAGS, MAX_LINK_SHARE, POSSIBLE, Hints, Markup, is_link
 
 THRESHOLD = 0.45
-MAX_LINK_SHARE = 0.7
+# The score of one plain character. A page without a better path has no main text.
+LEAST_SCORE = 1.0
 PUNCTUATION = ".,;:!?。，、"
-# What is left of a score when it spreads into or out of a container.
-DECAY = 0.5
-# How much more a path counts inside the article's tag, or by a hint: the headline or a name.
-ARTICLE_WEIGHT = 10
-HINT_WEIGHT = 3
-# Reader comments show as at least this many containers that each open with so short a byline.
-MIN_COMMENTS = 3
-BYLINE_CHARS = 40
-
-# Tags, and words of class, id and role values, by which pages mark their parts.
-ARTICLE_TAGS = frozenset(["article", "main"])
-ARTICLE_NAMES = frozenset(
-    "article-body article-content entry-content main post-body post-content story".split()
-)
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disclaimer discussion foot footer gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply respond "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
-)
-# Pages also put these around everything, as in "content-sidebar-wrap".
-WRAPPER_KINDS = frozenset(["form", "side", "sidebar"])
-# A name such as "has-sidebar" describes the layout around an element, not the element.
-LAYOUT_WORDS = frozenset("category closed has layout no open tag with without".split())
-# Elements that belong to the flow of the text around them.
-FLOW_TAGS = frozenset(HEADINGS).union(
-    "blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr "
-    "ul".split()
-)
+HEADING_WEIGHT = 0.1
+# The share of a score that passes out of a box, and into one. Parts of the page get half of each.
+OUTWARD, INWARD = 0.5, 0.3
+# A box whose blocks have the best path's ratios lets in this many times as much.
+LIKENESS_GAIN = 5
+DIGITS = re.compile("[0-9]+")
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add ``text``: the article's blocks in page order, joined by blank lines.
 
     Character references are decoded, and white space within a block becomes one space. A page
-    that is null, empty or all menus and notices gives the empty text, and equally good paths are
-    all kept. Repeated rows stay, a column of that name is replaced, and an empty table stays
-    empty. Nothing is shuffled.
+    that is null, empty or all menus and notices gives the empty text, a page of any length is read
+    whole, and equally good paths are all kept. Repeated rows stay, a column of that name is
+    replaced, even if it is ``html``, and an empty table stays empty. Nothing is shuffled.
     """
     return add_columns(pages, text_of(html), "text string", _extract)
 
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    paths, blocks = parse_blocks(html)
-    totals = _add_up(blocks)
-    weights = _markup_weights(paths, totals)
-    fused = {path: weights[path] * own.fused(path) for path, own in totals.items() if weights[path]}
-    smooth = _smoothed(paths, fused, _passing_shares(paths, totals))
-    cut = THRESHOLD * max(fused.values(), default=0)
-    chosen = {path for path in fused if smooth[path] > cut}
-    # Smoothing would let a list of links pass as part of the text around it.
-    linked = {path for path in chosen if totals[path].is_mostly_links and path.tag not in HEADINGS}
+    elements, blocks = parse_blocks(html)
+    path_of = tag_paths(elements, blocks)
+    paths = list(dict.fromkeys(path_of.values()))
+    scores = _weighted_scores(paths)
+    if not scores:
+        return ""
+    best = max(scores, key=scores.get)
+    smoother = _Smoother(paths, best)
+    by_path = smoother.along_tree({path: score / scores[best] for path, score in scores.items()})
+    placed = [(block, path_of[block.element]) for block in blocks]
     return "\n\n".join(
-        text
-        for path, text, n_linked in blocks
-        if path in chosen and not (path in linked and n_linked > MAX_LINK_SHARE * len(text))
+        block.text
+        for (block, path), score in zip(placed, smoother.along_page(placed, by_path))
+        if score > THRESHOLD and not _is_menu_entry(block, path)
     )
 
 
-def _extract(pages: pa.Array) -> Columns:
-    return ([main_text(html) for html in pages.to_pylist()],)
+@dataclass(eq=False)
+class TagPath:
+    """All elements that the same tags, names and hints lead to, with the totals of their own text.
 
+    A path that ``flows`` is part of the text around it. One that ``is_small`` wraps one paragraph
+    or one labelled item. One that ``stands_apart`` is a part of the page, such as a column.
+    """
 
-@dataclass
-class _Totals:
+    parent: TagPath | None = field(repr=False)
+    tag: str
+    hints: Hints
+    flows: bool
+    is_small: bool
+    stands_apart: bool
+    follows_lead: bool
+    boosts: tuple[float, ...] = (1, 1)
+    n_elements: int = 0
     n_blocks: int = 0
     n_chars: int = 0
     n_linked: int = 0
     n_marks: int = 0
 
-    def fused(self, path: TagPath) -> float:
-        """The geometric mean of unlinked text per container and of punctuation per block."""
-        text_ratio = max(self.n_chars - self.n_linked, 0) / (path.parent or path).n_elements
-        return math.sqrt(text_ratio * (1 + self.n_marks / self.n_blocks))
+    @property
+    def per_block(self) -> float:
+        """The geometric mean of two ratios: unlinked text per block and punctuation per block."""
+        n_blocks = max(self.n_blocks, 1)
+        text_ratio = max(self.n_chars - self.n_linked, 0) / n_blocks
+        return math.sqrt(text_ratio * (1 + self.n_marks / n_blocks))
 
     @property
-    def is_mostly_links(self) -> bool:
-        """Whether the path looks like a menu."""
-        return self.n_linked > MAX_LINK_SHARE * self.n_chars
-
-
-def _add_up(blocks: list[Block]) -> dict[TagPath, _Totals]:
-    totals: dict[TagPath, _Totals] = defaultdict(_Totals)
-    for block in blocks:
-        own = totals[block.path]
-        own.n_blocks += 1
-        own.n_chars += len(block.text)
-        own.n_linked += block.n_linked
-        own.n_marks += sum(map(block.text.count, PUNCTUATION))
-    return totals
-
-
-def _markup_weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> dict[TagPath, float]:
-    """0 in page furniture, and otherwise higher the more surely the markup means the article."""
-    root = paths[0]
-    n_chars = _with_descendants(paths, {path: own.n_chars for path, own in totals.items()})
-    n_main = _with_descendants(paths, {path: 1 for path in paths if path.tag in ("h1", "main")})
-    kinds_of = {path: _furniture_kinds(path) for path in paths}
-    n_landmarks = _with_descendants(
-        paths, {path: 1 for path in paths if path.tag == "article" or "footer" in kinds_of[path]}
-    )
-    hinted = {path.parent for path in paths if path.tag == "h1"}
-    hinted |= {path for path in paths if not ARTICLE_NAMES.isdisjoint(map("-".join, path.names))}
-    teasers = {path for path, first in _openings(totals).items() if _is_linked_title(first, totals)}
-    comments = _comments(paths, totals, n_chars)
-
-    marks: dict[TagPath, dict[str, int]] = {root: {}}
-    for path in paths[1:]:
-        own = marks[path] = dict(marks[path.parent])
-        kinds = kinds_of[path] - ({"header"} if ARTICLE_TAGS & own.keys() else set())
-        # A form or a "sidebar-wrap" around the headline and most of the text is only a wrapper.
-        holds_main = n_main[path] or (kinds <= WRAPPER_KINDS and n_landmarks[path])
-        wraps_page = holds_main and 2 * n_chars[path] > n_chars[root]
-        # By the HTML standard, the articles within an article are the comments on it.
-        is_nested = path.tag == "article" and "article" in own and path.n_elements > 1
-        if "header" in kinds or (kinds and not wraps_page) or is_nested or path in comments:
-            own["furniture"] = 0
-        if path.tag in ARTICLE_TAGS and path.n_elements == 1 and path not in teasers:
-            own[path.tag] = ARTICLE_WEIGHT
-        elif path in hinted and not ARTICLE_TAGS & own.keys():
-            own["hint"] = HINT_WEIGHT
-    return {path: math.prod(own.values()) for path, own in marks.items()}
-
-
-def _openings(totals: dict[TagPath, _Totals]) -> dict[TagPath, TagPath]:
-    """For each path with text at or below it, the path of the first such block in the page."""
-    openings: dict[TagPath, TagPath] = {}
-    for first in totals:
-        path = first
-        while path and path not in openings:
-            openings[path], path = first, path.parent
-    return openings
-
-
-def _is_linked_title(path: TagPath, totals: dict[TagPath, _Totals]) -> bool:
-    return path.tag in HEADINGS[1:] and totals[path].is_mostly_links
-
-
-def _comments(
-    paths: list[TagPath], totals: dict[TagPath, _Totals], n_chars: Counter[TagPath]
-) -> set[TagPath]:
-    """Repeated containers that follow the first paragraph and each hold a byline, then a text."""
-    alike = defaultdict(list)
+    def fused(self) -> float:
+        """``per_block`` with the text taken per container, so that paragraphs add up."""
+        return self.per_block * math.sqrt(self.n_blocks / (self.parent or self).n_elements)
+
+    @property
+    def outward_share(self) -> float:
+        """How much of this path's score passes to its parent."""
+        stands_apart = self.stands_apart or self.tag == "article"
+        if self.flows or self.hints.in_article or (self.is_small and not stands_apart):
+            return 1.0
+        return OUTWARD / 2 if stands_apart else OUTWARD
+
+    @property
+    def inward_share(self) -> float:
+        """How much of its parent's score passes to this path, whatever its own ratios."""
+        if self.flows or self.hints.in_article:
+            return 1.0
+        return INWARD / 2 if self.stands_apart else INWARD
+
+
+def tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, TagPath]:
+    """Each element's path, parents first."""
+    markup, known, path_of = Markup(elements, blocks), {}, {}
+    for element in elements:
+        parent, hints, tag = path_of.get(element.parent), markup.hints(element), element.tag
+        is_top, is_single = not (parent and parent.parent), element.stop - element.start == 1
+        is_section = tag == "section" and not element.classes and not is_top
+        flows = is_single if tag == "td" else tag in FLOW_TAGS or is_section
+        # Digits tell classes apart, as in "col1" and "col2"; in ids they only number the elements.
+        anchor = "" if flows or tag == "section" else DIGITS.sub("", element.anchor)
+        is_layout = tag in ("div", "td") and not element.classes and not anchor
+        place = _place(element, blocks[element.start], hints) if is_layout else None
+        key = (parent, tag, element.classes, anchor, hints, place)
+        if key not in known:
+            is_small = hints.is_labelled or (is_layout and is_single)
+            stands_apart = is_top or place is element or tag == "td"
+            kind = (flows, is_small, stands_apart, element.start > markup.lead)
+            known[key] = TagPath(parent, tag, hints, *kind)
+        path = path_of[element] = known[key]
+        path.n_elements += 1
+        path.boosts = tuple(map(max, path.boosts, markup.boosts(element)))
+    for element, text, n_linked in blocks:
+        path = path_of[element]
+        path.n_blocks += 1
+        path.n_chars += len(text)
+        path.n_linked += n_linked
+        path.n_marks += sum(map(text.count, PUNCTUATION))
+    return path_of
+
+
+def _extract(pages: pa.Array) -> Columns:
+    return ([main_text(html) for html in pages.to_pylist()],)
+
+
+def _place(element: Element, first: Block, hints: Hints) -> object:
+    """Nameless layout elements could hold anything, so only those of one shape share a path."""
+    if element.stop - element.start == 1:
+        return None
+    is_titled = hints.is_labelled or first.element.tag in HEADINGS
+    return first.element.tag if is_titled and element.tag == "div" else element
+
+
+def _is_menu_entry(block: Block, path: TagPath) -> bool:
+    """Smoothing would let a list of links pass as part of the text around it."""
+    is_menu = path.n_linked > MAX_LINK_SHARE * path.n_chars and path.tag not in HEADINGS
+    return is_menu and is_link(block)
+
+
+def _weighted_scores(paths: list[TagPath]) -> dict[TagPath, float]:
+    """The fused ratios times the hints on the way from the root, where they reach the least."""
+    doubts, boosts, scores = {None: 1.0}, {None: (1, 1)}, {}
     for path in paths:
-        alike[path.parent, path.tag, path.names].append(path)
-    later = set(islice(dropwhile(lambda path: path.tag != "p", totals), 1, None))
-    found = set()
-    for path, first in _openings(totals).items():
-        byline = totals[first]
-        if (
-            path.tag not in FLOW_TAGS
-            and first.tag not in FLOW_TAGS
-            and first in later
-            and byline.n_blocks == path.n_elements >= MIN_COMMENTS
-            and byline.n_chars <= BYLINE_CHARS * byline.n_blocks
-        ):
-            placed = [other for other in alike[path.parent, path.tag, path.names] if other.place]
-            if sum(n_chars[part] for part in [path, *placed]) > 2 * byline.n_chars:
-                found.update([path, *placed])
-    return found
-
-
-def _furniture_kinds(path: TagPath) -> set[str]:
-    words = {word for name in path.names if LAYOUT_WORDS.isdisjoint(name) for word in name}
-    return (words & FURNITURE_WORDS) | ({path.tag} & FURNITURE_TAGS)
-
-
-def _passing_shares(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> dict[TagPath, float]:
-    """How much of a score passes between each path and its parent."""
-    n_blocks = _with_descendants(paths, {path: own.n_blocks for path, own in totals.items()})
-    in_article, shares = set(), {}
-    for path in paths[1:]:
-        if path.tag == "article" or path.parent in in_article:
-            in_article.add(path)
-        flows = n_blocks[path] == 1 if path.place else path.tag in FLOW_TAGS
-        is_page_part = path.place or path.parent is paths[0] or path.tag == "article"
-        if flows or path.parent in in_article:
-            shares[path] = 1.0
-        else:
-            shares[path] = DECAY**2 if is_page_part else DECAY
-    return shares
-
-
-def _smoothed(
-    paths: list[TagPath], scores: dict[TagPath, float], shares: dict[TagPath, float]
-) -> dict[TagPath, float]:
-    """Each path's best score from any path, after the decay on the way between the two."""
-    smooth = defaultdict(float, scores)
-    for path in reversed(paths[1:]):
-        smooth[path.parent] = max(smooth[path.parent], smooth[path] * shares[path])
-    for path in paths[1:]:
-        # A headline often stands just outside the container of its text.
-        share = 1 / DECAY if path.tag == "h1" else shares[path]
-        smooth[path] = max(smooth[path], smooth[path.parent] * share)
-    return smooth
-
-
-def _with_descendants(paths: list[TagPath], counts: dict[TagPath, int]) -> Counter[TagPath]:
-    summed = Counter(counts)
-    for path in reversed(paths[1:]):
-        summed[path.parent] += summed[path]
-    return summed
+        hints = path.hints
+        # Labelled boxes after the lead are steps and the like within the article, or else comments.
+        by_place = POSSIBLE if hints.is_labelled and path.follows_lead else 1.0
+        doubts[path] = doubts[path.parent] * min(hints.doubt, hints.caution, by_place)
+        boosts[path] = tuple(map(max, boosts[path.parent], path.boosts))
+        score = path.fused * doubts[path] * math.prod(boosts[path])
+        if path.n_blocks and score >= LEAST_SCORE:
+            scores[path] = score * (HEADING_WEIGHT if path.tag in HEADINGS else 1)
+    return scores
+
+
+class _Smoother:
+    """Spreads scores that are relative to the ``best`` path."""
+
+    def __init__(self, paths: list[TagPath], best: TagPath):
+        self._paths = paths
+        ratios = {path: path.per_block for path in paths}
+        for path in reversed(paths[1:]):
+            ratios[path.parent] = max(ratios[path.parent], ratios[path])
+        self._gains = {
+            path: 1 + (LIKENESS_GAIN - 1) * min(ratio / max(best.per_block, 1), 1)
+            for path, ratio in ratios.items()
+        }
+        self._around_best = set()
+        while best:
+            self._around_best.add(best)
+            best = best.parent
+
+    def along_tree(self, scores: dict[TagPath, float]) -> dict[TagPath, float]:
+        """Each path's best score from any path, after the losses on the way between the two."""
+        smooth = dict.fromkeys(self._paths, 0.0) | scores
+        for path in reversed(self._paths[1:]):
+            smooth[path.parent] = max(smooth[path.parent], smooth[path] * path.outward_share)
+        entered = set()
+        for path in self._paths[1:]:
+            # The boxes within a box have been judged with it.
+            by_shape = 1.0 if path.parent in entered else path.inward_share
+            share = min(path.hints.doubt, path.hints.caution, by_shape)
+            if (inherited := smooth[path.parent] * self._let_in(path, share)) > smooth[path]:
+                smooth[path] = inherited
+                entered.add(path)
+        return smooth
+
+    def along_page(
+        self, placed: list[tuple[Block, TagPath]], by_path: dict[TagPath, float]
+    ) -> list[float]:
+        """Each block's score, raised to what it has on both sides unless its markup is in doubt."""
+        trust = dict.fromkeys(self._around_best, 1.0)
+        for path in self._paths:
+            if path not in trust:
+                trust[path] = trust[path.parent] * self._let_in(path, path.hints.doubt)
+        scores = [0.0 if _is_menu_entry(block, path) else by_path[path] for block, path in placed]
+        if (at := self._headline(placed, scores)) is not None:
+            scores[at] = max(scores[at], trust[placed[at][1]])
+        before, after = accumulate(scores, max), reversed(list(accumulate(reversed(scores), max)))
+        return [
+            max(score, min(sides) * trust[path])
+            for (_, path), score, *sides in zip(placed, scores, before, after)
+        ]
+
+    def _headline(self, placed: list[tuple[Block, TagPath]], scores: list[float]) -> int | None:
+        """The headline often stands outside the box of its text; a site's name has a menu after."""
+        chosen = [at for at, score in enumerate(scores) if score > THRESHOLD]
+        if not chosen or any(placed[at][1].tag == "h1" for at in chosen):
+            return None
+        is_beyond_menu = False
+        for at in reversed(range(chosen[0])):
+            block, path = placed[at]
+            if path.tag == "h1":
+                is_beside = path.parent in self._around_best and path.parent.parent
+                return at if is_beside or not is_beyond_menu else None
+            is_beyond_menu |= path.tag in ("li", "nav") and _is_menu_entry(block, path)
+        return None
+
+    def _let_in(self, path: TagPath, share: float) -> float:
+        return min(share * self._gains[path], 1.0)

@@ -1,10 +1,18 @@
 """Main text of made-up pages in several layouts."""
 
+import math
+import random
+import re
+from collections import defaultdict
+from itertools import chain, product
+from xml.etree import ElementTree
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from baitwise.llm.main_text import extract_main_text, main_text
+from baitwise.llm.html_blocks import parse_blocks
+from baitwise.llm.main_text import TagPath, extract_main_text, main_text, tag_paths
 from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import with_clashes
@@ -77,6 +85,119 @@ def test_repeated_sections_are_not_taken_for_comments(opening):
     assert main_text(page) == "\n\n".join([LONG, *["Day one", LONG] * 3])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='page fixed-header'><main><article><h1>Flood</h1>{}</article></main></div>",
+        "<div class='sticky-header'><h1>Flood</h1>{}</div>",
+        "<div class='big-header'><main><h1>Flood</h1>{}</main></div>",
+        "<div class='post comments-enabled'><h2>Flood</h2>{}</div>",
+        "<h1>Flood</h1><article class='post topic-social'>{}</article>",
+        "<h1>Flood</h1><article class='ad-free'>{}</article>",
+        "<h1>Flood</h1><article class='sponsored'>{}</article>",
+        "<article><h1>Flood</h1><div class='entry-content share-enabled'>{}</div></article>",
+        "<div><h1>Flood</h1><div class='social-history'>{}</div></div>",
+        "<news-page><h1>Flood</h1>{}<cookie-notice>We use cookies.</cookie-notice></news-page>",
+    ],
+)
+def test_no_name_deletes_the_article(page):
+    around = f"<nav>{MENU}</nav>{page.format(BODY)}<div><p>All rights reserved, 2024.</p></div>"
+    assert main_text(around) == ARTICLE
+
+
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "anchor", ["related-work", "discussion", "side-effects", "social-impact", "menu"]
+)
+def test_sections_and_headings_may_be_named_after_their_subjects(wrapper, anchor):
+    parts = f"<h2 id='{anchor}'>One</h2><section id='{anchor}'><h2>Two</h2><p>Yes.</p></section>"
+    page = f"{MENU}<{wrapper}><h1>Flood</h1>{BODY}{parts}</{wrapper}>"
+    assert main_text(page) == f"{ARTICLE}\n\nOne\n\nTwo\n\nYes."
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    ("item", "label"),
+    [
+        ("<div><b>{}</b><p>{}</p></div>", "Step {}"),
+        ("<div class='step'><div class='no'>{}</div><p>{}</p></div>", "{}"),
+        ("<div class='qa'><div class='q'>{}</div><div class='a'>{}</div></div>", "Why {}?"),
+        ("<div><b>{}</b><p>{}</p></div>", "Was"),
+        ("<article><h2>{}</h2><p>{}</p></article>", "Update {}"),
+        ("<article><time>{}</time><p>{}</p></article>", "{}:00"),
+    ],
+)
+def test_any_number_of_steps_answers_and_updates_stays(wrapper, item, label):
+    for n_items, text, intro in product([1, 2, 3, 4, 30], [LONG, REMARK], [[], [REMARK], [LONG]]):
+        items = [(label.format(number), text) for number in range(n_items)]
+        body = "".join([*(f"<p>{own}</p>" for own in intro), *(item.format(*own) for own in items)])
+        page = f"{MENU}<{wrapper}><h1>Flood</h1>{body}</{wrapper}><div>Printed today.</div>"
+        assert main_text(page) == "\n\n".join(["Flood", *intro, *chain(*items)])
+
+
+@pytest.mark.parametrize(
+    ("page", "label", "text"),
+    [
+        ("<article>{}{}</article>", "Reader", LONG),
+        ("<article>{}<section>{}</section></article>", "ann_b says:", LONG),
+        ("<article>{}{}</article>", "Ann Lee", REMARK),
+        ("<article>{}<div><h3>2 Comments</h3>{}</div></article>", "x1", LONG),
+        ("<article>{}</article>{}", "x1", LONG),
+        ("<div><div class='b'>{}</div><div class='c'>{}</div></div>", "x1", REMARK),
+        ("<div class='b'>{}</div><div class='c'>{}</div>", "x1", LONG),
+    ],
+    ids=range(7),
+)
+def test_any_number_of_unnamed_comments_goes(page, label, text):
+    for n_comments in (1, 2, 3, 30):
+        comments = f"<div><b>{label}</b><p>{text}</p></div>" * n_comments
+        assert main_text(page.format(f"<h1>Flood</h1>{BODY}", comments)) == ARTICLE
+
+
+def test_ratios_are_those_of_a_plain_walk_over_the_tree():
+    rng = random.Random(0)
+
+    def tree(depth):
+        if not depth or rng.random() < 0.3:
+            return f"<p>{LONG[: rng.randrange(1, 99)].strip()}<a href='/'>{'x' * depth}</a></p>"
+        inner = "".join(tree(depth - 1) for _ in range(3))
+        return f"<div class='{rng.choice('xy')}'>{inner}</div>"
+
+    def walk(node, path):
+        nodes[path].append(node)
+        for child in node if node.tag != "p" else ():
+            yield from walk(child, (*path, child.get("class", "p")))
+        yield from [path] * (node.tag == "p")
+
+    def fused(path):
+        text = "".join(node.text for node in nodes[path])
+        n_marks = len(re.findall("[.,]", text))
+        return math.sqrt(len(text) / len(nodes[path[:-1]]) * (1 + n_marks / len(nodes[path])))
+
+    page, nodes = f"<body>{tree(4)}{tree(4)}{tree(4)}</body>", defaultdict(list)
+    expected = list(map(fused, list(walk(ElementTree.fromstring(page), ()))))
+    elements, blocks = parse_blocks(page)
+    path_of = tag_paths(elements, blocks)
+    assert len(set(expected)) > 10
+    assert [path_of[block.element].fused for block in blocks] == pytest.approx(expected)
+
+
+def test_the_hints_alone_do_not_find_the_article(monkeypatch):
+    monkeypatch.setattr(TagPath, "fused", 1.0)
+    missed = {name for name, page in LAYOUTS.items() if main_text(page) != ARTICLE}
+    assert missed >= {"meaningless names", "nameless divs", "nameless table", "bare"}
+
+
+def test_good_enough_ratios_overrule_any_hint():
+    for opening in ("<aside>", "<div class='sidebar'>", "<div id='comments'>"):
+        assert main_text(f"<div>x</div>{opening}<p>{LONG * 9}") == LONG * 9
+
+
+def test_equally_good_paths_are_all_kept():
+    page = f"<div class='x'><p>{LONG}</div><div class='y'><p>{LONG}</div><div class='z'>Bye.</div>"
+    assert main_text(page) == f"{LONG}\n\n{LONG}"
+
+
 def test_ratios_decide_without_any_hint_from_the_markup():
     keywords = "<p>cheap boats fast</p>" * 3
     page = f"<div class='x'>{keywords}</div><div class='y'><p>{LONG}</p><p>End</p></div>"
@@ -103,8 +224,11 @@ def test_short_paragraphs_stay_however_they_are_wrapped(block):
         ("<p>a<svg><title>no</title><g>no</g></svg>b<p hidden>no<p style='display: none'>no", "ab"),
         ("<p>same</p><p>same</p><p> </p>", "same\n\nsame"),
         (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A �"),
+        ("<p>a<script src=//cdn.example/lib/>no('<script>')</script>b<a href=/x/>c</a>", "abc"),
+        ("<p>a<script src='x'/>b<script src='y'/>no</script>c<style/>d", "abcd"),
+        ("<p>a <math><mi>x</mi><annotation>no</annotation></math> <my-b>b</my-b> c", "a x b c"),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_markup_within_the_article(inner, text):
     assert main_text(f"<div class='ad'>{LONG}</div><article>{inner}</article>") == text
@@ -133,4 +257,6 @@ def test_odd_rows(spark):
     ]
     pages = frame(spark, [(None, html) for html, _ in cases], "url string, html string")
     assert_same_rows(extract_main_text(with_clashes(pages, "text")).select("html", "text"), cases)
+    in_place = extract_main_text(pages.selectExpr("html AS text"), html="text")
+    assert_same_rows(in_place, [(text,) for _, text in cases])
     assert extract_main_text(pages.limit(0)).count() == 0
