@@ -12,7 +12,7 @@ little. Spark therefore first brings together the documents that can link at all
    which their signature trees are traversed together.
 5. A tile reports link counts and a spanning forest, never its pairs. The forests give components.
 
-Where only components are wanted, a large group first meets just one of its blocks. Most near copies
+Unless links are to be counted, a large group first meets just one of its blocks. Most near copies
 are connected by then, and no tile is formed between two blocks of those.
 """
 
@@ -65,19 +65,28 @@ LinkSearch = Callable[[DataFrame, DataFrame, DataFrame, Similarity], DataFrame]
 
 
 def jaccard_components(
-    docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    key: str = "doc_id",
+    text: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
-    """Per document: ``key``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per document: ``key``, ``n_shingles`` and ``component_id``, the smallest key it links to.
+
+    That is through any chain of links; texts known to be connected are not compared. With
+    ``count_links`` they are, at a cost in the square of a group's distinct near copies, and
+    ``n_links`` counts the other documents at or above the threshold, copies included.
 
-    ``component_id`` is the smallest key reachable by links, and ``n_links`` counts the other
-    documents at or above the threshold, copies included. Shingles are compared by 64-bit hashes.
-    A text that is null or has no words links with nothing. Every row is a document of its own, so
-    repeated rows link with each other. A null key names a component only if all its keys are null.
-    Other columns are ignored, and an empty table gives no rows.
+    Shingles are compared by 64-bit hashes. A text that is null or has no words links with nothing.
+    Every row is a document of its own, so repeated rows link with each other. A null key names a
+    component only if all its keys are null. Other columns are ignored, and an empty table gives no
+    rows.
     """
-    return _classify(docs, similarity, key, text, _find_all_links).select(
+    find_links = _find_all_links if count_links else _find_spanning_links
+    found = _classify(docs, similarity, key, text, find_links).select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(

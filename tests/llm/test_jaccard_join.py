@@ -93,12 +93,18 @@ def test_components_and_link_counts_are_exact(spark, as_at_scale, similarity):
     rng.shuffle(texts)
     docs = with_clashes(docs_of(spark, texts), "component_id", "digest").repartition(3)
     expected = by_all_pairs(texts, similarity)
-    assert_same_rows(jaccard_components(docs, similarity), expected)
+    assert_same_rows(jaccard_components(docs, similarity, count_links=True), expected)
     firsts = [(key,) for key, _, component, _ in expected if key == component]
     assert_same_rows(drop_near_duplicates(docs, similarity).select("doc_id"), firsts)
 
 
-def test_dropping_a_large_group_of_near_copies_sends_each_text_to_few_tiles(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("join", "column", "n_rows"),
+    [(drop_near_duplicates, "doc_id", 1), (jaccard_components, "component_id", 600)],
+)
+def test_a_large_group_of_near_copies_sends_each_text_to_few_tiles(
+    spark, monkeypatch, join, column, n_rows
+):
     n_sent, traverse = [], jaccard_join._traverse_tiles
 
     def counting(tiles, similarity):
@@ -107,8 +113,8 @@ def test_dropping_a_large_group_of_near_copies_sends_each_text_to_few_tiles(spar
 
     monkeypatch.setattr(jaccard_join, "_traverse_tiles", counting)
     texts = [f"{numbered(0, 80)} ending{number}" for number in range(600)]
-    kept = drop_near_duplicates(docs_of(spark, texts), Similarity(block_documents=10))
-    assert_same_rows(kept.select("doc_id"), [(0,)])
+    found = join(docs_of(spark, texts), Similarity(block_documents=10))
+    assert_same_rows(found.select(column), [(0,)] * n_rows)
     assert sum(n_sent) < 4 * len(texts)
 
 
