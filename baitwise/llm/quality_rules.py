@@ -3,6 +3,10 @@
 A document's histograms of character classes and of common words are compared with each language's
 by Jensen-Shannon distance. Symbol soup and shouting stand out in the first, keyword lists and word
 salad in the second.
+
+References come from the corpus itself, junk included. So every distinct text has one equal vote, a
+language of few texts leans on what all languages have in common, and its reference is only as
+lenient with other languages' documents as its share of the corpus warrants.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from __future__ import annotations
 import math
 import string
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -18,18 +22,25 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baitwise.distributed.checkpoints import materialize
 from baitwise.distributed.ordering import top_per_group
-from baitwise.llm.batches import Columns, add_columns, map_portions, text_of
+from baitwise.llm.batches import Columns, add_columns, text_of
 from baitwise.llm.text import SENTENCE_MARKS, Words, character_table, code_points, count_matrix
 
 SYMBOLS = "#*$%&|<>"
 LOWER, UPPER, DIGIT, SPACE, MARK, SYMBOL, OTHER = CLASSES = range(7)
+# All words without a letter or a digit count as this one, which every reference lists first.
+LETTERLESS = ""
+# A text's shares begin with those of the classes and of letterless words, where junk stands out.
+N_MEDIANS = len(CLASSES) + 1
 SHARE_STEPS = 1000
 MAX_LANGUAGES = 10_000
+UNDETERMINED = "und"
+# The share of the corpus from which a language's reference has full standing.
+ESTABLISHED_SHARE = 0.05
 BASE_FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VERDICT = (
     "base_failed boolean, kept boolean, reference string, char_distance double, "
@@ -52,64 +63,64 @@ class Rules:
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's shares of character classes, and of its ``words`` followed by all others."""
+    """A language's shares of character classes, and of its ``words`` followed by all others.
+
+    For a document of another language, the limits on its distances are scaled by the ``standing``.
+    """
 
     language: str
     class_shares: np.ndarray
     words: tuple[str, ...]
     word_shares: np.ndarray
+    standing: float = 1.0
 
 
 def fit_references(
     docs: DataFrame,
     rules: Rules = Rules(),
     n_common: int = 24,
-    min_documents: int = 5,
+    prior_documents: float = 10,
     language: str = "lang",
     text: str = "text",
 ) -> list[Reference]:
-    """A reference per language, from all the documents that pass the base rules.
+    """A reference per language, by name, from all the whole texts that pass the base rules.
+
+    Each text votes for its ``n_common`` most frequent words, and so many with the most votes are
+    the language's words; both times, ties go to the shorter and then the smaller word. Their shares
+    are means over texts. Those of the classes and of letterless words are medians, which junk
+    hardly moves. All are blended with the median language's, words rank by rank, as if that had
+    added ``prior_documents`` texts.
 
-    Class shares are medians over documents, which junk in the corpus hardly moves. The words are
-    the ``n_common`` most frequent, with ties to the smaller word. A null language is ``und``, and
-    a language with fewer than ``min_documents`` gets no reference.
+    A null language is ``und``. Copies of a text, repeated rows too, count once per language, and
+    null and empty texts not at all. An empty table gives no references. ``docs`` is read twice, and
+    only a digest and a few words or numbers per text are shuffled.
     """
-    texts = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("und")), text_of(text))
-    schema = "language string, word string, class int, share int, n long"
-    counts = materialize(
-        map_portions(texts.toDF("language", "text"), schema, partial(_tally, rules))
-        .groupBy("language", "word", "class", "share")
-        .agg(F.sum("n").alias("n"))
-    )
-    classes = (
-        counts.where("word IS NULL")
-        .groupBy("language", "class")
-        .agg(F.percentile("share", 0.5, F.col("n")).alias("median"), F.sum("n").alias("n"))
-        .where(F.col("n") >= min_documents)
-        .groupBy("language")
-        .agg(F.expr("sort_array(collect_list(struct(class, median))).median AS medians"))
-    )
-    words = counts.where("word IS NOT NULL")
-    common = (
-        top_per_group(words, ["language"], [F.desc("n"), "word"], n_common, "rank")
+    texts = docs.select(_language_of(docs, language), text_of(text).alias("text"))
+    common = _common_words(texts, rules, n_common)
+    shares = (
+        _per_distinct_text(texts, "array<int>", partial(_measure_shares, rules, common))
+        .select("language", F.posexplode("figures").alias("bin", "share"))
+        .groupBy("language", "bin", "share")
+        .count()
+        .groupBy("language", "bin")
+        .agg(
+            F.expr("percentile(share, 0.5, count) AS median"),
+            F.expr("sum(share * count) / sum(count) AS mean"),
+            F.sum("count").alias("n"),
+        )
+        .withColumn("share", F.expr(f"if(bin < {N_MEDIANS}, median, mean) / {SHARE_STEPS}"))
         .groupBy("language")
-        .agg(F.sort_array(F.collect_list(F.struct("word", "n"))).alias("common"))
+        .agg(F.max("n"), F.expr("sort_array(collect_list(struct(bin, share))).share"))
     )
-    totals = words.groupBy("language").agg(F.sum("n").alias("total"))
-    languages = classes.join(common, "language").join(totals, "language").take(MAX_LANGUAGES + 1)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"the column {language} has more than {MAX_LANGUAGES} languages")
-
-    references = []
-    for name, medians, common, total in sorted(languages):
-        spellings, frequencies = zip(*common)
-        word_counts = [*frequencies, total - sum(frequencies)]
-        references.append(Reference(name, _shares(medians), spellings, _shares(word_counts)))
-    return references
+    return _blended(sorted(shares.collect()), common, n_common, prior_documents)
 
 
 def apply_rules(
-    docs: DataFrame, references: Sequence[Reference], rules: Rules = Rules(), text: str = "text"
+    docs: DataFrame,
+    references: Sequence[Reference],
+    rules: Rules = Rules(),
+    text: str = "text",
+    language: str = "lang",
 ) -> DataFrame:
     """Add each document's figures and verdict, without a shuffle.
 
@@ -120,12 +131,13 @@ def apply_rules(
     reference are within their limits. ``reference``, ``char_distance`` and ``word_distance`` tell
     the best fit, with ties to the first reference.
 
-    Null and empty texts have figures of 0 and no reference. Without references the base rules
-    decide alone. Repeated rows stay, columns with these names are replaced, and an empty table
-    stays empty.
+    Null and empty texts have figures of 0 and no reference. A language that is null, or has no
+    column, is ``und``. Without references the base rules decide alone. Repeated rows stay, columns
+    with these names are replaced, and an empty table stays empty.
     """
     schema = ", ".join([*(f"{name} long" for name in BASE_FIGURES), VERDICT])
-    return add_columns(docs, text_of(text), schema, partial(_judge, list(references), rules))
+    source = F.struct(_language_of(docs, language), text_of(text).alias("text"))
+    return add_columns(docs, source, schema, partial(_judge, list(references), rules))
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -139,16 +151,21 @@ class _Profile:
     """What the rules need to know of a portion of texts."""
 
     def __init__(self, texts: pa.Array, rules: Rules):
-        points, lengths = code_points(texts)
-        rows = np.repeat(np.arange(len(texts)), lengths)
-        self.classes = count_matrix(rows, _class_table()[points], len(texts), len(CLASSES))
+        self.texts = texts
         self.words = Words.of(texts)
-        self.bare_words = pc.utf8_trim(pc.utf8_lower(self.words.vocabulary), SENTENCE_MARKS)
+        bare = pc.utf8_trim(pc.utf8_lower(self.words.vocabulary), SENTENCE_MARKS)
+        self.bare_words = pc.if_else(pc.match_substring_regex(bare, r"[\pL\pN]"), bare, LETTERLESS)
         self.n_repeat_words = _repeated_words(self.words)
         self.base_failed = (self.words.per_text < rules.min_words) | (
             100 * self.n_repeat_words > rules.max_repeat_percent * self.words.per_text
         )
 
+    def class_counts(self) -> np.ndarray:
+        """Per text, the counts of the character classes."""
+        points, lengths = code_points(self.texts)
+        rows = np.repeat(np.arange(len(lengths)), lengths)
+        return count_matrix(rows, _class_table()[points], len(lengths), len(CLASSES))
+
     def word_counts(self, common: Sequence[str]) -> np.ndarray:
         """Per text, the counts of the ``common`` words and of all others."""
         bins = pc.index_in(self.bare_words, pa.array(common)).fill_null(len(common)).to_numpy()
@@ -156,36 +173,91 @@ class _Profile:
         return count_matrix(words.rows, bins[words.ids], len(words.per_text), len(common) + 1)
 
 
-def _tally(rules: Rules, docs: pa.RecordBatch) -> Columns:
-    """Per language, how often each word occurs and how many documents have each class share."""
-    profile = _Profile(docs["text"], rules)
-    languages, bare = docs["language"].dictionary_encode(), profile.bare_words.dictionary_encode()
-    language, words = languages.indices.to_numpy(), profile.words
-    sound = np.flatnonzero(~profile.base_failed)
-    counted = ~profile.base_failed[words.rows]
-    by_word = {
-        "language": language[words.rows[counted]],
-        "word": bare.indices.take(words.ids[counted]),
-    }
-    by_class = {
-        "language": np.repeat(language[sound], len(CLASSES)),
-        "class": np.tile(CLASSES, len(sound)),
-        "share": np.rint(SHARE_STEPS * _shares(profile.classes[sound])).astype(int).ravel(),
-    }
-    tallies = [
-        pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
-        for keys in (by_word, by_class)
-    ]
-    rows = pa.concat_tables(tallies, promote_options="default")
-    language, word, *numbers = (
-        rows[name].combine_chunks() for name in ("language", "word", "class", "share", "count_all")
+def _language_of(docs: DataFrame, column: str) -> Column:
+    named = F.col(column) if column in docs.columns else F.lit(None)
+    return F.coalesce(named.cast("string"), F.lit(UNDETERMINED)).alias("language")
+
+
+def _per_distinct_text(texts: DataFrame, kind: str, compute: Callable) -> DataFrame:
+    """The ``language`` and the ``figures`` that ``compute`` gives, once for all copies."""
+    measured = add_columns(texts, F.struct("language", "text"), f"figures {kind}", compute)
+    return measured.select("language", F.unhex(F.md5("text")), "figures").distinct()
+
+
+def _common_words(texts: DataFrame, rules: Rules, n_common: int) -> dict[str, list[str]]:
+    votes = (
+        _per_distinct_text(texts, "array<string>", partial(_favourite_words, rules, n_common))
+        .select("language", F.explode("figures").alias("word"))
+        .groupBy("language", "word")
+        .count()
     )
-    return languages.dictionary.take(language), bare.dictionary.take(word), *numbers
+    order = [F.desc("count"), F.length("word"), "word"]
+    elected = materialize(
+        top_per_group(votes, ["language"], order, n_common, "rank")
+        .groupBy("language")
+        .agg(F.sort_array(F.collect_list("word")))
+    )
+    if len(languages := elected.take(MAX_LANGUAGES + 1)) > MAX_LANGUAGES:
+        raise ValueError(f"the documents have more than {MAX_LANGUAGES} languages")
+    return {name: [LETTERLESS, *words] for name, words in languages}
+
+
+def _favourite_words(rules: Rules, n_common: int, docs: pa.StructArray) -> Columns:
+    """The most frequent words of each text that passes the base rules."""
+    profile = _Profile(docs.field("text"), rules)
+    words, bare = profile.words, profile.bare_words.dictionary_encode()
+    spellings = pa.table({"length": pc.utf8_length(bare.dictionary), "word": bare.dictionary})
+    order = pc.sort_indices(spellings, [(name, "ascending") for name in ("length", "word")])
+    places, size = np.argsort(order.to_numpy())[bare.indices.to_numpy()], max(len(order), 1)
+    has_letters = pc.not_equal(profile.bare_words, LETTERLESS).to_numpy(zero_copy_only=False)
+    votes = has_letters[words.ids] & ~profile.base_failed[words.rows]
+    cells, counts = np.unique((words.rows * size + places[words.ids])[votes], return_counts=True)
+    rows, places = np.divmod(cells[np.lexsort((-counts, cells // size))], size)
+    is_top = np.arange(len(rows)) - rows.searchsorted(np.arange(len(docs)))[rows] < n_common
+    offsets = rows[is_top].searchsorted(np.arange(len(docs) + 1)).astype(np.int32)
+    return (pa.ListArray.from_arrays(offsets, bare.dictionary.take(order.take(places[is_top]))),)
+
+
+def _measure_shares(rules: Rules, common: dict[str, list[str]], docs: pa.StructArray) -> Columns:
+    """For each text that passes the base rules, its class shares and then its word shares."""
+    profile, languages = _Profile(docs.field("text"), rules), docs.field("language")
+    by_class, figures = _shares(profile.class_counts()), [[] for _ in range(len(docs))]
+    for name in common.keys() & set(languages.to_pylist()):
+        shares = np.hstack([by_class, _shares(profile.word_counts(common[name]))[:, :-1]])
+        is_own = pc.equal(languages, name).to_numpy(zero_copy_only=False)
+        for row in np.flatnonzero(is_own & ~profile.base_failed):
+            figures[row] = np.rint(SHARE_STEPS * shares[row]).astype(np.int32)
+    return (figures,)
+
+
+def _blended(
+    measured: list[tuple], common: dict[str, list[str]], n_common: int, prior_documents: float
+) -> list[Reference]:
+    """References from each language's name, number of texts and shares."""
+    if not measured:
+        return []
+    n_classes, n_texts = len(CLASSES), np.array([n for _, n, _ in measured])
+    own, ranked = np.zeros((len(measured), N_MEDIANS + n_common)), []
+    for row, (name, _, shares) in zip(own, measured):
+        by_share = sorted(zip(shares[N_MEDIANS:], common[name][1:]), reverse=True)
+        row[: len(shares)] = [*shares[:N_MEDIANS], *(share for share, _ in by_share)]
+        ranked.append((LETTERLESS, *(word for _, word in by_share)))
+    pooled = np.quantile(own, 0.5, axis=0, weights=n_texts, method="inverted_cdf")
+    blends = pooled + (n_texts / (n_texts + prior_documents))[:, None] * (own - pooled)
+    standings = np.minimum(n_texts / n_texts.sum() / ESTABLISHED_SHARE, 1).tolist()
+
+    references = []
+    for (name, *_), words, blend, standing in zip(measured, ranked, blends, standings):
+        classes, listed = blend[:n_classes], blend[n_classes:][: len(words)]
+        word_shares = _shares(np.append(listed, max(1 - listed.sum(), 0)))
+        references.append(Reference(name, classes / classes.sum(), words, word_shares, standing))
+    return references
 
 
-def _judge(references: list[Reference], rules: Rules, texts: pa.Array) -> Columns:
+def _judge(references: list[Reference], rules: Rules, docs: pa.StructArray) -> Columns:
+    texts, languages = docs.field("text"), docs.field("language").to_numpy(zero_copy_only=False)
     profile = _Profile(texts, rules)
-    n_words, classes = profile.words.per_text, profile.classes
+    n_words, classes = profile.words.per_text, profile.class_counts()
     names = np.full(len(texts), None)
     distances, least_excess = np.full((2, len(texts)), np.nan), np.full(len(texts), np.inf)
     for reference in references:
@@ -198,7 +270,8 @@ def _judge(references: list[Reference], rules: Rules, texts: pa.Array) -> Column
             rules.max_word_distance,
             rules.guard_words,
         )
-        excess = np.maximum(char_excess, word_excess)
+        standing = np.where(languages == reference.language, 1, reference.standing)
+        excess = np.maximum(char_excess, word_excess) / standing
         better = (excess < least_excess) & (n_words > 0)
         names[better], least_excess[better] = reference.language, excess[better]
         distances[:, better] = by_char[better], by_word[better]

@@ -60,7 +60,8 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's figures, and whether it reads like the prose of one of the languages."""
     docs = read(spark, data_dir, "documents")
-    return apply_rules(docs.select("doc_id", "text"), fit_references(docs)).drop("text")
+    judged = apply_rules(docs.select("doc_id", "text", "lang"), fit_references(docs))
+    return judged.drop("text", "lang")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """The base figures by their definitions, and the divergence rules on made-up prose and junk."""
 
+import math
 import random
 from collections import Counter
+from dataclasses import replace
+from operator import itemgetter
+from statistics import mean, median
 
 import numpy as np
 import pytest
@@ -13,9 +17,21 @@ from baitwise.llm.quality_rules import (
     fit_references,
     jensen_shannon,
 )
+from baitwise.llm.text import SENTENCE_MARKS
 from tests.building import frame
-from tests.comparing import rows_of
-from tests.llm.corpus import DOCS, ODD_TEXTS, SYLLABLES, docs_of, prose, with_clashes, words_of
+from tests.comparing import assert_same_rows, rows_of
+from tests.llm.corpus import (
+    DOCS,
+    ODD_TEXTS,
+    SYLLABLES,
+    docs_of,
+    prose,
+    table_rows,
+    with_clashes,
+    words_of,
+)
+
+LABELLED = f"{DOCS}, lang string"
 
 
 def figures_of(text):
@@ -34,6 +50,35 @@ def figures_of(text):
     )
 
 
+def class_counts(text):
+    tests = [str.islower, str.isupper, str.isdigit, str.isspace]
+    tests += [SENTENCE_MARKS.__contains__, "#*$%&|<>".__contains__]
+    counts = [sum(map(test, text)) for test in tests]
+    return [*counts, len(text) - sum(counts)]
+
+
+def word_counts(text):
+    bare = (word.lower().strip(SENTENCE_MARKS) for word in words_of(text))
+    return Counter(word if any(map(str.isalnum, word)) else "" for word in bare)
+
+
+def most_common(counts, n):
+    return sorted(counts, key=lambda word: (-counts[word], len(word), word))[:n]
+
+
+def plain_fit(counts, shares, limit):
+    """The Jensen-Shannon distance by its definition, and that over what is allowed."""
+    pairs = [(count / sum(counts), share) for count, share in zip(counts, shares, strict=True)]
+    divergence = sum(p * math.log2(2 * p / sum(pair)) / 2 for pair in pairs for p in pair if p)
+    noise = (len(shares) - 1) / (8 * math.log(2) * sum(counts))
+    return math.sqrt(divergence), math.sqrt(divergence / (limit**2 + noise))
+
+
+def verdicts(spark, rows):
+    docs = frame(spark, rows, LABELLED)
+    return dict(rows_of(apply_rules(docs, fit_references(docs)), "doc_id", "kept"))
+
+
 def junk(rng):
     words = prose(rng, 300).split()
     rare = [word for word in words if len(word) > 5]
@@ -46,7 +91,7 @@ def references(spark):
     rows = [(prose(rng, 200, language), language) for language in ("aa", "bb") for _ in range(20)]
     rows += [(text, "aa") for text in [*junk(rng), *ODD_TEXTS]] + [(junk(rng)[0], "lone")]
     rows += [(prose(rng, 200, "cc"), None) for _ in range(5)]
-    docs = frame(spark, [(None, *row) for row in rows], f"{DOCS}, lang string")
+    docs = frame(spark, [(None, *row) for row in rows], LABELLED)
     return fit_references(with_clashes(docs, "word", "n", "language"))
 
 
@@ -61,11 +106,63 @@ def test_figures_follow_their_definitions(spark):
     assert rows_of(judged.orderBy("doc_id"), *BASE_FIGURES, "base_failed", "kept") == expected
 
 
-def test_a_language_needs_enough_documents_for_a_reference(references):
-    assert [reference.language for reference in references] == ["aa", "bb", "und"]
+def test_every_language_has_a_reference_and_a_small_one_less_standing(references):
+    assert [reference.language for reference in references] == ["aa", "bb", "lone", "und"]
+    assert [reference.standing < 0.5 for reference in references] == [False, False, True, False]
     assert set(SYLLABLES["bb"]) <= set(references[1].words)
 
 
+def test_a_reference_follows_its_definition_with_ties_and_copies(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, rng.randrange(50, 90), "bb") for _ in range(7)]
+    rows = [(1, text, "bb") for text in [*texts, *[texts[0]] * 50, "too short", None]]
+    (reference,) = fit_references(frame(spark, rows, LABELLED).repartition(3))
+    counted = list(map(word_counts, texts))
+    words = most_common(Counter(word for own in counted for word in most_common(own, 24)), 24)
+    shares = {word: mean(own[word] / own.total() for own in counted) for word in ["", *words]}
+    assert dict(zip(reference.words, reference.word_shares)) == pytest.approx(shares, abs=1e-3)
+    by_class = zip(*([n / len(text) for n in class_counts(text)] for text in texts))
+    medians = np.array(list(map(median, by_class)))
+    assert reference.class_shares == pytest.approx(medians / medians.sum(), abs=2e-3)
+
+
+def test_verdicts_follow_their_definition_with_ties_to_the_first_reference(spark, references):
+    rng, references = random.Random(4), [*references, replace(references[0], language="twin")]
+    texts = [f"{prose(rng, 50 * size, rng.choice([*SYLLABLES]))} " for size in range(1, 40)]
+    texts = [text + rng.choice(junk(rng))[: rng.randrange(3000)] for text in texts]
+    rows = [(key, text, rng.choice(["aa", "lone", None])) for key, text in enumerate(texts)]
+    expected = []
+    for key, text, language in rows:
+        words, fits = word_counts(text), []
+        for own in references:
+            listed = [words[word] for word in own.words]
+            by_char = plain_fit(class_counts(text), own.class_shares, 0.25)
+            by_word = plain_fit([*listed, words.total() - sum(listed)], own.word_shares, 0.28)
+            standing = 1 if own.language == (language or "und") else own.standing
+            excess = max(by_char[1], by_word[1]) / standing
+            fits.append((excess, own.language, by_char[0], by_word[0]))
+        excess, *best = min(fits, key=lambda fit: fit[0])
+        expected.append((key, excess <= 1, *best))
+    assert {kept for _, kept, *_ in expected} == {True, False}
+    judged = apply_rules(frame(spark, rows, LABELLED), references)
+    columns = ("doc_id", "kept", "reference", "char_distance", "word_distance")
+    assert_same_rows(judged.select(*columns), expected)
+
+
+def test_junk_copies_and_tiny_languages_change_no_other_verdict(spark, medium_dir):
+    rows = list(map(itemgetter("doc_id", "text", "lang"), table_rows(medium_dir, "documents")))
+    before = verdicts(spark, rows)
+    dropped = [text for key, text, _ in rows if not before[key] and not figures_of(text)[-1]]
+    added = [(-1, text, None) for text in dropped[:5]]
+    added += [(-1, min(dropped, key=len), "en")] * 10_000
+    assert verdicts(spark, rows + added) == {**before, -1: False}
+
+    shrunk = [row for row in rows if row[2] == "en"]
+    for language, n_texts in {"de": 1, "fr": 2, "es": 4}.items():
+        shrunk += [row for row in rows if row[2] == language and before[row[0]]][:n_texts]
+    assert verdicts(spark, shrunk).items() <= before.items()
+
+
 def test_prose_stays_and_junk_that_passes_the_base_rules_goes(spark, references):
     rng = random.Random(2)
     clean = [prose(rng, size, language) for size in (50, 5000) for language in ("aa", "bb")]
@@ -87,5 +184,5 @@ def test_jensen_shannon_distance():
 
 
 def test_no_rows(spark):
-    docs = frame(spark, [], f"{DOCS}, lang string")
+    docs = frame(spark, [], LABELLED)
     assert apply_rules(docs, fit_references(docs)).count() == 0
