@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from baitwise.distributed.checkpoints import measure
+from baitwise.distributed.ordering import top_per_group
 from baitwise.llm.batches import text_of
 
-ROWS_PER_STRATUM = 128
 MAX_LABELS = 1000
 
 
@@ -33,7 +33,10 @@ def sample_texts(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Whole texts with their ``label``, chosen in the order of their hash ``draw``.
+    """Whole texts with their ``label``: per label, the first ``bound.rows`` by their hash ``draw``.
+
+    If those exceed ``bound.n_bytes``, the longest give way until the rest fits. Nothing else limits
+    a text's size, so one that fits the bound is learned from if there is room.
 
     The label is a column of ``docs``, or of ``labels`` under the same ``key``. Null labels and null
     keys teach nothing. Copies of a text count once per label, so that a large group of them cannot
@@ -47,18 +50,12 @@ def sample_texts(
         known = labels.select(key, label).toDF("key", "label").distinct()
         candidates = docs.select(F.col(key).alias("key"), draw, size).join(known, "key").drop("key")
 
-    # Strata by hash share the bound evenly, so that no task has to sort all rows of a label.
-    n_strata = math.ceil(bound.rows / ROWS_PER_STRATUM)
-    in_order = Window.partitionBy("label", F.pmod("draw", F.lit(n_strata))).orderBy("draw")
-    fits = F.col("size") <= bound.n_bytes // n_strata
+    eligible = candidates.where(f"label IS NOT NULL AND size <= {bound.n_bytes}").distinct()
+    shortest_first = Window.partitionBy("label").orderBy("size", "draw")
     chosen = measure(
-        candidates.where("label IS NOT NULL")
-        .distinct()
-        .where(fits)
-        .withColumn("rank", F.row_number().over(in_order))
-        .where(F.col("rank") <= bound.rows // n_strata)
-        .withColumn("size", F.sum("size").over(in_order))
-        .where(fits),
+        top_per_group(eligible, ["label"], ["draw"], bound.rows, "rank")
+        .withColumn("n_bytes", F.sum("size").over(shortest_first))
+        .where(F.col("n_bytes") <= bound.n_bytes),
         n_labels=F.approx_count_distinct("label"),
     )
     if chosen.figures["n_labels"] > MAX_LABELS:
