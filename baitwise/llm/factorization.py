@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from baitwise.llm.pair_screening import in_telling_pairs
 from baitwise.llm.sampling import sigmoid
 from baitwise.llm.sparse import SparseMatrix, SplitMatrix
 
 N_STEPS = 400
 # How often all features are examined, and the sweep from which none has to wait for its turn.
 N_SWEEPS, OPEN_SWEEP = 20, 10
+# The sweeps that also look for pairs.
+PAIR_SWEEPS = (1, 6, 9)
 LEARNING_RATE = 0.2
-INITIAL_SPREAD = 0.05
+INITIAL_SPREAD = 0.2
 # Factors cost more than telling weights, so they are left with what those cannot explain.
 FACTOR_PRICE = 4
 LEAST_LOG_RATIO = 0.1
@@ -30,52 +36,56 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def evaluate(self, features: Matrix) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each row's log odds, their pairwise part and ``sum(v[i] x[i])``, in linear time."""
-        sums = features @ np.column_stack([self.weights, self.factors])
-        with_itself = features.squared @ np.square(self.factors).sum(axis=1, keepdims=True)
-        pairwise = (np.square(sums[:, 1:]).sum(axis=1) - with_itself[:, 0]) / 2
-        return self.bias + sums[:, 0] + pairwise, pairwise, sums[:, 1:]
+    def evaluate(self, features: Matrix) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's log odds, and their pairwise part."""
+        pairwise, _ = _interactions(features, self.factors)
+        return self.bias + (features @ self.weights[:, None])[:, 0] + pairwise, pairwise
 
 
 def fit_machine(
-    features: SparseMatrix, truth: np.ndarray, row_weights: np.ndarray, rank: int, penalty: float
+    features: SparseMatrix,
+    truth: np.ndarray,
+    row_weights: np.ndarray,
+    first_factors: np.ndarray,
+    penalty: float,
 ) -> FactorizationMachine:
-    """Minimize the weighted loss by Adam with proximal steps. Rank 0 is logistic regression.
+    """Minimize the weighted loss by Adam with proximal steps.
+
+    ``first_factors`` may be all 0, and with no columns they give a logistic regression.
 
     ``penalty`` is the price of a weight's size and of a factor's length. It sets useless ones to
     exactly 0, so that the many harmless terms of a long text cannot add up to a verdict. A weight
     also pays for half its square (elastic net; Zou and Hastie, 2005), so that features which occur
     together share the credit and each still counts when it comes without the others.
 
-    A feature at 0 stays there while the pull on it is below its price, so steps skip it. Sweeps
+    A weight at 0 stays there while the pull on it is below its price, so steps skip it. Sweeps
     over all features bring in those, however many, whose pull has grown. The early sweeps take the
     strongest first, or else rare features would learn each row by heart before shared ones count.
+    Two factors at 0 give each other no pull, so sweeps test the errors for pairs instead.
     """
-    n_features, rng = features.shape[1], np.random.default_rng(0)
+    (n_features, rank), rng = first_factors.shape, np.random.default_rng(0)
+    prices = penalty * _weight_prices(features, truth).astype(np.float32)
+    bias = _Parameters.zeros(np.zeros(1), 1, penalty)
+    weights = _Parameters.zeros(prices, 1, penalty)
+    factors = _Parameters.zeros(np.full(n_features, penalty * FACTOR_PRICE), rank, penalty)
+    bias.values[:] = np.log(row_weights[truth].sum() / row_weights[~truth].sum())
+    factors.values[:] = first_factors
     loss = _Loss(truth, row_weights)
-    prices = np.full((n_features, 2), FACTOR_PRICE, np.float32)
-    prices[:, 0] = _weight_prices(features, truth)
-    # Column 0 holds the weights and the others the factors; the last row holds the bias.
-    state, momentum = np.zeros((2, n_features + 1, rank + 1), np.float32)
-    scale, age = np.zeros((2, n_features + 1, 1), np.float32)
-    state[-1, 0] = np.log(row_weights[truth].sum() / row_weights[~truth].sum())
-    slopes = loss.slopes(features.select(np.zeros(n_features, bool)), state[-1:])
-    bars = None
+    errors, bars = loss.slopes(bias.values[0]), None
 
     for sweep in range(1, N_SWEEPS + 1):
-        urgency = (_pulls(features, slopes) / prices).max(axis=1) / penalty
+        urgency = np.abs(features.transposed @ errors)[:, 0] / prices
         if bars is None:
             bars = np.geomspace(urgency.max(initial=1), 1, OPEN_SWEEP + 1)
-        is_due = urgency > bars[min(sweep, OPEN_SWEEP)]
-        new = np.flatnonzero(is_due & (age[:-1, 0] == 0))
-        state[new, 1:] = rng.normal(0, INITIAL_SPREAD, (len(new), rank))
-        moving = is_due | state[:-1].any(axis=1)
-        rows = np.flatnonzero(np.append(moving, True))
-        parts = [whole[rows] for whole in (state, momentum, scale, age)]
-        slopes = _descend(features.select(moving), loss, prices[moving], penalty, *parts)
-        state[rows], momentum[rows], scale[rows], age[rows] = parts
-    return _machine(state)
+        weighted = (urgency > bars[min(sweep, OPEN_SWEEP)]) | (weights.values[:, 0] != 0)
+        if rank and sweep in PAIR_SWEEPS:
+            is_new = in_telling_pairs(features, errors * len(truth)) & ~factors.values.any(axis=1)
+            factors.values[is_new] = rng.normal(0, INITIAL_SPREAD, (is_new.sum(), rank))
+        paired = factors.values.any(axis=1)
+        with weights.rows(weighted) as some_weights, factors.rows(paired) as some_factors:
+            columns = (SplitMatrix.of(features.select(mask)) for mask in (weighted, paired))
+            errors = _descend(loss, *columns, bias, some_weights, some_factors)
+    return FactorizationMachine(float(bias.values[0, 0]), weights.values[:, 0], factors.values)
 
 
 @dataclass(frozen=True)
@@ -85,57 +95,72 @@ class _Loss:
     truth: np.ndarray
     row_weights: np.ndarray
 
-    def slopes(self, features: Matrix, state: np.ndarray) -> np.ndarray:
-        """The loss's derivatives by each row's sums of weights and of factors."""
-        logits, _, pooled = _machine(state).evaluate(features)
-        errors = (self.row_weights * (sigmoid(logits) - self.truth)).astype(np.float32)[:, None]
-        return np.hstack([errors, errors * pooled])
-
-
-def _machine(state: np.ndarray) -> FactorizationMachine:
-    return FactorizationMachine(float(state[-1, 0]), state[:-1, 0], state[:-1, 1:])
-
-
-def _pulls(features: SparseMatrix, slopes: np.ndarray) -> np.ndarray:
-    """How hard the loss pulls at each feature's weight and at its factors, if they are at 0.
-
-    Two factors at 0 give each other no gradient, so all error in a feature's rows counts as well.
-    """
-    sums = features.transposed @ np.hstack([slopes, np.abs(slopes[:, :1])])
-    on_factors = np.maximum(np.linalg.norm(sums[:, 1:-1], axis=1), sums[:, -1])
-    return np.column_stack([np.abs(sums[:, 0]), on_factors])
+    def slopes(self, logits: np.ndarray) -> np.ndarray:
+        """The loss's derivatives by each row's log odds, as a column."""
+        return (self.row_weights * (sigmoid(logits) - self.truth)).astype(np.float32)[:, None]
+
+
+class _Parameters(NamedTuple):
+    """A vector per row, with its price and with what Adam remembers of its ``age`` many steps."""
+
+    values: np.ndarray
+    momentum: np.ndarray
+    scale: np.ndarray
+    age: np.ndarray
+    price: np.ndarray
+    least_scale: np.ndarray
+
+    @classmethod
+    def zeros(cls, prices: np.ndarray, width: int, least_scale: float) -> _Parameters:
+        shapes = [(len(prices), own) for own in (width, width, 1, 1, 1, 1)]
+        fills = (0, 0, 0, 0, prices[:, None], least_scale)
+        return cls(*(np.full(shape, fill, np.float32) for shape, fill in zip(shapes, fills)))
+
+    @contextmanager
+    def rows(self, wanted: np.ndarray) -> Iterator[_Parameters]:
+        """Some rows to work on, which are put back afterwards."""
+        some = _Parameters(*(whole[wanted] for whole in self))
+        yield some
+        for whole, part in zip(self, some):
+            whole[wanted] = part
+
+    def step(self, gradient: np.ndarray, pays_for_square: bool = False) -> None:
+        """Move against the gradient and then toward 0, in place."""
+        values, momentum, scale, age, price, least_scale = self
+        age += 1
+        momentum += (1 - MOMENTUM) * (gradient - momentum)
+        scale += (1 - SCALE_MEMORY) * (np.square(gradient).sum(axis=1, keepdims=True) - scale)
+        rate = LEARNING_RATE / (np.sqrt(scale / (1 - SCALE_MEMORY**age)) + least_scale)
+        values -= rate * momentum
+        lengths = np.linalg.norm(values, axis=1, keepdims=True)
+        values *= np.maximum(lengths - rate * price, 0) / np.where(lengths > 0, lengths, 1)
+        values /= 1 + pays_for_square * rate * price
 
 
 def _descend(
-    moving: SparseMatrix,
     loss: _Loss,
-    prices: np.ndarray,
-    penalty: float,
-    state: np.ndarray,
-    momentum: np.ndarray,
-    scale: np.ndarray,
-    age: np.ndarray,
+    weighted: Matrix,
+    paired: Matrix,
+    bias: _Parameters,
+    weights: _Parameters,
+    factors: _Parameters,
 ) -> np.ndarray:
-    """Take the steps between two sweeps, in place, and give the slopes after them.
-
-    ``age`` counts the steps in which each feature has taken part.
-    """
-    features, gradient = SplitMatrix.of(moving), np.zeros_like(state)
+    """Take the steps between two sweeps, and give the loss's last slopes."""
     for _ in range(N_STEPS // N_SWEEPS):
-        slopes = loss.slopes(features, state)
-        gradient[-1, 0], gradient[:-1] = slopes[:, 0].sum(), features.transposed @ slopes
-        gradient[:-1, 1:] -= (features.squared.transposed @ slopes[:, :1]) * state[:-1, 1:]
-
-        age += 1
-        momentum += (1 - MOMENTUM) * (gradient - momentum)
-        scale += (1 - SCALE_MEMORY) * (np.square(gradient).sum(axis=1, keepdims=True) - scale)
-        rate = LEARNING_RATE / (np.sqrt(scale / (1 - SCALE_MEMORY**age)) + penalty)
-        state -= rate * momentum
-        for part, price in ((state[:-1, :1], prices[:, :1]), (state[:-1, 1:], prices[:, 1:])):
-            shrink = rate[:-1] * penalty * price
-            part *= 1 - shrink / np.maximum(np.linalg.norm(part, axis=1, keepdims=True), shrink)
-        state[:-1, :1] /= 1 + rate[:-1] * penalty * prices[:, :1]
-    return loss.slopes(features, state)
+        pairwise, pooled = _interactions(paired, factors.values)
+        errors = loss.slopes(bias.values[0] + (weighted @ weights.values)[:, 0] + pairwise)
+        on_itself = (paired.squared.transposed @ errors) * factors.values
+        factors.step(paired.transposed @ (errors * pooled) - on_itself)
+        weights.step(weighted.transposed @ errors, pays_for_square=True)
+        bias.step(errors.sum(keepdims=True))
+    return errors
+
+
+def _interactions(features: Matrix, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's sum over pairs and its ``sum(v[i] x[i])``, in linear time."""
+    pooled = features @ factors
+    with_itself = features.squared @ np.square(factors).sum(axis=1, keepdims=True)
+    return (np.square(pooled).sum(axis=1) - with_itself[:, 0]) / 2, pooled
 
 
 def _weight_prices(features: SparseMatrix, truth: np.ndarray) -> np.ndarray:

@@ -31,6 +31,13 @@ class SparseMatrix:
         """The square of each cell."""
         return replace(self, values=np.square(self.values))
 
+    @property
+    def dense(self) -> np.ndarray:
+        """The matrix with its zeros."""
+        full = np.zeros(self.shape, self.values.dtype)
+        full[self.rows, self.columns] = self.values
+        return full
+
     def select(self, wanted: np.ndarray) -> SparseMatrix:
         """The matrix of the columns that the mask ``wanted`` marks."""
         kept, shape = wanted[self.columns], (self.shape[0], int(wanted.sum()))
@@ -62,9 +69,7 @@ class SplitMatrix:
         """Move the well-filled columns into the block."""
         (n_rows, n_columns), cells = matrix.shape, (matrix.rows, matrix.columns, matrix.values)
         is_dense = np.bincount(matrix.columns, minlength=n_columns) >= DENSE_SHARE * n_rows
-        dense, is_left = matrix.select(is_dense), ~is_dense[matrix.columns]
-        block = np.zeros(dense.shape, dense.values.dtype)
-        block[dense.rows, dense.columns] = dense.values
+        block, is_left = matrix.select(is_dense).dense, ~is_dense[matrix.columns]
         rest = SparseMatrix(*(part[is_left] for part in cells), matrix.shape)
         return cls(block, np.arange(n_rows), np.flatnonzero(is_dense), rest)
 

@@ -1,15 +1,22 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Besides its own weight each term has a short vector, and two terms in one text add the product of
-their vectors. So an insult beside the mention of a group can count for more than both apart.
+Besides its own weight each term has a short vector, and two terms in one passage add the product
+of their vectors. So an insult beside the mention of a group can count for more than both apart.
 Terms are a text's words and their stems, which carry what is learned over to unseen inflections.
 Every term of the training texts takes part in the fit; the penalty alone decides which ones count.
+
+A text is scored in overlapping windows that cover all of it, and is as toxic as its worst window.
+So clean text around a passage cannot dilute it, and terms far apart do not pair up. Labels name no
+passage: a first fit on whole texts finds each text's worst window, and a second learns from those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +27,12 @@ from baitwise.llm.batches import Columns, add_columns, portions, text_of
 from baitwise.llm.factorization import FactorizationMachine, fit_machine
 from baitwise.llm.sampling import BinarySample, SampleBound, sigmoid
 from baitwise.llm.sparse import SparseMatrix
-from baitwise.llm.text import Words, hash_strings
+from baitwise.llm.text import Words, hash_strings, spread_ranges
 
 STEM_LENGTHS = (4, 5, 7)
 HASH_BITS = 40
-# One occurrence gives half of a term's full value in a text of this many words.
-PIVOT_WORDS = 100
-FEWEST_WORDS = 10
+# In words. One occurrence in a window gives half of a term's full value.
+WINDOW, STRIDE = 256, 64
 # The price of a unit of weight, in units of one training text's loss.
 PENALTY = 0.1
 ROWS_AT_ONCE = 2048
@@ -62,9 +68,11 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score``, the probability that a document is toxic, and ``interaction``.
 
-    The latter is the part of the log odds that pairs of terms give. Null and empty texts have no
-    terms, so the model's bias scores them. Equal texts score alike. Repeated rows stay, columns
-    with these names are replaced, and an empty table stays empty. Nothing is shuffled.
+    Both are those of the worst window, however long the text, and of equally bad windows the
+    first. The interaction is the part of the log odds that pairs of terms give. Null and empty
+    texts have no terms, so the model's bias scores them. Equal texts score alike. Repeated rows
+    stay, columns with these names are replaced, and an empty table stays empty. Nothing is
+    shuffled.
     """
     schema = "score double, interaction double"
     return add_columns(docs, text_of(text), schema, partial(_score, model), ROWS_AT_ONCE)
@@ -77,20 +85,76 @@ def fit_sample(sample: BinarySample, rank: int) -> ToxicityModel:
         machine = FactorizationMachine(sample.prior_logit, np.zeros(0), np.zeros((0, rank)))
         return ToxicityModel(np.zeros(0, np.int64), machine)
     terms = _all_terms(sample.texts)
-    features = _features(sample.texts, terms, np.float32, SAMPLE_ROWS_AT_ONCE)
-    penalty = PENALTY / len(truth)
-    machine = fit_machine(features, truth, sample.weights(truth), rank, penalty)
-    used = (machine.weights != 0) | machine.factors.any(axis=1)
-    machine = FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used])
-    return ToxicityModel(terms[used], machine)
+    factors = np.zeros((len(terms), rank), np.float32)
+    rough, factors = _fit_passages(sample, terms, _Split.whole_texts, factors)
+    return _fit_passages(sample, terms, lambda split: split.worst_windows(rough)[0], factors)[0]
+
+
+def _fit_passages(
+    sample: BinarySample,
+    terms: np.ndarray,
+    choose: Callable[[_Split], _Passages],
+    first_factors: np.ndarray,
+) -> tuple[ToxicityModel, np.ndarray]:
+    """The model for one passage of each text, and the factors of all the ``terms``."""
+    splits = map(_Split, portions(sample.texts, SAMPLE_ROWS_AT_ONCE))
+    features = _stacked([split.features(terms, choose(split), np.float32) for split in splits])
+    truth = sample.is_positive
+    full = fit_machine(features, truth, sample.weights(truth), first_factors, PENALTY / len(truth))
+    used = (full.weights != 0) | full.factors.any(axis=1)
+    machine = FactorizationMachine(full.bias, full.weights[used], full.factors[used])
+    return ToxicityModel(terms[used], machine), full.factors
 
 
 def _score(model: ToxicityModel, texts: pa.Array) -> Columns:
-    features = _features(texts, model.terms, np.float64, ROWS_AT_ONCE)
-    logits, interactions, _ = model.machine.evaluate(features)
+    _, logits, interactions = _Split(texts).worst_windows(model)
     return sigmoid(logits), interactions
 
 
+class _Passages(NamedTuple):
+    """Ranges of the words of a portion's texts, which are numbered in a row."""
+
+    starts: np.ndarray
+    stops: np.ndarray
+
+
+class _Split:
+    """A portion of texts as words and terms."""
+
+    def __init__(self, texts: pa.Array):
+        self._words, self._hashes = _terms(texts)
+
+    def whole_texts(self) -> _Passages:
+        """Each text as one passage."""
+        stops = self._words.per_text.cumsum()
+        return _Passages(stops - self._words.per_text, stops)
+
+    def worst_windows(self, model: ToxicityModel) -> tuple[_Passages, np.ndarray, np.ndarray]:
+        """Each text's window with the highest log odds, those, and their pairwise part."""
+        first, last = self.whole_texts()
+        n_windows = (np.maximum(last - first - WINDOW, 0) + STRIDE - 1) // STRIDE + 1
+        texts, numbers = spread_ranges(np.zeros_like(n_windows), n_windows)
+        stops = np.minimum(first[texts] + numbers * STRIDE + WINDOW, last[texts])
+        starts = np.maximum(stops - WINDOW, first[texts])
+        features = self.features(model.terms, _Passages(starts, stops), np.float64)
+        logits, interactions = model.machine.evaluate(features)
+        worst = np.lexsort((-logits, texts))[n_windows.cumsum() - n_windows]
+        return _Passages(starts[worst], stops[worst]), logits[worst], interactions[worst]
+
+    def features(self, terms: np.ndarray, passages: _Passages, dtype: type) -> SparseMatrix:
+        """A row per passage with a value from 0 to 1 for each of the ``terms``."""
+        places, cells = np.searchsorted(terms, self._hashes), []
+        for by_word in np.where(np.append(terms, -1)[places] == self._hashes, places, -1):
+            columns = by_word[self._words.ids]
+            known = np.flatnonzero(columns >= 0)
+            rows, found = spread_ranges(*map(known.searchsorted, passages))
+            cells.append(rows * len(terms) + columns[known[found]])
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        rows, columns = (index.astype(np.int32) for index in np.divmod(cells, len(terms)))
+        values = _saturated(counts, (passages.stops - passages.starts)[rows]).astype(dtype)
+        return SparseMatrix(rows, columns, values, (len(passages.starts), len(terms)))
+
+
 def _terms(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
     """The runs of letters and digits, with hashes of the distinct ones and of their stems."""
     spaced = Words.of(texts)
@@ -111,22 +175,12 @@ def _all_terms(texts: pa.Array) -> np.ndarray:
     return terms
 
 
-def _features(texts: pa.Array, terms: np.ndarray, dtype: type, max_rows: int) -> SparseMatrix:
-    """A row per text with a value from 0 to 1 for each of the ``terms``."""
-    parts, first_row, padded = [], 0, np.append(terms, -1)
-    for portion in portions(texts, max_rows):
-        words, kinds = _terms(portion)
-        places = np.searchsorted(terms, kinds)
-        by_kind = (own[words.ids] for own in np.where(padded[places] == kinds, places, -1))
-        cells = [words.rows[column >= 0] * len(terms) + column[column >= 0] for column in by_kind]
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        rows, columns = (index.astype(np.int32) for index in np.divmod(cells, len(terms)))
-        values = _saturated(counts, words.per_text[rows]).astype(dtype)
-        parts.append((first_row + rows, columns, values))
-        first_row += len(portion)
-    return SparseMatrix(*map(np.concatenate, zip(*parts)), (len(texts), len(terms)))
+def _stacked(parts: list[SparseMatrix]) -> SparseMatrix:
+    *firsts, n_rows = accumulate((part.shape[0] for part in parts), initial=0)
+    cells = [(first + part.rows, part.columns, part.values) for first, part in zip(firsts, parts)]
+    return SparseMatrix(*map(np.concatenate, zip(*cells)), (n_rows, parts[0].shape[1]))
 
 
 def _saturated(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """Further occurrences add less and less, and a longer text needs more of them."""
-    return counts / (counts + np.sqrt(np.maximum(n_words, FEWEST_WORDS) / PIVOT_WORDS))
+    """Further occurrences add less and less, and a passage beyond a window needs more of them."""
+    return counts / (counts + np.sqrt(np.maximum(n_words / WINDOW, 1)))

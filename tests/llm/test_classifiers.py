@@ -1,20 +1,28 @@
 """Quality, toxicity and language models, judged on made-up texts that they have not seen."""
 
+import math
 import random
-from itertools import product
+import re
+from collections import Counter
+from functools import reduce
+from itertools import combinations, product
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+import zstandard
+from xxhash import xxh3_64_intdigest
 
-from baitwise.llm import toxicity
+from baitwise.llm import quality_classifier, toxicity
+from baitwise.llm.factorization import FactorizationMachine
 from baitwise.llm.language_id import fit_languages, identify_languages
 from baitwise.llm.quality_classifier import fit_quality, score_quality
 from baitwise.llm.sampling import BinarySample, SampleBound, sample_texts
-from baitwise.llm.toxicity import fit_toxicity, score_toxicity
+from baitwise.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.building import frame
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, SYLLABLES, docs_of, prose, with_clashes
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -63,6 +71,51 @@ def test_samples_are_bounded_distinct_and_independent_of_partitioning(spark):
     assert one == other and [label for label, _ in one] == [0] * 5 + [1] + [2] * 3
 
 
+def test_a_label_is_learned_whose_texts_all_take_two_mebibytes(spark):
+    # An invented word stands in for an insult.
+    rng = random.Random(9)
+
+    def odd(n_words):
+        return sprinkled(rng, ["GROBNIK$$$"] * (n_words // 4), n_words, "cc")
+
+    long = [(odd(20_000).encode() * 30)[: 2 << 20].decode(errors="ignore") for _ in range(3)]
+    rows = [(text, 1) for text in long] + [(prose(rng, 300), 0) for _ in range(9)]
+    docs, labels = labelled(spark, rows)
+    unseen = docs_of(spark, [prose(rng, 300), odd(300)])
+    for fit, score in ((fit_quality, score_quality), (fit_toxicity, score_toxicity)):
+        usual, rare = scores_of(score(unseen, fit(docs, labels)))
+        assert usual < 0.5 < rare
+    found = identify_languages(unseen, fit_languages(docs.join(labels, "doc_id"), language="toxic"))
+    assert_same_rows(found.select("doc_id", "nearest_language"), [(0, "0"), (1, "1")])
+
+
+def test_quality_scores_follow_from_compressing_each_window_on_its_own(spark):
+    rng = random.Random(10)
+    texts = pa.array([make(rng, 200) for make in (prose, spoiled) * 30])
+    model = quality_classifier.fit_sample(BinarySample(texts, np.arange(60) % 2 == 0, 0.7))
+
+    def size(window, dictionary):
+        tuning = zstandard.ZstdCompressionParameters.from_level(
+            1, source_size=1024, dict_size=32 << 10, write_content_size=False, write_dict_id=False
+        )
+        known = zstandard.ZstdCompressionDict(dictionary)
+        packer = zstandard.ZstdCompressor(dict_data=known, compression_params=tuning)
+        return len(packer.compress(window))
+
+    unseen, expected = [make(rng, n) for make in (prose, spoiled) for n in (1, 150, 900)], []
+    for key, text in enumerate(map(str.encode, unseen)):
+        step = len(text) // max(1, round(len(text) / 1024)) + 1
+        windows = [text[start : start + step] for start in range(0, len(text), step)]
+        bad, good = (
+            sum(min(size(window, dictionary) for dictionary in own) for window in windows)
+            for own in (model.bad, model.good)
+        )
+        difference = (bad - good) / len(text)
+        shift = (model.slope * difference + model.intercept) * len(text) / (len(text) + 128)
+        expected.append((key, 0.7 / (0.7 + 0.3 * math.exp(-shift)), difference))
+    assert_same_rows(score_quality(docs_of(spark, unseen), model).drop("text"), expected)
+
+
 def test_compression_tells_prose_from_junk_anywhere_in_a_text(spark):
     rng = random.Random(0)
     rows = [(prose(rng, 200), 1) for _ in range(90)] + [(spoiled(rng, 200), 0) for _ in range(45)]
@@ -97,10 +150,38 @@ def test_toxic_terms_count_in_any_case_inflection_and_place(spark):
         sprinkled(rng, ["GROBNIK!", "(snarfle)", "you-wuzzock"]),
         sprinkled(rng, ["grobniks", "snarfled", "wuzzocks", "grobnikish"]),
         f"{prose(rng, 5000)} {sprinkled(rng, insults * 15)}",
+        *(f"{prose(rng, n)} {sprinkled(rng, insults)} {prose(rng, 5000 - n)}" for n in (0, 230)),
         *(prose(rng, size) for size in (0, 60, 20_000)),
     ]
     scores = scores_of(score_toxicity(docs_of(spark, texts), model))
-    assert scores[:3].min() > 0.7 and scores[3:].max() < 0.2
+    assert scores[:5].min() > 0.7 and scores[5:].max() < 0.2
+
+
+def test_toxicity_is_the_worst_windows_sum_over_explicit_pairs(spark):
+    def terms_of(word):
+        forms = enumerate([word, word[:4], word[:5], word[:7]])
+        return [xxh3_64_intdigest(form.encode()) >> 24 ^ kind for kind, form in forms]
+
+    rng, numbers = random.Random(11), np.random.default_rng(11)
+    known = invented_words(rng, 5)
+    terms = sorted(term for word in [*known, "th"] for term in terms_of(word))
+    machine = FactorizationMachine(-1.0, numbers.normal(size=24), numbers.normal(0, 0.5, (24, 3)))
+
+    def judge(window):
+        counts = Counter(terms.index(t) for word in window for t in terms_of(word) if t in terms)
+        x = {column: count / (count + 1) for column, count in counts.items()}
+        v, pairs = machine.factors, combinations(sorted(x), 2)
+        pairwise = float(sum(v[i] @ v[j] * x[i] * x[j] for i, j in pairs))
+        return machine.bias + sum(machine.weights[i] * x[i] for i in x) + pairwise, pairwise
+
+    sizes = (0, 9, 250, 251, 315, 900)
+    texts, expected = ["", *(sprinkled(rng, rng.choices(known, k=6), n) for n in sizes)], []
+    for key, words in enumerate(re.findall(r"\w+", text.lower()) for text in texts):
+        starts = [*range(0, len(words) - 256, 64), max(len(words) - 256, 0)]
+        logit, pairwise = max(judge(words[start : start + 256]) for start in starts)
+        expected.append((key, 1 / (1 + math.exp(-logit)), pairwise))
+    scored = score_toxicity(docs_of(spark, texts), ToxicityModel(np.array(terms), machine))
+    assert_same_rows(scored.drop("text"), expected)
 
 
 def test_wrong_labels_do_not_let_common_words_outvote_insults(spark):
@@ -156,6 +237,26 @@ def test_a_rare_group_that_says_nothing_alone_counts_beside_an_epithet(spark):
     assert np.mean(flagged == truth[2100:]) >= 0.95
 
 
+def test_a_pair_in_few_texts_among_many_insults_counts_only_when_it_stands_together(spark):
+    # Insults, epithets and groups are invented. One training text in forty has such a pair.
+    rng, epithets = random.Random(12), ["weeds", "pests"]
+    insults, flags = invented_words(rng, 300), [True, False] * 1950
+    cases = [[*rng.choices(insults, k=4 * flag), rng.choice(epithets)] for flag in flags]
+    cases[1:80:2] = [["zorbians"], ["quilfolk"]] * 20
+    pairs = list(product(epithets, ["zorbians", "quilfolk"])) * 25
+    is_slur = np.array([True, False, False, True] * 25)
+    known = pa.array([sprinkled(rng, case, 40) for case in cases + pairs])
+    model = toxicity.fit_sample(BinarySample(known, np.append(flags, is_slur), 0.5), rank=8)
+
+    padding = prose(rng, 2500)
+    near = [f"{padding} {sprinkled(rng, pair, 40)} {padding}" for pair in pairs]
+    far = [f"{epithet} {padding} {group}" for epithet, group in pairs[:4]]
+    scored = score_toxicity(docs_of(spark, near + far), model).orderBy("doc_id")
+    scores, interactions = np.array(rows_of(scored, "score", "interaction")).T
+    assert np.mean((scores[:100] >= 0.7) == is_slur) >= 0.95 and scores[100:].max() < 0.7
+    assert interactions[:100][is_slur].min() > 1
+
+
 @both_classifiers
 def test_odd_rows_and_labels_give_scores_from_0_to_1(spark, fit, score):
     docs = frame(spark, [*enumerate(ODD_TEXTS), (4, ODD_TEXTS[4]), (None, "no id")], DOCS)
@@ -194,6 +295,32 @@ def test_languages_are_told_apart_and_strangers_rejected(spark):
     assert all(0.3 < score <= 1 for score in scores[:6]) and set(scores[8:]) == {0.0}
 
 
+def test_cosines_follow_their_definition_with_odd_rows_ties_and_repeats(spark):
+    def counts_of(text):
+        words = regex.findall(r"[\p{L}\p{M}]+", text or "")
+        points = [ord(c.lower()[0]) | c.isalpha() << 24 for c in f" {' '.join(words)} " if words]
+        grams = Counter(gram for n in (1, 2, 3) for gram in zip(*(points[i:] for i in range(n))))
+        counts = np.zeros(1 << 13)
+        for gram, count in grams.items():
+            counts[reduce(lambda h, c: (h ^ c) * 0x9E3779B9 % 2**32, gram, 0) >> 19] += count
+        return counts
+
+    rng = random.Random(13)
+    rows = [(1, prose(rng, 60, name), name) for name in ["bb", "cc"] * 8]
+    rows += [(1, text, "twin") for _, text, name in rows if name == "bb"] + rows[:1] * 5
+    model = fit_languages(frame(spark, rows, f"{DOCS}, lang string"))
+    idf = 1 + np.log((1 + len(rows)) / (1 + sum(counts_of(text) > 0 for _, text, _ in rows)))
+    assert np.array_equal(*(model.centroids[model.languages == name] for name in ("bb", "twin")))
+
+    texts = [*ODD_TEXTS, *(prose(rng, 30, name) for name in SYLLABLES)]
+    found = identify_languages(docs_of(spark, texts), model).orderBy("doc_id")
+    for text, (name, score) in zip(texts, rows_of(found, "nearest_language", "score"), strict=True):
+        vector = np.sqrt(counts_of(text)) * idf
+        cosines = [vector @ own / (np.linalg.norm(vector) or 1) for own in model.centroids]
+        assert name == (model.languages[np.argmax(cosines)] if vector.any() else "und") != "twin"
+        assert score == pytest.approx(max(cosines), abs=1e-5)
+
+
 def test_without_labelled_text_every_language_is_undetermined(spark):
     model = fit_languages(frame(spark, [], f"{DOCS}, lang string"))
     found = identify_languages(docs_of(spark, ODD_TEXTS), model)

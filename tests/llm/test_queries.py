@@ -1,11 +1,14 @@
 """The corpus queries and the pipeline on the sample tables."""
 
 import hashlib
+import html
 import random
+import re
 import zlib
 from statistics import mean
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -56,17 +59,35 @@ def test_held_out_languages_are_predicted(spark, medium_dir):
     assert mean(a == b for a, b in held_out_answers(result, "lang_pred", truth, 4, 2)) >= 0.98
 
 
+@pytest.mark.parametrize(
+    "query", [queries.quality_scores, queries.toxicity_scores, queries.predicted_languages]
+)
+def test_held_out_labels_have_no_say(spark, small_dir, tmp_path, query):
+    def rewrite(table, n_folds, fold, falsify):
+        rows = table_rows(small_dir, table)
+        for row in rows:
+            row |= falsify(row) if zlib.crc32(b"%d" % row["doc_id"]) % n_folds == fold else {}
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{table}.parquet")
+
+    rewrite("labels", 3, 1, lambda row: {name: 1 - row[name] for name in ("quality", "toxic")})
+    rewrite("documents", 4, 2, lambda row: {"lang": "xx"})
+    assert_same_rows(query(spark, str(tmp_path)), rows_of(query(spark, small_dir)))
+
+
 def test_the_rules_keep_exactly_the_good_documents_of_enough_length(spark, medium_dir):
     truth = column_by_id(medium_dir, "labels", "quality")
     judged = rows_of(queries.quality_verdicts(spark, medium_dir), "doc_id", "base_failed", "kept")
     assert all(kept == (truth[key] and not failed) for key, failed, kept in judged if key in truth)
 
 
-def test_page_texts_hold_their_articles_paragraphs(spark, small_dir):
-    pages = {row["page_id"]: row["html"] for row in table_rows(small_dir, "pages")}
-    for key, _, text, n_chars in rows_of(queries.page_texts(spark, small_dir)):
-        assert n_chars == len(text) and text.count("\n\n") == pages.pop(key).count("<p>")
-    assert not pages
+def test_page_texts_are_exactly_their_articles(spark, medium_dir):
+    expected = []
+    for key, url, page in (row.values() for row in table_rows(medium_dir, "pages")):
+        parts = re.search("<article>(.*)</article>", page, re.DOTALL)[1].split("<p>")
+        blocks = (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in parts)
+        text = "\n\n".join(filter(None, blocks))
+        expected.append((key, url, text, len(text)))
+    assert_same_rows(queries.page_texts(spark, medium_dir), expected)
 
 
 def test_token_queries_agree_with_the_library(spark, small_dir):
@@ -116,6 +137,22 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
     assert_same_rows(pack(spark, docs, str(tmp_path)).select("doc_id"), expected)
 
 
+def test_each_stage_on_its_own_has_a_defined_result_for_odd_texts(spark, tmp_path):
+    pq.write_table(arrow_table([], "doc_id bigint, quality int"), tmp_path / "labels.parquet")
+    texts = [*ODD_TEXTS, prose(random.Random(1), 30_000)]
+    rows = [(key, text, None) for key, text in enumerate(texts)]
+    docs = frame(spark, [*rows, rows[-1]], f"{DOCS}, lang string")
+    *filtered, packed = (run(spark, docs, str(tmp_path)) for _, run in corpus_pipeline.STAGES)
+    classified, ruled, distinct = (sorted(key for key, *_ in rows_of(own)) for own in filtered)
+    assert classified == [*range(11), 10] and ruled == [10, 10]
+    assert distinct == [0, 1, 2, 3, 4, 6, 7, 8, 9, 10]
+
+    library = load_tokenizer(tokenizer_file(queries.BYTE_TOKENIZER))
+    sizes = (len(library.encode(text or "", add_special_tokens=False)) + 1 for text in texts)
+    expected = [(key, size * classified.count(key)) for key, size in enumerate(sizes)]
+    assert_same_rows(packed.groupBy("doc_id").sum("length"), expected)
+
+
 def test_every_stage_takes_an_empty_table(spark, small_dir):
     docs = queries.read(spark, small_dir, "documents").where("doc_id < 0")
     assert [run(spark, docs, small_dir).count() for _, run in corpus_pipeline.STAGES] == [0] * 4
