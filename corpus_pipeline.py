@@ -22,7 +22,8 @@ def keep_classified_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop what the compression classifier, fitted on the folder's labels, takes for bad.
 
     Null and empty texts stay if most labels are good, and everything stays if there are no labels.
-    Repeated rows share their fate.
+    A very long text is scored whole, and a score of exactly the threshold stays. Repeated rows
+    share their fate.
     """
     model = fit_quality(docs, training_labels(spark, sf_dir))
     return score_quality(_boxed(docs), model).where(F.col("score") >= MIN_QUALITY).select("row.*")
@@ -31,16 +32,17 @@ def keep_classified_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_rule_abiding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is short, repetitive or unlike every language of these documents.
 
-    Null and empty texts go. A null language does not count against a document, and repeated rows
-    share their fate.
+    Null and empty texts go. A null language does not count against a document. A very long text is
+    judged whole, and one exactly at a limit stays. Repeated rows share their fate.
     """
-    return apply_rules(_boxed(docs), fit_references(docs)).where("kept").select("row.*")
+    return apply_rules(_boxed(docs, "lang"), fit_references(docs)).where("kept").select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group: five-word shingles, similarity of at least 0.8.
 
-    Of repeated rows one stays. Null and empty texts are nobody's copies, so they stay.
+    Of repeated rows one stays, and texts with the same id go by their digest. Very long texts are
+    compared whole. Null and empty texts are nobody's copies, so they stay.
     """
     return drop_near_duplicates(docs)
 
@@ -48,7 +50,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, and give its pieces their places in sequences of at most 2048 tokens.
 
-    A null or empty text is just the separator. Null and repeated ids are packed like any other.
+    A null or empty text is just the separator, and a very long one becomes many pieces. Pieces of
+    equal length take their places in a fixed order. Null and repeated ids are packed like others.
     """
     return pack(document_pieces(docs), CONTEXT_TOKENS)
 
@@ -72,6 +75,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _boxed(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row, which is then safe from an operator's column names."""
-    return docs.select("text", F.struct("*").alias("row"))
+def _boxed(docs: DataFrame, *others: str) -> DataFrame:
+    """What an operator reads, beside the whole row, which is then safe from its column names."""
+    return docs.select("text", *others, F.struct("*").alias("row"))
