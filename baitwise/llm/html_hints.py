@@ -55,12 +55,18 @@ STATE_WORDS = frozenset(
 )
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# The labels that open a thread of reader comments or a single one, and those that may be a name.
+# The labels that open a thread of reader comments or a single one.
 COMMENT_LABEL = re.compile(
     r"""(\d+\ )?(reader\ )?(comments?|replies|responses)[\W\d]* | leave\ a\ (comment|reply)\W*
       | (anonymous|commenter|guest|reader|user|visitor)[\W\d]* | .+\ (replied|says|wrote):""",
     re.IGNORECASE | re.VERBOSE,
 )
+# Words that label the parts of an article, and so make no name.
+LABEL_WORDS = frozenset(
+    "answer caution chapter conclusion day example fact finally first hint method myth next note "
+    "part problem question result second solution step summary then third tip update "
+    "warning".split()
+)
 BARE_NAME = re.compile(r"[A-Z][^\W\d]+( [A-Z][^\W\d]*\.?)?")
 
 
@@ -93,7 +99,7 @@ class Markup:
                 self._in_article.add(element)
             if parent in in_content or element.tag == "article" or _is_named_article(element):
                 in_content.add(element)
-            doubt = _doubt(element, with_headers=parent not in in_content)
+            doubt = _doubt(element, blocks, with_headers=parent not in in_content)
             # What is named after the article, or holds it, is at most a wrapper with an odd name.
             wraps = element in with_title and (element.tag == "form" or _is_plain_box(element))
             if element.tag == "article" and element.start:
@@ -118,8 +124,8 @@ class Markup:
         is_labelled = is_box and has_label and first.element.tag not in FLOW_TAGS
         caution = 1.0
         if is_box and element.start > self.lead:
-            # By the HTML standard, a list of articles within an article holds the comments on it.
-            is_listed = in_article and element.tag == "article" != element.parent.tag
+            # By the HTML standard, a list of articles after an article's text holds its comments.
+            is_listed = in_article and element.tag == "article" and element.parent.start > self.lead
             if first.element.tag == "p":
                 caution = SURE if is_listed and not has_label else 1.0
             elif has_label and COMMENT_LABEL.fullmatch(first.text):
@@ -141,7 +147,9 @@ class Markup:
     def _opens_with_a_name(self, element: Element) -> bool:
         """Unlike the label of a step or a note, a reader's name does not recur in the text."""
         label, text = (block.text for block in self._blocks[element.start : element.start + 2])
-        return bool(BARE_NAME.fullmatch(label)) and f" {label.lower()} " not in f" {text.lower()} "
+        if not BARE_NAME.fullmatch(label) or not LABEL_WORDS.isdisjoint(label.lower().split()):
+            return False
+        return f" {label.lower()} " not in f" {text.lower()} "
 
 
 def _around(elements: list[Element], tag: str) -> set[Element]:
@@ -170,13 +178,17 @@ def _is_plain_box(element: Element) -> bool:
     return element.tag not in FURNITURE_TAGS and HEADER_WORDS.isdisjoint(words)
 
 
-def _doubt(element: Element, with_headers: bool) -> float:
+def _doubt(element: Element, blocks: list[Block], with_headers: bool) -> float:
     """The id of a section or a heading is an anchor, which is named after what the text says."""
-    is_text = element.tag == "section" or element.tag in FLOW_TAGS
     on_topics = POSSIBLE if element.tag == "section" else SURE
     doubts = [_name_doubt(name, on_topics, with_headers) for name in element.classes]
     if element.anchor and element.tag not in HEADINGS:
-        doubts.append(_name_doubt(element.anchor, 1.0 if is_text else SURE, with_headers))
+        is_text = element.tag == "section" or element.tag in FLOW_TAGS
+        if is_text and not is_link(blocks[element.stop - 1]):
+            on_topics = 1.0
+        elif blocks[element.start].element.tag in HEADINGS:
+            on_topics = POSSIBLE
+        doubts.append(_name_doubt(element.anchor, on_topics, with_headers))
     if with_headers or element.tag != "header":
         doubts.append(FURNITURE_TAGS.get(element.tag, 1.0))
     return min(doubts, default=1.0)

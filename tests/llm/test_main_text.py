@@ -122,7 +122,7 @@ def test_sections_and_headings_may_be_named_after_their_subjects(wrapper, anchor
         ("<div><b>{}</b><p>{}</p></div>", "Step {}"),
         ("<div class='step'><div class='no'>{}</div><p>{}</p></div>", "{}"),
         ("<div class='qa'><div class='q'>{}</div><div class='a'>{}</div></div>", "Why {}?"),
-        ("<div><b>{}</b><p>{}</p></div>", "Was"),
+        *(("<div><b>{}</b><p>{}</p></div>", label) for label in ("Was", "Question", "Step Two")),
         ("<article><h2>{}</h2><p>{}</p></article>", "Update {}"),
         ("<article><time>{}</time><p>{}</p></article>", "{}:00"),
     ],
@@ -154,6 +154,18 @@ def test_any_number_of_unnamed_comments_goes(page, label, text):
         assert main_text(page.format(f"<h1>Flood</h1>{BODY}", comments)) == ARTICLE
 
 
+def test_a_live_blog_may_keep_its_plain_entries_in_a_box():
+    page = f"<article><h1>Flood</h1><div class='x'>{f'<article><p>{LONG}</article>' * 3}</div>"
+    assert main_text(page) == "\n\n".join(["Flood", *[LONG] * 3])
+
+
+def test_a_titled_box_with_a_doubtful_id_stays_or_goes_by_its_ratios():
+    prose = f"<div id='discussion'><h2>Discussion</h2><p>{REMARK}</p></div>"
+    links = f"<section id='related'><h2>Related</h2>{MENU}</section>"
+    page = f"<article><h1>Flood</h1>{BODY}{prose}{links}</article>"
+    assert main_text(page) == f"{ARTICLE}\n\nDiscussion\n\n{REMARK}"
+
+
 def test_ratios_are_those_of_a_plain_walk_over_the_tree():
     rng = random.Random(0)
 
