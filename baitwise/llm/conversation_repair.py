@@ -208,18 +208,17 @@ def _apply_edits(edited: DataFrame, rows: DataFrame) -> DataFrame:
     steps = """flatten(zip_with(pieces, rows, (piece, row) ->
         transform(regexp_extract_all(piece, '[IKR]', 0), edit -> struct(edit, row))))"""
     keeps_system = "get(steps, 0).edit = 'K' AND lower(get(steps, 0).row.letter) = 's'"
-    so_far = F.sum(F.size("steps")).over(Window.partitionBy("conversation").orderBy("block"))
     message = ["conversation", "digest"]
     return (
         edited.selectExpr(*BLOCK, "span.entry", f"{steps} AS steps")
-        .withColumn("n_before", so_far - F.size("steps"))
+        .join(measure(_turns_before(edited)).side(), BLOCK, "left")
         .withColumn("first_user", F.expr(f"int(entry = {AFTER_USER} OR {keeps_system})"))
         .selectExpr("conversation", "n_before", "first_user", "posexplode(steps) AS (index, step)")
         .withColumn("digest", F.col("step.row.digest"))
         .join(rows.select(*message, "text").dropDuplicates(message), message, "left")
         .selectExpr(
             "conversation",
-            "n_before + index AS turn",
+            "zeroifnull(n_before) + index AS turn",
             """CASE WHEN step.edit = 'K' THEN step.row.role
                     WHEN index % 2 = first_user THEN 'user' ELSE 'assistant' END AS role""",
             "if(step.edit = 'I', '', text) AS text",
@@ -229,6 +228,17 @@ def _apply_edits(edited: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _turns_before(edited: DataFrame) -> DataFrame:
+    """For the blocks of long conversations, ``n_before``: the repaired turns of earlier blocks.
+
+    The running sum sees one number per block, so the blocks' rows stay spread over the tasks.
+    """
+    n_turns = F.regexp_count("span.audit", F.lit("[IKR]")).alias("n_turns")
+    so_far = F.sum("n_turns").over(Window.partitionBy("conversation").orderBy("block"))
+    counted = edited.where("NOT is_whole").select(*BLOCK, n_turns)
+    return counted.select(*BLOCK, (so_far - F.col("n_turns")).alias("n_before"))
+
+
 def _report(edited: DataFrame, examined: DataFrame, costs: Costs) -> DataFrame:
     n_missing = "cast(max(turn) AS decimal(20)) - min(turn) + 1 - count(DISTINCT turn)"
     faults = examined.groupBy("conversation").agg(

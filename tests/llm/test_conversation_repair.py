@@ -90,12 +90,17 @@ def test_odd_conversations_are_repaired_alike_in_blocks_of_any_size(
     assert_same_rows(turns.select("conv_id", "turn", "role", "text"), repaired)
 
 
-def test_a_conversation_of_most_rows_is_repaired_across_its_blocks(spark):
+def test_a_conversation_of_most_rows_is_repaired_across_its_blocks(spark, capsys):
     rows = [(1, n, ("user", "assistant")[n % 2], f"{n}.") for n in range(6000) if n != 511]
     rows += [(2, 0, "user", "Again.")] * 3000
-    _, reports = repair_conversations(frame(spark, rows, ROWS))
+    turns, reports = repair_conversations(frame(spark, rows, ROWS))
     long = (1, 1, 0, 0, 0, 1, 2, "K" * 510 + "D" + "K" * 5488)
     assert_same_rows(reports, [long, (2, 0, 0, 2999, 0, 2999, 6000, "D" * 3000)])
+    kept = [n for n in range(6000) if n not in (510, 511)]
+    assert sorted(rows_of(turns.select("turn", "source_turn"))) == list(enumerate(kept))
+    # A window would bring all blocks of the conversation, with their rows, into one task.
+    turns.explain()
+    assert "Window" not in capsys.readouterr().out
 
 
 def test_no_rows(spark):
