@@ -15,6 +15,9 @@ BLOCKS = frozenset(HEADINGS).union(
     "figcaption figure footer form header hgroup legend li main menu nav ol p pre search section "
     "summary table tbody td tfoot th thead tr ul".split()
 )
+# Inline wrappers that can stand for a block of their own when they lie directly in a box.
+WRAPPERS = frozenset(["ins", "span"])
+BOXES = frozenset("article body div main section".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
     "annotation annotation-xml audio button canvas datalist iframe noembed noframes noscript "
@@ -52,7 +55,7 @@ OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element or a custom one. It holds the page's blocks from ``start`` up to ``stop``."""
+    """A block, wrapper or custom element. It holds the page's blocks from ``start`` to ``stop``."""
 
     parent: Element | None = field(repr=False)
     tag: str
@@ -153,7 +156,7 @@ class _Page:
             while (last := self._open[-1].block.tag) == "p" or last in IMPLIED_ENDS.get(tag, ()):
                 self.close(last)
         _, block, holder, is_hidden, is_link = self._open[-1]
-        if is_block or is_custom:
+        if is_block or is_custom or (tag in WRAPPERS and block.tag in BOXES and attributes):
             classes = [tag] * is_custom
             for name in CLASSIFYING_ATTRIBUTES:
                 classes += attributes.get(name, "").split()
@@ -179,7 +182,7 @@ class _Page:
             self._n_unseen -= closed in UNSEEN
 
     def add_text(self, source: str) -> None:
-        """Add text as it stands in the page. A custom element owns only blocks that it fills."""
+        """Add text as it stands in the page. An inline element owns only blocks that it fills."""
         inner = self._open[-1]
         if source and not inner.is_hidden:
             text = unescape(OVERLONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source

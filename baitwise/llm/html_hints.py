@@ -32,21 +32,22 @@ ARTICLE_NAMES = frozenset(
 )
 # Words of such values: those for furniture, and those that can as well be what a text is about.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment commentlist comments "
-    "complementary contentinfo footer header masthead modal nav navbar newsletter pager pagination "
-    "popup promo respond sidebar signup sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment commentlist "
+    "comments complementary contentinfo disqus footer header masthead modal nav navbar newsletter "
+    "pager pagination popup promo respond sidebar signup sponsored subscribe toolbar topbar "
+    "widget".split()
 )
 TOPIC_WORDS = frozenset(
     "advertising alert banner consent cookie cookies copyright dialog disclaimer discussion foot "
     "gdpr login menu navigation notice recommended related replies reply share sharing side social "
-    "sponsor".split()
+    "sponsor tags".split()
 )
 HEADER_WORDS = frozenset(["banner", "header", "masthead"])
 # Words that leave a name's meaning to its other words, as in "comment-list".
 FILLER_WORDS = frozenset(
-    "area articles bar block body bottom box buttons container content form icons inner item left "
-    "links list panel posts right section site slot stories text thread top unit wrap "
-    "wrapper".split()
+    "area articles bar block body bottom box buttons container content cta form icons inline inner "
+    "item leaderboard left links list panel posts right section site slot stories text thread top "
+    "unit wrap wrapper".split()
 )
 # Words by which a name tells of a state or a subject, as in "has-sidebar" and "topic-social".
 STATE_WORDS = frozenset(
@@ -61,6 +62,13 @@ COMMENT_LABEL = re.compile(
       | (anonymous|commenter|guest|reader|user|visitor)[\W\d]* | .+\ (replied|says|wrote):""",
     re.IGNORECASE | re.VERBOSE,
 )
+# The headings and labels that say as much as a name, since no part of an article is called so.
+THREAD_HEADING = re.compile(
+    r"""(\d+\ comments? | comments\ \(\d+\) | reader\ comments | leave\ a\ (comment|reply))\W*
+      | \d+\ (comments?|replies|responses|thoughts?)\ (on|to)\ [“"].+""",
+    re.IGNORECASE | re.VERBOSE,
+)
+ADVERT_LABEL = re.compile(r"(advert|advertisement|sponsored( content)?)\W*", re.IGNORECASE)
 # Words that label the parts of an article, and so make no name.
 LABEL_WORDS = frozenset(
     "answer caution chapter conclusion day example fact finally first hint method myth next note "
@@ -114,6 +122,7 @@ class Markup:
         self._beside_headline = {blocks[at].element.parent for at in headlines}
         after = (at for at in sound if at >= min(headlines[:1], default=0))
         self.lead = next((at for at in after if _is_paragraph(blocks[at])), len(blocks))
+        self._in_threads = _under_thread_headings(elements, blocks, self.lead)
 
     def hints(self, element: Element) -> Hints:
         """The hints that elements must agree in to share a path."""
@@ -122,8 +131,10 @@ class Markup:
         has_label = element.stop - element.start > 1 and len(first.text) <= LABEL_CHARS
         is_box = element.tag not in FLOW_TAGS and not has_headline
         is_labelled = is_box and has_label and first.element.tag not in FLOW_TAGS
-        caution = 1.0
-        if is_box and element.start > self.lead:
+        doubt, caution = self._doubts[element], 1.0
+        if element in self._in_threads or (is_labelled and self._is_advert(element)):
+            doubt = min(doubt, SURE)
+        elif is_box and element.start > self.lead:
             # By the HTML standard, a list of articles after an article's text holds its comments.
             is_listed = in_article and element.tag == "article" and element.parent.start > self.lead
             if first.element.tag == "p":
@@ -132,7 +143,7 @@ class Markup:
                 caution = SURE
             elif is_labelled and self._opens_with_a_name(element):
                 caution = LIKELY
-        return Hints(self._doubts[element], caution, is_labelled, has_headline, in_article)
+        return Hints(doubt, caution, is_labelled, has_headline, in_article)
 
     def boosts(self, element: Element) -> tuple[float, float]:
         """How much more an element's text counts for its tag or name, and for its headline."""
@@ -144,12 +155,17 @@ class Markup:
                 boost = ARTICLE_BOOST
         return boost, HEADLINE_BOOST if element in self._beside_headline else 1
 
+    def _is_advert(self, element: Element) -> bool:
+        """A box that goes on for longer is a part of the article, which opens with an advert."""
+        is_brief = element.stop - element.start == 2 and element.start > self.lead
+        return is_brief and ADVERT_LABEL.fullmatch(self._blocks[element.start].text) is not None
+
     def _opens_with_a_name(self, element: Element) -> bool:
-        """Unlike the label of a step or a note, a reader's name does not recur in the text."""
-        label, text = (block.text for block in self._blocks[element.start : element.start + 2])
+        """Unlike other labels, a reader's name neither recurs in the text nor heads a listing."""
+        label, below = self._blocks[element.start].text, self._blocks[element.start + 1]
         if not BARE_NAME.fullmatch(label) or not LABEL_WORDS.isdisjoint(label.lower().split()):
             return False
-        return f" {label.lower()} " not in f" {text.lower()} "
+        return below.element.tag != "pre" and f" {label.lower()} " not in f" {below.text.lower()} "
 
 
 def _around(elements: list[Element], tag: str) -> set[Element]:
@@ -162,6 +178,20 @@ def _around(elements: list[Element], tag: str) -> set[Element]:
     return found
 
 
+def _under_thread_headings(elements: list[Element], blocks: list[Block], lead: int) -> set[Element]:
+    """Each such heading after the lead, and its siblings up to a heading of its rank or above."""
+    found, open_ranks = set(), {}
+    for element in elements:
+        parent, tag = element.parent, element.tag
+        if tag in HEADINGS and element.start > lead and tag <= open_ranks.get(parent, tag):
+            open_ranks.pop(parent, None)
+            if THREAD_HEADING.fullmatch(blocks[element.start].text):
+                open_ranks[parent] = tag
+        if parent in open_ranks:
+            found.add(element)
+    return found
+
+
 def _is_paragraph(block: Block) -> bool:
     is_prose = block.element.tag == "p" or len(block.text) > LABEL_CHARS
     return is_prose and block.element.tag not in HEADINGS and not is_link(block)

@@ -22,12 +22,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from baitwise.llm.batches import Columns, add_columns, text_of
-from baitwise.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
-from baitwise.llm.html_hints import FLOW_TAGS, MAX_LINK_SHARE, POSSIBLE, Hints, Markup, is_link
+from baitwise.llm.html_blocks import HEADINGS, WRAPPERS, Block, Element, parse_blocks
+from baitwise.llm.html_hints import (
+    FLOW_TAGS,
+    MAX_LINK_SHARE,
+    POSSIBLE,
+    SURE,
+    Hints,
+    Markup,
+    is_link,
+)
 
 THRESHOLD = 0.45
 # The score of one plain character. A page without a better path has no main text.
 LEAST_SCORE = 1.0
+# What the markup surely marks as furniture must outweigh a long notice to count as main text.
+LEAST_FURNITURE_SCORE = 5.0
+# Structures whose blocks are short by nature, so that their own ratios say little about them.
+STRUCTURES = frozenset("blockquote dl figure ol pre table ul".split())
 PUNCTUATION = ".,;:!?。，、"
 HEADING_WEIGHT = 0.1
 # The share of a score that passes out of a box, and into one. Parts of the page get half of each.
@@ -60,10 +72,9 @@ def main_text(html: str) -> str:
     smoother = _Smoother(paths, best)
     by_path = smoother.along_tree({path: score / scores[best] for path, score in scores.items()})
     placed = [(block, path_of[block.element]) for block in blocks]
+    judged = zip(blocks, smoother.along_page(placed, by_path), _in_menus(placed))
     return "\n\n".join(
-        block.text
-        for (block, path), score in zip(placed, smoother.along_page(placed, by_path))
-        if score > THRESHOLD and not _is_menu_entry(block, path)
+        block.text for block, score, in_menu in judged if score > THRESHOLD and not in_menu
     )
 
 
@@ -124,7 +135,7 @@ def tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, Tag
         parent, hints, tag = path_of.get(element.parent), markup.hints(element), element.tag
         is_top, is_single = not (parent and parent.parent), element.stop - element.start == 1
         is_section = tag == "section" and not element.classes and not is_top
-        flows = is_single if tag == "td" else tag in FLOW_TAGS or is_section
+        flows = is_single if tag == "td" else tag in FLOW_TAGS or tag in WRAPPERS or is_section
         # Digits tell classes apart, as in "col1" and "col2"; in ids they only number the elements.
         anchor = "" if flows or tag == "section" else DIGITS.sub("", element.anchor)
         is_layout = tag in ("div", "td") and not element.classes and not anchor
@@ -165,9 +176,22 @@ def _is_menu_entry(block: Block, path: TagPath) -> bool:
     return is_menu and is_link(block)
 
 
+def _in_menus(placed: list[tuple[Block, TagPath]]) -> list[bool]:
+    """Marks the entries of menus, and the subheadings that have nothing else under them."""
+    in_menus = [_is_menu_entry(block, path) for block, path in placed]
+    for at, (block, path) in enumerate(placed):
+        if path.tag in HEADINGS[1:]:
+            after, stop = at + 1, block.element.parent.stop
+            while after < stop and in_menus[after]:
+                after += 1
+            is_closed = after == stop or placed[after][1].tag in HEADINGS[: int(path.tag[1])]
+            in_menus[at] = after > at + 1 and is_closed
+    return in_menus
+
+
 def _weighted_scores(paths: list[TagPath]) -> dict[TagPath, float]:
     """The fused ratios times the hints on the way from the root, where they reach the least."""
-    doubts, boosts, scores = {None: 1.0}, {None: (1, 1)}, {}
+    doubts, boosts, least, scores = {None: 1.0}, {None: (1, 1)}, {None: LEAST_SCORE}, {}
     for path in paths:
         hints = path.hints
         # Labelled boxes after the lead are steps and the like within the article, or else comments.
@@ -175,7 +199,8 @@ def _weighted_scores(paths: list[TagPath]) -> dict[TagPath, float]:
         doubts[path] = doubts[path.parent] * min(hints.doubt, hints.caution, by_place)
         boosts[path] = tuple(map(max, boosts[path.parent], path.boosts))
         score = path.fused * doubts[path] * math.prod(boosts[path])
-        if path.n_blocks and score >= LEAST_SCORE:
+        least[path] = LEAST_FURNITURE_SCORE if hints.doubt <= SURE else least[path.parent]
+        if path.n_blocks and score >= least[path]:
             scores[path] = score * (HEADING_WEIGHT if path.tag in HEADINGS else 1)
     return scores
 
@@ -186,8 +211,14 @@ class _Smoother:
     def __init__(self, paths: list[TagPath], best: TagPath):
         self._paths = paths
         ratios = {path: path.per_block for path in paths}
+        structured = {path for path in paths if path.tag in STRUCTURES}
         for path in reversed(paths[1:]):
             ratios[path.parent] = max(ratios[path.parent], ratios[path])
+            if path in structured:
+                structured.add(path.parent)
+        # A boxed table or list right among the best paragraphs flows with them, like a bare one.
+        home = best.parent if best.flows else best
+        self._insets = {path for path in structured if path.parent is home and home.parent}
         self._gains = {
             path: 1 + (LIKENESS_GAIN - 1) * min(ratio / max(best.per_block, 1), 1)
             for path, ratio in ratios.items()
@@ -205,7 +236,7 @@ class _Smoother:
         entered = set()
         for path in self._paths[1:]:
             # The boxes within a box have been judged with it.
-            by_shape = 1.0 if path.parent in entered else path.inward_share
+            by_shape = 1.0 if path.parent in entered or path in self._insets else path.inward_share
             share = min(path.hints.doubt, path.hints.caution, by_shape)
             if (inherited := smooth[path.parent] * self._let_in(path, share)) > smooth[path]:
                 smooth[path] = inherited

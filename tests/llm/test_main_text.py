@@ -166,6 +166,59 @@ def test_a_titled_box_with_a_doubtful_id_stays_or_goes_by_its_ratios():
     assert main_text(page) == f"{ARTICLE}\n\nDiscussion\n\n{REMARK}"
 
 
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    "inset",
+    [
+        "<div class='scroll'><table><tr><th>One<th>Two</table></div>",
+        "<div class='needs'><h2>One</h2><ul><li>Two</ul></div>",
+        "<div class='code'><div>One</div><pre><span class='comment'>Two</span></pre></div>",
+        "<span class='x'>One</span><hr><span class='y'>Two</span>",
+    ],
+    ids="table list code spans".split(),
+)
+def test_short_boxed_content_at_the_end_of_the_article_stays(wrapper, inset):
+    page = f"{MENU}<{wrapper}><h1>Flood</h1>{BODY}{inset}</{wrapper}><div>Printed today.</div>"
+    assert main_text(page) == f"{ARTICLE}\n\nOne\n\nTwo"
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<span class='advert'>Buy now, save more!</span>",
+        "<ins class='adsbygoogle'>Buy now, save more!</ins>",
+        f"<div class='x'><small>Advertisement</small><p>{REMARK}</p></div>",
+        f"<div class='newsletter-cta'><h3>Stay informed</h3><p>{REMARK}</p></div>",
+        f"<h2>Related stories</h2>{MENU}",
+        f"<div class='x'><h3>Read more</h3>{MENU}</div>",
+        f"<h2>2 Comments</h2><p>{REMARK}</p><h3>Ann</h3><p>{LONG}</p>",
+        f"<div><h2>2 thoughts on “Flood”</h2><ol><li><p>{REMARK}<li><p>{LONG}</ol></div>",
+    ],
+    ids="span ins label newsletter links boxed-links thread boxed-thread".split(),
+)
+def test_furniture_within_the_article_goes_and_the_text_after_it_stays(wrapper, furniture):
+    opening = f"{MENU}<{wrapper}><h1>Flood</h1>{BODY}{furniture}"
+    assert main_text(opening) == ARTICLE
+    assert main_text(f"{opening}<h2>Later</h2><p>{LONG}") == f"{ARTICLE}\n\nLater\n\n{LONG}"
+
+
+@pytest.mark.parametrize("heading", ["Comments", "5 responses to floods", "Advertisement"])
+def test_a_section_may_be_about_comments_or_adverts(heading):
+    page = f"<article><h1>Flood</h1>{BODY}<h2>{heading}</h2><p>{REMARK}</p></article>"
+    assert main_text(page) == f"{ARTICLE}\n\n{heading}\n\n{REMARK}"
+
+
+def test_a_heading_over_links_and_prose_stays():
+    page = f"<article><h1>Flood</h1>{BODY}<h2>Sources</h2>{MENU}<p>{REMARK}</p></article>"
+    assert main_text(page) == f"{ARTICLE}\n\nSources\n\n{REMARK}"
+
+
+@pytest.mark.parametrize("opening", ["<aside>", "<footer>", "<div class='cookie-notice'>"])
+def test_a_page_of_only_a_notice_has_no_text(opening):
+    assert main_text(f"{MENU}{opening}<p>{LONG}") == ""
+
+
 def test_ratios_are_those_of_a_plain_walk_over_the_tree():
     rng = random.Random(0)
 
