@@ -47,8 +47,16 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Attributes whose values are kinds of element, names of one element, or of an advert's place.
 CLASSIFYING_ATTRIBUTES = ("class", "role", "itemprop")
+NAMING_ATTRIBUTES = ("id", "aria-label", "data-component", "data-testid")
+ADVERT_ATTRIBUTES = frozenset(["data-ad", "data-ad-slot", "data-ad-unit"])
+# The usual classes of text that only screen readers present.
+HIDING_CLASSES = frozenset(["screen-reader-text", "sr-only", "visually-hidden"])
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A block's pieces are links (L), separators (S) or other text (T). A bar has only the first two.
+SEPARATORS = frozenset("|/>›»·•")
+LINK_BAR = re.compile("L+(?:S+L+)+")
 # Python refuses to read numbers of thousands of digits; eight already exceed every code point.
 OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -60,7 +68,7 @@ class Element:
     parent: Element | None = field(repr=False)
     tag: str
     classes: tuple[str, ...] = ()
-    anchor: str = ""
+    anchors: tuple[str, ...] = ()
     start: int = 0
     stop: int = 0
 
@@ -70,11 +78,15 @@ class Element:
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, with single spaces, and how much of it is in links."""
+    """Text between two block boundaries, with single spaces, and how much of it is in links.
+
+    One that ``is_bar`` is a menu on one line, such as "Previous | Next".
+    """
 
     element: Element
     text: str
     n_linked: int
+    is_bar: bool
 
 
 def parse_blocks(html: str) -> tuple[list[Element], list[Block]]:
@@ -120,9 +132,27 @@ def _hides(attributes: dict[str, str]) -> bool:
         "hidden" in attributes
         or "true" in attributes.get("aria-hidden", "")
         or HIDING_STYLE.search(attributes.get("style", "")) is not None
+        or not HIDING_CLASSES.isdisjoint(attributes.get("class", "").split())
     )
 
 
+def _element(parent: Element, tag: str, attributes: dict[str, str]) -> Element:
+    """The tag of a custom element serves as one of its classes."""
+    classes, anchors = [tag] * ("-" in tag), []
+    for name, value in sorted(attributes.items()):
+        if name in CLASSIFYING_ATTRIBUTES:
+            classes += value.split()
+        elif name in ADVERT_ATTRIBUTES:
+            classes.append(name)
+        elif name in NAMING_ATTRIBUTES and value:
+            anchors.append(value)
+    return Element(parent, tag, tuple(classes), tuple(anchors))
+
+
+def _labels_field(tag: str, attributes: dict[str, str]) -> bool:
+    return tag == "label" and "for" in attributes
+
+
 class _Open(NamedTuple):
     """An open tag, in its innermost ``block`` element and its ``holder``, which may be custom."""
 
@@ -144,6 +174,7 @@ class _Page:
         self._n_open: Counter[str] = Counter()
         self._n_unseen = 0
         self._parts: list[str] = []
+        self._kinds: list[str] = []
         self._owner: Element | None = None
         self._n_linked = 0
         self._after_break = False
@@ -157,13 +188,11 @@ class _Page:
                 self.close(last)
         _, block, holder, is_hidden, is_link = self._open[-1]
         if is_block or is_custom or (tag in WRAPPERS and block.tag in BOXES and attributes):
-            classes = [tag] * is_custom
-            for name in CLASSIFYING_ATTRIBUTES:
-                classes += attributes.get(name, "").split()
-            holder = Element(holder, tag, tuple(classes), attributes.get("id", ""))
+            holder = _element(holder, tag, attributes)
             self.elements.append(holder)
         is_hidden = is_hidden or tag in UNSEEN or _hides(attributes)
-        is_link = is_link or (tag == "a" and "href" in attributes)
+        # The label of a form's field is there to be clicked, just as a link is.
+        is_link = is_link or (tag == "a" and "href" in attributes) or _labels_field(tag, attributes)
         self._open.append(_Open(tag, holder if is_block else block, holder, is_hidden, is_link))
         self._n_open[tag] += 1
         self._n_unseen += tag in UNSEEN
@@ -190,6 +219,8 @@ class _Page:
             if text and not text.isspace():
                 self._owner = inner.holder if self._owner in (None, inner.holder) else inner.block
                 self._n_linked += len(" ".join(text.split())) if inner.is_link else 0
+                kind = "L" if inner.is_link else "S" if text.strip() in SEPARATORS else "T"
+                self._kinds.append(kind)
                 self._after_break = False
 
     def add_break(self, ends_block: bool) -> None:
@@ -205,5 +236,7 @@ class _Page:
         if self._owner:
             self._owner.cover(len(self.blocks), len(self.blocks) + 1)
             text = " ".join("".join(self._parts).split())
-            self.blocks.append(Block(self._owner, text, self._n_linked))
-        self._parts, self._owner, self._n_linked, self._after_break = [], None, 0, False
+            is_bar = LINK_BAR.fullmatch("".join(self._kinds)) is not None
+            self.blocks.append(Block(self._owner, text, self._n_linked, is_bar))
+        self._parts, self._kinds = [], []
+        self._owner, self._n_linked, self._after_break = None, 0, False

@@ -19,7 +19,10 @@ LABEL_CHARS = 60
 MAX_LINK_SHARE = 0.7
 
 # The tags of page furniture. A form also wraps whole pages.
-FURNITURE_TAGS = dict.fromkeys("aside dialog footer header menu nav".split(), 0.02) | {"form": 0.08}
+FURNITURE_TAGS = {
+    **dict.fromkeys("aside dialog footer header menu nav search".split(), 0.02),
+    **dict.fromkeys(["fieldset", "form"], 0.08),
+}
 # Elements that belong to the flow of the text around them.
 FLOW_TAGS = frozenset(HEADINGS).union(
     "blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary table tbody "
@@ -38,24 +41,34 @@ FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 TOPIC_WORDS = frozenset(
-    "advertising alert banner consent cookie cookies copyright dialog disclaimer discussion foot "
-    "gdpr login menu navigation notice recommended related replies reply share sharing side social "
-    "sponsor tags".split()
+    "advertising alert alertdialog banner consent cookie cookies copyright dialog disclaimer "
+    "discussion foot gdpr login menu navigation notice recommended related replies reply search "
+    "share sharing side social sponsor tags".split()
 )
 HEADER_WORDS = frozenset(["banner", "header", "masthead"])
+# Words by which a header is the article's own, as in "post-header".
+ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 # Words that leave a name's meaning to its other words, as in "comment-list".
 FILLER_WORDS = frozenset(
     "area articles bar block body bottom box buttons container content cta form icons inline inner "
-    "item leaderboard left links list panel posts right section site slot stories text thread top "
-    "unit wrap wrapper".split()
+    "item label leaderboard left links list panel posts right section site slot stories text "
+    "thread top unit wrap wrapper".split()
 )
-# Words by which a name tells of a state or a subject, as in "has-sidebar" and "topic-social".
+# Words by which a name tells of a state or a subject, as in "has-sidebar" and "topic-social", or of
+# a page builder that calls every box a widget.
 STATE_WORDS = frozenset(
-    "category closed disabled enabled fixed free has layout no open sticky tag topic with "
-    "without".split()
+    "builder category closed disabled elementor enabled fixed free has layout no open sticky tag "
+    "topic with without".split()
 )
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A telling word that is written as one with fillers, as in "cookiebar". A "leftside" tells nothing.
+COMPOUND = re.compile(
+    "(?:{fillers})??({telling})(?:{fillers})?".format(
+        fillers="|".join(sorted(FILLER_WORDS)),
+        telling="|".join(sorted((FURNITURE_WORDS | TOPIC_WORDS) - {"side"}, reverse=True)),
+    )
+)
 # The labels that open a thread of reader comments or a single one.
 COMMENT_LABEL = re.compile(
     r"""(\d+\ )?(reader\ )?(comments?|replies|responses)[\W\d]* | leave\ a\ (comment|reply)\W*
@@ -63,8 +76,10 @@ COMMENT_LABEL = re.compile(
     re.IGNORECASE | re.VERBOSE,
 )
 # The headings and labels that say as much as a name, since no part of an article is called so.
-THREAD_HEADING = re.compile(
-    r"""(\d+\ comments? | comments\ \(\d+\) | reader\ comments | leave\ a\ (comment|reply))\W*
+FURNITURE_HEADING = re.compile(
+    r"""(\d+\ comments? | comments\ \(\d+\) | reader\ comments | leave\ a\ (comment|reply)
+         | (more|related)\ (articles|posts|stories) | read\ next | recommended\ for\ you
+         | you\ (may|might)\ also\ like)\W*
       | \d+\ (comments?|replies|responses|thoughts?)\ (on|to)\ [“"].+""",
     re.IGNORECASE | re.VERBOSE,
 )
@@ -107,7 +122,8 @@ class Markup:
                 self._in_article.add(element)
             if parent in in_content or element.tag == "article" or _is_named_article(element):
                 in_content.add(element)
-            doubt = _doubt(element, blocks, with_headers=parent not in in_content)
+            is_own = parent in in_content or (element in with_title and _tops_text(element, blocks))
+            doubt = _doubt(element, blocks, with_headers=not is_own)
             # What is named after the article, or holds it, is at most a wrapper with an odd name.
             wraps = element in with_title and (element.tag == "form" or _is_plain_box(element))
             if element.tag == "article" and element.start:
@@ -122,7 +138,7 @@ class Markup:
         self._beside_headline = {blocks[at].element.parent for at in headlines}
         after = (at for at in sound if at >= min(headlines[:1], default=0))
         self.lead = next((at for at in after if _is_paragraph(blocks[at])), len(blocks))
-        self._in_threads = _under_thread_headings(elements, blocks, self.lead)
+        self._after_text = _under_furniture_headings(elements, blocks, self.lead)
 
     def hints(self, element: Element) -> Hints:
         """The hints that elements must agree in to share a path."""
@@ -132,7 +148,7 @@ class Markup:
         is_box = element.tag not in FLOW_TAGS and not has_headline
         is_labelled = is_box and has_label and first.element.tag not in FLOW_TAGS
         doubt, caution = self._doubts[element], 1.0
-        if element in self._in_threads or (is_labelled and self._is_advert(element)):
+        if element in self._after_text or self._is_advert(element, is_labelled):
             doubt = min(doubt, SURE)
         elif is_box and element.start > self.lead:
             # By the HTML standard, a list of articles after an article's text holds its comments.
@@ -155,9 +171,12 @@ class Markup:
                 boost = ARTICLE_BOOST
         return boost, HEADLINE_BOOST if element in self._beside_headline else 1
 
-    def _is_advert(self, element: Element) -> bool:
+    def _is_advert(self, element: Element, is_labelled: bool) -> bool:
         """A box that goes on for longer is a part of the article, which opens with an advert."""
-        is_brief = element.stop - element.start == 2 and element.start > self.lead
+        if element.stop - element.start == 1:
+            is_brief = element.tag in ("div", "p", "span")
+        else:
+            is_brief = is_labelled and self.lead < element.start == element.stop - 2
         return is_brief and ADVERT_LABEL.fullmatch(self._blocks[element.start].text) is not None
 
     def _opens_with_a_name(self, element: Element) -> bool:
@@ -178,33 +197,43 @@ def _around(elements: list[Element], tag: str) -> set[Element]:
     return found
 
 
-def _under_thread_headings(elements: list[Element], blocks: list[Block], lead: int) -> set[Element]:
+def _under_furniture_headings(
+    elements: list[Element], blocks: list[Block], lead: int
+) -> set[Element]:
     """Each such heading after the lead, and its siblings up to a heading of its rank or above."""
     found, open_ranks = set(), {}
     for element in elements:
         parent, tag = element.parent, element.tag
         if tag in HEADINGS and element.start > lead and tag <= open_ranks.get(parent, tag):
             open_ranks.pop(parent, None)
-            if THREAD_HEADING.fullmatch(blocks[element.start].text):
+            if FURNITURE_HEADING.fullmatch(blocks[element.start].text):
                 open_ranks[parent] = tag
         if parent in open_ranks:
             found.add(element)
     return found
 
 
+def _tops_text(element: Element, blocks: list[Block]) -> bool:
+    """Whether a paragraph follows as the element's sibling, in a box of their own."""
+    if element.stop == len(blocks) or not element.parent.parent:
+        return False
+    below = blocks[element.stop].element
+    return below.tag == "p" and below.parent is element.parent
+
+
 def _is_paragraph(block: Block) -> bool:
     is_prose = block.element.tag == "p" or len(block.text) > LABEL_CHARS
     return is_prose and block.element.tag not in HEADINGS and not is_link(block)
 
 
 def _is_named_article(element: Element) -> bool:
-    names = ("-".join(_words(name)) for name in (*element.classes, element.anchor) if name)
+    names = ("-".join(_words(name)) for name in element.classes + element.anchors)
     return element.tag == "main" or not ARTICLE_NAMES.isdisjoint(names)
 
 
 def _is_plain_box(element: Element) -> bool:
     """Whether an element is not of a kind that has headings of its own."""
-    words = (word for name in (*element.classes, element.anchor) for word in _words(name))
+    words = (word for name in element.classes + element.anchors for word in _words(name))
     return element.tag not in FURNITURE_TAGS and HEADER_WORDS.isdisjoint(words)
 
 
@@ -212,13 +241,13 @@ def _doubt(element: Element, blocks: list[Block], with_headers: bool) -> float:
     """The id of a section or a heading is an anchor, which is named after what the text says."""
     on_topics = POSSIBLE if element.tag == "section" else SURE
     doubts = [_name_doubt(name, on_topics, with_headers) for name in element.classes]
-    if element.anchor and element.tag not in HEADINGS:
+    if element.anchors and element.tag not in HEADINGS:
         is_text = element.tag == "section" or element.tag in FLOW_TAGS
         if is_text and not is_link(blocks[element.stop - 1]):
             on_topics = 1.0
         elif blocks[element.start].element.tag in HEADINGS:
             on_topics = POSSIBLE
-        doubts.append(_name_doubt(element.anchor, on_topics, with_headers))
+        doubts += (_name_doubt(name, on_topics, with_headers) for name in element.anchors)
     if with_headers or element.tag != "header":
         doubts.append(FURNITURE_TAGS.get(element.tag, 1.0))
     return min(doubts, default=1.0)
@@ -228,7 +257,7 @@ def _doubt(element: Element, blocks: list[Block], with_headers: bool) -> float:
 def _name_doubt(name: str, on_topics: float, with_headers: bool) -> float:
     """A name's last telling word says what the thing is; a "google-ad" is one, "ad-hoc" is not."""
     words = [word for word in _words(name) if word not in FILLER_WORDS]
-    doubt = 1.0
+    doubt, with_headers = 1.0, with_headers and ARTICLE_WORDS.isdisjoint(words)
     for n_later, word in enumerate(reversed(words) if STATE_WORDS.isdisjoint(words) else ()):
         if with_headers or word != "header":
             own = SURE if word in FURNITURE_WORDS else on_topics if word in TOPIC_WORDS else 1.0
@@ -238,4 +267,5 @@ def _name_doubt(name: str, on_topics: float, with_headers: bool) -> float:
 
 @lru_cache(maxsize=4096)
 def _words(name: str) -> tuple[str, ...]:
-    return tuple(word.lower() for word in NAME_WORD.findall(name))
+    words = (word.lower() for word in NAME_WORD.findall(name) if len(word) > 1)
+    return tuple(found[1] if (found := COMPOUND.fullmatch(word)) else word for word in words)

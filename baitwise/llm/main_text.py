@@ -137,7 +137,7 @@ def tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, Tag
         is_section = tag == "section" and not element.classes and not is_top
         flows = is_single if tag == "td" else tag in FLOW_TAGS or tag in WRAPPERS or is_section
         # Digits tell classes apart, as in "col1" and "col2"; in ids they only number the elements.
-        anchor = "" if flows or tag == "section" else DIGITS.sub("", element.anchor)
+        anchor = "" if flows or tag == "section" else DIGITS.sub("", " ".join(element.anchors))
         is_layout = tag in ("div", "td") and not element.classes and not anchor
         place = _place(element, blocks[element.start], hints) if is_layout else None
         key = (parent, tag, element.classes, anchor, hints, place)
@@ -149,7 +149,7 @@ def tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, Tag
         path = path_of[element] = known[key]
         path.n_elements += 1
         path.boosts = tuple(map(max, path.boosts, markup.boosts(element)))
-    for element, text, n_linked in blocks:
+    for element, text, n_linked, _ in blocks:
         path = path_of[element]
         path.n_blocks += 1
         path.n_chars += len(text)
@@ -173,7 +173,7 @@ def _place(element: Element, first: Block, hints: Hints) -> object:
 def _is_menu_entry(block: Block, path: TagPath) -> bool:
     """Smoothing would let a list of links pass as part of the text around it."""
     is_menu = path.n_linked > MAX_LINK_SHARE * path.n_chars and path.tag not in HEADINGS
-    return is_menu and is_link(block)
+    return (is_menu and is_link(block)) or (block.is_bar and path.tag in ("div", "p"))
 
 
 def _in_menus(placed: list[tuple[Block, TagPath]]) -> list[bool]:
@@ -190,15 +190,23 @@ def _in_menus(placed: list[tuple[Block, TagPath]]) -> list[bool]:
 
 
 def _weighted_scores(paths: list[TagPath]) -> dict[TagPath, float]:
-    """The fused ratios times the hints on the way from the root, where they reach the least."""
+    """The fused ratios times the hints on the way from the root, where they reach the least.
+
+    Only the gravest doubt on that way counts, so that deep nesting cannot bury a text. Furniture
+    after the lead has just its ratios per block: no number of comments adds up to an article.
+    """
     doubts, boosts, least, scores = {None: 1.0}, {None: (1, 1)}, {None: LEAST_SCORE}, {}
+    trailing = set()
     for path in paths:
         hints = path.hints
         # Labelled boxes after the lead are steps and the like within the article, or else comments.
         by_place = POSSIBLE if hints.is_labelled and path.follows_lead else 1.0
-        doubts[path] = doubts[path.parent] * min(hints.doubt, hints.caution, by_place)
+        doubts[path] = min(doubts[path.parent], hints.doubt, hints.caution, by_place)
         boosts[path] = tuple(map(max, boosts[path.parent], path.boosts))
-        score = path.fused * doubts[path] * math.prod(boosts[path])
+        if path.parent in trailing or (path.follows_lead and hints.doubt <= SURE):
+            trailing.add(path)
+        ratio = path.per_block if path in trailing else path.fused * math.prod(boosts[path])
+        score = ratio * doubts[path]
         least[path] = LEAST_FURNITURE_SCORE if hints.doubt <= SURE else least[path.parent]
         if path.n_blocks and score >= least[path]:
             scores[path] = score * (HEADING_WEIGHT if path.tag in HEADINGS else 1)

@@ -98,6 +98,11 @@ def test_repeated_sections_are_not_taken_for_comments(opening):
         "<article><h1>Flood</h1><div class='entry-content share-enabled'>{}</div></article>",
         "<div><h1>Flood</h1><div class='social-history'>{}</div></div>",
         "<news-page><h1>Flood</h1>{}<cookie-notice>We use cookies.</cookie-notice></news-page>",
+        "<div><div class='page-header'><h1>Flood</h1></div>{}</div>",
+        "<div><div class='post-header'><h1>Flood</h1></div><div class='x'>{}</div></div>",
+        "<div class='elementor-widget'><h1>Flood</h1></div><div class='elementor-widget'>{}</div>",
+        "<main><h1>Flood</h1><div class='widget'><div class='widget-body'>{}</div></div></main>",
+        "<div class='leftside'><h2>Flood</h2>{}</div>",
     ],
 )
 def test_no_name_deletes_the_article(page):
@@ -154,6 +159,22 @@ def test_any_number_of_unnamed_comments_goes(page, label, text):
         assert main_text(page.format(f"<h1>Flood</h1>{BODY}", comments)) == ARTICLE
 
 
+@pytest.mark.parametrize("page", ["<article>{}{}</article>", "<div>{}</div>{}"])
+@pytest.mark.parametrize("opening", ["<div id='comments'>", "<aside>", "<footer>"])
+def test_no_amount_of_trailing_furniture_outweighs_a_short_article(page, opening):
+    for n_blocks in (1, 30, 3000):
+        furniture = opening + f"<p>{LONG}</p>" * n_blocks
+        assert main_text(page.format("<h1>Flood</h1><p>It fell.</p>", furniture)) == (
+            "Flood\n\nIt fell."
+        )
+
+
+def test_numbered_test_ids_and_links_within_sentences_leave_the_text_alone():
+    texts = [LONG, "<a href='/a'>Ann</a> and <a href='/b'>Bo</a>", "Short"]
+    body = "".join(f"<div data-testid='part-{at}'>{text}</div>" for at, text in enumerate(texts))
+    assert main_text(f"{MENU}<div>{body}</div>") == f"{LONG}\n\nAnn and Bo\n\nShort"
+
+
 def test_a_live_blog_may_keep_its_plain_entries_in_a_box():
     page = f"<article><h1>Flood</h1><div class='x'>{f'<article><p>{LONG}</article>' * 3}</div>"
     assert main_text(page) == "\n\n".join(["Flood", *[LONG] * 3])
@@ -194,8 +215,21 @@ def test_short_boxed_content_at_the_end_of_the_article_stays(wrapper, inset):
         f"<div class='x'><h3>Read more</h3>{MENU}</div>",
         f"<h2>2 Comments</h2><p>{REMARK}</p><h3>Ann</h3><p>{LONG}</p>",
         f"<div><h2>2 thoughts on “Flood”</h2><ol><li><p>{REMARK}<li><p>{LONG}</ol></div>",
+        f"<div aria-label='Advertisement'><p>{REMARK}</p></div>",
+        f"<div data-ad-slot='3'><p>{REMARK}</p></div>",
+        f"<div id='x1' data-testid='comments'><p>{REMARK}</p></div>",
+        f"<div class='cookiebar'><p>{REMARK}</p></div><div class='ad_300x250'>{REMARK}</div>",
+        "<p>Advertisement</p>",
+        "<p><a href='/a'>« Previous</a> | <a href='/b'>Next »</a></p>",
+        f"<div><h2>You may also like</h2><h3><a href='/'>Drought</a></h3><p>{REMARK}</p></div>",
+        "<div><label for='e'>Your address</label><input id='e'></div>",
+        "<fieldset><legend>Was this helpful?</legend><input type='radio'>Yes</fieldset>",
+        "<span class='sr-only'>End of the story</span>",
     ],
-    ids="span ins label newsletter links boxed-links thread boxed-thread".split(),
+    ids=(
+        "span ins label newsletter links boxed-links thread boxed-thread aria slot test-id "
+        "compounds bare-label bar teaser field fieldset spoken"
+    ).split(),
 )
 def test_furniture_within_the_article_goes_and_the_text_after_it_stays(wrapper, furniture):
     opening = f"{MENU}<{wrapper}><h1>Flood</h1>{BODY}{furniture}"
