@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 N_THREADS = 16
 CALLS_AT_ONCE = 4096
+# Each running job holds a thread of the driver, in Python and in the JVM.
+JOBS_AT_ONCE = 256
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -28,8 +30,8 @@ def meanwhile(spark: SparkSession, action: Callable, *arguments: object) -> Iter
 
 
 def run_jobs(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
-    """Run actions of one task each, as many at once as there are cores, and wait for them all."""
-    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+    """Run actions of one task each, at most one per core at a time, and wait for them all."""
+    with ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, JOBS_AT_ONCE)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         for job in running:
             job.result()

@@ -10,6 +10,7 @@ joined, shuffled and sorted in sparse form, and get their arrays in the last ste
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -89,18 +90,18 @@ def run_names(runs: DataFrame, by: str = STUDY) -> DataFrame:
 
 
 def gather_entries(
-    placed: DataFrame, keys: list[str], value: Column, *figures: Column, by_ranges: bool = False
+    placed: DataFrame, keys: list[str], value: Column, *figures: Column, ranges: Sequence[str] = ()
 ) -> DataFrame:
     """Per key, the ``entries`` that put each ``value`` at its ``array_positions`` place.
 
     Rows without a position count only in ``figures``; keys with no other rows are left out. Tasks
-    that are dealt their keys ``by_ranges`` can sort or number the result without another shuffle.
+    that are dealt ``ranges`` of the first keys can sort the result without another shuffle.
     """
     entry = F.when(F.col("position").isNotNull(), F.struct("position", value.alias("value")))
-    deal = placed.repartitionByRange if by_ranges else placed.repartition
+    deal = placed.repartitionByRange if ranges else placed.repartition
     # Few entries can become long arrays, so the number of tasks must not follow the input's size.
     return (
-        deal(task_count(placed.sparkSession), *keys)
+        deal(task_count(placed.sparkSession), *(ranges or keys))
         .groupBy(*keys)
         .agg(
             *figures,
@@ -111,10 +112,13 @@ def gather_entries(
     )
 
 
-def gather_preys(cells: DataFrame, by: str, *figures: Column) -> DataFrame:
-    """Sparse rows from ``Matrices.cells``. One aggregation pivots and finds the lengths."""
-    length = total_length().alias("length")
-    return gather_entries(cells, [by, "prey"], total_mean(), length, *figures, by_ranges=True)
+def gather_preys(cells: DataFrame, by: str, *figures: Column, cut_at: str = "prey") -> DataFrame:
+    """Sparse rows from ``Matrices.cells``. One aggregation pivots and finds the lengths.
+
+    A matrix spans tasks only where ``cut_at`` changes, a column that follows the preys' order.
+    """
+    keys, length = list(dict.fromkeys([by, cut_at, "prey"])), total_length().alias("length")
+    return gather_entries(cells, keys, total_mean(), length, *figures, ranges=[by, cut_at])
 
 
 def fill_gaps(sparse: DataFrame, name: str = "quantities", fill: float = 0.0) -> DataFrame:

@@ -19,6 +19,7 @@ from baitwise.conventions import (
     PLACEHOLDER_BAIT,
     RUN_HEADER,
 )
+from baitwise.distributed.checkpoints import measure
 from baitwise.functions.arrays import dense_text
 from baitwise.functions.numbers import format_number
 from baitwise.functions.tsv import TAB, quote, raw_fields, unquote
@@ -28,6 +29,8 @@ from baitwise.sources.whole_files import join_parts
 
 N_HEADER_LINES = 3
 LENGTH_FIELD = FIXED_COLUMNS.index("Length") + 1
+# One task writes a matrix of up to about so many fields. It changes the cost and never the result.
+FIELDS_PER_TASK = 4 << 20
 
 
 def _headers(runs: DataFrame, by: str, keys: DataFrame | None) -> DataFrame:
@@ -57,18 +60,29 @@ def matrix_header(runs: DataFrame, by: str, keys: DataFrame | None = None) -> Da
     return lines.selectExpr(by, "index + 1 AS line_no", "line")
 
 
+def _with_cuts(cells: DataFrame, by: str) -> DataFrame:
+    """Add ``cut``: the prey in a matrix too large for one task, and null in all others."""
+    n_fields = F.approx_count_distinct("prey", rsd=0.2) * (F.max("width") + len(FIXED_COLUMNS))
+    sizes = cells.groupBy(by).agg(n_fields.alias("n_fields"))
+    large = measure(sizes.where(F.col("n_fields") > FIELDS_PER_TASK))
+    cut = F.when(F.isnotnull("n_fields"), F.col("prey"))
+    return cells.join(large.side(), by, "left").withColumn("cut", cut).drop("n_fields")
+
+
 def matrix_lines(matrices: Matrices, keys: DataFrame | None = None) -> DataFrame:
     """Each ``prey`` with its ``line``, sorted by ranges. An unknown length is an empty field.
 
     The header travels with the cells as a row without a prey, which sorts first. Zeros are spelled
-    out only after the shuffle and the sort.
+    out only after the shuffle and the sort. Only large matrices span tasks, so only those have
+    parts to join, however many tasks there are.
     """
     by = matrices.by
     headers = _headers(matrices.runs, by, keys).select(
         by, F.array_join("lines", "\n").alias("header"), F.lit(0).alias("width")
     )
-    cells = matrices.cells.unionByName(headers, allowMissingColumns=True)
-    rows = gather_preys(cells, by, F.max("header").alias("header")).sortWithinPartitions(by, "prey")
+    cells = _with_cuts(matrices.cells, by).unionByName(headers, allowMissingColumns=True)
+    header = F.max("header").alias("header")
+    rows = gather_preys(cells, by, header, cut_at="cut").sortWithinPartitions(by, "prey")
 
     length = F.coalesce(format_number("length"), F.lit(""))
     fixed = F.concat_ws(TAB, quote("prey"), F.lit(FILLER), length, F.lit(FILLER))

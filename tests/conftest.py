@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from baitwise.session import local_session
+from baitwise.sources import matrix_writer
 from tests.awkward import write_awkward_tables
 from tests.building import LARGE_CLUSTER, settings
 
@@ -24,6 +25,12 @@ def as_at_scale(spark):
         yield
 
 
+@pytest.fixture
+def cut_matrices(monkeypatch):
+    """Make every matrix too large for one task to write."""
+    monkeypatch.setattr(matrix_writer, "FIELDS_PER_TASK", 0)
+
+
 @pytest.fixture
 def mounted(spark, tmp_path):
     """The test's folder by a path that only Spark can open, and only in this session."""

@@ -134,6 +134,7 @@ def test_baits_typed_into_a_written_matrix_are_read(spark, inbox, output):
     assert table(spark, output / "matrix_checks", "ready") == [(True,)]
 
 
+@pytest.mark.usefixtures("cut_matrices")
 def test_a_matrix_in_parts_concatenates_to_the_same_text(spark, inbox, output, as_at_scale):
     (inbox / "a.tsv").write_text(REPORT)
     run("convert-files", inbox / "*.tsv", output, "--in-parts")
@@ -143,6 +144,7 @@ def test_a_matrix_in_parts_concatenates_to_the_same_text(spark, inbox, output, a
     assert_same_rows(read_lines(spark, str(output / "matrices")), expected)
 
 
+@pytest.mark.usefixtures("cut_matrices")
 def test_a_large_matrix_is_sorted_by_many_tasks_and_ends_as_one_file(spark, inbox, output):
     preys = [f"P{index * 7919 % 5000:04d}" for index in range(5000)]
     (inbox / "lab #1").mkdir()

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from baitwise.jobs.conversion import convert_files
+from baitwise.operators.matrix import report_to_matrix
 from baitwise.plans import files, incremental, matrix
-from baitwise.sources import whole_files
+from baitwise.sources import matrix_writer, whole_files
 from baitwise.sources.text_files import write_parts
 from baitwise.sources.whole_files import join_parts, write_files
+from tests import building
 from tests.building import frame, measurement, settings, store
 from tests.test_files import MATRIX, REPORT
 
@@ -60,6 +62,7 @@ def worked_dir(tmp_path):
         incremental.stream_convert_files,
     ],
 )
+@pytest.mark.usefixtures("cut_matrices")
 def test_every_writer_gives_one_exact_file_under_a_mount(spark, worked_dir, mounted, query):
     with patch.object(whole_files, "_concatenate", wraps=whole_files._concatenate) as copying:
         assert query(spark, mounted, f"{mounted}/out").count() > 0
@@ -68,6 +71,29 @@ def test_every_writer_gives_one_exact_file_under_a_mount(spark, worked_dir, moun
     assert not [path for path in written.parent.iterdir() if ".tsv" not in path.name]
 
 
+def test_only_large_matrices_are_cut_however_many_tasks_write(
+    spark, tmp_path, monkeypatch, as_at_scale
+):
+    monkeypatch.setattr(matrix_writer, "FIELDS_PER_TASK", 2000)
+    n_preys = dict.fromkeys(range(12), 100) | {5: 1200}
+    preys = {study: [f"P{number:04d}" for number in range(n)] for study, n in n_preys.items()}
+    # A row without a run counts only toward the length, and must reach its prey's task too.
+    runs = [("r", "110"), (None, "330")]
+    rows = [(s, run, prey, weight, "7") for s in preys for prey in preys[s] for run, weight in runs]
+    matrices = report_to_matrix(frame(spark, rows, building.REPORT))
+    with (
+        settings(spark, {"spark.sql.shuffle.partitions": "8"}),
+        patch.object(whole_files, "_concatenate", wraps=whole_files._concatenate) as copying,
+    ):
+        matrix_writer.write_matrices(matrices, str(tmp_path / "out"))
+
+    (cut,) = (call.args[-1] for call in copying.call_args_list)
+    assert cut.folder.endswith("study_id=5") and len(cut.parts) > 2
+    for study, own in preys.items():
+        lines = (tmp_path / f"out/study_id={study}/matrix.tsv").read_text().splitlines()
+        assert lines[3:] == [f"{prey}\t#\t2.0\t#\t7.0" for prey in own]
+
+
 def test_converting_again_under_a_mount_leaves_only_the_new_files(spark, tmp_path, mounted):
     for name in ("a.tsv", "b.tsv"):
         (tmp_path / name).write_text(REPORT)
