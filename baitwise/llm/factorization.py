@@ -1,4 +1,9 @@
-"""A second-order factorization machine (Rendle, ICDM 2010) with a logistic loss."""
+"""A second-order factorization machine (Rendle, ICDM 2010) with a logistic loss.
+
+Every second component of the factors counts negatively (Blondel et al., ICML 2016). With plain dot
+products, many features of one kind could only pair with many of another by also pairing among
+themselves.
+"""
 
 from __future__ import annotations
 
@@ -30,7 +35,10 @@ Matrix = SparseMatrix | SplitMatrix
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Log odds of ``bias + sum(w[i] x[i]) + sum over i < j of (v[i] . v[j]) x[i] x[j]``."""
+    """Log odds of ``bias + sum(w[i] x[i]) + sum over i < j of (v[i] . v[j]) x[i] x[j]``.
+
+    The terms of the product ``v[i] . v[j]`` have alternating signs, the first one positive.
+    """
 
     bias: float
     weights: np.ndarray
@@ -61,7 +69,8 @@ def fit_machine(
     A weight at 0 stays there while the pull on it is below its price, so steps skip it. Sweeps
     over all features bring in those, however many, whose pull has grown. The early sweeps take the
     strongest first, or else rare features would learn each row by heart before shared ones count.
-    Two factors at 0 give each other no pull, so sweeps test the errors for pairs instead.
+    Two factors at 0 give each other no pull, so sweeps test the errors for pairs instead. A feature
+    in a pair may look neutral and still need a weight, so that is free while it has a factor.
     """
     (n_features, rank), rng = first_factors.shape, np.random.default_rng(0)
     prices = penalty * _weight_prices(features, truth).astype(np.float32)
@@ -82,6 +91,8 @@ def fit_machine(
             is_new = in_telling_pairs(features, errors * len(truth)) & ~factors.values.any(axis=1)
             factors.values[is_new] = rng.normal(0, INITIAL_SPREAD, (is_new.sum(), rank))
         paired = factors.values.any(axis=1)
+        weighted |= paired
+        weights.price[:, 0] = np.where(paired, 0, prices)
         with weights.rows(weighted) as some_weights, factors.rows(paired) as some_factors:
             columns = (SplitMatrix.of(features.select(mask)) for mask in (weighted, paired))
             errors = _descend(loss, *columns, bias, some_weights, some_factors)
@@ -150,7 +161,7 @@ def _descend(
         pairwise, pooled = _interactions(paired, factors.values)
         errors = loss.slopes(bias.values[0] + (weighted @ weights.values)[:, 0] + pairwise)
         on_itself = (paired.squared.transposed @ errors) * factors.values
-        factors.step(paired.transposed @ (errors * pooled) - on_itself)
+        factors.step((paired.transposed @ (errors * pooled) - on_itself) * _signs(factors.values))
         weights.step(weighted.transposed @ errors, pays_for_square=True)
         bias.step(errors.sum(keepdims=True))
     return errors
@@ -158,9 +169,13 @@ def _descend(
 
 def _interactions(features: Matrix, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's sum over pairs and its ``sum(v[i] x[i])``, in linear time."""
-    pooled = features @ factors
-    with_itself = features.squared @ np.square(factors).sum(axis=1, keepdims=True)
-    return (np.square(pooled).sum(axis=1) - with_itself[:, 0]) / 2, pooled
+    pooled, signs = features @ factors, _signs(factors)
+    with_itself = features.squared @ (np.square(factors) @ signs[:, None])
+    return (np.square(pooled) @ signs - with_itself[:, 0]) / 2, pooled
+
+
+def _signs(factors: np.ndarray) -> np.ndarray:
+    return np.resize(np.float32([1, -1]), factors.shape[1])
 
 
 def _weight_prices(features: SparseMatrix, truth: np.ndarray) -> np.ndarray:

@@ -171,7 +171,7 @@ def test_toxicity_is_the_worst_windows_sum_over_explicit_pairs(spark):
         counts = Counter(terms.index(t) for word in window for t in terms_of(word) if t in terms)
         x = {column: count / (count + 1) for column, count in counts.items()}
         v, pairs = machine.factors, combinations(sorted(x), 2)
-        pairwise = float(sum(v[i] @ v[j] * x[i] * x[j] for i, j in pairs))
+        pairwise = float(sum((v[i] * v[j]) @ [1, -1, 1] * x[i] * x[j] for i, j in pairs))
         return machine.bias + sum(machine.weights[i] * x[i] for i in x) + pairwise, pairwise
 
     sizes = (0, 9, 250, 251, 315, 900)
@@ -237,6 +237,29 @@ def test_a_rare_group_that_says_nothing_alone_counts_beside_an_epithet(spark):
     assert np.mean(flagged == truth[2100:]) >= 0.95
 
 
+falls_short = pytest.mark.xfail(reason="rare epithets get no factors, which leaves recall at 0.87")
+
+
+@pytest.mark.parametrize(("n_groups", "skew"), [(12, 0), pytest.param(3, 1, marks=falls_short)])
+def test_any_epithet_counts_beside_any_group_but_not_beside_its_own_kind(spark, n_groups, skew):
+    # Epithets and groups are invented. Most pairs of them are too rare to be learned one by one.
+    rng, shapes = random.Random(13), [(1, 1), (3, 0), (0, 3), (0, 0), (1, 0)] * 600
+    epithets, groups = invented_words(rng, 60), invented_words(rng, n_groups)
+    shares = [rank**-skew for rank in range(1, len(epithets) + 1)]
+    cases = (rng.choices(epithets, shares, k=m) + rng.choices(groups, k=n) for m, n in shapes)
+    texts, truth = [sprinkled(rng, case, 25) for case in cases], np.all(shapes, axis=1)
+    sample = BinarySample(pa.array(texts[:2500]), truth[:2500], truth.mean())
+    longer = [f"{prose(rng, 200)} {text} {prose(rng, 200)}" for text in texts[2500:]]
+    unseen, is_toxic = docs_of(spark, longer), truth[2500:]
+
+    with_pairs, additive = (
+        scores_of(score_toxicity(unseen, toxicity.fit_sample(sample, rank))) >= 0.7
+        for rank in (8, 0)
+    )
+    assert with_pairs[is_toxic].mean() >= 0.9 and with_pairs[~is_toxic].mean() <= 0.02
+    assert additive[is_toxic].mean() < 0.2
+
+
 def test_a_pair_in_few_texts_among_many_insults_counts_only_when_it_stands_together(spark):
     # Insults, epithets and groups are invented. One training text in forty has such a pair.
     rng, epithets = random.Random(12), ["weeds", "pests"]
