@@ -3,15 +3,21 @@
 A plain mean shifts with the peptides that a run happens to measure. Here a peptide's log quantity
 is its run's level plus an offset of its own, fitted by least squares. Runs are comparable only as
 far as shared peptides chain them together, so each such *block* of a protein is fitted on its own.
+
+Proteins are independent, so one shuffle brings each to a task, which takes all steps of the fit in
+memory. Only a protein too large for that takes the same steps as Spark jobs.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baitwise.conventions import PROTEIN
 from baitwise.distributed.checkpoints import materialize, measure, stage
+from baitwise.distributed.grouping import SizedGroups, number_within, opens_group
 from baitwise.distributed.iteration import Accumulated, Steps
 from baitwise.distributed.joins import attach
 from baitwise.network.components import contract
@@ -23,6 +29,11 @@ OFFSET = [*BLOCK, "peptide"]
 # A block is solved when its mean squared residual per value is near the noise of rounding.
 TOLERANCE = 1e-22
 
+# One task fits a protein of up to so many observations. It changes the cost and never the result.
+OBSERVATIONS_PER_TASK = 1 << 20
+
+FITTED = "run string, block string, n_peptides bigint, fitted_quantity double"
+
 
 def fit_protein_quantities(observations: DataFrame) -> DataFrame:
     """Per protein and run: its ``block``, ``n_peptides`` and ``fitted_quantity``.
@@ -30,12 +41,81 @@ def fit_protein_quantities(observations: DataFrame) -> DataFrame:
     Only positive quantities with a run, an accession and a peptide count. A block is named after
     its smallest run, and the offsets of its peptides add up to 0.
     """
-    values = materialize(
-        observations.where("quantity > 0")
-        .dropna(subset=["run", "accession", "peptide"])
-        .groupBy(*PROTEIN, "run", "peptide")
-        .agg(F.log2(F.avg("quantity")).alias("value"))
+    usable = observations.where("quantity > 0").select(*PROTEIN, "run", "peptide", "quantity")
+    proteins = SizedGroups.of(usable.dropna(), PROTEIN, OBSERVATIONS_PER_TASK)
+    fitted = proteins.solve_small(_fit_in_task, FITTED, order=["run"])
+    return fitted if proteins.large is None else fitted.union(_fit_in_steps(proteins.large))
+
+
+def _fit_in_task(rows: pa.Table, protein: np.ndarray) -> pa.Table:
+    """Fit whole proteins. Their runs are numbered in order of name."""
+    opens_run = opens_group(rows, [*PROTEIN, "run"])
+    run = opens_run.cumsum() - 1
+    firsts, repeats = number_within(run, rows["peptide"])
+    mean = np.bincount(repeats, rows["quantity"].to_numpy()) / np.bincount(repeats)
+    value = np.log(mean) / np.log(2)
+    run, peptide = run[firsts], number_within(protein, rows["peptide"])[1][firsts]
+    block = _smallest_linked_runs(run, peptide)
+    level = _levels(run, peptide, block, value)
+
+    offset = np.bincount(peptide, value - level[run]) / np.bincount(peptide)
+    offset_block = np.zeros(len(offset), int)
+    offset_block[peptide] = block[run]
+    shift = np.bincount(offset_block, offset)[block] / np.bincount(offset_block)[block]
+    runs = rows.select([*PROTEIN, "run"]).filter(opens_run)
+    return (
+        runs.append_column("block", runs["run"].take(block))
+        .append_column("n_peptides", pa.array(np.bincount(run)))
+        .append_column("fitted_quantity", pa.array(2 ** (level + shift)))
     )
+
+
+def _smallest_linked_runs(run: np.ndarray, peptide: np.ndarray) -> np.ndarray:
+    """For each run the smallest of its block. Linked trees merge until no link joins two."""
+    root = np.arange(run.max() + 1)
+    first = np.full(peptide.max() + 1, len(root))
+    np.minimum.at(first, peptide, run)
+    links = np.stack([first[peptide], run])
+    while (links := links[:, links[0] != links[1]]).size:
+        np.minimum.at(root, links.max(axis=0), links.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        links = root[links]
+    return root
+
+
+def _levels(
+    run: np.ndarray, peptide: np.ndarray, block: np.ndarray, value: np.ndarray
+) -> np.ndarray:
+    """What ``_solve_levels`` finds, for values in memory and the ``block`` of each run."""
+    n_peptides, n_runs = np.bincount(run), np.bincount(peptide)
+
+    def beyond_peptide_means(values: np.ndarray) -> np.ndarray:
+        return np.bincount(run, values - (np.bincount(peptide, values) / n_runs)[peptide])
+
+    def block_sums(terms: np.ndarray) -> np.ndarray:
+        return np.bincount(block, terms)[block]
+
+    def while_open(dividend: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+        return np.divide(dividend, divisor, out=np.zeros(len(block)), where=is_open)
+
+    level, residual = np.zeros(len(block)), beyond_peptide_means(value)
+    direction = residual / n_peptides
+    error, negligible = block_sums(residual * direction), TOLERANCE * block_sums(n_peptides)
+    while (is_open := error > negligible).any():
+        image = beyond_peptide_means(direction[run])
+        stride = while_open(error, block_sums(direction * image))
+        level += stride * direction
+        residual -= stride * image
+        earlier, error = error, block_sums(residual * residual / n_peptides)
+        direction = residual / n_peptides + while_open(error, earlier) * direction
+    return level
+
+
+def _fit_in_steps(observations: DataFrame) -> DataFrame:
+    """Fit proteins of any size, each spread over many tasks."""
+    value = F.log2(F.avg("quantity")).alias("value")
+    values = materialize(observations.groupBy(*PROTEIN, "run", "peptide").agg(value))
     values = stage(_with_blocks(values))
     levels = measure(_solve_levels(values))
     shifts = (

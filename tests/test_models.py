@@ -186,6 +186,11 @@ def test_late_solver_steps_read_only_the_blocks_that_are_open(spark, monkeypatch
     fitted = fit_protein_quantities(frame(spark, chain + single, schema))
     expected = [(f"r{run}", 2.0**run) for run in range(5)] + [("r0", 1.0)] * 500
     assert_same_rows(fitted.select("run", "fitted_quantity"), expected)
+    assert n_stored == []
+
+    monkeypatch.setattr(protein_quantities, "OBSERVATIONS_PER_TASK", 0)
+    fitted = fit_protein_quantities(frame(spark, chain + single, schema))
+    assert_same_rows(fitted.select("run", "fitted_quantity"), expected)
     assert n_stored == [510, 10]
 
 

@@ -50,9 +50,12 @@ def shuffled_bytes(spark, action):
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    jobs = list(map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(records.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    # A long session forgets its skipped stages first. They write nothing; no other may be missing.
+    known = list(filter(tracker.getStageInfo, stages))
+    assert len(stages) - len(known) <= sum(records.job(j.jobId).numSkippedStages() for j in jobs)
+    return sum(records.lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
 
 
 @wide_queries
