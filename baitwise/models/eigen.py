@@ -1,4 +1,6 @@
-"""The eigenproblem of fixed size in each step towards the principal components."""
+"""The eigenproblems of bounded size that tasks solve towards the principal components."""
+
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -11,6 +13,10 @@ INDEPENDENCE = 1e-10
 TOLERANCE = 1e-7
 ROUNDING = 1e-15
 
+# A matrix within both limits is filled in and decomposed at once; any other stays sparse.
+DENSE_ROWS = 512
+DENSE_VALUES = 4 << 20
+
 
 def ritz_step(products: np.ndarray, width: int) -> dict:
     """One step of LOBPCG (Knyazev, 2001), from the inner products of the vectors involved.
@@ -51,3 +57,50 @@ def ritz_step(products: np.ndarray, width: int) -> dict:
 def ritz_steps(products: pd.Series, width: pd.Series) -> pd.DataFrame:
     """``ritz_step`` for a batch of studies."""
     return pd.DataFrame(map(ritz_step, products, width))
+
+
+def leading_axes(
+    row: np.ndarray, column: np.ndarray, value: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' coordinates on each of two principal axes, and the running shares of the variance.
+
+    The matrix is given by its cells. An iteration, if it takes one, follows ``width`` axes.
+    """
+    n_rows, counts = row.max() + 1, np.bincount(column)
+    # Shifting a full column by one of its values leaves a constant one with no variance at all.
+    shift = np.zeros(len(counts))
+    shift[column] = value
+    value = value - np.where(counts == n_rows, shift, 0)[column]
+    means = np.bincount(column, value) / n_rows
+    total = np.sum((value - means[column]) ** 2) + np.sum((n_rows - counts) * means**2)
+    if not total > 0:
+        return np.zeros((2, n_rows)), np.zeros(2)
+
+    def covariance_times(vector: np.ndarray) -> np.ndarray:
+        loadings = np.bincount(column, value * (vector - vector.mean())[row])
+        return np.bincount(row, value * loadings[column])
+
+    if n_rows <= DENSE_ROWS and n_rows * len(counts) <= DENSE_VALUES:
+        centred = np.tile(-means, (n_rows, 1))
+        np.add.at(centred, (row, column), value)
+        variances, vectors = np.linalg.eigh(centred @ centred.T)
+        variances, vectors = variances[::-1][:2], vectors.T[::-1][:2]
+    else:
+        variances, vectors = _iterate(covariance_times, n_rows, width)
+    variances = np.where(variances > ROUNDING * total, variances, 0)
+    return vectors * np.sqrt(variances)[:, None], np.minimum(variances.cumsum() / total, 1)
+
+
+def _iterate(
+    covariance_times: Callable[[np.ndarray], np.ndarray], n_rows: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The two greatest variances and their unit vectors, by a ``ritz_step`` at a time."""
+    vectors = np.zeros((5 * width, n_rows))
+    residuals = slice(2 * width, 3 * width)
+    vectors[residuals] = np.random.default_rng(0).uniform(-1, 1, (width, n_rows))
+    while True:
+        extended = np.vstack([vectors, *map(covariance_times, vectors[residuals]), np.ones(n_rows)])
+        step = ritz_step(extended @ extended.T, width)
+        vectors = np.array(step["mix"]) @ extended
+        if step["is_done"]:
+            return np.array(step["variances"]), vectors[:2]

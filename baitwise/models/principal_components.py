@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baitwise.conventions import PROTEIN, RUN, STUDY
-from baitwise.distributed.checkpoints import materialize, measure
+from baitwise.distributed.checkpoints import materialize, measure, stage
+from baitwise.distributed.grouping import SizedGroups, number_within, opens_group
 from baitwise.distributed.iteration import Accumulated, Steps
 from baitwise.distributed.joins import attach
 from baitwise.functions.statistics import variance_with_zeros
@@ -15,26 +20,36 @@ from baitwise.session import share_code
 
 STEP = "mix array<array<double>>, variances array<double>, is_done boolean"
 AXES = ("pc1", "pc2")
+FIGURES = (*AXES, "share1", "share12")
 
 MIN_RUNS = 3
 
 # The iteration follows more axes than it reports, so that a close third does not slow it down.
 BLOCK = 4
 
+# One task solves a study of up to so many cells. It changes the cost and never the result.
+CELLS_PER_TASK = 4 << 20
+
 
 def run_principal_components(cells: DataFrame) -> DataFrame:
     """``pc1`` and ``pc2`` of every run, with the shares of its study's variance on those axes.
 
-    A run is its vector of log2(1 + quantity), centred per protein. Studies of any size stay sparse
-    and distributed, and are iterated together until each is solved. On either axis the run farthest
-    out, or the first by name of several, lies on the positive side.
+    A run is its vector of log2(1 + quantity), centred per protein. One shuffle brings each study to
+    a task that solves it. Those too large for that stay sparse and distributed, and are iterated
+    together until each is solved. On either axis the run farthest out, or the first by name of
+    several, lies on the positive side.
     """
     share_code(cells.sparkSession)
     level = F.expr("log2(1 + greatest(mean_quantity, 0)) AS level")
-    levels = materialize(cells.select(*RUN, "accession", level))
-    studies = levels.groupBy(STUDY).agg(F.count_distinct("run").alias("n_runs"))
-    studies = studies.where(F.col("n_runs") >= MIN_RUNS)
-    placed = _place_runs(materialize(attach(levels, studies, [STUDY])))
+    levels = stage(cells.select(*RUN, "accession", level).dropna())
+    studies = SizedGroups.of(levels, [STUDY], CELLS_PER_TASK)
+    columns = ", ".join(["run string", *(f"{name} double" for name in FIGURES)])
+    placed = studies.solve_small(_place_in_task, columns, order=["run", "accession"])
+    if studies.large is not None:
+        sizes = studies.large.groupBy(STUDY).agg(F.count_distinct("run").alias("n_runs"))
+        large = attach(studies.large, sizes.where(F.col("n_runs") >= MIN_RUNS), [STUDY])
+        placed = placed.unionByName(_place_runs(stage(large)))
+    placed = materialize(placed)
     farthest = "min(struct(-round(abs({0}), 4), run, {0})).{0} < 0 AS flip_{0}"
     signs = placed.groupBy(STUDY).agg(*(F.expr(farthest.format(axis)) for axis in AXES))
     return attach(placed, signs, [STUDY]).selectExpr(
@@ -42,6 +57,26 @@ def run_principal_components(cells: DataFrame) -> DataFrame:
     )
 
 
+def _place_in_task(cells: pa.Table, study: np.ndarray) -> pa.Table:
+    """The ``FIGURES`` of the runs of whole studies, whose cells are in order of run."""
+    opens_run = opens_group(cells, RUN)
+    run, (_, protein) = opens_run.cumsum() - 1, number_within(study, cells["accession"])
+    level = cells["level"].to_numpy()
+    n_runs = np.bincount(study[opens_run])
+    figures = np.zeros((len(FIGURES), n_runs.sum()))
+    for start, stop in pairwise([0, *np.bincount(study).cumsum()]):
+        if n_runs[study[start]] >= MIN_RUNS:
+            rows, columns = run[start:stop], protein[start:stop]
+            axes, shares = eigen.leading_axes(
+                rows - rows[0], columns - columns.min(), level[start:stop], BLOCK
+            )
+            own = slice(rows[0], rows[-1] + 1)
+            figures[:2, own], figures[2:, own] = axes, shares[:, None]
+    runs = cells.select(RUN).filter(opens_run)
+    placed = pa.table([*runs.columns, *figures], [*RUN, *FIGURES])
+    return placed.filter(np.repeat(n_runs >= MIN_RUNS, n_runs))
+
+
 def _place_runs(levels: DataFrame) -> DataFrame:
     n_runs = F.col("n_runs")
     spread = F.expr("if(min(level) = max(level), 0, var_pop(level))")
@@ -126,4 +161,6 @@ def _eigenvectors(levels: DataFrame, runs: DataFrame) -> DataFrame:
             finished.add(updated.where(is_done).drop("is_done"))
         if solved.figures["n_done"] == solved.n_rows:
             return finished.rows
+        if solved.figures["n_done"]:
+            levels = stage(levels.join(solved.side().where(~is_done), STUDY, "left_semi"))
         state = updated.where(~is_done).select(*RUN, "vectors")
