@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from baitwise.conventions import CELL, FILE, RUN, STUDY
+from baitwise.distributed.copies import merge_copies
 from baitwise.functions.text import missing_to_null
 from baitwise.jobs.conversion import convert_lines
 from baitwise.operators.cleaning import clean_observations, is_aligned
@@ -83,29 +84,27 @@ class ConvertFiles(StreamJob):
 class LandReport(StreamJob):
     """Stores each measurement once, in ``landed`` or, if its lists are unequal, in ``quarantine``.
 
-    A measurement is known by a digest of all its values but ``received_at``. Arrivals are compared
-    with the stored digests, so a copy is recognised however late it comes.
+    A measurement is known by all its values but ``received_at``. Arrivals are compared with the
+    stored rows of their runs, so a copy is recognised however late it comes.
     """
 
     inputs = ("peptide_report",)
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        schema = f"{SCHEMAS['peptide_report']}, digest binary"
+        schema = SCHEMAS["peptide_report"]
         self.landed = AppendTable(spark, f"{output}/landed", schema, bucket_by=RUN)
         self.quarantine = AppendTable(spark, f"{output}/quarantine", schema, bucket_by=RUN)
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
         values = batch.drop("received_at").columns
-        spelled = F.to_json(F.array(*(F.col(name).cast("string") for name in values)))
-        arrived = Probe.of(
-            batch.groupBy(*values)
-            .agg(F.min("received_at").alias("received_at"))
-            .withColumn("digest", F.unhex(F.sha2(spelled, 256))),
-            [STUDY, "digest"],
-        )
+        runs = Probe.of(batch.select(*RUN).distinct(), RUN)
+        figures = F.min("received_at").alias("received_at"), F.bool_and("is_new").alias("is_new")
         for table, belongs in ((self.landed, is_aligned()), (self.quarantine, ~is_aligned())):
-            table.append(load_id, table.lacking(arrived).where(belongs))
+            arrived = batch.where(belongs).withColumn("is_new", F.lit(True))
+            stored = table.matching(runs).select(*values, F.lit(False).alias("is_new"))
+            both = arrived.unionByName(stored, allowMissingColumns=True)
+            table.append(load_id, merge_copies(both, values, RUN, *figures).where("is_new"))
 
     def result(self) -> DataFrame:
         """The numbers of stored measurements per run."""
