@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitwise.distributed.actions import in_threads, run_jobs
-from baitwise.distributed.folders import Entry, Storage, scratch_folder
+from baitwise.distributed.folders import Storage, scratch_folder
 from baitwise.sources.text_files import text_writer, write_parts
 
 # The characters of a value that Spark writes as %XX in the name of its partition folder.
@@ -31,7 +31,7 @@ class _Text(NamedTuple):
     """A written text: the folder of its parts, those in order, and the file they are to become."""
 
     folder: str
-    parts: list[Entry]
+    parts: list[str]
     target: str
 
 
@@ -55,7 +55,7 @@ def join_parts(keys: DataFrame, path: str, target: str) -> None:
         if len(text.parts) > 1:
             return text
         if text.parts:
-            storage.move(text.parts[0].path, file)
+            storage.move(text.parts[0], file)
             _tidy(storage, text._replace(parts=[]))
         elif not storage.exists(file):
             raise FileNotFoundError(f"{folder} holds no parts")
@@ -80,27 +80,31 @@ def write_files(files: DataFrame, path: str, by: str, ending: str, name: str) ->
 
     def rename(folder: str) -> None:
         for number, part in enumerate(_parts(storage, folder)):
-            storage.move(part.path, f"{folder}/{name.format(number=number)}")
+            storage.move(part, f"{folder}/{name.format(number=number)}")
 
     for _ in in_threads(rename, storage.subfolders(path)):
         pass
 
 
-def _parts(storage: Storage, folder: str) -> list[Entry]:
-    named = ((PART.fullmatch(entry.name), entry) for entry in storage.entries(folder))
-    numbered = sorted((int(name[1]), int(name[2]), entry) for name, entry in named if name)
-    return [entry for *_, entry in numbered]
+def _parts(storage: Storage, folder: str) -> list[str]:
+    names = filter(None, map(PART.fullmatch, storage.names(folder)))
+    numbered = sorted((int(name[1]), int(name[2]), name[0]) for name in names)
+    return [f"{folder}/{name}" for *_, name in numbered]
+
+
+def _size_of_parts(storage: Storage, folder: str) -> int:
+    return sum(entry.n_bytes for entry in storage.entries(folder) if PART.fullmatch(entry.name))
 
 
 def _concatenate(spark: SparkSession, storage: Storage, text: _Text) -> None:
-    lines = _chained([_lines(spark, storage, part.path) for part in text.parts]).coalesce(1)
+    lines = _chained([_lines(spark, storage, part) for part in text.parts]).coalesce(1)
     with scratch_folder(spark, within=text.folder) as scratch:
         draft = f"{scratch}/whole"
         text_writer(lines, draft).text(draft, lineSep="\n")
         (whole,) = _parts(storage, draft)
-        if whole.n_bytes != sum(part.n_bytes for part in text.parts):
+        if _size_of_parts(storage, draft) != _size_of_parts(storage, text.folder):
             raise OSError(f"the copy of the parts in {text.folder} differs from them in size")
-        storage.move(whole.path, text.target)
+        storage.move(whole, text.target)
     _tidy(storage, text)
 
 
@@ -122,6 +126,6 @@ def _chained(frames: Sequence[DataFrame]) -> DataFrame:
 def _tidy(storage: Storage, text: _Text) -> None:
     """Once the file is in place, remove the parts just written, and their folder if now empty."""
     for part in text.parts:
-        storage.remove(part.path)
+        storage.remove(part)
     if not text.target.startswith(f"{text.folder}/"):
         storage.remove(text.folder)
