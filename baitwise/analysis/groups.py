@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from baitwise.conventions import CELL, STUDY
-from baitwise.distributed.checkpoints import materialize, measure
+from baitwise.conventions import CELL, RUN, STUDY
+from baitwise.distributed.checkpoints import materialize, measure, stage
+from baitwise.distributed.grouping import SizedGroups, number_within
 from baitwise.distributed.joins import attach
 from baitwise.functions.numbers import to_number
 from baitwise.functions.text import is_present, split_tokens, strip
 from baitwise.network.components import connected_components
 from baitwise.operators.cleaning import is_aligned
 
+# One task apportions a run of up to so many cells. It changes the cost and never the result.
+CELLS_PER_TASK = 1 << 19
+
 
 def _distinct_members() -> Column:
     return F.array_distinct(F.transform(split_tokens("accession"), strip))
@@ -66,24 +75,59 @@ def apportion_quantities(report: DataFrame, n_iterations: int = 10) -> DataFrame
     """Divide shared quantities among a group's proteins by expectation-maximisation, per run.
 
     Proteins start out equal. Each iteration divides every row's quantity in proportion to its
-    members' amounts, and then sets each amount to what it received. Rows with a single member
-    always give it everything, so only the rows of real groups take part in the iterations.
+    members' amounts, and then sets each amount to what it received. Runs are independent, so one
+    shuffle brings each to a task that takes all iterations. Only a run too large for that takes
+    them as Spark jobs.
     """
     if n_iterations < 1:
         raise ValueError("n_iterations must be at least 1")
-    claims = materialize(
+    cells = stage(
         report.where(is_present("run") & is_present("accession") & is_aligned())
         .groupBy(*CELL)
         .agg(F.sum(F.greatest(to_number("quantity"), F.lit(0.0))).alias("quantity"))
         .where("quantity > 0")
-        .withColumns({"members": _distinct_members(), "group": F.sha2("accession", 256)})
-        .selectExpr(
-            STUDY,
-            "run",
-            "quantity",
-            "if(size(members) > 1, unhex(group), NULL) AS group",
-            "explode(members) AS accession",
-        )
+        .select(*RUN, _distinct_members().alias("members"), "quantity")
+    )
+    runs = SizedGroups.of(cells, RUN, CELLS_PER_TASK)
+    amounts = runs.solve_small(
+        partial(_apportion_in_task, n_iterations),
+        "accession string, apportioned_quantity double, whole_quantity double",
+    )
+    if runs.large is None:
+        return amounts
+    return amounts.unionByName(_apportion_in_steps(runs.large, n_iterations))
+
+
+def _apportion_in_task(n_iterations: int, cells: pa.Table, run: np.ndarray) -> pa.Table:
+    """Apportion whole runs. A *claim* is that of one member to the quantity of one cell."""
+    members = pc.list_flatten(cells["members"])
+    cell = np.repeat(np.arange(len(cells)), pc.list_value_length(cells["members"]).to_numpy())
+    firsts, protein = number_within(run[cell], members)
+    quantity = cells["quantity"].to_numpy()[cell]
+    is_shared = np.bincount(cell)[cell] > 1
+    amounts = np.ones(len(firsts))
+    for _ in range(n_iterations):
+        claim = amounts[protein]
+        total = np.bincount(cell, claim)[cell]
+        share = np.divide(claim, total, out=1.0 - is_shared, where=is_shared & (total != 0))
+        amounts = np.bincount(protein, quantity * share)
+    return (
+        cells.select(RUN)
+        .take(cell[firsts])
+        .append_column("accession", members.take(firsts))
+        .append_column("apportioned_quantity", pa.array(amounts))
+        .append_column("whole_quantity", pa.array(np.bincount(protein, quantity)))
+    )
+
+
+def _apportion_in_steps(cells: DataFrame, n_iterations: int) -> DataFrame:
+    """Apportion runs of any size. A single member gets everything, so only real groups iterate."""
+    group = F.expr("if(size(members) > 1, unhex(sha2(to_json(members), 256)), NULL)")
+    claims = materialize(
+        cells.groupBy(*RUN, "members")
+        .agg(F.sum("quantity").alias("quantity"))
+        .withColumn("group", group)
+        .select(*RUN, "quantity", "group", F.explode("members").alias("accession"))
     )
     proteins = materialize(
         claims.groupBy(*CELL).agg(
