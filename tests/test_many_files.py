@@ -57,3 +57,8 @@ def written_in_bulk(spark, tmp_path):
 def test_studies_are_published_in_bulk(written_in_bulk):
     files = written_in_bulk(matrix.publish_study_folders, "studies/*/*")
     assert len(files) == 3 * N_STUDIES and files.count(MATRIX.encode()) == N_STUDIES
+
+
+def test_a_resumed_conversion_writes_in_bulk(written_in_bulk):
+    files = written_in_bulk(matrix.resume_conversion, "matrices/*/*")
+    assert files == [MATRIX.encode()] * N_STUDIES
