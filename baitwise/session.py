@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import re
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -83,6 +86,20 @@ def task_count(spark: SparkSession) -> int:
     return configured
 
 
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark lists folders with at most one task per core.
+
+    By default it starts one per folder, up to 10,000, and each costs more than its listing.
+    """
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

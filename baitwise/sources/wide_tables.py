@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from baitwise.conventions import FILLER, FIXED_COLUMNS, STUDY
 from baitwise.distributed.ordering import HEADER
 from baitwise.operators.matrix import Matrices, run_names, sort_preys
-from baitwise.session import share_code
+from baitwise.session import listing_in_bulk, share_code
 from baitwise.sources.whole_files import write_files
 
 VALUES_PER_FILE = 4 << 20
@@ -80,7 +80,9 @@ def describe_wide_tables(spark: SparkSession, path: str) -> DataFrame:
     also have their ``total`` and the ``top_prey`` with the greatest value, ties to the smaller.
     """
     share_code(spark)
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+    with listing_in_bulk(spark):
+        listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    files = listed.select(
         F.regexp_extract("path", rf"{STUDY}=(-?[0-9]+)/[^/]*\z", 1).cast("bigint"), "content"
     )
     top = F.when(F.isnotnull("top_prey"), F.struct(-F.col("top_value"), "top_prey"))

@@ -62,3 +62,8 @@ def test_studies_are_published_in_bulk(written_in_bulk):
 def test_a_resumed_conversion_writes_in_bulk(written_in_bulk):
     files = written_in_bulk(matrix.resume_conversion, "matrices/*/*")
     assert files == [MATRIX.encode()] * N_STUDIES
+
+
+def test_wide_tables_are_written_and_read_back_in_bulk(written_in_bulk):
+    files = written_in_bulk(matrix.export_wide_tables, "tables/*/part-000000.parquet")
+    assert len(files) == N_STUDIES
