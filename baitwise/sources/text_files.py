@@ -21,7 +21,7 @@ from baitwise.distributed.checkpoints import materialize, measure
 from baitwise.distributed.ordering import SortedGroups
 from baitwise.functions.text import token_count
 from baitwise.functions.tsv import QUOTE
-from baitwise.session import task_count
+from baitwise.session import listing_in_bulk, task_count
 
 # How a written text is laid out: a folder named after its key, with numbered parts or a matrix.
 MATRIX_FILE = "matrix.tsv"
@@ -65,7 +65,9 @@ def scan_text(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str
 ) -> DataFrame:
     """The lines of the files under ``path``, as a batch or a stream, for ``number_lines``."""
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    with listing_in_bulk(spark):
+        listed = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    return listed.select(
         _root_pattern(spark, path),
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -67,3 +67,7 @@ def test_a_resumed_conversion_writes_in_bulk(written_in_bulk):
 def test_wide_tables_are_written_and_read_back_in_bulk(written_in_bulk):
     files = written_in_bulk(matrix.export_wide_tables, "tables/*/part-000000.parquet")
     assert len(files) == N_STUDIES
+
+
+def test_plain_matrices_are_written_and_read_back_in_bulk(written_in_bulk):
+    assert written_in_bulk(matrix.sink_matrix, "matrices/*/*") == [MATRIX.encode()] * N_STUDIES
