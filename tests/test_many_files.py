@@ -71,3 +71,8 @@ def test_wide_tables_are_written_and_read_back_in_bulk(written_in_bulk):
 
 def test_plain_matrices_are_written_and_read_back_in_bulk(written_in_bulk):
     assert written_in_bulk(matrix.sink_matrix, "matrices/*/*") == [MATRIX.encode()] * N_STUDIES
+
+
+def test_labelled_matrices_are_written_and_read_back_in_bulk(written_in_bulk):
+    files = written_in_bulk(matrix.convert_and_label_studies, "matrices/*/*")
+    assert files == [MATRIX.encode()] * N_STUDIES
