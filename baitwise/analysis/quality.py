@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from baitwise.analysis.background import flag_contaminants
 from baitwise.conventions import CONTROL_BAIT, RUN, STUDY
 from baitwise.distributed.checkpoints import materialize, measure
+from baitwise.distributed.copies import merge_copies
 from baitwise.distributed.joins import attach
 from baitwise.distributed.ordering import number_rows
 from baitwise.distributed.statistics import group_medians
@@ -31,10 +32,9 @@ def report_quality(report: DataFrame, studies: DataFrame) -> DataFrame:
         "n_groups": token_count("accession") > 1,
         "n_mismatches": ~is_aligned(),
     }
-    copies = F.col("count")
+    copies, values = F.col("count"), report.drop("received_at")
     per_study = (
-        report.groupBy(*report.drop("received_at").columns)
-        .count()
+        merge_copies(values, values.columns, RUN, F.count("*").alias("count"))
         .groupBy(STUDY)
         .agg(
             F.sum(copies).alias("n_rows"),
