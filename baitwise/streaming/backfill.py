@@ -7,6 +7,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 
 from baitwise.distributed.folders import exists
+from baitwise.session import listing_in_bulk
 from baitwise.sources.tables import read_in_loads
 from baitwise.streaming.job import StreamJob
 
@@ -25,5 +26,6 @@ def backfill(job: StreamJob, data_dir: str, n_batches: int = 3) -> DataFrame:
         for rows, inbox in zip(arrivals, inboxes):
             if rows is not None:
                 job.deliver(rows, inbox)
-        job.watch(*inboxes).awaitTermination()
+        with listing_in_bulk(job.spark):
+            job.watch(*inboxes).awaitTermination()
     return job.result()

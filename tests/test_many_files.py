@@ -76,3 +76,8 @@ def test_plain_matrices_are_written_and_read_back_in_bulk(written_in_bulk):
 def test_labelled_matrices_are_written_and_read_back_in_bulk(written_in_bulk):
     files = written_in_bulk(matrix.convert_and_label_studies, "matrices/*/*")
     assert files == [MATRIX.encode()] * N_STUDIES
+
+
+def test_arriving_files_are_listed_and_converted_in_bulk(written_in_bulk):
+    files = written_in_bulk(incremental.stream_convert_files, "matrices/*/*")
+    assert files == [MATRIX.encode()] * N_STUDIES
