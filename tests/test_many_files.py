@@ -81,3 +81,8 @@ def test_labelled_matrices_are_written_and_read_back_in_bulk(written_in_bulk):
 def test_arriving_files_are_listed_and_converted_in_bulk(written_in_bulk):
     files = written_in_bulk(incremental.stream_convert_files, "matrices/*/*")
     assert files == [MATRIX.encode()] * N_STUDIES
+
+
+def test_stale_matrices_are_written_in_bulk(written_in_bulk):
+    files = written_in_bulk(matrix.refresh_stale_matrices, "matrices/*/*")
+    assert files == [MATRIX.encode()] * N_STUDIES
