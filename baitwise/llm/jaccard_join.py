@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from baitwise.distributed.checkpoints import materialize, stage, staged
+from baitwise.distributed.checkpoints import measure, release_finished_jobs, stage, staged
 from baitwise.distributed.joins import attach
 from baitwise.llm.batches import PORTION_ROWS, Columns, add_columns, portions, sum_counters, text_of
 from baitwise.llm.shingles import shingle_sets
@@ -39,6 +39,9 @@ from baitwise.llm.signature_tree import common_bits, shared_bitmaps, similar_pai
 from baitwise.network.components import contract
 from baitwise.session import task_count
 
+# One task connects a forest of up to so many links. It changes the cost and never the result.
+LINKS_PER_TASK = 1 << 19
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -118,7 +121,7 @@ def _classify(
     The last is the true count only if ``find_links`` finds every link, and each once.
     """
     texts = docs.select(F.col(key).alias("key"), _digest(text), text_of(text).alias("text"))
-    sets = stage(_describe_sets(texts, similarity))
+    sets = _step(_describe_sets(texts, similarity))
     by_class = (
         sets.where("size > 0")
         .groupBy("class", "member", "size")
@@ -131,9 +134,9 @@ def _classify(
     )
     with staged(by_class) as classes:
         with staged(_repeated_postings(classes, similarity.ratio)) as postings:
-            members = stage(_group_members(postings, similarity.ratio))
+            members = _step(_group_members(postings, similarity.ratio))
         found = find_links(texts, classes, members, similarity)
-        linked = materialize(_linked_classes(classes, found))
+        linked = _step(_linked_classes(classes, found))
     names = linked.groupBy("component").agg(F.min("first").alias("name"))
     return sets.join(attach(linked, names, ["component"]), "class", "left").selectExpr(
         "key",
@@ -145,6 +148,13 @@ def _classify(
     )
 
 
+def _step(frame: DataFrame) -> DataFrame:
+    """Stage one of the search's many steps, whose jobs would otherwise add up in the driver."""
+    result = stage(frame)
+    release_finished_jobs(frame.sparkSession)
+    return result
+
+
 def _find_all_links(
     texts: DataFrame, classes: DataFrame, members: DataFrame, similarity: Similarity
 ) -> DataFrame:
@@ -167,7 +177,7 @@ def _find_spanning_links(
         crowded = seated.where(F.array_max("seats.n_met") > 1)
         if crowded.isEmpty():
             return probed
-        rest = _seats(stage(_open_members(crowded, probed)), similarity)
+        rest = _seats(_step(_open_members(crowded, probed)), similarity)
         return probed.union(_search(crowded.drop("seats").join(rest, "member"), similarity))
 
 
@@ -177,7 +187,7 @@ def _probing(seat: Column) -> Column:
 
 def _open_members(seated: DataFrame, found: DataFrame) -> DataFrame:
     """The members of groups with several blocks; those outside its largest component are open."""
-    members = materialize(
+    members = _step(
         _with_components(seated.drop("text"), found)
         .select("member", "size", "component", F.inline("seats"))
         .where("n_met > 1")
@@ -198,10 +208,30 @@ def _open_members(seated: DataFrame, found: DataFrame) -> DataFrame:
 def _with_components(classes: DataFrame, found: DataFrame) -> DataFrame:
     """Add each class's ``component`` under the links that were ``found``."""
     forest = found.where("class != root").select("class", "root")
-    joined = classes.join(contract(forest).toDF("class", "component"), "class", "left")
+    joined = classes.join(_connect(forest).toDF("class", "component"), "class", "left")
     return joined.withColumn("component", F.coalesce("component", "class"))
 
 
+def _connect(forest: DataFrame) -> DataFrame:
+    """Each end of a link, with one fixed member of its component.
+
+    Contraction takes many stages however few the links are, so it is kept for large forests.
+    """
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if links := list(filter(len, batches)):
+            ends = pa.concat_arrays([batch[end] for end in (0, 1) for batch in links])
+            nodes = ends.dictionary_encode()
+            roots = _roots(len(nodes.dictionary), *nodes.indices.to_numpy().reshape(2, -1))
+            components = nodes.dictionary.take(roots)
+            yield pa.record_batch({"class": nodes.dictionary, "component": components})
+
+    measured = measure(forest)
+    if measured.n_rows > LINKS_PER_TASK:
+        return contract(measured.rows)
+    return stage(measured.rows.coalesce(1).mapInArrow(connect, "class binary, component binary"))
+
+
 def _linked_classes(classes: DataFrame, found: DataFrame) -> DataFrame:
     """Each class with its ``component`` and the ``n_links`` of each of its documents."""
     partners = found.groupBy("class").agg(F.sum("n_partners").alias("n_partners"))
@@ -343,7 +373,7 @@ def _search(seated: DataFrame, similarity: Similarity) -> DataFrame:
             "text",
         )
     )
-    return stage(_traverse_tiles(tiles, similarity))
+    return _step(_traverse_tiles(tiles, similarity))
 
 
 def _traverse_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:

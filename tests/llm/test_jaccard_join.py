@@ -3,12 +3,14 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from baitwise.distributed import checkpoints
 from baitwise.llm import jaccard_join, signature_tree
 from baitwise.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
 from baitwise.llm.signature_tree import common_bits, similar_pairs
@@ -118,6 +120,29 @@ def test_a_large_group_of_near_copies_sends_each_text_to_few_tiles(
     assert sum(n_sent) < 4 * len(texts)
 
 
+@pytest.mark.parametrize(("limit", "n_contractions"), [(12, 0), (11, 1)])
+def test_only_a_large_forest_is_contracted_step_by_step(spark, monkeypatch, limit, n_contractions):
+    monkeypatch.setattr(jaccard_join, "LINKS_PER_TASK", limit)
+    chains = spark.range(12, numPartitions=3).selectExpr(
+        "binary(string(id)) AS class", "binary(string(id + 3)) AS root"
+    )
+    with patch.object(jaccard_join, "contract", wraps=jaccard_join.contract) as contracting:
+        found = [(int(node), int(root)) for node, root in jaccard_join._connect(chains).collect()]
+    assert contracting.call_count == n_contractions
+    assert sorted(node for node, _ in found) == list(range(15))
+    assert all(node % 3 == root % 3 for node, root in found)
+    assert len({root for _, root in found}) == 3
+
+
+def test_a_clusters_driver_releases_finished_jobs_between_the_steps(spark, monkeypatch):
+    monkeypatch.setattr(checkpoints, "is_single_machine", lambda spark: False)
+    docs = docs_of(spark, [numbered(0, 50), numbered(0, 51), numbered(100, 150)])
+    with patch.object(checkpoints, "gc") as collector:
+        kept = drop_near_duplicates(docs)
+    assert collector.collect.call_count == 4
+    assert_same_rows(kept.select("doc_id"), [(0,), (2,)])
+
+
 def test_one_row_of_each_group_stays_whatever_its_keys_and_columns(spark):
     a, b, c, d = (numbered(start, start + 40) for start in (0, 100, 200, 300))
     kept = [(1, a), (1, b), (None, c), (5, d), (7, None), (8, "")]
