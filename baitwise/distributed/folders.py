@@ -52,6 +52,10 @@ class Storage:
         if self._is_mounted:
             self._working_folder = self._system.getWorkingDirectory().toUri().getPath()
 
+    def mounted_path(self, path: str) -> str | None:
+        """The path by which any program finds it on a local or mounted disk; otherwise None."""
+        return self._on_disk(path) if self._is_mounted else None
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         if self._is_mounted:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from baitwise.conventions import FILE, STUDY
 from baitwise.distributed.actions import meanwhile
-from baitwise.distributed.checkpoints import materialize, measure
+from baitwise.distributed.checkpoints import materialize, measure, stage
 from baitwise.functions.arrays import evaluated_once
 from baitwise.operators.cells import cell_totals, merge_totals
 from baitwise.operators.cleaning import (
@@ -120,7 +120,7 @@ def convert_report(report: DataFrame, studies: DataFrame | None = None) -> Conve
     totals = checked_totals(require_columns(report, [STUDY, *REPORT_COLUMNS]), STUDY)
     if studies is not None:
         totals = merge_totals(remove_study_prefixes(totals, studies))
-    totals = materialize(totals)
+    totals = stage(totals)
     return settle(totals, judge_studies(totals), STUDY)
 
 

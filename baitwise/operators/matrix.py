@@ -10,7 +10,7 @@ joined, shuffled and sorted in sparse form, and get their arrays in the last ste
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,12 +33,18 @@ class Matrices:
 
     ``runs`` holds each ``run`` with its ``position``, from 1. ``cells`` holds the ``cell_totals``
     of each ``prey``, with their run's position and the matrix's ``width``. Most of a large matrix
-    is zeros, so only cells are ever shuffled.
+    is zeros, so only cells are ever shuffled. ``totals`` holds the same rows without position and
+    width, which spares a join where they are only counted.
     """
 
     cells: DataFrame
     runs: DataFrame
     by: str
+    totals: DataFrame
+
+    def only(self, choose: Callable[[DataFrame], DataFrame]) -> Matrices:
+        """The matrices whose rows ``choose`` keeps, going by the column ``by``."""
+        return Matrices(choose(self.cells), choose(self.runs), self.by, choose(self.totals))
 
     @property
     def sparse(self) -> DataFrame:
@@ -90,18 +96,25 @@ def run_names(runs: DataFrame, by: str = STUDY) -> DataFrame:
 
 
 def gather_entries(
-    placed: DataFrame, keys: list[str], value: Column, *figures: Column, ranges: Sequence[str] = ()
+    placed: DataFrame,
+    keys: list[str],
+    value: Column,
+    *figures: Column,
+    ranges: Sequence[str] = (),
+    hashes: Sequence[str] = (),
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Per key, the ``entries`` that put each ``value`` at its ``array_positions`` place.
 
     Rows without a position count only in ``figures``; keys with no other rows are left out. Tasks
-    that are dealt ``ranges`` of the first keys can sort the result without another shuffle.
+    that are dealt ``ranges`` of the first keys can sort the result without another shuffle. Dealing
+    by ``hashes`` of the first keys only keeps their rows together, but needs no pass for a sample.
     """
     entry = F.when(F.col("position").isNotNull(), F.struct("position", value.alias("value")))
     deal = placed.repartitionByRange if ranges else placed.repartition
     # Few entries can become long arrays, so the number of tasks must not follow the input's size.
     return (
-        deal(task_count(placed.sparkSession), *(ranges or keys))
+        deal(n_tasks or task_count(placed.sparkSession), *(ranges or hashes or keys))
         .groupBy(*keys)
         .agg(
             *figures,
@@ -112,13 +125,16 @@ def gather_entries(
     )
 
 
-def gather_preys(cells: DataFrame, by: str, *figures: Column, cut_at: str = "prey") -> DataFrame:
+def gather_preys(
+    cells: DataFrame, by: str, *figures: Column, cut_at: str = "prey", n_tasks: int | None = None
+) -> DataFrame:
     """Sparse rows from ``Matrices.cells``. One aggregation pivots and finds the lengths.
 
     A matrix spans tasks only where ``cut_at`` changes, a column that follows the preys' order.
     """
     keys, length = list(dict.fromkeys([by, cut_at, "prey"])), total_length().alias("length")
-    return gather_entries(cells, keys, total_mean(), length, *figures, ranges=[by, cut_at])
+    dealing = {"hashes": [by]} if cut_at == by else {"ranges": [by, cut_at]}
+    return gather_entries(cells, keys, total_mean(), length, *figures, n_tasks=n_tasks, **dealing)
 
 
 def fill_gaps(sparse: DataFrame, name: str = "quantities", fill: float = 0.0) -> DataFrame:
@@ -177,7 +193,7 @@ def build_matrices(totals: DataFrame, by: str = STUDY) -> Matrices:
     totals = totals.dropna(subset=["accession"])
     runs = array_positions(totals, by, "run")
     placed = totals.join(runs.side(), [by, "run"], "left")
-    return Matrices(as_prey(placed), runs.rows.drop("width"), by)
+    return Matrices(as_prey(placed), runs.rows.drop("width"), by, as_prey(totals))
 
 
 def report_to_matrix(
@@ -193,17 +209,20 @@ def report_to_matrix(
     return build_matrices(materialize(cell_totals(observations, by=by)), by)
 
 
+def matrix_figures(matrices: Matrices, *figures: Column) -> DataFrame:
+    """Aggregates over the ``totals`` that have a run, and ``n_runs``, of each matrix with rows."""
+    by = matrices.by
+    widths = matrices.runs.groupBy(by).agg(F.max("position").cast("long").alias("n_runs"))
+    return matrices.totals.dropna(subset=["run"]).groupBy(by).agg(*figures).join(widths, by)
+
+
 def matrix_shapes(matrices: Matrices) -> DataFrame:
     """``n_preys``, ``n_runs`` and ``total_quantity`` of each matrix that has rows."""
-    return (
-        matrices.cells.dropna(subset=["position"])
-        .groupBy(matrices.by)
-        .agg(
-            F.count_distinct("prey").alias("n_preys"),
-            F.max("width").cast("long").alias("n_runs"),
-            F.sum(total_mean()).alias("total_quantity"),
-        )
-    )
+    return matrix_figures(
+        matrices,
+        F.count_distinct("prey").alias("n_preys"),
+        F.sum(total_mean()).alias("total_quantity"),
+    ).select(matrices.by, "n_preys", "n_runs", "total_quantity")
 
 
 def widen(matrices: Matrices, key: int | str) -> DataFrame:
@@ -215,7 +234,7 @@ def widen(matrices: Matrices, key: int | str) -> DataFrame:
         raise ValueError(f"matrix {key} has more runs than spark.sql.pivotMaxValues allows")
     if clashes := sorted(set(runs) & set(FIXED_COLUMNS)):
         raise ValueError(f"runs named like a fixed matrix column: {', '.join(clashes)}")
-    one = Matrices(matrices.cells.where(chosen), matrices.runs.where(chosen), matrices.by)
+    one = matrices.only(lambda rows: rows.where(chosen))
     rows = layout_matrix(one.rows, one.by)
     # Run names may hold dots or differ only in case, so they are never used to look a column up.
     by_position = (F.expr(f"quantities[{index}]") for index in range(len(runs)))

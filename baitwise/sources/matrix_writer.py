@@ -8,6 +8,9 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +22,15 @@ from baitwise.conventions import (
     PLACEHOLDER_BAIT,
     RUN_HEADER,
 )
-from baitwise.distributed.checkpoints import measure
+from baitwise.distributed.checkpoints import materialize_with, measure
+from baitwise.distributed.folders import Storage
+from baitwise.distributed.grouping import ROWS_PER_TASK
 from baitwise.functions.arrays import dense_text
 from baitwise.functions.numbers import format_number
 from baitwise.functions.tsv import TAB, quote, raw_fields, unquote
-from baitwise.operators.matrix import Matrices, gather_preys
+from baitwise.operators.matrix import Matrices, gather_preys, matrix_figures
 from baitwise.sources.text_files import MATRIX_FILE, number_lines, scan_text, write_parts
-from baitwise.sources.whole_files import join_parts
+from baitwise.sources.whole_files import drafted_texts, join_parts
 
 N_HEADER_LINES = 3
 LENGTH_FIELD = FIXED_COLUMNS.index("Length") + 1
@@ -60,13 +65,21 @@ def matrix_header(runs: DataFrame, by: str, keys: DataFrame | None = None) -> Da
     return lines.selectExpr(by, "index + 1 AS line_no", "line")
 
 
-def _with_cuts(cells: DataFrame, by: str) -> DataFrame:
+def _sizes(matrices: Matrices) -> DataFrame:
+    """The ``n_cells`` of each matrix with rows, and ``is_large`` if it is too much for one task."""
+    n_preys = F.approx_count_distinct("prey", rsd=0.2).alias("n_preys")
+    sizes = matrix_figures(matrices, n_preys, F.count("*").alias("n_cells"))
+    n_fields = F.col("n_preys") * (F.col("n_runs") + len(FIXED_COLUMNS))
+    return sizes.select(matrices.by, "n_cells", (n_fields > FIELDS_PER_TASK).alias("is_large"))
+
+
+def _with_cuts(matrices: Matrices) -> Matrices:
     """Add ``cut``: the prey in a matrix too large for one task, and null in all others."""
-    n_fields = F.approx_count_distinct("prey", rsd=0.2) * (F.max("width") + len(FIXED_COLUMNS))
-    sizes = cells.groupBy(by).agg(n_fields.alias("n_fields"))
-    large = measure(sizes.where(F.col("n_fields") > FIELDS_PER_TASK))
-    cut = F.when(F.isnotnull("n_fields"), F.col("prey"))
-    return cells.join(large.side(), by, "left").withColumn("cut", cut).drop("n_fields")
+    by = matrices.by
+    large = measure(_sizes(matrices).where("is_large").select(by, "is_large"))
+    cut = F.when(F.col("is_large"), F.col("prey"))
+    cells = matrices.cells.join(large.side(), by, "left").withColumn("cut", cut).drop("is_large")
+    return replace(matrices, cells=cells)
 
 
 def matrix_lines(matrices: Matrices, keys: DataFrame | None = None) -> DataFrame:
@@ -76,13 +89,20 @@ def matrix_lines(matrices: Matrices, keys: DataFrame | None = None) -> DataFrame
     out only after the shuffle and the sort. Only large matrices span tasks, so only those have
     parts to join, however many tasks there are.
     """
+    return _lines(_with_cuts(matrices), keys, "cut")
+
+
+def _lines(
+    matrices: Matrices, keys: DataFrame | None, cut_at: str, n_tasks: int | None = None
+) -> DataFrame:
     by = matrices.by
     headers = _headers(matrices.runs, by, keys).select(
         by, F.array_join("lines", "\n").alias("header"), F.lit(0).alias("width")
     )
-    cells = _with_cuts(matrices.cells, by).unionByName(headers, allowMissingColumns=True)
+    cells = matrices.cells.unionByName(headers, allowMissingColumns=True)
     header = F.max("header").alias("header")
-    rows = gather_preys(cells, by, header, cut_at="cut").sortWithinPartitions(by, "prey")
+    sparse = gather_preys(cells, by, header, cut_at=cut_at, n_tasks=n_tasks)
+    rows = sparse.sortWithinPartitions(by, "prey")
 
     length = F.coalesce(format_number("length"), F.lit(""))
     fixed = F.concat_ws(TAB, quote("prey"), F.lit(FILLER), length, F.lit(FILLER))
@@ -109,12 +129,54 @@ def write_matrices(
     ``write_parts`` for ``keep_others``.
     """
     by = matrices.by
+    is_mounted = Storage(matrices.cells.sparkSession, path).mounted_path(path) is not None
+    if single_file and is_mounted and _write_from_drafts(matrices, path, keys, keep_others):
+        return
     write_parts(matrix_lines(matrices, keys), path, by, keep_others)
     if single_file:
         written = matrices.runs.select(by).distinct() if keys is None else keys.select(by)
         join_parts(written, path, f"{{folder}}/{MATRIX_FILE}")
 
 
+def _write_from_drafts(
+    matrices: Matrices, path: str, keys: DataFrame | None, keep_others: bool
+) -> bool:
+    """Write the small matrices as ``drafted_texts``, and only the large ones in parts.
+
+    Replacing earlier output is left to Spark's writer. So if ``keep_others`` would take replacing a
+    small matrix's folder, nothing is published and the result is False.
+    """
+    spark, by = matrices.cells.sparkSession, matrices.by
+    sizes, n_cells = materialize_with(
+        _sizes(matrices),
+        small=F.expr("sum(if(is_large, 0, n_cells))"),
+        large=F.expr("sum(if(is_large, n_cells, 0))"),
+    )
+    n_tasks = {
+        kind: max(2 * spark.sparkContext.defaultParallelism, math.ceil((n or 0) / ROWS_PER_TASK))
+        for kind, n in n_cells.items()
+    }
+    large = measure(sizes.where("is_large").select(by)) if n_cells["large"] else None
+
+    def of_small(rows: DataFrame) -> DataFrame:
+        return rows.join(large.side(), by, "anti") if large else rows
+
+    small_keys = None if keys is None else of_small(keys)
+    small = _lines(matrices.only(of_small), small_keys, by, n_tasks["small"])
+    with drafted_texts(small, path, by, MATRIX_FILE, keep_others) as drafts:
+        if keep_others and drafts.clash():
+            return False
+        if large:
+            others = matrices.only(lambda rows: rows.join(large.side(), by, "semi"))
+            write_parts(_lines(others, None, "prey", n_tasks["large"]), path, by, keep_others)
+            join_parts(large.rows, path, f"{{folder}}/{MATRIX_FILE}")
+        elif not keep_others:
+            # Even without any parts, this write takes the place of the earlier output.
+            write_parts(small.limit(0), path, by)
+        drafts.publish()
+    return True
+
+
 def read_written_fields(
     spark: SparkSession, path: str, by: str, key_type: str = "bigint"
 ) -> DataFrame:

@@ -1,23 +1,33 @@
 """Single files with stable names, on any storage that Spark can write to.
 
-All bytes go through Spark's own readers and writers, on the executors, so mounts, credentials and
+Bytes go through Spark's own readers and writers, on the executors, so mounts, credentials and
 retries work as for any table. Those writers choose their own file names; the driver then renames,
 as it does when it commits a job.
+
+On a local or mounted disk, Hadoop without its native library starts a process for every file and
+folder that it makes. There, tasks can write many small texts far sooner as ``drafted_texts``.
 """
 
 from __future__ import annotations
 
 import codecs
+import os
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitwise.distributed.actions import in_threads, run_jobs
-from baitwise.distributed.folders import Storage, scratch_folder
+from baitwise.distributed.folders import Storage, claim, qualified, scratch_folder
+from baitwise.session import share_code
 from baitwise.sources.text_files import text_writer, write_parts
 
 # The characters of a value that Spark writes as %XX in the name of its partition folder.
@@ -35,6 +45,48 @@ class _Text(NamedTuple):
     target: str
 
 
+class Drafts(NamedTuple):
+    """Finished folders that wait, in one hidden folder per task, to be moved under ``path``."""
+
+    storage: Storage
+    by_task: list[str]
+    path: str
+
+    def clash(self) -> bool:
+        """Whether ``path`` already holds a folder of the same name as one of them."""
+        return any(self.storage.exists(target) for _, target in self._moves())
+
+    def publish(self) -> None:
+        """Let each folder appear under ``path``, with its file whole."""
+        for source, target in self._moves():
+            self.storage.move(source, target)
+
+    def _moves(self) -> Iterator[tuple[str, str]]:
+        for folder in self.by_task:
+            for name in self.storage.names(folder):
+                yield f"{folder}/{name}", f"{self.path}/{name}"
+
+
+@contextmanager
+def drafted_texts(
+    lines: DataFrame, path: str, by: str, name: str, keep_others: bool = False
+) -> Iterator[Drafts]:
+    """Let tasks write the column ``line`` as drafts of ``<by>=<value>/<name>`` under ``path``.
+
+    That must be on a disk that all executors have mounted, and a key's lines must be consecutive in
+    one partition. Unless ``keep_others``, the drafts wait beside ``path``, which may be overwritten
+    meanwhile. Whatever the block does not publish is discarded, as are the drafts of failed tasks.
+    """
+    spark = lines.sparkSession
+    share_code(spark)
+    storage, path = Storage(spark, path), qualified(spark, claim(spark, path))
+    with scratch_folder(spark, within=path if keep_others else path.rpartition("/")[0]) as scratch:
+        texts = lines.select(by, F.concat("line", F.lit("\n")).cast("binary"))
+        draft = partial(_draft, storage.mounted_path(scratch), by, name)
+        attempts = texts.mapInArrow(draft, "attempt string").collect()
+        yield Drafts(storage, [f"{scratch}/{attempt}" for (attempt,) in attempts], path)
+
+
 def join_parts(keys: DataFrame, path: str, target: str) -> None:
     """Turn the parts that have just been written under ``path`` into one file per key.
 
@@ -49,7 +101,7 @@ def join_parts(keys: DataFrame, path: str, target: str) -> None:
     storage = Storage(spark, path)
 
     def rename_if_whole(key: str) -> _Text | None:
-        name = f"{by}=" + ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", key)
+        name = _folder_name(by, key)
         folder, file = f"{path}/{name}", f"{path}/{target.format(key=key, folder=name)}"
         text = _Text(folder, _parts(storage, folder), file)
         if len(text.parts) > 1:
@@ -86,6 +138,26 @@ def write_files(files: DataFrame, path: str, by: str, ending: str, name: str) ->
         pass
 
 
+def _folder_name(by: str, key: str) -> str:
+    return f"{by}=" + ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", key)
+
+
+def _draft(
+    scratch: str, by: str, name: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    attempt = uuid.uuid4().hex
+    # This fails on an executor that does not share the disk, whose files nobody would find.
+    os.mkdir(f"{scratch}/{attempt}")
+    rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1].to_pylist()))
+    for key, text in groupby(rows, itemgetter(0)):
+        if key in (None, ""):
+            raise ValueError(f"a text without a {by} cannot name its folder")
+        os.mkdir(folder := f"{scratch}/{attempt}/{_folder_name(by, str(key))}")
+        with open(f"{folder}/{name}", "xb") as file:
+            file.writelines(line for _, line in text)
+    yield pa.record_batch({"attempt": [attempt]})
+
+
 def _parts(storage: Storage, folder: str) -> list[str]:
     names = filter(None, map(PART.fullmatch, storage.names(folder)))
     numbered = sorted((int(name[1]), int(name[2]), name[0]) for name in names)
