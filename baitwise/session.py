@@ -12,6 +12,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+EVEN_READING = {
+    "spark.sql.files.openCostInBytes": 16 << 10,
+    "spark.sql.files.maxPartitionBytes": 4 << 20,
+}
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -100,8 +104,27 @@ def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(LISTING_TASKS, before)
 
 
+@contextmanager
+def reading_evenly(spark: SparkSession) -> Iterator[None]:
+    """Scans that run within the block give each task a few megabytes, of however many files.
+
+    By default Spark starts a task for every 32 tiny files, and leaves 128 MB of a large one to one.
+    """
+    before = {key: spark.conf.get(key) for key in EVEN_READING}
+    for key, most in EVEN_READING.items():
+        spark.conf.set(key, min(_n_bytes(before[key]), most))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return _n_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def _n_bytes(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -29,6 +29,7 @@ from baitwise.functions.arrays import dense_text
 from baitwise.functions.numbers import format_number
 from baitwise.functions.tsv import TAB, quote, raw_fields, unquote
 from baitwise.operators.matrix import Matrices, gather_preys, matrix_figures
+from baitwise.session import reading_evenly
 from baitwise.sources.text_files import MATRIX_FILE, number_lines, scan_text, write_parts
 from baitwise.sources.whole_files import drafted_texts, join_parts
 
@@ -184,7 +185,8 @@ def read_written_fields(
 
     Lengths and quantities go in ``amount``, all other fields in ``label``.
     """
-    lines = number_lines(scan_text(spark, spark.read, path), key_type, join_quoted=True)
+    with reading_evenly(spark):
+        lines = number_lines(scan_text(spark, spark.read, path), key_type, join_quoted=True)
     fields = lines.select(FILE, "line_no", F.posexplode(raw_fields("line")).alias("index", "field"))
     field, field_no = F.col("field"), F.col("index") + 1
     is_amount = (F.col("line_no") > N_HEADER_LINES) & (

@@ -5,8 +5,10 @@ import uuid
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from baitwise.plans import incremental, matrix
+from baitwise.sources.matrix_writer import read_written_fields
 from tests.building import measurement, settings, store
 from tests.test_files import MATRIX, REPORT
 
@@ -86,3 +88,17 @@ def test_arriving_files_are_listed_and_converted_in_bulk(written_in_bulk):
 def test_stale_matrices_are_written_in_bulk(written_in_bulk):
     files = written_in_bulk(matrix.refresh_stale_matrices, "matrices/*/*")
     assert files == [MATRIX.encode()] * N_STUDIES
+
+
+def test_small_matrices_are_read_back_by_few_tasks(spark, tmp_path):
+    n_files = 640
+    for key in range(n_files):
+        (tmp_path / f"study_id={key}").mkdir()
+        (tmp_path / f"study_id={key}/matrix.tsv").write_text(MATRIX)
+    usual = {"spark.sql.files.openCostInBytes": "4m", "spark.sql.files.maxPartitionBytes": "128m"}
+    with settings(spark, usual):
+        fields = read_written_fields(spark, str(tmp_path), "study_id")
+        assert {key: spark.conf.get(key) for key in usual} == usual
+        per_task = dict(fields.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == n_files * (MATRIX.count("\t") + MATRIX.count("\n"))
+    assert len(per_task) <= 2 * spark.sparkContext.defaultParallelism
