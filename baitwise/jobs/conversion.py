@@ -78,7 +78,11 @@ def checked_totals(report: DataFrame, by: str, *sums: Column, per: Sequence[str]
 def settle(totals: DataFrame, verdicts: DataFrame, by: str) -> Conversion:
     """The matrices of the reports that ``verdicts`` accepts."""
     settled = measure(verdicts)
-    kept = totals.join(settled.side(by, "status").where("status != 'ok'"), by, "left_anti")
+    refused = settled.side(by, "status").where("status != 'ok'")
+    if not settled.is_small:
+        # The refused keys alone may still fit a broadcast, which spares each later pass a shuffle.
+        refused = measure(refused.select(by)).side()
+    kept = totals.join(refused, by, "left_anti")
     return Conversion(build_matrices(kept, by), settled.rows)
 
 

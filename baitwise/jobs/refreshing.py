@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from baitwise.conventions import CELL, PLACEHOLDER_BAIT, RUN, STUDY
 from baitwise.distributed.actions import meanwhile
-from baitwise.distributed.checkpoints import Measured, materialize, measure
+from baitwise.distributed.checkpoints import Measured, measure, stage
 from baitwise.functions.text import is_present
 from baitwise.jobs.conversion import Conversion, checked_totals, judge_studies, settle
 from baitwise.jobs.merging import CurrentSheet
@@ -85,6 +85,7 @@ def _totals(report: DataFrame, revisions: DataFrame, scorings: Measured) -> Data
     """``checked_totals`` per revision, with those of the rows that had arrived by the scoring.
 
     ``is_present`` marks a run's highest revision, and ``was_scored`` its highest at that time.
+    ``is_revised`` marks all rows of a run that was exported again.
     """
     columns = [STUDY, *REPORT_COLUMNS, "received_at", "revision"]
     first = report.withColumn("revision", F.lit(FIRST_EXPORT))
@@ -93,7 +94,7 @@ def _totals(report: DataFrame, revisions: DataFrame, scorings: Measured) -> Data
     blanks = later.where(~is_present("run")).select(STUDY, F.lit(FIRST_EXPORT).alias("revision"))
     rows = first.union(later.where(is_present("run"))).unionByName(blanks, allowMissingColumns=True)
     in_time = F.col("received_at") <= F.col("scored_at")
-    totals = materialize(
+    totals = stage(
         checked_totals(
             rows.join(scorings.side(), STUDY, "left"),
             STUDY,
@@ -110,11 +111,14 @@ def _totals(report: DataFrame, revisions: DataFrame, scorings: Measured) -> Data
             F.expr("max(revision) FILTER (WHERE n_scored > 0) AS highest_scored"),
         )
     )
-    return totals.join(revised.side(), RUN, "left").selectExpr(
+    marked = totals.join(revised.side(), RUN, "left").selectExpr(
         *totals.columns,
         f"revision = coalesce(highest, {FIRST_EXPORT}) AS is_present",
         f"revision = coalesce(highest_scored, {FIRST_EXPORT}) AS was_scored",
+        "highest IS NOT NULL AS is_revised",
     )
+    # Several passes follow, and each would repeat a join that shuffles.
+    return marked if revised.is_small else stage(marked)
 
 
 def _baits(sheet: DataFrame, scorings: Measured) -> DataFrame:
@@ -124,16 +128,31 @@ def _baits(sheet: DataFrame, scorings: Measured) -> DataFrame:
     return CurrentSheet.of(sheet).select(*RUN, "bait").join(earlier, RUN, "left")
 
 
-def _count_changes(totals: DataFrame, baits: Measured) -> DataFrame:
-    cells = (
+def _both_means(totals: DataFrame) -> DataFrame:
+    """Each cell's present ``mean`` and the one that was ``scored``; null where it had none.
+
+    Only in a revised run can the two lie in different rows, so only those rows are shuffled.
+    """
+    means = (
         totals.where("is_present OR was_scored")
         .dropna(subset=["run", "accession"])
-        .groupBy(*CELL)
-        .agg(
-            F.max(F.when(F.col("is_present"), total_mean())).alias("mean"),
-            F.expr("max(try_divide(scored_sum, n_scored)) FILTER (WHERE was_scored) AS scored"),
+        .select(
+            *CELL,
+            F.when(F.col("is_present"), total_mean()).alias("mean"),
+            F.expr("if(was_scored, try_divide(scored_sum, n_scored), NULL) AS scored"),
+            "is_revised",
         )
     )
+    paired = (
+        means.where("is_revised")
+        .groupBy(*CELL)
+        .agg(F.max("mean").alias("mean"), F.max("scored").alias("scored"))
+    )
+    return means.where("NOT is_revised").drop("is_revised").unionByName(paired)
+
+
+def _count_changes(totals: DataFrame, baits: Measured) -> DataFrame:
+    cells = _both_means(totals)
     differs = F.expr(f"abs(mean - scored) > {TOLERANCE} * greatest(abs(mean), abs(scored))")
     runs = cells.groupBy(*RUN).agg(
         F.expr("count(mean) FILTER (WHERE scored IS NULL) AS n_added"),

@@ -1,8 +1,11 @@
 """Which matrices are out of date, for studies worked out by hand."""
 
 from baitwise.cli import main
-from tests.building import at, measurement, store, tabbed, written_texts
+from baitwise.distributed.checkpoints import measure
+from baitwise.jobs import refreshing
+from tests.building import at, frame, measurement, settings, store, tabbed, written_texts
 from tests.comparing import assert_same_rows
+from tests.test_physical_plans import shuffled_bytes
 
 EARLY, SCORED, LATE = at(1), at(2), at(2, microseconds=1)
 
@@ -87,3 +90,29 @@ def test_only_outdated_studies_are_written_until_they_are_scored_again(spark, tm
     refused = spark.read.parquet(f"{tmp_path}/out/refused")
     assert_same_rows(refused, [(6, "reserved_run", 0), (7, "arity_mismatch", 1)])
     assert refresh(tmp_path, [*scores, (2, LATE), (3, LATE), (9, LATE)]).keys() == {"4"}
+
+
+def test_cells_of_runs_without_revisions_are_compared_without_a_shuffle(spark):
+    report = frame(spark, [row(1, "r", "A"), row(1, "r", "A", "3", LATE)], "peptide_report")
+    scorings = measure(frame(spark, [(1, SCORED)], "study_id bigint, scored_at timestamp_ntz"))
+    totals = refreshing._totals(report, frame(spark, [], "report_revisions"), scorings)
+    means = refreshing._both_means(totals)
+    assert shuffled_bytes(spark, means.collect) == 0
+    assert_same_rows(means, [(1, "r", "A", 2.0, 1.0)])
+
+
+def test_many_studies_and_revisions_cost_no_shuffle_in_each_pass_over_the_cells(spark, tmp_path):
+    tables = {
+        "peptide_report": [*(row(study, "r", "A") for study in range(40)), row(0, "Prey", "A")],
+        "report_revisions": [revised(1, study, "r", "B", "7", LATE) for study in range(40)],
+        "run_baits": [],
+        "bait_scores": [(study, None, None, None, SCORED) for study in range(40)],
+    }
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200"}):
+        inputs = (spark.read.parquet(store(tmp_path, *table)) for table in tables.items())
+        changes, conversion = refreshing.find_stale(*inputs)
+        cells = conversion.matrices.totals.select("study_id", "prey")
+        assert shuffled_bytes(spark, cells.collect) == 0
+    assert_same_rows(cells, [(study, "B") for study in range(1, 40)])
+    expected = [(s, SCORED, 1, 1, 0, 0, "written" if s else "refused") for s in range(40)]
+    assert_same_rows(changes, expected)
